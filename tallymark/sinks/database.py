@@ -14,6 +14,7 @@ from tallymark.sinks.ledger import LEDGER_COLUMNS, Ledger
 
 URL_SETTING = "spark.tallymark.ledger.url"
 PROPERTY_PREFIX = "spark.tallymark.ledger.property."
+DEFAULT_TABLE = "kafka_offsets"
 
 _TOPIC_TYPE = "VARCHAR(512)"
 _NUMBER_TYPES = {"bigint": "BIGINT", "string": "VARCHAR(20)"}
@@ -28,9 +29,9 @@ class Database:
     max_connections: int = 4
 
 
-def configured_database(spark: SparkSession) -> Database | None:
-    """Return the database that the session's settings name, if they name one."""
-    url = spark.conf.get(URL_SETTING, None)
+def configured_database(spark: SparkSession, url: str | None = None) -> Database | None:
+    """Return the database at `url`, or at the session's, with the session's connection properties."""
+    url = url or spark.conf.get(URL_SETTING, None)
     if not url:
         return None
     properties = {
@@ -58,7 +59,7 @@ class DatabaseLedger(Ledger):
     updates the known keys and inserts the others, in SQL that needs no `MERGE` statement.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, table: str = "kafka_offsets"):
+    def __init__(self, spark: SparkSession, database: Database, table: str = DEFAULT_TABLE):
         self._spark = spark
         self._database = database
         self._table = table

@@ -103,7 +103,8 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 class RecordReplay:
     """Stored records played as a stream: a Parquet file, a growing folder or a topic archive.
 
-    `topics` narrows the subscription; `subscribed_at` is the moment that "latest" refers to.
+    `topics` narrows the subscription. `subscribed_at` is the moment that "latest" refers to; without
+    it the subscription predates every record.
     """
 
     path: str
@@ -117,11 +118,9 @@ class RecordReplay:
         )
         if isinstance(start, DataFrame):
             return starting_from(records, start)
-        if start == "earliest":
-            return records
-        if start == "latest":
+        if start == "latest" and self.subscribed_at is not None:
             return starting_from(records, self._latest_offsets(spark))
-        raise ValueError(f"unknown start position {start!r}")
+        return records
 
     def resume_points(self, ledger: DataFrame) -> DataFrame:
         """Start at the ledger's offset where that lies within the log, else at the log's start."""
@@ -134,8 +133,6 @@ class RecordReplay:
         )
 
     def _latest_offsets(self, spark: SparkSession) -> DataFrame:
-        if self.subscribed_at is None:
-            raise ValueError("a replay needs subscribed_at to start at the latest offsets")
         earlier = self._stored(spark).where(F.col("arrived_at") < F.lit(self.subscribed_at))
         ends = log_bounds(earlier).select(*PARTITION, F.col("until_offset").alias("start_offset"))
         return materialize(ends)
