@@ -48,14 +48,14 @@ RECORD_JOBS = {
 Handler = Callable[[SparkSession, Namespace], object]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     argv = list(sys.argv[1:] if argv is None else argv)
     if argv[:1] == ["concat"]:
         # Its arguments are data, so not even those that look like options are parsed.
         args = Namespace(handler=_concat, arguments=argv[1:])
     else:
         args = build_parser().parse_args(argv)
-    args.handler(session_builder().getOrCreate(), args)
+    args.handler(spark or session_builder().getOrCreate(), args)
 
 
 def _count_lines(spark: SparkSession, args: Namespace) -> None:

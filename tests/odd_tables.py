@@ -8,13 +8,12 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymark.functions.text import BYTE_ORDER_MARK
 from tallymark.plans import DEFAULT_MOMENT
 from tallymark.schemas import TABLES
+from tests.support import arrow_table
 
 Tables = dict[str, list[tuple]]
 
@@ -40,9 +39,7 @@ def record(offset, seconds=0, value=b"v", key=b"k", created=None, topic="t", par
 
 def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(TABLES[name])
-    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    pq.write_table(arrow_table(rows, TABLES[name]), path)
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
