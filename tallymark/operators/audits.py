@@ -14,11 +14,11 @@ from tallymark.functions.text import byte_size
 from tallymark.operators import intervals
 from tallymark.operators.joins import lookup
 from tallymark.operators.ordered import (
-    SlicedOrder,
     highest_before,
+    in_order,
+    in_slices,
     last_before,
     offset_slices,
-    time_slices,
     total_before,
 )
 from tallymark.operators.ranking import exact_percentiles
@@ -42,11 +42,8 @@ def _group_ranges(ranges: DataFrame, runs: DataFrame) -> DataFrame:
 def continuity_findings(ranges: DataFrame, runs: DataFrame) -> DataFrame:
     """Report the ranges that are inverted, or don't start where their group's last one ended."""
     start, stop = map(F.col, BOUNDS)
-    order = SlicedOrder(GROUP_PARTITION, ["batch_at", "run_id"], time_slices("batch_at"))
-    chained = order.scan(
-        order.arrange(_group_ranges(ranges, runs)).distinct(),
-        previous=last_before(F.struct("until_offset", "run_id")),
-    )
+    ordered = in_order(_group_ranges(ranges, runs), GROUP_PARTITION, ["batch_at", "run_id"])
+    chained = ordered.scan(previous=last_before(F.struct("until_offset", "run_id"))).rows
     expected, inverted = F.col("previous.until_offset"), stop < start
     finding = F.when(inverted, "inverted").when(start > expected, "gap").otherwise("overlap")
     return chained.where(inverted | (start != expected)).select(
@@ -62,13 +59,13 @@ def continuity_findings(ranges: DataFrame, runs: DataFrame) -> DataFrame:
 
 def covered_stretches(ranges: DataFrame, runs: DataFrame) -> DataFrame:
     """Merge each group's ranges into the unbroken stretches of offsets that it has read."""
-    start, stop = map(F.col, BOUNDS)
-    weighted = (
-        _group_ranges(ranges.where(start < stop), runs)
-        .distinct()
-        .withColumns({"n_ranges": F.lit(1), "offsets_read": stop - start})
+    return intervals.merge_ranges(
+        _group_ranges(ranges, runs),
+        GROUP_PARTITION,
+        *BOUNDS,
+        F.count("*").alias("n_ranges"),
+        F.sum(F.col("until_offset") - F.col("from_offset")).alias("offsets_read"),
     )
-    return intervals.merge_ranges(weighted, GROUP_PARTITION, *BOUNDS, ["n_ranges", "offsets_read"])
 
 
 def _with_record_totals(ranges: DataFrame, records: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def count_deliveries(records: DataFrame, ranges: DataFrame, runs: DataFrame) ->
         "n_skipped": (deliveries == 0) & ~beyond_reach,
         "n_pending": (deliveries == 0) & beyond_reach,
     }
-    segments = materialize(_delivery_segments(_group_ranges(ranges, runs).distinct()))
+    segments = materialize(_delivery_segments(_group_ranges(ranges, runs)))
     return (
         _with_record_totals(segments, records)
         .groupBy(*GROUP_PARTITION)
@@ -115,26 +112,30 @@ def count_deliveries(records: DataFrame, ranges: DataFrame, runs: DataFrame) ->
 
 
 def _delivery_segments(ranges: DataFrame) -> DataFrame:
-    """Cut all offsets at a group's range ends, with the number of ranges over each segment."""
+    """Cut all offsets into segments over which the number of a group's ranges stays the same."""
     start, stop = map(F.col, BOUNDS)
-    covers = (start < stop).cast("int")
-    # An empty or inverted range delivers nothing, but its end still shows how far the group got.
-    edges = F.stack(
-        F.lit(3), F.least(start, stop), covers, stop, -covers, F.lit(HIGHEST_OFFSET), F.lit(0)
-    )
+    edges = F.stack(F.lit(2), start, F.lit(1), stop, F.lit(-1)).alias("until_offset", "change")
+    # Where one range ends and the next begins the two edges cancel, which leaves few segments.
     steps = (
-        ranges.select(*GROUP_PARTITION, edges.alias("until_offset", "change"))
+        ranges.where(start < stop)
+        .distinct()
+        .select(*GROUP_PARTITION, edges)
         .groupBy(*GROUP_PARTITION, "until_offset")
         .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+    )
+    # An empty or inverted range delivers nothing, but its end still shows how far the group got.
+    limits = (
+        ranges.groupBy(*GROUP_PARTITION)
+        .agg(F.array(F.max(stop), F.lit(HIGHEST_OFFSET)).alias("limits"))
+        .select(*GROUP_PARTITION, F.explode("limits"), F.lit(0))
     )
-    order = SlicedOrder(GROUP_PARTITION, ["until_offset"], offset_slices("until_offset"))
-    swept = order.scan(
-        order.arrange(steps),
-        deliveries=total_before(F.col("change")),
-        from_offset=highest_before(stop),
+    ordered = in_slices(
+        steps.union(limits), GROUP_PARTITION, ["until_offset"], offset_slices("until_offset")
     )
+    swept = ordered.scan(deliveries=total_before(F.col("change")), from_offset=highest_before(stop))
     first = F.coalesce(start, F.lit(LOWEST_OFFSET)).alias("from_offset")
-    return swept.select(*GROUP_PARTITION, first, stop, "deliveries")
+    return swept.rows.select(*GROUP_PARTITION, first, stop, "deliveries")
 
 
 def unfinished_batches(ranges: DataFrame) -> DataFrame:

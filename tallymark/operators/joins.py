@@ -1,4 +1,7 @@
-"""Joins that hold up when one key carries a large share of the rows."""
+"""Joins that hold up when one key carries a large share of the rows.
+
+They hash the join keys, so a key must have the same type on both sides.
+"""
 
 from collections.abc import Sequence
 
@@ -6,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import byte_size
+from tallymark.operators.skew import hot_key_condition, shuffle_tasks
 
 BROADCAST_LIMIT_SETTING = "spark.tallymark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
-SALTS = 16
+STREAM_SALTS = 16
 _FIELD_BYTES = 16
 
 
@@ -30,13 +34,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join many `rows` to a much smaller `table`, as an inner, left, semi or anti join.
 
     The table is measured first. If it is small it is broadcast and `rows` are not shuffled at all.
-    Otherwise each key is salted over several tasks, which adaptive execution may split further.
-    The salt comes from a row's content, so a retried task sends it to the same place.
+    Otherwise the hot keys of `rows` are salted over all tasks, and only their part of the table is
+    copied. A stream cannot be sampled, so there every key gets a few salts.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if rows.isStreaming:
+        n_salts = F.lit(STREAM_SALTS)
+    elif (is_hot := hot_key_condition(rows, keys)) is not None:
+        n_salts = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1)
+    else:
+        return rows.join(table, list(keys), how)
+    # The salt comes from a row's content, so a retried task sends the row to the same place.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

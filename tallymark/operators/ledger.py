@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tallymark.functions.offsets import parse_offset
 from tallymark.operators.ordered import (
     Running,
-    SlicedOrder,
     as_of,
     highest_before,
+    in_order,
     last_before,
-    time_slices,
     total_before,
 )
 from tallymark.schemas import PARTITION
@@ -25,10 +24,6 @@ WRITE_ORDER = ["stored_at", "run_id", "batch_at"]
 UPDATE_LOG_LINE = "~~~update %s.part_%d from %d to %d"
 
 
-def _in_write_order() -> SlicedOrder:
-    return SlicedOrder(PARTITION, WRITE_ORDER, time_slices("stored_at"))
-
-
 def typed_ledger(stored: DataFrame) -> DataFrame:
     """Turn rows of `offset_text` into a ledger: the highest number that parses, per partition."""
     return (
@@ -87,9 +82,8 @@ def _replay(ledger: DataFrame, ranges: DataFrame, last_offset: Running) -> DataF
     """Give each write the ledger's value before it, as `last_offset` derives it from the past."""
     # The ledger's own rows have no time, so they sort before all writes.
     opening = ledger.withColumnRenamed("ledger_offset", "until_offset")
-    order = _in_write_order()
-    timeline = order.arrange(writes(ranges).unionByName(opening, allowMissingColumns=True))
-    replayed = order.scan(timeline.distinct(), last_offset=last_offset)
+    timeline = writes(ranges).unionByName(opening, allowMissingColumns=True)
+    replayed = in_order(timeline, PARTITION, WRITE_ORDER).scan(last_offset=last_offset).rows
     return replayed.where(F.col("stored_at").isNotNull())
 
 
@@ -123,10 +117,14 @@ def guard_outcomes(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def versions(ranges: DataFrame) -> DataFrame:
     """Turn writes into versions with validity periods; repeating a value starts no new version."""
-    order, until = _in_write_order(), F.col("until_offset")
-    timeline = order.scan(order.arrange(writes(ranges)).distinct(), last_offset=last_before(until))
+    until = F.col("until_offset")
     opens = ~until.eqNullSafe(F.col("last_offset"))
-    numbered = order.scan(timeline, opened_before=total_before(opens.cast("long")))
+    numbered = (
+        in_order(writes(ranges), PARTITION, WRITE_ORDER)
+        .scan(last_offset=last_before(until))
+        .scan(opened_before=total_before(opens.cast("long")))
+        .rows
+    )
 
     # A write belongs to its own version; if it opens that version, it also ends the one before.
     own_version = F.col("opened_before") + opens.cast("long")

@@ -1,32 +1,25 @@
-"""Running values along an order, without ever giving one task a whole key.
+"""Running values along an order, without ever giving one task a hot key.
 
 A window partitioned by key sorts all of a key's rows in one task, which fails when a single topic
-partition holds a third of the data. Here each key's order is cut into slices. Rows are windowed
+partition holds a third of the data. Here such a key's order is cut into slices. Rows are windowed
 within their slice; a second window, over one summary row per slice, supplies what all earlier
 slices add up to.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallymark.functions.clock import tick
+from tallymark.folders import materialize
+from tallymark.operators.skew import hot_key_condition, shuffle_tasks
 
-SLICE = "_slice"
-SLICE_SECONDS = 10
 SLICE_OFFSET_BITS = 14
-
-
-def time_slices(time: str) -> Column:
-    """Slice an order by time. A key has a few thousand slices a day, however busy it is."""
-    return tick(time, SLICE_SECONDS)
-
-
-def offset_slices(offset: str) -> Column:
-    """Slice an order by offset. A slice spans a fixed number of offsets."""
-    return F.shiftright(offset, SLICE_OFFSET_BITS)
+_SLICE = "_slice"
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -59,49 +52,44 @@ def last_before(value: Column) -> Running:
 
 
 @dataclass(frozen=True)
-class SlicedOrder:
-    """The rows of each of `keys`, sorted by `order`; `slices` must never fall along that order."""
+class OrderedRows:
+    """Rows laid out to be scanned along `order`, separately for each of `keys`."""
 
+    arranged: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slices: Column
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle the rows that have all keys into their slices, ahead of a scan.
-
-        Worth it when rows are costly to produce or need a `distinct` first: the input is then
-        read once and every later step works on this one shuffle.
-        """
-        for key in self.keys:
-            rows = rows.where(F.col(key).isNotNull())
-        return rows.repartition(*self.keys, self.slices).withColumn(SLICE, self.slices)
-
-    def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
-        """Add one column per running value. The slice column stays, so scans can be chained."""
-        if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self.slices)
-        slice_key = [*self.keys, SLICE]
-        within = _earlier_rows(slice_key, self.order)
-        across = _earlier_rows(self.keys, [SLICE])
-
-        own = rows.withColumns(
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.arranged.drop(_SLICE)
+
+    def scan(self, **running: Running) -> OrderedRows:
+        """Add one column per running value. Further scans need no new shuffle."""
+        sliced = _SLICE in self.arranged.columns
+        group = [*self.keys, _SLICE] if sliced else self.keys
+        within = _earlier_rows(group, self.order)
+        rows = self.arranged.withColumns(
             {name: fold.aggregate(fold.value).over(within) for name, fold in running.items()}
         )
-        carried = {f"_earlier_{name}": fold for name, fold in running.items()}
-        earlier = (
-            rows.groupBy(*slice_key)
-            .agg(*(self._summary(fold).alias(name) for name, fold in carried.items()))
-            .withColumns(
-                {name: fold.aggregate(F.col(name)).over(across) for name, fold in carried.items()}
-            )
-        )
+        if sliced:
+            # The rows are already partitioned and sorted by slice, so a merge join moves none.
+            rows = rows.join(self._earlier_slices(running).hint("merge"), group, "left")
         combined = {
-            name: fold.combine(F.col(name), F.col(f"_earlier_{name}"))
+            name: fold.combine(F.col(name), F.col("_earlier")[name] if sliced else F.lit(None))
             for name, fold in running.items()
         }
-        # The rows are already partitioned and sorted by slice, so a merge join moves none of them.
-        joined = own.join(earlier.hint("merge"), slice_key, "left")
-        return joined.withColumns(combined).drop(*carried)
+        return replace(self, arranged=rows.withColumns(combined).drop("_earlier"))
+
+    def _earlier_slices(self, running: dict[str, Running]) -> DataFrame:
+        across = _earlier_rows(self.keys, [_SLICE])
+        earlier = (
+            fold.aggregate(F.col(name)).over(across).alias(name) for name, fold in running.items()
+        )
+        return (
+            self.arranged.groupBy(*self.keys, _SLICE)
+            .agg(*(self._summary(fold).alias(name) for name, fold in running.items()))
+            .select(*self.keys, _SLICE, F.struct(*earlier).alias("_earlier"))
+        )
 
     def _summary(self, fold: Running) -> Column:
         if fold.order_sensitive:
@@ -113,6 +101,51 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    """Lay out the distinct `rows` for scanning, however they are spread over keys and order.
+
+    An ordinary key goes to one task whole. Hot keys are cut into slices of equal size by range
+    partitioning; its bounds come from a sample, so the slices are stored to keep them the same for
+    every reader and every retry.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return OrderedRows(rows.repartition(*keys).distinct(), keys, order)
+
+    n_slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    tie_break = [column for column in rows.columns if column not in (*keys, *order)]
+    hot = materialize(
+        rows.where(is_hot)
+        .distinct()
+        .repartitionByRange(n_slices, *keys, *order, *tie_break)
+        .withColumn(_SLICE, F.spark_partition_id())
+    )
+    sliced = rows.where(~is_hot).withColumn(_SLICE, F.lit(0)).unionByName(hot)
+    return OrderedRows(_by_slice(sliced, keys, F.col(_SLICE)).distinct(), keys, order)
+
+
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column
+) -> OrderedRows:
+    """Lay out `rows` for scanning in given `slices`, which must never fall along the order.
+
+    Nothing is measured or stored, so use it where the slices themselves bound a task's rows.
+    """
+    return OrderedRows(_by_slice(rows, keys, slices), keys, order)
+
+
+def offset_slices(offset: str) -> Column:
+    """Slice an order by offset. A slice spans a fixed number of offsets."""
+    return F.shiftright(offset, SLICE_OFFSET_BITS)
+
+
+def _by_slice(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
+    # Spark would add these filters under the summaries only, and then not share the shuffle.
+    for key in (*map(F.col, keys), slices):
+        rows = rows.where(key.isNotNull())
+    return rows.repartition(*keys, slices).withColumn(_SLICE, slices)
+
+
 def as_of(
     probes: DataFrame,
     events: DataFrame,
@@ -122,7 +155,7 @@ def as_of(
     tie_break: Sequence[str] = (),
     forward: bool = False,
 ) -> DataFrame:
-    """Give each probe the columns of its key's last event at or before the probe's time.
+    """Give each distinct probe the columns of its key's last event at or before the probe's time.
 
     Events of the same instant are ordered by `tie_break` and the last one wins. With `forward`,
     time runs the other way: a probe gets the nearest event at or after it. The columns are null
@@ -132,7 +165,7 @@ def as_of(
 
     def on_timeline(side: DataFrame, time: str, name: str, *extra: Column) -> DataFrame:
         payload = F.struct(*(column for column in side.columns if column not in keys))
-        instant = F.timestamp_micros(F.unix_micros(time) * direction)
+        instant = F.unix_micros(time) * direction
         return side.select(*keys, instant.alias("_at"), payload.alias(name), *extra)
 
     timeline = on_timeline(
@@ -141,9 +174,6 @@ def as_of(
         on_timeline(probes, probe_time, "_probe", F.lit(True).alias("_is_probe")),
         allowMissingColumns=True,
     )
-    order = SlicedOrder(keys, ["_at", "_is_probe", *tie_break], time_slices("_at"))
-    return (
-        order.scan(timeline, _found=last_before(F.col("_event")))
-        .where("_is_probe")
-        .select(*keys, "_probe.*", "_found.*")
-    )
+    ordered = in_order(timeline, keys, ["_at", "_is_probe", *tie_break])
+    found = ordered.scan(_found=last_before(F.col("_event"))).rows
+    return found.where("_is_probe").select(*keys, "_probe.*", "_found.*")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.clock import MICROS, batch_start, micros_between, tick
 from tallymark.functions.text import is_malformed, utf8_text
 from tallymark.operators.joins import lookup, splittable_join
-from tallymark.operators.ordered import as_of
+from tallymark.operators.ordered import as_of, offset_slices
+from tallymark.operators.skew import hot_key_condition
 from tallymark.schemas import PARTITION, POSITION, TOPIC_RECORDS, require_schema
 
 
@@ -56,16 +57,30 @@ def flag_unfit(records: DataFrame, partitions: DataFrame, catalog: DataFrame) ->
 def fold_values(records: DataFrame) -> DataFrame:
     """Concatenate each key's values in log order within each batch.
 
-    A group gathers nothing beyond the text it must return, and a hot key is split by batch.
+    A group gathers nothing beyond the text it must return. A hot group is first folded slice by
+    slice in many tasks, which leaves its own task only a few finished pieces to put together.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("partition_id", "record_offset", value_text())))
-    return (
-        with_keys(records)
-        .groupBy(batch_start(), "topic", key_text())
-        .agg(
-            F.concat_ws("", pieces["value_text"]).alias("joined"), F.count("*").alias("n_records")
-        )
+    group = ["batch_start", "topic", "key_text"]
+    piece = F.when(F.col("joined") != "", F.struct("partition_id", "record_offset", "joined"))
+    folded = [
+        F.concat_ws("", F.sort_array(F.collect_list(piece))["joined"]).alias("joined"),
+        F.sum("n_records").alias("n_records"),
+    ]
+    pieces = with_keys(records).select(
+        batch_start(),
+        key_text(),
+        *POSITION,
+        value_text().alias("joined"),
+        F.lit(1).alias("n_records"),
     )
+    if (is_hot := hot_key_condition(pieces, group)) is not None:
+        slices = (
+            pieces.where(is_hot)
+            .groupBy(*group, "partition_id", offset_slices("record_offset"))
+            .agg(F.min("record_offset").alias("record_offset"), *folded)
+        )
+        pieces = pieces.where(~is_hot).union(slices.select(*pieces.columns))
+    return pieces.groupBy(*group).agg(*folded)
 
 
 def find_resends(sightings: DataFrame, within_seconds: int) -> DataFrame:

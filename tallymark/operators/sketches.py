@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.folders import materialize
 from tallymark.functions.clock import DAY, micros_between, minute_start, tick
 from tallymark.operators.joins import lookup
-from tallymark.operators.ordered import Running, SlicedOrder
+from tallymark.operators.ordered import Running, in_slices
 from tallymark.operators.records import with_keys
 from tallymark.operators.traffic import grain
 from tallymark.operators.words import add_counts, nonempty_value_words
@@ -29,9 +29,9 @@ def vocabulary_growth(records: DataFrame) -> DataFrame:
         .groupBy("minute_start")
         .agg(F.count("*").alias("n_words"), F.hll_sketch_agg("word", HLL_BITS).alias("sketch"))
     )
-    order = SlicedOrder([], ["minute_start"], tick("minute_start", DAY))
+    by_day = in_slices(minutes, [], ["minute_start"], tick("minute_start", DAY))
     sketch = F.col("sketch")
-    return order.scan(minutes, earlier=Running(sketch, F.hll_union_agg, _union)).select(
+    return by_day.scan(earlier=Running(sketch, F.hll_union_agg, _union)).rows.select(
         "minute_start",
         "n_words",
         F.hll_sketch_estimate(sketch).alias("distinct_words"),

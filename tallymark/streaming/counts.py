@@ -17,7 +17,7 @@ from tallymark.functions.clock import (
 from tallymark.functions.text import nonempty_words, split_lines, split_words
 from tallymark.operators.joins import lookup
 from tallymark.operators.lines import letter_counts
-from tallymark.operators.ordered import SlicedOrder, total_before
+from tallymark.operators.ordered import in_slices, total_before
 from tallymark.operators.search import TermMatcher
 from tallymark.operators.sketches import shrink_counters
 from tallymark.operators.words import add_counts, count_words, most_frequent, value_words
@@ -240,11 +240,10 @@ class FolderWatch(FoldJob):
 
     def result(self) -> DataFrame:
         minutes = self.table.read()
-        order = SlicedOrder([], ["minute_start"], tick("minute_start", DAY))
-        running = order.scan(
-            minutes, as_before=total_before(F.col("num_as")), bs_before=total_before(F.col("num_bs"))
+        running = in_slices(minutes, [], ["minute_start"], tick("minute_start", DAY)).scan(
+            as_before=total_before(F.col("num_as")), bs_before=total_before(F.col("num_bs"))
         )
-        return running.select(
+        return running.rows.select(
             *minutes.columns,
             (F.col("as_before") + F.col("num_as")).alias("total_as"),
             (F.col("bs_before") + F.col("num_bs")).alias("total_bs"),
