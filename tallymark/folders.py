@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_copies: ContextVar[list[Folder] | None] = ContextVar("scoped_copies", default=None)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -90,10 +95,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and continue from that copy.
 
     The copy outlives lost executors, cuts the lineage of iterative jobs and gives the optimiser
-    a true size. It is removed when Spark shuts down.
+    a true size. It is removed when Spark shuts down, or at the end of `scratch_scope`.
     """
     spark = rows.sparkSession
     folder = output_folder(spark, None, "intermediate")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (copies := _scoped_copies.get()) is None:
+        folder.remove_at_exit()
+    else:
+        copies.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `materialize` wrote inside the block, so that a stream cannot pile copies up."""
+    copies: list[Folder] = []
+    token = _scoped_copies.set(copies)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(token)
+        for folder in copies:
+            folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block; lost pieces are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

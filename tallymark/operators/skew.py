@@ -1,13 +1,16 @@
-"""Finding the keys that hold more rows than one task should get."""
+"""Keeping tasks evenly loaded: finding hot keys, and spreading input that comes in few pieces."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MIN_HOT_ROWS = 10_000
+# A key with fewer rows than this is never worth splitting.
+HOT_KEY_SETTING = "spark.tallymark.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 10_000
+
 _MIN_TASKS = 8
-_SAMPLE_RATE = 0.01
+_SAMPLED_PER_HOT_KEY = 100
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -22,16 +25,29 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     than tasks. They are told from a sample, which decides only how rows are routed and never what
     comes out.
     """
-    tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(*keys)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    tasks = shuffle_tasks(spark)
+    min_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    rate = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
     largest = (
         rows.select(key_hash.alias("key_hash"))
-        .sample(_SAMPLE_RATE, seed=0)
+        .sample(rate, seed=0)
         .rollup("key_hash")
         .count()
-        .where(F.col("count") >= MIN_HOT_ROWS * _SAMPLE_RATE)
+        .where(F.col("count") >= min_rows * rate)
         .orderBy(F.desc("count"))
     )
     sizes = dict(largest.take(tasks + 1))
     fair_share = sizes.pop(None, 0) / tasks
     hot = [key for key, size in sizes.items() if size > fair_share]
     return key_hash.isin(hot) if hot else None
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows over all cores if their source would leave most cores idle.
+
+    For costly per-row work on a few files or topic partitions. Input with enough splits of its
+    own, as any large table has, is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from tallymark.folders import Folder
@@ -82,40 +82,56 @@ class MergeTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch's rows into the table, in place of any earlier go at that batch."""
         self._remove_superseded()
-        span = next(span for span in self.MERGE_SPANS if (batch_id + 1) % span == 0)
-        part = _Part(batch_id + 1 - span, batch_id)
-        absorbed = [old for old in self._parts(batch_id) if old.first >= part.first]
+        part = self._part(batch_id)
+        absorbed = self._parts(before=batch_id, since=part.first)
         if absorbed:
             rows = self._merge(self._read(absorbed).unionByName(rows))
         _write(rows, self.folder / part.name)
         self._written.add(part)
         self._superseded.extend((time.monotonic(), old) for old in absorbed if old in self._written)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Return the table as it is now, or as it was before the given batch."""
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """Return the table as it is now, or as it was before the given batch.
+
+        `where` picks stored rows before they are merged, so Parquet's statistics can skip files.
+        """
         parts = self._parts(before)
-        rows = self._read(parts)
+        rows = self._read(parts) if where is None else self._read(parts).where(where)
         return self._merge(rows) if len(parts) > 1 else rows
 
     def read_newest(self, before: int | None = None) -> DataFrame:
         """Return only the part that was added last, or last before the given batch."""
-        return self._read(self._parts(before)[:1])
+        newest = self._newest(before)
+        return self._read([newest] if newest else [])
 
     def next_batch_id(self) -> int:
-        parts = self._parts(None)
-        return parts[0].last + 1 if parts else 0
+        newest = self._newest(None)
+        return newest.last + 1 if newest else 0
 
-    def _parts(self, before: int | None) -> list[_Part]:
-        """List the finished parts that together hold every batch once, newest first."""
-        listed = (_Part(*map(int, name.split("-"))) for name in self.folder.names())
+    def _part(self, batch_id: int) -> _Part:
+        span = next(span for span in self.MERGE_SPANS if (batch_id + 1) % span == 0)
+        return _Part(batch_id + 1 - span, batch_id)
+
+    def _parts(self, before: int | None, since: int = 0) -> list[_Part]:
+        """List the finished parts that together hold each batch in a range once, newest first."""
         parts = []
-        for part in sorted(listed, key=lambda part: part.last, reverse=True):
-            wanted = before is None or part.last < before
-            if wanted and (self.folder / part.name / "_SUCCESS").exists():
-                parts.append(part)
-                before = part.first
+        while before != since and (part := self._newest(before)) and part.first >= since:
+            parts.append(part)
+            before = part.first
         return parts
 
+    def _newest(self, before: int | None) -> _Part | None:
+        """Find the last finished part before a batch; the folder is listed only after a gap."""
+        if before and self._is_finished(expected := self._part(before - 1)):
+            return expected
+        listed = (_Part(*map(int, name.split("-"))) for name in self.folder.names())
+        earlier = (part for part in listed if before is None or part.last < before)
+        newest_first = sorted(earlier, key=lambda part: part.last, reverse=True)
+        return next(filter(self._is_finished, newest_first), None)
+
+    def _is_finished(self, part: _Part) -> bool:
+        return (self.folder / part.name / "_SUCCESS").exists()
+
     def _read(self, parts: list[_Part]) -> DataFrame:
         paths = [(self.folder / part.name).path for part in parts]
         return self.folder.spark.read.schema(self._schema).parquet(*paths)

@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymark.folders import Folder
+from tallymark.folders import Folder, scratch_scope
 from tallymark.functions.clock import RECORD_BATCH
 from tallymark.sinks.batch_tables import MergeTable
 
@@ -60,7 +60,11 @@ class MicroBatchJob(StreamJob):
     columns: tuple[str, ...] = ("*",)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(*self.columns).writeStream.foreachBatch(self.process)
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.process(rows, batch_id)
+
+        return stream.select(*self.columns).writeStream.foreachBatch(handle)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_id: int) -> None:

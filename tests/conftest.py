@@ -5,7 +5,7 @@ import pytest
 
 from tallymark.folders import Folder
 from tests import odd_tables
-from tests.support import start_session
+from tests.support import AS_IF_HUGE, start_session
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +13,14 @@ def spark():
     return start_session()
 
 
+@pytest.fixture(scope="session")
+def huge_spark(spark):
+    session = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

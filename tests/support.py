@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallymark.operators.joins import BROADCAST_LIMIT_SETTING
+from tallymark.operators.skew import HOT_KEY_SETTING
 from tallymark.plans.catalog import JOBS
 from tallymark.schemas import TABLES
 from tallymark.session import session_builder
@@ -24,11 +26,19 @@ STATEMENTS = {
     if (sql := getattr(importlib.import_module(job.__module__), f"{name.upper()}_SQL", None))
 }
 
+# Makes small tables take the paths meant for huge ones: nothing is broadcast, hot keys are split.
+AS_IF_HUGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    HOT_KEY_SETTING: "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def start_session() -> SparkSession:
     spark = (
         session_builder("tallymark-tests")
         .master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

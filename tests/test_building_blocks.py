@@ -8,12 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymark.operators import graph, intervals
-from tallymark.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measured_bytes
-from tallymark.operators.ordered import SlicedOrder, highest_before, last_before, total_before
+from tallymark.operators.joins import lookup, measured_bytes
+from tallymark.operators.ordered import (
+    as_of,
+    highest_before,
+    in_order,
+    in_slices,
+    last_before,
+    total_before,
+)
 from tallymark.operators.ranking import exact_percentiles, top_n
 from tallymark.operators.search import TermMatcher
+from tallymark.operators.skew import hot_key_condition, spread
 from tallymark.sources.tables import read_table
-from tests.support import frame, physical_plan, same_rows, settings, table_rows, tuples
+from tests.odd_tables import moment
+from tests.support import AS_IF_HUGE, frame, physical_plan, same_rows, settings, table_rows, tuples
 
 
 @pytest.fixture
@@ -25,16 +34,28 @@ def skewed_key(rng) -> str:
     return rng.choice(["hot", "hot", "warm", f"cold{rng.randrange(9)}"])
 
 
-def test_sliced_scan_equals_one_pass_over_each_key(spark, rng):
+def whole_keys(rows):
+    return in_order(rows, ["key"], ["at"])
+
+
+def hot_keys_split(rows):
+    with settings(rows.sparkSession, AS_IF_HUGE):
+        return in_order(rows.union(rows), ["key"], ["at"])
+
+
+def given_slices(rows):
+    return in_slices(rows, ["key"], ["at"], F.shiftright("at", 3))
+
+
+@pytest.mark.parametrize("lay_out", [whole_keys, hot_keys_split, given_slices])
+def test_scan_equals_one_pass_over_each_key(spark, rng, lay_out):
     places = rng.sample(range(-300, 300), 400)
     rows = [(skewed_key(rng), at, rng.choice([None, rng.randint(-9, 9)])) for at in places]
     value = F.col("value")
-    scanned = SlicedOrder(["key"], ["at"], F.shiftright("at", 3)).scan(
-        frame(spark, rows, "key string, at long, value long"),
-        total=total_before(value),
-        highest=highest_before(value),
-        last=last_before(value),
-    )
+    ordered = lay_out(frame(spark, rows, "key string, at long, value long"))
+    scanned = ordered.scan(
+        total=total_before(value), highest=highest_before(value), last=last_before(value)
+    ).rows
     expected, seen = [], defaultdict(list)
     for key, at, number in sorted(rows, key=lambda row: row[1]):
         earlier = seen[key]
@@ -44,12 +65,55 @@ def test_sliced_scan_equals_one_pass_over_each_key(spark, rng):
     assert same_rows(scanned.select("key", "at", "total", "highest", "last"), expected)
 
 
+def test_a_key_with_a_third_of_the_rows_is_found_and_shared_between_tasks(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1_000)
+    rows = spark.range(90_000).select(key.alias("key"), "id")
+    assert tuples(rows.where(hot_key_condition(rows, ["key"])).select("key").distinct()) == [(-1,)]
+    assert hot_key_condition(rows.where("key >= 0"), ["key"]) is None
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        scanned = in_order(rows, ["key"], ["id"]).scan(last=last_before(F.col("id"))).rows
+        loads = scanned.groupBy(F.spark_partition_id()).count()
+        assert loads.agg(F.max("count")).first()[0] < 20_000
+
+
+def test_only_input_in_few_pieces_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores)
+    assert spread(wide) is wide
+    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_finds_the_nearest_event_of_a_hot_key(spark, rng, forward):
+    probes = [(skewed_key(rng), moment(rng.randrange(200)), n) for n in range(300)]
+    seconds = sorted({(skewed_key(rng), rng.randrange(200)) for _ in range(40)})
+    events = [(key, moment(second), second) for key, second in seconds]
+
+    def nearest(key, at):
+        own = [second for event_key, second in seconds if event_key == key]
+        if forward:
+            return min((second for second in own if moment(second) >= at), default=None)
+        return max((second for second in own if moment(second) <= at), default=None)
+
+    with settings(spark, AS_IF_HUGE):
+        found = as_of(
+            frame(spark, probes, "key string, asked_at timestamp, n long"),
+            frame(spark, events, "key string, happened_at timestamp, second long"),
+            ["key"],
+            "asked_at",
+            "happened_at",
+            forward=forward,
+        )
+    assert same_rows(found.select("n", "second"), [(n, nearest(key, at)) for key, at, n in probes])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_the_same_join_when_the_table_is_too_large_to_broadcast(spark, rng, how):
     keyed = [(skewed_key(rng), rng.randrange(50)) for _ in range(300)]
     rows = frame(spark, [*keyed, (None, 1)], "key string, n long")
     table = frame(spark, [("hot", 1), ("hot", 2), ("cold1", 3), (None, 4)], "key string, m long")
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+    with settings(spark, AS_IF_HUGE):
         salted = lookup(rows, table, ["key"], how)
     assert "_salt" in physical_plan(salted)
     assert tuples(salted) == tuples(rows.join(table, "key", how))

@@ -9,13 +9,15 @@ from tests.support import STATEMENTS, assert_matches_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, name, sample_dir, odd_dir, empty_dir):
-    def check(data_dir: str) -> None:
-        assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_job_matches_its_sql(spark, huge_spark, name, sample_dir, odd_dir, empty_dir):
+    def check(session, data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](session, data_dir), STATEMENTS[name], data_dir)
 
-    # Small jobs mostly wait on scheduling, so the three run side by side.
+    cases = [(spark, sample_dir), (spark, odd_dir), (spark, empty_dir), (huge_spark, odd_dir)]
+    # Small jobs mostly wait on scheduling, so the cases run side by side.
     with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [sample_dir, odd_dir, empty_dir]))
+        for outcome in [pool.submit(check, *case) for case in cases]:
+            outcome.result()
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
