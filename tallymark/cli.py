@@ -103,10 +103,13 @@ def _stream_records(spark: SparkSession, args: Namespace) -> None:
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Consume topics: log offset ranges, count words, then book the offsets in a ledger."""
     output, ledger = _output(spark, args), _open_ledger(spark, args)
-    consumer = LedgerConsumer(ledger, Folder(spark, args.checkpoint), output, args.fresh)
+    checkpoints = Folder(spark, args.checkpoint)
+    consumer = LedgerConsumer(ledger, checkpoints, output, args.fresh, args.preview_rows)
     if args.import_offsets and ledger.is_new():
         stored = spark.read.schema(STORED_OFFSETS).parquet(args.import_offsets)
         ledger.load(stored, output / "quarantine")
+    elif isinstance(ledger, DatabaseLedger) and consumer.attempt == 0:
+        store(ledger.unparsable(), consumer.folder / "quarantine")
     consumer.consume(_record_source(args), args.from_ledger, _follows(args))
 
 
@@ -244,6 +247,9 @@ def _add_consumer_options(parser: ArgumentParser) -> None:
     parser.add_argument("--ledger-table", default=DEFAULT_TABLE)
     parser.add_argument("--checkpoint", required=True, help="folder for the runs' checkpoints")
     parser.add_argument("--import-offsets", help="text offsets with which to fill a new ledger")
+    parser.add_argument(
+        "--preview-rows", type=int, default=0, help="print each batch's ranges and this many words"
+    )
     parser.add_argument("--fresh", action="store_true", help="ignore any earlier checkpoint")
     parser.add_argument(
         "--from-ledger", action="store_true", help="begin a new run at the ledger's offsets"

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Anywhere but at the end of the text: a line, and its line end if it has one.
-_LINE = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -31,19 +28,25 @@ def byte_size(value: Column | str) -> Column:
     return F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
 
 
-def without_byte_order_mark(text: Column | str) -> Column:
-    """Drop one leading U+FEFF, as text file readers do."""
-    text = _column(text)
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def split_lines(text: Column | str) -> Column:
     """Cut a file's content into lines the way Spark's text reader does.
 
-    CRLF, LF and CR end a line. Blank lines are kept, the last line needs no end, and an empty
-    file has no lines.
+    One leading U+FEFF is dropped. CRLF, LF and CR end a line. Blank lines are kept, the last line
+    needs no end, and an empty file has no lines.
     """
-    return F.regexp_extract_all(without_byte_order_mark(text), F.lit(_LINE), 1)
+    text = _column(text)
+    mark_bytes = F.when(text.startswith(BYTE_ORDER_MARK), 3).otherwise(0)
+    last_end_bytes = (
+        F.when(text.endswith("\r\n"), 2)
+        .when(text.endswith("\n") | text.endswith("\r"), 1)
+        .otherwise(0)
+    )
+    n_bytes = F.octet_length(text) - mark_bytes
+    body = F.substring(text.cast("binary"), mark_bytes + 1, n_bytes - last_end_bytes).cast("string")
+    # Splitting at one plain character is twice as fast as at a pattern.
+    for line_end in ("\r\n", "\r"):
+        body = F.replace(body, F.lit(line_end), F.lit("\n"))
+    return F.when(n_bytes > 0, F.split(body, "\n")).otherwise(_no_pieces())
 
 
 def split_words(text: Column | str) -> Column:
@@ -53,9 +56,29 @@ def split_words(text: Column | str) -> Column:
     spaces has none, and neither has null.
     """
     text = _column(text)
-    trimmed = F.rtrim(text)
-    no_words = F.array().cast("array<string>")
-    return F.when((text == "") | (trimmed != ""), F.split(trimmed, " ")).otherwise(no_words)
+    return F.when(_has_words(text), F.split(F.rtrim(text), " ")).otherwise(_no_pieces())
+
+
+def split_raw_words(raw: Column | str) -> Column:
+    """Do what `split_words(utf8_text(raw))` does, but check the bytes only once."""
+    unchecked = _column(raw).cast("string")
+    words = F.split(utf8_text(F.rtrim(unchecked)), " ")
+    return F.when(_has_words(unchecked), words).otherwise(_no_pieces())
+
+
+def word_total(value: Column | str) -> Column:
+    """Count the words that `split_words` finds in text or bytes, without cutting them out."""
+    text = _column(value).cast("string")
+    n_spaces = F.octet_length(F.rtrim(text)) - F.octet_length(F.replace(text, F.lit(" ")))
+    return F.when(_has_words(text), n_spaces + 1).otherwise(0)
+
+
+def _has_words(text: Column) -> Column:
+    return (text == "") | (F.rtrim(text) != "")
+
+
+def _no_pieces() -> Column:
+    return F.array().cast("array<string>")
 
 
 def nonempty_words(text: Column | str) -> Column:
@@ -69,7 +92,7 @@ def fold_texts(texts: Column | str) -> Column:
 
 
 def fingerprint(*parts: Column) -> Column:
-    """Return a SHA-256 digest that stands for a tuple of byte strings.
+    """Return 128 bits of a SHA-256 digest that stand for a tuple of byte strings.
 
     Each part is preceded by its length, so neither shifted boundaries nor null against empty can
     give the same input.
@@ -79,4 +102,4 @@ def fingerprint(*parts: Column) -> Column:
         length = F.coalesce(F.octet_length(part), F.lit(-1))
         framed.append(F.concat(length.cast("string"), F.lit(":")).cast("binary"))
         framed.append(F.coalesce(part.cast("binary"), F.lit(b"")))
-    return F.unhex(F.sha2(F.concat(*framed), 256))
+    return F.unhex(F.substring(F.sha2(F.concat(*framed), 256), 1, 32))

@@ -1,17 +1,20 @@
 """Grouping topics whose messages use similar words."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.folders import materialize
+from tallymark.actions import side_by_side
+from tallymark.folders import cached, materialize
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.words import with_topic_spread, words_by_topic
 
 DIMENSIONS = 2_048
 SEEDS = (1, 2, 3, 4)
-_VECTORS_PER_TASK = 4_096
+_VECTORS_PER_TASK = 2_048
 
 
 def cluster_topics(records: DataFrame, k: int) -> DataFrame:
@@ -24,12 +27,12 @@ def cluster_topics(records: DataFrame, k: int) -> DataFrame:
     profiles = topics.groupBy("profile").agg(
         F.count("*").alias("n_topics"), F.min_by("vector", "topic").alias("vector")
     )
-    assigned = _fill_up(materialize(_k_means(profiles, k)), k)
+    assigned = _fill_up(_k_means(profiles, k), k)
     return splittable_join(topics, assigned, ["profile"]).select("topic", "n_words", "cluster_no")
 
 
 def _topic_vectors(records: DataFrame) -> DataFrame:
-    """Describe each topic by its unit vector of shared-word counts, in a fixed number of dimensions.
+    """Describe each topic by a unit vector of its shared-word counts, of a fixed length.
 
     Words are hashed to a dimension and a sign, which preserves distances closely whatever the size
     of the vocabulary. `profile` is equal for topics whose counts are proportional.
@@ -72,17 +75,14 @@ def _k_means(profiles: DataFrame, k: int) -> DataFrame:
         return profiles.select("profile", F.lit(0).alias("found"))
 
     # Seeding draws per partition, so the layout must follow from the data alone to be repeatable.
-    points = (
-        profiles.repartition(n_profiles // _VECTORS_PER_TASK + 1, "profile")
-        .sortWithinPartitions("profile")
-        .select("profile", "n_topics", array_to_vector(F.col("vector")).alias("features"))
-    )
-    fits = (
-        KMeans(k=k, seed=seed, weightCol="n_topics", predictionCol="found").fit(points)
-        for seed in SEEDS
-    )
-    best = min(fits, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(points).select("profile", "found")
+    laid_out = profiles.repartition(n_profiles // _VECTORS_PER_TASK + 1, "profile")
+    laid_out = laid_out.sortWithinPartitions("profile")
+    points = laid_out.withColumn("features", array_to_vector(F.col("vector")))
+    starts = [KMeans(k=k, seed=seed, weightCol="n_topics", predictionCol="found") for seed in SEEDS]
+    with cached(laid_out):
+        fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
+        best = min(fits, key=lambda model: round(model.summary.trainingCost, 9))
+        return materialize(best.transform(points).select("profile", "found"))
 
 
 def _fill_up(assigned: DataFrame, k: int) -> DataFrame:

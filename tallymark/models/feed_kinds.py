@@ -78,7 +78,8 @@ class FeedKindModel:
         ]
         entries = F.array(*(F.struct(*map(F.lit, prior)) for prior in priors))
         typed = entries.cast("array<struct<feed_kind: string, weight: string, prior: bigint>>")
-        self._spark.range(1, numPartitions=1).select(F.inline(typed)).write.parquet(self._kinds_path)
+        one_row = self._spark.range(1, numPartitions=1)
+        one_row.select(F.inline(typed)).write.parquet(self._kinds_path)
         return self
 
     def predict(self, records: DataFrame, *identity: str) -> DataFrame:
@@ -95,3 +96,14 @@ class FeedKindModel:
         best = F.array_max(F.array(*scores))["kind"] if kinds else F.lit(None).cast("string")
         words = records.select(*identity, F.explode(nonempty_value_words()).alias("word"))
         return lookup(words, weights, ["word"]).groupBy(*identity).agg(best.alias("predicted_kind"))
+
+
+def majority_kinds(predictions: DataFrame) -> DataFrame:
+    """Give each topic the kind that most of its records look like, and count those that don't."""
+    votes = predictions.groupBy("topic", "feed_kind", "predicted_kind").agg(F.count("*").alias("n"))
+    most_first = F.struct(-F.col("n"), "predicted_kind")
+    return votes.groupBy("topic", "feed_kind").agg(
+        F.min_by("predicted_kind", most_first).alias("suggested_kind"),
+        F.sum("n").alias("n_records"),
+        (F.sum("n") - F.max("n")).alias("n_strays"),
+    )

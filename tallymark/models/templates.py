@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 from tallymark.folders import materialize
 from tallymark.functions.text import nonempty_words, utf8_text
 from tallymark.operators.joins import lookup, splittable_join
-from tallymark.schemas import POSITION
 
 ANY_WORDS = "<*>"
 ANY_NUMBER = "<n>"
 
-# The family of the messages without an anchor, and the partner of a message's only word.
-_NO_FAMILY = 0
+# The partner of a message's only word.
 _END = ""
 
 
@@ -30,82 +28,102 @@ def find_templates(
     exactly one template; those without fixed wording under `<*>` alone.
 
     A pair is an anchor if it occurs `min_support` times, and if that is at least `min_cohesion` of
-    the geometric mean of its two words' counts at that place. A word enters a template if the
-    share `agreement`, more than half, of the family has it.
+    the geometric mean of its two words' counts at that place. A family needs `min_support` records
+    too, and a word enters its template if the share `agreement`, more than half, has it.
     """
     text = utf8_text("record_value")
-    messages = records.where(F.trim(text) != "").select(
-        *POSITION,
-        text.alias("text"),
-        nonempty_words(F.regexp_replace(text, "[0-9]+", ANY_NUMBER)).alias("words"),
+    messages = records.where(F.trim(F.col("record_value").cast("string")) != "").select(
+        "topic", text.alias("text"), F.xxhash64("record_value").alias("text_hash")
     )
-    pairs = _placed_pairs(messages)
-    anchors = materialize(_anchors(pairs, min_support, min_cohesion))
-    first_anchors = (
-        lookup(pairs, anchors, ["left", "right"], "inner")
-        .groupBy(*POSITION)
-        .agg(F.min_by(F.xxhash64("left", "right"), "at").alias("family"))
-    )
-    members = messages.join(materialize(first_anchors), POSITION, "left").fillna(
-        {"family": _NO_FAMILY}
-    )
-
+    shapes = _shapes(messages)
+    members = materialize(_with_family(shapes, min_support, min_cohesion))
+    templates = materialize(_consensus(members, min_support, agreement))
     # The example is the member whose text hashes lowest: an arbitrary but repeatable choice.
-    by_topic = materialize(
-        members.groupBy("family", "topic").agg(
-            F.count("*").alias("n_records"),
-            F.max(F.size("words")).alias("longest"),
-            F.min(F.struct(F.xxhash64("text"), "text")).alias("example"),
-        )
-    )
-    templates = _consensus(members, by_topic, agreement)
-    return (
-        splittable_join(by_topic, templates, ["family"], "left")
+    counted = materialize(
+        lookup(members, templates, ["family"])
         .groupBy(F.coalesce("template", F.lit(ANY_WORDS)).alias("template"))
         .agg(
-            F.sum("n_records").alias("n_records"),
+            F.sum("n").alias("n_records"),
             F.count_distinct("topic").alias("n_topics"),
-            F.min("example")["text"].alias("example"),
+            F.min("text_hash").alias("text_hash"),
         )
     )
+    examples = (
+        lookup(messages.drop("topic"), counted.select("text_hash"), ["text_hash"], "left_semi")
+        .groupBy("text_hash")
+        .agg(F.min("text").alias("example"))
+    )
+    return counted.join(examples, "text_hash").drop("text_hash")
+
+
+def _shapes(messages: DataFrame) -> DataFrame:
+    """Mask the numbers and count equal messages, so that the later steps see each only once."""
+    return materialize(
+        messages.groupBy("topic", F.regexp_replace("text", "[0-9]+", ANY_NUMBER).alias("masked"))
+        .agg(F.count("*").alias("n"), F.min("text_hash").alias("text_hash"))
+        .withColumn("shape", F.monotonically_increasing_id())
+    )
+
+
+def _with_family(shapes: DataFrame, min_support: int, min_cohesion: float) -> DataFrame:
+    pairs = _placed_pairs(shapes)
+    anchors = materialize(_anchors(pairs, min_support, min_cohesion))
+    first_anchors = (
+        lookup(pairs, anchors, ["left", "right"], "inner")
+        .groupBy("shape")
+        .agg(F.min_by(F.xxhash64("left", "right"), "at").alias("family"))
+    )
+    return shapes.join(first_anchors, "shape", "left").drop("shape")
 
 
-def _placed_pairs(messages: DataFrame) -> DataFrame:
+def _placed_pairs(shapes: DataFrame) -> DataFrame:
     """List successive words; `left` and `right` are hashes of each word with its place."""
     at = F.col("at")
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - 2, F.lit(0)))
-    return messages.select(*POSITION, "words", F.explode(places).alias("at")).select(
-        *POSITION,
-        at,
-        F.xxhash64(at, F.get("words", at)).alias("left"),
-        F.xxhash64(at + 1, F.coalesce(F.get("words", at + 1), F.lit(_END))).alias("right"),
+    return (
+        shapes.withColumn("words", nonempty_words("masked"))
+        .withColumn("at", F.explode(places))
+        .select(
+            "shape",
+            "n",
+            at,
+            F.xxhash64(at, F.get("words", at)).alias("left"),
+            F.xxhash64(at + 1, F.coalesce(F.get("words", at + 1), F.lit(_END))).alias("right"),
+        )
     )
 
 
 def _anchors(pairs: DataFrame, min_support: int, min_cohesion: float) -> DataFrame:
-    counts = pairs.groupBy("left", "right").agg(F.count("*").alias("n"))
-    frequent = counts.where(F.col("n") >= min_support)
-    for side in ("left", "right"):
-        totals = counts.groupBy(side).agg(F.sum("n").alias(f"n_{side}"))
-        frequent = splittable_join(frequent, totals.where(F.col(f"n_{side}") >= min_support), [side])
+    # One pass counts the pairs, and the words on either side with the other side null.
+    counts = materialize(
+        pairs.groupingSets([["left", "right"], ["left"], ["right"]], "left", "right")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= min_support)
+    )
+    frequent = counts.dropna()
+    for side, other in (("left", "right"), ("right", "left")):
+        totals = counts.where(F.col(other).isNull()).select(side, F.col("n").alias(f"n_{side}"))
+        frequent = splittable_join(frequent, totals, [side])
     cohesion = F.col("n") / F.sqrt("n_left") / F.sqrt("n_right")
     return frequent.where(cohesion >= min_cohesion).select("left", "right")
 
 
-def _consensus(members: DataFrame, by_topic: DataFrame, agreement: float) -> DataFrame:
-    """Spell out each family's template. It holds one word per place at most."""
-    families = by_topic.groupBy("family").agg(
-        F.sum("n_records").alias("size"), F.max("longest").alias("longest")
+def _consensus(members: DataFrame, min_support: int, agreement: float) -> DataFrame:
+    """Spell out the template of each large enough family. It holds one word per place at most."""
+    anchored, words = members.where(F.col("family").isNotNull()), nonempty_words("masked")
+    families = (
+        anchored.groupBy("family")
+        .agg(F.sum("n").alias("size"), F.max(F.size(words)).alias("longest"))
+        .where(F.col("size") >= min_support)
     )
     votes = (
-        members.where(F.col("family") != _NO_FAMILY)
-        .select("family", F.posexplode("words").alias("at", "word"))
+        anchored.select("family", "n", F.posexplode(words).alias("at", "word"))
         .groupBy("family", "at", "word")
-        .count()
+        .agg(F.sum("n").alias("votes"))
     )
     return (
         splittable_join(votes, families, ["family"])
-        .where(F.col("count") >= agreement * F.col("size"))
+        .where(F.col("votes") >= agreement * F.col("size"))
         .groupBy("family", "longest")
         .agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("fixed"))
         .select("family", _spell_out(F.col("fixed"), F.col("longest")).alias("template"))

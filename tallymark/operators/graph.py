@@ -1,22 +1,21 @@
 """Graph algorithms as repeated joins. Each cuts its lineage in the shared folder as it goes."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.folders import materialize
-from tallymark.operators.joins import splittable_join
+from tallymark.operators.joins import lookup, splittable_join
 
-NEIGHBOURS_PER_ROW = 2_048
+NEIGHBOURS_PER_ROW = 32_768
 _ITERATIONS_PER_CUT = 5
+_HOPS_PER_PASS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Follow `node -> parent` links to the root: returns `node`, `root` and `depth`.
 
     A node whose parent is null or unknown is a root. Nodes whose links run into a loop are left
-    out. Every pass doubles the distance a node has jumped, so a chain of length d takes log2(d)
+    out. Every pass quadruples the distance a node has jumped, so a chain of length d takes log4(d)
     passes, and a pass that settles nothing proves that only loops remain.
     """
     known = links.select(F.col("node").alias("parent"), F.lit(True).alias("has_parent"))
@@ -27,21 +26,22 @@ def find_roots(links: DataFrame) -> DataFrame:
         has_parent.cast("long").alias("depth"),
         (~has_parent).alias("settled"),
     )
-    settled: list[DataFrame] = []
+    n_open = None
     while True:
-        jumps = materialize(jumps)
-        n_jumps, n_settled = jumps.agg(F.count("*"), F.count_if("settled")).first()
-        everything = reduce(DataFrame.union, settled, jumps)
-        if n_settled in (0, n_jumps):
-            return everything.where("settled").drop("settled")
-        onward = everything.toDF("root", "next_root", "next_depth", "next_settled")
-        settled.append(jumps.where("settled"))
-        jumps = splittable_join(jumps.where("not settled"), onward, ["root"]).select(
-            "node",
-            F.col("next_root").alias("root"),
-            (F.col("depth") + F.col("next_depth")).alias("depth"),
-            F.col("next_settled").alias("settled"),
-        )
+        jumps = materialize(jumps.hint("rebalance"))
+        settled, moving = jumps.where("settled"), jumps.where("not settled")
+        n_open_before, n_open = n_open, moving.count()
+        if n_open in (0, n_open_before):
+            return settled.drop("settled")
+        onward = jumps.toDF("root", "next_root", "next_depth", "next_settled")
+        for _ in range(_HOPS_PER_PASS):
+            moving = splittable_join(moving, onward, ["root"], "left").select(
+                "node",
+                F.col("next_root").alias("root"),
+                (F.col("depth") + F.col("next_depth")).alias("depth"),
+                F.col("next_settled").alias("settled"),
+            )
+        jumps = settled.union(moving)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,29 +96,20 @@ def page_rank(
     so an iteration joins a row per node instead of a row per edge. A hub gets as many lists as its
     degree calls for, and each is handled by a task of its own.
     """
-    directed = materialize(
-        _both_directions(edges.where(F.col("node") != F.col("neighbour"))).distinct()
-    )
-    degrees = directed.groupBy("node").agg(F.count("*").alias("degree"))
-    n_lists = F.ceil(F.col("degree") / neighbours_per_row)
-    lists = materialize(
-        splittable_join(directed, degrees, ["node"])
-        .groupBy("node", F.pmod(F.xxhash64("neighbour"), n_lists).alias("list_no"))
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
-
-    scores = degrees.withColumn("score", F.lit(1.0))
+    lists, has_hubs = _neighbour_lists(edges, neighbours_per_row)
+    totals = lists.groupBy("node").agg(F.sum(F.size("neighbours")).alias("degree"))
+    scores = totals.withColumn("score", F.lit(1.0))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
-        shares = scores.select(
-            "node",
-            F.explode(F.sequence(F.lit(0), n_lists - 1)).alias("list_no"),
-            (F.col("score") / F.col("degree")).alias("share"),
-        )
+        # Without hubs the scores already lie with their lists, which saves a shuffle.
+        keys = ["node", "list_no"] if has_hubs else ["node"]
+        if has_hubs:
+            last_list = F.ceil(F.col("degree") / neighbours_per_row) - 1
+            scores = scores.withColumn("list_no", F.explode(F.sequence(F.lit(0), last_list)))
         scores = (
-            lists.join(shares.hint("merge"), ["node", "list_no"])
-            .select(F.explode("neighbours").alias("node"), "share")
+            lists.join(scores.hint("merge"), keys)
+            .select(F.explode("neighbours").alias("node"), F.expr("score / degree AS share"))
             .groupBy("node")
             .agg(
                 F.count("*").alias("degree"),
@@ -128,6 +119,23 @@ def page_rank(
     return scores
 
 
+def _neighbour_lists(edges: DataFrame, neighbours_per_row: int) -> tuple[DataFrame, bool]:
+    """Store each node's distinct neighbours in numbered lists; tell whether any has several."""
+    links = edges.where(F.col("node") != F.col("neighbour"))
+    directed = materialize(_both_directions(links).distinct())
+    hubs = materialize(
+        directed.groupBy("node")
+        .agg(F.ceil(F.count("*") / neighbours_per_row).alias("n_lists"))
+        .where(F.col("n_lists") > 1)
+    )
+    has_hubs, list_no = not hubs.isEmpty(), F.lit(0)
+    if has_hubs:
+        directed = lookup(directed, hubs, ["node"])
+        list_no = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), "n_lists"))
+    lists = directed.withColumn("list_no", list_no).groupBy("node", "list_no")
+    return materialize(lists.agg(F.collect_list("neighbour").alias("neighbours"))), has_hubs
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))

@@ -33,12 +33,20 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many `rows` to a much smaller `table`, as an inner, left, semi or anti join.
 
-    The table is measured first. If it is small it is broadcast and `rows` are not shuffled at all.
-    Otherwise the hot keys of `rows` are salted over all tasks, and only their part of the table is
-    copied. A stream cannot be sampled, so there every key gets a few salts.
+    The table is measured first. If it is small it is broadcast and `rows` are not shuffled at all;
+    otherwise this is a `salted_join`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join with the hot keys of `rows` salted over all tasks, copying only their part of `table`.
+
+    `rows` are sampled first, so they should be cheap to read. A stream cannot be sampled, so there
+    every key gets a few salts.
+    """
     if rows.isStreaming:
         n_salts = F.lit(STREAM_SALTS)
     elif (is_hot := hot_key_condition(rows, keys)) is not None:

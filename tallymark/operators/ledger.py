@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.offsets import parse_offset
+from tallymark.operators.joins import lookup
 from tallymark.operators.ordered import (
     Running,
     as_of,
@@ -67,10 +68,11 @@ def writes(ranges: DataFrame) -> DataFrame:
     return stored.select(*PARTITION, *WRITE_ORDER, "until_offset")
 
 
-def last_writes(ranges: DataFrame) -> DataFrame:
-    """Return the offset of each partition's last write, even if an earlier one was higher."""
+def last_writes(ranges: DataFrame, *groups: str) -> DataFrame:
+    """Return the offset last written per `groups` and partition, even if it is not the highest."""
     last = F.max_by("until_offset", F.struct(*WRITE_ORDER))
-    return writes(ranges).groupBy(*PARTITION).agg(last.alias("ledger_offset"))
+    stored = ranges.where(F.col("stored_at").isNotNull())
+    return stored.groupBy(*groups, *PARTITION).agg(last.alias("ledger_offset"))
 
 
 def highest_writes(ranges: DataFrame) -> DataFrame:
@@ -148,6 +150,25 @@ def valid_at(history: DataFrame, moment: Column) -> DataFrame:
     return history.where((F.col("valid_from") <= moment) & still_valid)
 
 
+def plan_rollback(opening: DataFrame, ranges: DataFrame, moment: Column) -> DataFrame:
+    """Set each written partition's latest offset beside the one it had at `moment`, if any."""
+    is_later, order = F.col("stored_at") > moment, F.struct(*WRITE_ORDER)
+    per_partition = (
+        writes(ranges)
+        .distinct()
+        .groupBy(*PARTITION)
+        .agg(
+            F.max_by("until_offset", order).alias("previous_offset"),
+            F.max_by("until_offset", F.when(~is_later, order)).alias("written_by_then"),
+            F.count_if(is_later).alias("n_undone"),
+        )
+    )
+    restored = F.coalesce("written_by_then", "ledger_offset").alias("ledger_offset")
+    return per_partition.join(opening, PARTITION, "left").select(
+        *PARTITION, "previous_offset", restored, "n_undone"
+    )
+
+
 def newest_marks(marks: DataFrame, *offsets: str) -> DataFrame:
     """Return the named offsets from each partition's newest poll that answered with all of them."""
     answered = marks.dropna(subset=list(offsets))
@@ -162,24 +183,9 @@ def current_lag(ledger: DataFrame, marks: DataFrame) -> DataFrame:
     A consumer whose offset is missing or outside the retained log would start over, so its lag is
     the whole retained log.
     """
-    stored, earliest, latest = map(F.col, ("stored_offset", "earliest_offset", "latest_offset"))
-    status = (
-        F.when(stored.isNull() | (stored < 0), "missing")
-        .when(stored < earliest, "expired")
-        .when(stored > latest, "ahead")
-        .otherwise("ok")
-    )
-    return (
-        newest_marks(marks, "earliest_offset", "latest_offset")
-        .join(ledger.withColumnRenamed("ledger_offset", "stored_offset"), PARTITION, "left")
-        .withColumns(
-            {
-                "status": status,
-                "lag_offsets": latest - F.when(status == "ok", stored).otherwise(earliest),
-                "lost_offsets": F.when(status == "expired", earliest - stored).otherwise(0),
-            }
-        )
-    )
+    stored = ledger.withColumnRenamed("ledger_offset", "stored_offset")
+    newest = newest_marks(marks, "earliest_offset", "latest_offset")
+    return _with_lag(newest.join(stored, PARTITION, "left"))
 
 
 def lag_at_polls(marks: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -215,3 +221,39 @@ def plan_sync(ledger: DataFrame, partitions: DataFrame, marks: DataFrame) -> Dat
         previous,
         F.when(is_known, F.coalesce(previous, "first_offset")).alias("ledger_offset"),
     )
+
+
+def lag_by_group(group_ledgers: DataFrame, marks: DataFrame) -> DataFrame:
+    """Total each consumer group's lag per topic, and name the partition that trails most."""
+    lags = _with_lag(
+        lookup(
+            group_ledgers.withColumnRenamed("ledger_offset", "stored_offset"),
+            newest_marks(marks, "earliest_offset", "latest_offset"),
+            PARTITION,
+            "inner",
+        )
+    )
+    worst_first = F.struct(-F.col("lag_offsets"), "partition_id")
+    return lags.groupBy("group_name", "topic").agg(
+        F.count("*").alias("n_partitions"),
+        F.sum("lag_offsets").alias("lag_offsets"),
+        F.sum("lost_offsets").alias("lost_offsets"),
+        F.min_by("partition_id", worst_first).alias("slowest_partition"),
+    )
+
+
+def _with_lag(offsets: DataFrame) -> DataFrame:
+    stored, earliest, latest = map(F.col, ("stored_offset", "earliest_offset", "latest_offset"))
+    status = (
+        F.when(stored.isNull() | (stored < 0), "missing")
+        .when(stored < earliest, "expired")
+        .when(stored > latest, "ahead")
+        .otherwise("ok")
+    )
+    return offsets.withColumns(
+        {
+            "status": status,
+            "lag_offsets": latest - F.when(status == "ok", stored).otherwise(earliest),
+            "lost_offsets": F.when(status == "expired", earliest - stored).otherwise(0),
+        }
+    )

@@ -19,6 +19,7 @@ from tallymark.operators.skew import hot_key_condition, shuffle_tasks
 
 SLICE_OFFSET_BITS = 14
 _SLICE = "_slice"
+_WHOLE_KEY = -1
 _SLICES_PER_TASK = 4
 
 
@@ -58,6 +59,7 @@ class OrderedRows:
     arranged: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_whole_keys: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -85,8 +87,10 @@ class OrderedRows:
         earlier = (
             fold.aggregate(F.col(name)).over(across).alias(name) for name, fold in running.items()
         )
+        is_split = F.col(_SLICE) != _WHOLE_KEY if self.has_whole_keys else F.lit(True)
         return (
-            self.arranged.groupBy(*self.keys, _SLICE)
+            self.arranged.where(is_split)
+            .groupBy(*self.keys, _SLICE)
             .agg(*(self._summary(fold).alias(name) for name, fold in running.items()))
             .select(*self.keys, _SLICE, F.struct(*earlier).alias("_earlier"))
         )
@@ -120,8 +124,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
         .repartitionByRange(n_slices, *keys, *order, *tie_break)
         .withColumn(_SLICE, F.spark_partition_id())
     )
-    sliced = rows.where(~is_hot).withColumn(_SLICE, F.lit(0)).unionByName(hot)
-    return OrderedRows(_by_slice(sliced, keys, F.col(_SLICE)).distinct(), keys, order)
+    sliced = rows.where(~is_hot).withColumn(_SLICE, F.lit(_WHOLE_KEY)).unionByName(hot)
+    arranged = _by_slice(sliced, keys, F.col(_SLICE)).distinct()
+    return OrderedRows(arranged, keys, order, has_whole_keys=True)
 
 
 def in_slices(

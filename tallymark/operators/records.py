@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.folders import materialize
 from tallymark.functions.clock import MICROS, batch_start, micros_between, tick
 from tallymark.functions.text import is_malformed, utf8_text
-from tallymark.operators.joins import lookup, splittable_join
+from tallymark.operators.joins import lookup, salted_join
 from tallymark.operators.ordered import as_of, offset_slices
 from tallymark.operators.skew import hot_key_condition
 from tallymark.schemas import PARTITION, POSITION, TOPIC_RECORDS, require_schema
@@ -91,9 +92,13 @@ def find_resends(sightings: DataFrame, within_seconds: int) -> DataFrame:
     the lowest are resends, so only that one needs comparing with the periods on either side. Each
     sighting thus meets three partners at most, however often its message repeats.
     """
-    repeated = sightings.groupBy("message").count().where(F.col("count") > 1).drop("count")
-    suspects = splittable_join(sightings, repeated, ["message"], "left_semi").withColumn(
-        "period", tick("arrived_at", within_seconds)
+    # Most messages occur once, and a count by a short hash is enough to rule them out.
+    hashed = sightings.withColumn("short_hash", F.xxhash64("message"))
+    repeated = hashed.groupBy("short_hash").count().where(F.col("count") > 1).drop("count")
+    suspects = materialize(
+        lookup(hashed, materialize(repeated), ["short_hash"], "left_semi").select(
+            *POSITION, "arrived_at", "message", tick("arrived_at", within_seconds).alias("period")
+        )
     )
     lowest = (
         suspects.groupBy("message", "period")
@@ -105,7 +110,7 @@ def find_resends(sightings: DataFrame, within_seconds: int) -> DataFrame:
     )
     close = F.abs(micros_between("lowest_at", "arrived_at")) <= within_seconds * MICROS
     return (
-        splittable_join(suspects, lowest, ["message", "period"])
+        salted_join(suspects, lowest, ["message", "period"], "inner")
         .where(close & (F.col("record_offset") != F.col("lowest_offset")))
         .select(*PARTITION, F.greatest("record_offset", "lowest_offset").alias("record_offset"))
         .distinct()
@@ -119,15 +124,13 @@ def first_relays(lines: DataFrame, records: DataFrame, within_seconds: int) -> D
     record's position and `delay_us` are null for a line without a match or without content.
     """
     matchable = lines.where(F.col("content").isNotNull())
-    wanted = splittable_join(
-        records, matchable.select("content").distinct(), ["content"], "left_semi"
-    )
+    wanted = lookup(records, matchable.select("content").distinct(), ["content"], "left_semi")
     arrivals = wanted.groupBy("content", F.col("arrived_at").alias("relayed_at")).agg(
         F.min(F.struct(*POSITION)).alias("position")
     )
     nearest = as_of(
         matchable.select("content", "line_id", "arrived_at"),
-        arrivals,
+        materialize(arrivals),
         ["content"],
         "arrived_at",
         "relayed_at",

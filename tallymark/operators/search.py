@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import byte_size, nonempty_words, split_lines
 from tallymark.operators.joins import lookup
 from tallymark.operators.lines import file_lines
+from tallymark.operators.skew import spread
 
 MAX_INLINE_TERMS = 500
 MAX_INLINE_BYTES = 2**20
@@ -29,7 +30,7 @@ class TermMatcher:
 
     def matches(self, lines: DataFrame) -> DataFrame:
         """Repeat each line once for every distinct `term` that its `line_text` contains."""
-        line = F.col("line_text")
+        lines, line = spread(lines), F.col("line_text")
         if self._inline is not None:
             terms = F.lit(self._inline).cast("array<string>")
             return lines.withColumn("term", F.explode(F.filter(terms, lambda t: line.contains(t))))
@@ -111,7 +112,7 @@ def word_postings(files: DataFrame) -> DataFrame:
     A list never outgrows the file it describes, and a common word is spread over its files.
     """
     return (
-        file_lines(files)
+        spread(file_lines(files))
         .select(F.explode(nonempty_words("line_text")).alias("word"), "file_id", "line_no")
         .groupBy("word", "file_id")
         .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))

@@ -44,10 +44,10 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal freshly read rows over all cores if their source would leave most cores idle.
+    """Deal freshly read rows evenly over all cores, ahead of costly per-row work.
 
-    For costly per-row work on a few files or topic partitions. Input with enough splits of its
-    own, as any large table has, is returned as it is.
+    A few files or row groups of uneven size would leave most cores idle. Input with several splits
+    per core, as any large table has, is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores)

@@ -95,3 +95,46 @@ def busiest_keys(records: DataFrame, n: int) -> DataFrame:
         .withColumn("share", F.col("n_records") / F.col("total"))
         .select("topic", "rank_no", "key_text", "n_records", "n_partitions", "share")
     )
+
+
+def load_by_broker(records: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Total the traffic that each broker leads; a null host stands for no or no known leader."""
+    size = byte_size("record_key") + byte_size("record_value")
+    loads = records.groupBy(*PARTITION).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+    return (
+        partitions.join(loads, PARTITION, "full")
+        .groupBy("leader_host")
+        .agg(
+            F.count("*").alias("n_partitions"),
+            F.count("n").alias("n_active"),
+            F.zeroifnull(F.sum("n")).alias("n_records"),
+            F.zeroifnull(F.sum("size")).alias("n_bytes"),
+            F.zeroifnull(F.max("size")).alias("largest_partition_bytes"),
+        )
+    )
+
+
+def compaction_effect(records: DataFrame) -> DataFrame:
+    """Work out per topic what log compaction would leave of the records that have a key.
+
+    A broker compares keys as bytes within one partition, keeps each key's last record, and in the
+    end drops that too if its value is null.
+    """
+    size = byte_size("record_key") + byte_size("record_value")
+    size_if_live = F.when(F.col("record_value").isNotNull(), size)
+    return (
+        with_keys(records)
+        .groupBy(*PARTITION, "record_key")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(size).alias("size"),
+            F.max_by(size_if_live, "record_offset").alias("kept_size"),
+        )
+        .groupBy("topic")
+        .agg(
+            F.sum("n").alias("n_records"),
+            F.sum("size").alias("n_bytes"),
+            F.count("kept_size").alias("kept_records"),
+            F.zeroifnull(F.sum("kept_size")).alias("kept_bytes"),
+        )
+    )

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallymark.folders import materialize
 from tallymark.functions.clock import MICROS, MINUTE, micros_between, minute_start
-from tallymark.functions.text import nonempty_words, split_words, utf8_text
-from tallymark.operators.joins import splittable_join
+from tallymark.functions.text import nonempty_words, split_raw_words, split_words, utf8_text
+from tallymark.operators.joins import lookup, splittable_join
 from tallymark.operators.ranking import top_n
 
 # Added to both counts of a trend, so that a rise from 0 to 2 does not outrank one from 50 to 500.
@@ -22,7 +22,7 @@ TREND_SMOOTHING = 10
 
 def value_words() -> Column:
     """The words of a record's value, empty ones included."""
-    return split_words(utf8_text("record_value"))
+    return split_raw_words("record_value")
 
 
 def nonempty_value_words() -> Column:
@@ -102,8 +102,9 @@ def words_by_topic(records: DataFrame) -> DataFrame:
 
 def with_topic_spread(counts: DataFrame) -> DataFrame:
     """Add `n_topics`, the number of topics holding a word, to per-topic word counts."""
-    spread = counts.groupBy("word").agg(F.count("*").alias("n_topics"))
-    return splittable_join(counts, spread, ["word"])
+    # Most of a vocabulary is one-off ids, which need not be looked up.
+    shared = counts.groupBy("word").agg(F.count("*").alias("n_topics")).where("n_topics > 1")
+    return lookup(counts, materialize(shared), ["word"]).fillna({"n_topics": 1})
 
 
 def distinctive_words(records: DataFrame, n: int) -> DataFrame:

@@ -144,7 +144,7 @@ FROM delivered GROUP BY ALL"""
 def unfinished_batch_recount(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Recount the words of batches that never finished booking, from exactly their logged ranges."""
+    """Recount the words of batches that never finished booking, from their logged ranges."""
     ranges = read_table(spark, data_dir, "consumed_ranges")
     batches = audits.unfinished_batches(ranges)
     values = audits.reread_batches(batches, ranges, read_table(spark, data_dir, "topic_records"))
@@ -184,7 +184,7 @@ FROM ranked"""
 
 
 def ledger_writer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that wrote one topic's ledger rows at the same time and may have overwritten them."""
+    """Find runs that wrote one topic's ledger rows at the same time, so writes may be lost."""
     return audits.overlapping_writers(
         read_table(spark, data_dir, "consumed_ranges"), read_table(spark, data_dir, "job_runs")
     )

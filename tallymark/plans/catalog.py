@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,14 +19,20 @@ from tallymark.plans import (
     traffic,
 )
 
-_MODULES = (text, line_stream, topic_words, records, consumer, ledger, audits, runs, traffic, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job)
-    and job.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
-}
+def _jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Collect the modules' own public functions of `(spark, data_dir)`."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = _jobs_of(
+    text, line_stream, topic_words, records, consumer, ledger, audits, runs, traffic, models
+)

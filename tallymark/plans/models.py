@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.folders import output_folder
 from tallymark.models.batch_time import finished_batches, fit_batch_time
 from tallymark.models.clusters import cluster_topics
-from tallymark.models.feed_kinds import FeedKindModel, with_feed_kind
+from tallymark.models.feed_kinds import FeedKindModel, majority_kinds, with_feed_kind
 from tallymark.models.templates import find_templates
 from tallymark.models.volume import forecast_volume
 from tallymark.plans import DEFAULT_MOMENT
@@ -30,6 +30,13 @@ def feed_kind_classifier(
     return with_feed_kind(predictions, catalog).select(*POSITION, "feed_kind", "predicted_kind")
 
 
+def topic_kind_suggestions(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_MOMENT, output: str | None = None
+) -> DataFrame:
+    """Suggest a feed kind for every topic, to label new ones and question doubtful labels."""
+    return majority_kinds(feed_kind_classifier(spark, data_dir, cut, output))
+
+
 def topic_volume_forecast(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_MOMENT
 ) -> DataFrame:

@@ -43,9 +43,11 @@ SELECT batch_start,
 FROM unread QUALIFY row_no <= 10"""
 
 
-def record_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def record_decode(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", output: str | None = None
+) -> DataFrame:
     """Stream all records into a table of text keys and values, and return what it received."""
-    job = RecordDecoder(output_folder(spark, output, "record_decode"))
+    job = RecordDecoder(output_folder(spark, output, "record_decode"), file_format=file_format)
     return job.run(stream_table(spark, data_dir, "topic_records"))
 
 

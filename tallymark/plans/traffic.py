@@ -66,6 +66,46 @@ SELECT topic,
 FROM per_key WHERE key_text IS NOT NULL QUALIFY rank_no <= 5"""
 
 
+def broker_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much traffic each broker leads, to tell which partitions are worth moving."""
+    return traffic.load_by_broker(
+        read_table(spark, data_dir, "topic_records"),
+        read_table(spark, data_dir, "topic_partitions"),
+    )
+
+
+BROKER_LOAD_SQL = f"""
+WITH {RECORDS},
+loads AS (
+    SELECT leader_host, count(record_offset) AS n, coalesce(sum(key_size + value_size), 0) AS size
+    FROM records FULL JOIN topic_partitions USING (topic, partition_id)
+    GROUP BY topic, partition_id, leader_host)
+SELECT leader_host, count(*) AS n_partitions, count(*) FILTER (n > 0) AS n_active,
+    sum(n)::BIGINT AS n_records, sum(size)::BIGINT AS n_bytes,
+    max(size)::BIGINT AS largest_partition_bytes
+FROM loads GROUP BY leader_host"""
+
+
+def compaction_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far compaction would shrink each topic, and with it a replay from the start."""
+    effect = traffic.compaction_effect(read_table(spark, data_dir, "topic_records"))
+    policies = read_table(spark, data_dir, "topic_catalog").select("topic", "cleanup_policy")
+    return effect.join(policies, "topic", "left")
+
+
+COMPACTION_SAVINGS_SQL = f"""
+WITH {RECORDS},
+keyed AS (
+    SELECT topic, key_size + value_size AS size,
+        record_value IS NOT NULL AND record_offset = max(record_offset) OVER (
+            PARTITION BY topic, partition_id, record_key) AS kept
+    FROM records WHERE record_key IS NOT NULL)
+SELECT topic, count(*) AS n_records, sum(size)::BIGINT AS n_bytes,
+    count(*) FILTER (kept) AS kept_records,
+    coalesce(sum(size) FILTER (kept), 0)::BIGINT AS kept_bytes, cleanup_policy
+FROM keyed LEFT JOIN topic_catalog USING (topic) GROUP BY ALL"""
+
+
 def partition_silence_alerts(
     spark: SparkSession, data_dir: str, limit_seconds: int = 60, output: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Parquet tables that a stream fills one micro-batch at a time.
+"""Tables that a stream fills one micro-batch at a time.
 
 Spark runs a micro-batch again after a failure. Both tables therefore give each batch a folder of
 its own, which a second go at the same batch replaces.
@@ -17,20 +17,21 @@ from tallymark.folders import Folder
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _write(rows: DataFrame, folder: Folder) -> None:
-    rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(folder.path)
+def _write(rows: DataFrame, folder: Folder, file_format: str = "parquet") -> None:
+    rows.write.options(**_MARK_SUCCESS).save(folder.path, file_format, mode="overwrite")
 
 
 class BatchLog:
-    """Rows appended batch by batch: an ordinary Parquet table partitioned by `micro_batch`."""
+    """Rows appended batch by batch: an ordinary table partitioned by `micro_batch`."""
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str, file_format: str = "parquet"):
         self.folder = folder
         self._schema = schema
+        self._file_format = file_format
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch's rows and return them as read back."""
-        _write(rows, self._batch_folder(batch_id))
+        _write(rows, self._batch_folder(batch_id), self._file_format)
         return self.read_batches([batch_id])
 
     def read(self) -> DataFrame:
@@ -44,7 +45,7 @@ class BatchLog:
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self.folder.spark.read.schema(self._schema)
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return reader.load(list(paths), self._file_format, recursiveFileLookup=True)
 
 
 class _Part(NamedTuple):

@@ -30,7 +30,7 @@ class Database:
 
 
 def configured_database(spark: SparkSession, url: str | None = None) -> Database | None:
-    """Return the database at `url`, or at the session's, with the session's connection properties."""
+    """Return the database at `url`, or else the session's; its properties are the session's."""
     url = url or spark.conf.get(URL_SETTING, None)
     if not url:
         return None

@@ -12,6 +12,9 @@ from tallymark.schemas import TABLES
 # Spark would otherwise ignore a new file whose modification time is a week behind the newest.
 _ANY_FILE_AGE = "36500d"
 
+# A backlog is worked off in micro-batches of this size per core, so a failure redoes little of it.
+BATCH_BYTES_PER_CORE = 2**29
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies; `<name>.parquet` may be one file or a folder of files."""
@@ -45,5 +48,6 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     """Return a reader that takes each file under a folder once, whatever its depth or age."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)

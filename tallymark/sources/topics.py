@@ -14,7 +14,7 @@ from typing import Literal, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.folders import materialize
+from tallymark.folders import Folder, materialize
 from tallymark.operators.offsets import log_bounds, starting_from
 from tallymark.schemas import PARTITION, TOPIC_RECORDS
 from tallymark.sources.tables import stream_parquet
@@ -35,6 +35,9 @@ class RecordSource(Protocol):
     def resume_points(self, ledger: DataFrame) -> DataFrame:
         """Return each partition's `start_offset`, and whether it is `resumed` from the ledger."""
 
+    def end_offsets(self, checkpoint: Folder, batch_id: int) -> DataFrame | None:
+        """Return a micro-batch's `until_offset` per partition, or None if only records show it."""
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -48,9 +51,11 @@ class KafkaTopics:
     topics: Sequence[str]
     group: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
-        return from_kafka(spark.readStream.load(format="kafka", **self.reader_options(start)))
+        reader = spark.readStream.format(self.connector).options(**self.reader_options(start))
+        return from_kafka(reader.load())
 
     def reader_options(self, start: Start) -> dict[str, str]:
         options = {
@@ -71,6 +76,21 @@ class KafkaTopics:
             usable.alias("resumed"),
         )
 
+    def end_offsets(self, checkpoint: Folder, batch_id: int) -> DataFrame:
+        """Read the brokers' end offsets that Spark noted in the checkpoint before the micro-batch.
+
+        Unlike the records, they cover partitions that never had one and offsets that transaction
+        markers took.
+        """
+        noted = checkpoint.spark.read.text((checkpoint / "offsets" / str(batch_id)).path, True)
+        last_line = F.substring_index("value", "\n", -1)
+        by_topic = F.from_json(last_line, "map<string, map<string, bigint>>")
+        return (
+            noted.select(F.explode(by_topic).alias("topic", "ends"))
+            .select("topic", F.explode("ends").alias("partition_id", "until_offset"))
+            .withColumn("partition_id", F.col("partition_id").cast("long"))
+        )
+
 
 def _starting_offsets(starts: DataFrame) -> str:
     """Spell out start offsets for the connector, which keeps one number per partition itself."""
@@ -103,8 +123,8 @@ def from_kafka(messages: DataFrame) -> DataFrame:
 class RecordReplay:
     """Stored records played as a stream: a Parquet file, a growing folder or a topic archive.
 
-    `topics` narrows the subscription. `subscribed_at` is the moment that "latest" refers to; without
-    it the subscription predates every record.
+    `topics` narrows the subscription. `subscribed_at` is the moment that "latest" refers to;
+    without it the subscription predates every record.
     """
 
     path: str
@@ -132,6 +152,9 @@ class RecordReplay:
             *PARTITION, start.alias("start_offset"), usable.alias("resumed")
         )
 
+    def end_offsets(self, checkpoint: Folder, batch_id: int) -> None:
+        """A replay knows no offsets but those of its records."""
+
     def _latest_offsets(self, spark: SparkSession) -> DataFrame:
         earlier = self._stored(spark).where(F.col("arrived_at") < F.lit(self.subscribed_at))
         ends = log_bounds(earlier).select(*PARTITION, F.col("until_offset").alias("start_offset"))

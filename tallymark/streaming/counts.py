@@ -65,7 +65,7 @@ class RecordWordCount(FoldJob):
 
 
 class RunningWordTotals(FoldJob):
-    """Keeps every word's total over the whole record stream, and when it was first and last seen."""
+    """Keeps every word's total over the record stream, and when it was first and last seen."""
 
     columns = ("arrived_at", "record_value")
     schema = "word string, n bigint, first_seen timestamp, last_seen timestamp"

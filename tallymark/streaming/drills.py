@@ -36,8 +36,8 @@ class _FailsWhileCounting(LedgerConsumer):
 
 
 class _FailsAfterBooking(LedgerConsumer):
-    def book_offsets(self, ranges: DataFrame) -> None:
-        super().book_offsets(ranges)
+    def book_offsets(self, ends: DataFrame) -> None:
+        super().book_offsets(ends)
         raise DrillFailure("after the ledger write")
 
 
@@ -54,7 +54,7 @@ class RecoveryDrill:
     """One drill over `records`, interrupted at the moment `cut`, working in a new `folder`."""
 
     def __init__(self, records: DataFrame, folder: Folder, cut: datetime):
-        self._records = records
+        self._records = records.select(*LedgerConsumer.columns)
         self._folder = folder
         self._before_cut = F.col("arrived_at") < F.lit(cut)
         self._feed = folder / "feed"

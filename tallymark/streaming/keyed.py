@@ -1,9 +1,10 @@
 """Streaming jobs that keep something per key: latest values, sessions, silences, group offsets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.folders import Folder
+from tallymark.functions.clock import MICROS
 from tallymark.functions.text import byte_size
 from tallymark.operators.audits import GROUP_PARTITION, with_group
 from tallymark.operators.ledger import WRITE_ORDER, writes
@@ -87,9 +88,7 @@ class SilenceAlerts(FoldJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         super().process(rows, batch_id)
-        known = silences(self.table.read(before=batch_id), PARTITION, self._limit_seconds)
-        raised = self.result().join(known, [*PARTITION, "silent_from"], "left_anti")
-        self.alerts.write(raised, batch_id)
+        self.alerts.write(self._new_silences(batch_id) if batch_id else self.result(), batch_id)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return sessions(rows, PARTITION, self._limit_seconds)
@@ -100,6 +99,27 @@ class SilenceAlerts(FoldJob):
     def result(self) -> DataFrame:
         return silences(self.table.read(), PARTITION, self._limit_seconds)
 
+    def _new_silences(self, batch_id: int) -> DataFrame:
+        recent = self._recent_sessions(batch_id)
+        known, current = (
+            silences(self.table.read(before, recent), PARTITION, self._limit_seconds)
+            for before in (batch_id, batch_id + 1)
+        )
+        return current.join(known, [*PARTITION, "silent_from"], "left_anti")
+
+    def _recent_sessions(self, batch_id: int) -> Column:
+        """Select the sessions that a new silence can follow, so that old ones are never reread.
+
+        They end in this micro-batch, or at most the limit before the clock's previous reading.
+        """
+        end = F.unix_micros("session_end")
+        clock = self.table.read_newest(batch_id).agg(F.max(end)).first()[0]
+        earliest = self.table.read_newest(batch_id + 1).agg(F.min(end)).first()[0]
+        if None in (clock, earliest):
+            return F.lit(True)
+        since = min(clock - self._limit_seconds * MICROS, earliest)
+        return F.col("session_end") >= F.timestamp_micros(F.lit(since))
+
 
 class GroupLedger(FoldJob):
     """Follows the range log and keeps each consumer group's last write per partition."""

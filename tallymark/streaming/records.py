@@ -1,11 +1,10 @@
 """Streaming jobs that pass records on: printed, decoded, archived or sampled."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymark.actions import side_by_side
 from tallymark.folders import Folder
 from tallymark.functions.clock import LINE_BATCH, batch_start, utc_date, utc_hour
 from tallymark.functions.offsets import offset_span
@@ -15,14 +14,13 @@ from tallymark.operators.records import decode, value_text
 from tallymark.operators.words import add_counts
 from tallymark.schemas import PARTITION, POSITION, TOPIC_RECORDS
 from tallymark.sinks.batch_tables import BatchLog, MergeTable
+from tallymark.sinks.callbacks import Sink
 from tallymark.sinks.console import PREVIEW_ROWS, print_previews
 from tallymark.streaming.job import FoldJob, MicroBatchJob, StreamJob
 
 POSITION_SCHEMA = "topic string, partition_id bigint, record_offset bigint"
 DECODED_SCHEMA = f"{POSITION_SCHEMA}, key_text string, value_text string"
 
-Sink = Callable[[DataFrame, int], object]
-
 
 class RecordPrinter(MicroBatchJob):
     """Traces every record and prints the first key-value pairs of each one-second batch.
@@ -31,6 +29,7 @@ class RecordPrinter(MicroBatchJob):
     """
 
     interval_seconds = LINE_BATCH
+    columns = (*POSITION, "record_key", "record_value", "arrived_at")
 
     def __init__(self, folder: Folder, preview_rows: int = PREVIEW_ROWS):
         super().__init__(folder)
@@ -41,29 +40,32 @@ class RecordPrinter(MicroBatchJob):
         self._preview_rows = preview_rows
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.trace.write(rows.select(*POSITION), batch_id)
-        first = self._first_rows(decode(rows, batch_start(LINE_BATCH)))
-        print_previews(self._previews.write(first, batch_id), "row_no", "key_text", "value_text")
+        first = self._first_rows(rows.select("*", batch_start(LINE_BATCH)))
+        _, previews = side_by_side(
+            rows.sparkSession,
+            lambda: self.trace.write(rows.select(*POSITION), batch_id),
+            lambda: self._previews.write(decode(first, "batch_start", "row_no"), batch_id),
+        )
+        print_previews(previews, "row_no", "key_text", "value_text")
 
     def result(self) -> DataFrame:
         return self._first_rows(self._previews.read())
 
-    def _first_rows(self, decoded: DataFrame) -> DataFrame:
-        return top_n(decoded, ["batch_start"], POSITION, self._preview_rows, "row_no")
+    def _first_rows(self, records: DataFrame) -> DataFrame:
+        return top_n(records, ["batch_start"], POSITION, self._preview_rows, "row_no")
 
 
 class RecordDecoder(MicroBatchJob):
     """Decodes keys and values to text and hands every micro-batch to a sink.
 
-    A sink is called with the decoded rows and the micro-batch's id, and may write them anywhere or
-    visit them with `foreach` or `foreachPartition`. Without one they go to the job's own table.
+    Without a sink the rows go to the job's own table, in files of `file_format`.
     """
 
     columns = (*POSITION, "record_key", "record_value")
 
-    def __init__(self, folder: Folder, sink: Sink | None = None):
+    def __init__(self, folder: Folder, sink: Sink | None = None, file_format: str = "parquet"):
         super().__init__(folder)
-        self._decoded = BatchLog(folder / "decoded", DECODED_SCHEMA)
+        self._decoded = BatchLog(folder / "decoded", DECODED_SCHEMA, file_format)
         self._sink = sink or self._decoded.write
 
     def process(self, rows: DataFrame, batch_id: int) -> None:

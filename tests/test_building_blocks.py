@@ -79,7 +79,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_shared_between_tasks(spark)
 
 def test_only_input_in_few_pieces_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(100, numPartitions=cores)
+    wide = spark.range(100, numPartitions=4 * cores)
     assert spread(wide) is wide
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
 

@@ -95,5 +95,5 @@ def test_help_lists_every_job_and_parameters_become_options(capsys):
     with pytest.raises(SystemExit):
         parser.parse_args(["run", "--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
-    args = parser.parse_args(["run", "ledger_reset_to_time", "--data=x", "--target=2025-03-11T00:01"])
-    assert args.target == moment(60)
+    words = ["run", "ledger_reset_to_time", "--data=x", "--target=2025-03-11T00:01"]
+    assert parser.parse_args(words).target == moment(60)

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.operators.ledger import last_writes, valid_at
 from tallymark.operators.records import flag_unfit
 from tallymark.plans import ledger, records, text
 from tallymark.schemas import POSITION, SOCKET_LINES, TOPIC_RECORDS
+from tallymark.sinks.callbacks import each_partition, each_row
 from tallymark.sinks.database import embedded_database
 from tallymark.sinks.ledger import ParquetLedger
 from tallymark.sinks.word_index import WordIndex
@@ -19,8 +21,8 @@ from tallymark.streaming.counts import EventTimeWordCount, LineWordCount
 from tallymark.streaming.keyed import LatestValues, SilenceAlerts
 from tallymark.streaming.matching import ResendFilter
 from tallymark.streaming.records import RecordDecoder, RecordPrinter, TopicArchive
-from tests.odd_tables import moment, record
-from tests.support import dicts, frame, physical_plan, table_rows, tuples
+from tests.odd_tables import moment, record, write_tables
+from tests.support import assert_matches_sql, dicts, frame, physical_plan, table_rows, tuples
 
 
 def feed(job, *micro_batches, schema=TOPIC_RECORDS) -> None:
@@ -50,10 +52,21 @@ def test_printer_traces_every_record_but_prints_ten(folder, capsys):
 
 
 def test_decoder_hands_every_record_to_the_callers_sink(spark, folder, odd_dir):
-    visited = spark.sparkContext.accumulator(0)
-    job = RecordDecoder(folder, lambda rows, _: rows.foreach(lambda row: visited.add(1)))
-    job.run(stream_table(spark, odd_dir, "topic_records"))
-    assert visited.value == len(table_rows(odd_dir, "topic_records"))
+    by_row, by_partition = (spark.sparkContext.accumulator(0) for _ in range(2))
+    sinks = {
+        "rows": each_row(lambda row: by_row.add(1)),
+        "partitions": each_partition(lambda rows: by_partition.add(len(list(rows)))),
+    }
+    for name, sink in sinks.items():
+        RecordDecoder(folder / name, sink).run(stream_table(spark, odd_dir, "topic_records"))
+    assert by_row.value == by_partition.value == len(table_rows(odd_dir, "topic_records"))
+
+
+@pytest.mark.parametrize("file_format", ["json", "orc"])
+def test_decoded_records_survive_other_file_formats(spark, odd_dir, file_format):
+    decoded = records.record_decode(spark, odd_dir, file_format)
+    assert all(file.endswith(file_format) for file in decoded.inputFiles())
+    assert_matches_sql(decoded, records.RECORD_DECODE_SQL, odd_dir)
 
 
 def test_archive_holds_the_records_unchanged_and_can_be_replayed(spark, folder, odd_dir):
@@ -129,6 +142,35 @@ def test_silence_is_raised_once_and_before_the_partition_resumes(folder):
     assert [row["resumed_at"] for row in dicts(job.result())] == [moment(90)]
 
 
+def test_a_late_record_raises_the_old_silence_that_follows_it(folder):
+    job = SilenceAlerts(folder)
+    late = record(1, 200)
+    feed(job, [record(0, 0), record(2, 500)], [record(3, 510)], [late], [], [record(4, 600)])
+    raised = [row["silent_from"] for row in dicts(job.alerts.read())]
+    assert sorted(raised) == [moment(0), moment(200), moment(510)]
+
+
+def test_history_restores_the_ledger_of_a_past_moment(spark, odd_dir):
+    restored = valid_at(ledger.ledger_history(spark, odd_dir), F.lit(moment(20)))
+    written = read_table(spark, odd_dir, "consumed_ranges").where(F.col("stored_at") <= moment(20))
+    expected = last_writes(written)
+    assert tuples(restored.select(*expected.columns)) == tuples(expected) != []
+
+
+def test_rollback_leaves_the_ledger_as_it_stood(spark, folder, tmp_path):
+    def write(partition, offset, seconds):
+        return 1, moment(seconds), "t", partition, 0, offset, moment(seconds)
+
+    tables = {
+        "stored_offsets": [("t", 0, "1"), ("t", 1, "2"), ("t", 4, "3")],
+        "consumed_ranges": [write(0, 5, 0), write(0, 9, 1), write(1, 7, 1), write(2, 7, 1)],
+    }
+    tables["consumed_ranges"].append(write(3, 8, -1))
+    ledger.ledger_rollback(spark, write_tables(tmp_path / "data", tables), output=folder.path)
+    stored = ParquetLedger(folder / "ledger").read()
+    assert tuples(stored) == [("t", 0, 5), ("t", 1, 2), ("t", 3, 8), ("t", 4, 3)]
+
+
 def test_matching_lines_are_written_as_text(spark, folder, odd_dir):
     returned = text.lines_containing(spark, odd_dir, ".*", folder.path)
     assert tuples(spark.read.text(folder.path)) == tuples(returned.select("line_text")) != []

@@ -17,7 +17,7 @@ from tallymark.plans import models
 from tallymark.schemas import POSITION, TOPIC_RECORDS
 from tallymark.sources.tables import read_table
 from tests.odd_tables import moment, record
-from tests.support import dicts, frame, record_words, settings, table_rows, tuples
+from tests.support import dicts, frame, record_words, same_rows, settings, table_rows, tuples
 
 
 def naive_bayes(examples: list[tuple[str, list[str]]]):
@@ -55,6 +55,17 @@ def test_classifier_predicts_held_out_records_as_naive_bayes_does(spark, data_di
         assert scores[row["predicted_kind"]] == pytest.approx(max(scores.values()), abs=1e-4)
 
 
+def test_suggested_kind_is_the_most_common_prediction(spark, odd_dir):
+    votes = defaultdict(Counter)
+    for row in dicts(models.feed_kind_classifier(spark, odd_dir)):
+        votes[row["topic"], row["feed_kind"]][row["predicted_kind"]] += 1
+    expected = [
+        (*topic, max(sorted(own), key=own.get), own.total(), own.total() - max(own.values()))
+        for topic, own in votes.items()
+    ]
+    assert same_rows(models.topic_kind_suggestions(spark, odd_dir), expected)
+
+
 def test_saved_model_labels_later_records_and_an_untrained_one_abstains(spark, folder):
     examples = [("web", b"get page"), ("web", b"get image"), ("disk", b"sector fault")]
     labelled = frame(spark, examples, "feed_kind string, record_value binary")
@@ -140,8 +151,12 @@ def test_templates_recover_the_shapes_that_made_the_messages(spark):
 
     # These log lines are made up for the test.
     shapes = {
-        "user <*> logged in from <n>.<n>": lambda: f"user {name()} logged in from 10.{rng.random():.0f}",
-        "disk full on <*>": lambda: f"disk  full on {' '.join(name() for _ in range(rng.randint(1, 4)))}",
+        "user <*> logged in from <n>.<n>": lambda: (
+            f"user {name()} logged in from 10.{rng.random():.0f}"
+        ),
+        "disk full on <*>": lambda: (
+            f"disk  full on {' '.join(name() for _ in range(rng.randint(1, 4)))}"
+        ),
         "<*> took <n>ms": lambda: f"{name()} took {rng.randrange(999)}ms",
         "heartbeat": lambda: "heartbeat",
         "<*>": lambda: f"{name()} {name()}",

@@ -10,14 +10,10 @@ from tallymark.sources.text import as_socket_lines, read_files, socket_lines
 from tallymark.sources.topics import KafkaTopics, RecordReplay, from_kafka
 from tallymark.streaming.counts import LineWordCount
 from tallymark.streaming.records import RecordDecoder
+from tests.broker_stand_in import KAFKA_SCHEMA
 from tests.odd_tables import moment, record, write_rows
 from tests.support import dicts, frame, tuples
 
-KAFKA_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset long, "
-    "timestamp timestamp, timestampType int"
-)
-
 
 def test_kafka_subscription_options():
     source = KafkaTopics("broker.invalid:9092", ["a", "b", "a"], "readers", {"minPartitions": "64"})

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from tallymark import folders
+from tallymark.actions import side_by_side
 from tallymark.operators.words import add_counts
 from tallymark.schemas import STORED_OFFSETS
 from tallymark.sinks import database
@@ -87,6 +88,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path, monkeypatc
     assert copy.count() == 3
 
 
+def test_copies_made_in_a_scratch_scope_go_with_it(spark):
+    outside = folders.materialize(spark.range(3))
+    with folders.scratch_scope():
+        (inside,) = side_by_side(spark, lambda: folders.materialize(outside))
+        files = [folders.Folder(spark, file) for file in inside.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_needs_a_shared_folder_and_a_real_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -28,6 +28,15 @@ def test_words_are_split_as_the_jvm_splits_them(spark):
     assert applied(spark, text.split_words, texts) == [list(space.split(t)) for t in texts]
 
 
+def test_raw_bytes_are_split_and_counted_like_their_text(spark):
+    # Made-up byte strings in which cut-off UTF-8 sequences run into spaces.
+    pieces = [b" ", b"a", b"\xe2", b"\xf0\x9f", "é".encode()]
+    raw = [None, *(b"".join(parts) for size in range(5) for parts in product(pieces, repeat=size))]
+    words = applied(spark, lambda value: text.split_words(text.utf8_text(value)), raw, "binary")
+    assert applied(spark, text.split_raw_words, raw, "binary") == words
+    assert applied(spark, text.word_total, raw, "binary") == list(map(len, words))
+
+
 def test_null_has_no_words(spark):
     assert applied(spark, text.split_words, [None]) == [[]]
 
