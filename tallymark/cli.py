@@ -52,10 +52,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     argv = list(sys.argv[1:] if argv is None else argv)
     if argv[:1] == ["concat"]:
         # Its arguments are data, so not even those that look like options are parsed.
-        args = Namespace(handler=_concat, arguments=argv[1:])
+        args = Namespace(handler=_concat, arguments=argv[1:], conf=[])
     else:
         args = build_parser().parse_args(argv)
-    args.handler(spark or session_builder().getOrCreate(), args)
+    args.handler(spark or session_builder().config(map=dict(args.conf)).getOrCreate(), args)
 
 
 def _count_lines(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +157,14 @@ def _open_ledger(spark: SparkSession, args: Namespace) -> Ledger:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallymark", description="Count text and message streams.")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="a Spark setting; overrides the library's own",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, handler: Handler, job: Callable | None = None, within=commands):

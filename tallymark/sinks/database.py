@@ -128,7 +128,12 @@ class DatabaseLedger(Ledger):
         ]
 
     def _rows(self) -> DataFrame:
-        rows = self._reader().load().toDF("topic", "partition_id", "offset_text")
+        reader, (_, partition, _) = self._reader(), self._types
+        if self._types[partition] == "bigint":
+            reader = reader.options(
+                partitionColumn=partition, lowerBound=0, upperBound=self._database.max_connections
+            )
+        rows = reader.load().toDF("topic", "partition_id", "offset_text")
         return rows.select(
             "topic", F.col("partition_id").cast("long"), F.col("offset_text").cast("string")
         )

@@ -40,7 +40,6 @@ def start_session() -> SparkSession:
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         # A zone off the full hour shows up any result that depends on the session's zone.
