@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.folders import Folder, output_folder
+from tallymark.models.feed_kinds import FeedKindModel
 from tallymark.plans.catalog import JOBS
 from tallymark.plans.runs import report_arguments
 from tallymark.plans.text import report_letter_lines
@@ -100,6 +101,12 @@ def _stream_records(spark: SparkSession, args: Namespace) -> None:
     job.run(_record_source(args).stream(spark, args.start), _follows(args))
 
 
+def _label_records(spark: SparkSession, args: Namespace) -> None:
+    """Label a record stream with the model that the `feed_kind_classifier` job saved."""
+    job = records.RecordLabeller(_output(spark, args), FeedKindModel(Folder(spark, args.model)))
+    job.run(_record_source(args).stream(spark), _follows(args))
+
+
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Consume topics: log offset ranges, count words, then book the offsets in a ledger."""
     output, ledger = _output(spark, args), _open_ledger(spark, args)
@@ -113,6 +120,17 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     consumer.consume(_record_source(args), args.from_ledger, _follows(args))
 
 
+def _show_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Show or save a ledger as it stands."""
+    _deliver(_open_ledger(spark, args).read(), args)
+
+
+def _show_result(spark: SparkSession, args: Namespace) -> None:
+    """Show or save what a stream job has stored so far; the job may still be running."""
+    job: StreamJob = args.job(Folder(spark, args.output), **_settings(args.job, args))
+    _deliver(job.result(), args)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made jobs over a folder of Parquet tables."""
     _deliver(args.job(spark, args.data, **_settings(args.job, args)), args)
@@ -143,7 +161,9 @@ def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _record_source(args: Namespace) -> RecordSource:
     if args.replay:
-        return RecordReplay(args.replay, args.topics, args.subscribed_at, args.files_per_batch)
+        return RecordReplay(
+            args.replay, args.topics, args.subscribed_at, args.files_per_batch, args.ends_at
+        )
     if not args.topics:
         raise SystemExit("--brokers needs --topics")
     return KafkaTopics(args.brokers, args.topics, args.group, dict(args.kafka_option))
@@ -188,6 +208,10 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--start", choices=["earliest", "latest"], default=start)
         _add_record_source(sub)
 
+    sub = command("label-records", _label_records)
+    sub.add_argument("--model", required=True, help="folder of the saved model")
+    _add_record_source(sub)
+
     sub = command("watch-terms", _watch_terms)
     sub.add_argument("--terms", required=True, help="Parquet table of term_id and term")
     _add_line_source(sub)
@@ -206,6 +230,16 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--index", required=True)
     _add_result_options(sub)
 
+    sub = command("show-ledger", _show_ledger)
+    _add_ledger_options(sub)
+    _add_result_options(sub)
+
+    results = command("show", _show_result).add_subparsers(required=True, metavar="COMMAND")
+    for name, job in {**LINE_JOBS, **RECORD_JOBS, "watch-folder": counts.FolderWatch}.items():
+        sub = command(name, _show_result, job, results)
+        sub.add_argument("--output", required=True, help="the folder that the job writes to")
+        _add_result_options(sub)
+
     jobs = command("run", _run).add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
         sub = command(name, _run, job, jobs)
@@ -247,12 +281,17 @@ def _add_record_source(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--subscribed-at", type=_instant, help="the moment whose offsets a replay calls latest"
     )
+    parser.add_argument("--ends-at", type=_instant, help="the moment at which a replay stops")
 
 
-def _add_consumer_options(parser: ArgumentParser) -> None:
-    _add_record_source(parser)
+def _add_ledger_options(parser: ArgumentParser) -> None:
     parser.add_argument("--ledger", required=True, help="a folder, or a jdbc: URL")
     parser.add_argument("--ledger-table", default=DEFAULT_TABLE)
+
+
+def _add_consumer_options(parser: ArgumentParser) -> None:
+    _add_record_source(parser)
+    _add_ledger_options(parser)
     parser.add_argument("--checkpoint", required=True, help="folder for the runs' checkpoints")
     parser.add_argument("--import-offsets", help="text offsets with which to fill a new ledger")
     parser.add_argument(

@@ -20,7 +20,7 @@ from tallymark.operators.skew import hot_key_condition, shuffle_tasks
 SLICE_OFFSET_BITS = 14
 _SLICE = "_slice"
 _WHOLE_KEY = -1
-_SLICES_PER_TASK = 4
+_SLICES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -116,7 +116,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     if is_hot is None:
         return OrderedRows(rows.repartition(*keys).distinct(), keys, order)
 
-    n_slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    spark = rows.sparkSession
+    n_slices = max(shuffle_tasks(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     tie_break = [column for column in rows.columns if column not in (*keys, *order)]
     hot = materialize(
         rows.where(is_hot)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.folders import materialize
 from tallymark.functions.clock import MICROS, batch_start, micros_between, tick
-from tallymark.functions.text import is_malformed, utf8_text
+from tallymark.functions.text import byte_size, is_malformed, utf8_text
 from tallymark.operators.joins import lookup, salted_join
 from tallymark.operators.ordered import as_of, offset_slices
 from tallymark.operators.skew import hot_key_condition
@@ -22,6 +22,11 @@ def value_text() -> Column:
     return utf8_text("record_value").alias("value_text")
 
 
+def record_size() -> Column:
+    """The bytes of a record's key and value together."""
+    return byte_size("record_key") + byte_size("record_value")
+
+
 def with_keys(records: DataFrame) -> DataFrame:
     """Keep the records that have a key; the empty key is one."""
     return records.where(F.col("record_key").isNotNull())

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.clock import batch_start, minute_start
-from tallymark.functions.text import byte_size
+from tallymark.folders import materialize
+from tallymark.functions.clock import MINUTE, RECORD_BATCH, minute_start, tick
 from tallymark.operators.ranking import top_n
-from tallymark.operators.records import key_text, with_keys
+from tallymark.operators.records import key_text, record_size, with_keys
 from tallymark.schemas import PARTITION
 
 
@@ -23,37 +23,40 @@ def grain() -> Column:
 
 
 def throughput(records: DataFrame) -> DataFrame:
-    """Report records, bytes, active partitions and the peak batch at four levels of detail."""
-    size = byte_size("record_key") + byte_size("record_value")
-    batches = (
-        records.groupBy(batch_start(), "topic")
-        .agg(F.count("*").alias("n"), F.sum(size).alias("size"))
-        .groupingSets([["batch_start", "topic"], ["batch_start"]], "batch_start", "topic")
-        .agg(F.sum("n").alias("n"), F.sum("size").alias("size"))
-    )
-    volumes = (
-        batches.select("*", minute_start("batch_start"))
-        .groupingSets([["topic", "minute_start"], ["topic"]], "topic", "minute_start")
+    """Report records, bytes, active partitions and the peak batch at four levels of detail.
+
+    The records are read once, into a row per partition and minute with a count per batch.
+    """
+    batches = [f"batch_{number}" for number in range(MINUTE // RECORD_BATCH)]
+    cells = materialize(
+        records.withColumn("batch_no", F.pmod(tick("arrived_at", RECORD_BATCH), len(batches)))
+        .groupBy(*PARTITION, minute_start())
         .agg(
-            F.sum("n").alias("n_records"),
-            F.sum("size").alias("n_bytes"),
-            F.max("n").alias("peak_batch_records"),
+            F.count("*").alias("n_records"),
+            F.sum(record_size()).alias("n_bytes"),
+            *(F.count_if(F.col("batch_no") == at).alias(name) for at, name in enumerate(batches)),
         )
     )
-    active = (
-        records.select(*PARTITION, minute_start())
-        .distinct()
-        .withColumn("minute_start", F.explode(F.array("minute_start", F.lit(None))))
-        .distinct()
-        .groupingSets([["topic", "minute_start"], ["minute_start"]], "topic", "minute_start")
-        .agg(F.count("*").alias("n_partitions"))
+    totals = [F.sum(name).alias(name) for name in ("n_records", "n_bytes")]
+    minutes = cells.groupingSets(
+        [["topic", "minute_start"], ["minute_start"]], "topic", "minute_start"
+    ).agg(
+        *totals,
+        F.count("*").alias("n_partitions"),
+        F.greatest(*map(F.sum, batches)).alias("peak_batch_records"),
     )
-    measures = ["n_records", "n_bytes", "n_partitions", "peak_batch_records"]
-    return (
-        volumes.unionByName(active, allowMissingColumns=True)
-        .groupBy(grain(), "topic", "minute_start")
-        .agg(*(F.max(name).alias(name) for name in measures))
+    # Everything else carries over from the minutes, but a partition may be active in several.
+    active = cells.select(*PARTITION).distinct().rollup("topic").count()
+    all_minutes = (
+        minutes.unionByName(active, allowMissingColumns=True)
+        .groupBy("topic")
+        .agg(
+            *totals,
+            F.max("count").alias("n_partitions"),
+            F.max("peak_batch_records").alias("peak_batch_records"),
+        )
     )
+    return minutes.unionByName(all_minutes, allowMissingColumns=True).select(grain(), "*")
 
 
 def partition_balance(records: DataFrame, partitions: DataFrame) -> DataFrame:
@@ -99,8 +102,9 @@ def busiest_keys(records: DataFrame, n: int) -> DataFrame:
 
 def load_by_broker(records: DataFrame, partitions: DataFrame) -> DataFrame:
     """Total the traffic that each broker leads; a null host stands for no or no known leader."""
-    size = byte_size("record_key") + byte_size("record_value")
-    loads = records.groupBy(*PARTITION).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+    loads = records.groupBy(*PARTITION).agg(
+        F.count("*").alias("n"), F.sum(record_size()).alias("size")
+    )
     return (
         partitions.join(loads, PARTITION, "full")
         .groupBy("leader_host")
@@ -120,14 +124,13 @@ def compaction_effect(records: DataFrame) -> DataFrame:
     A broker compares keys as bytes within one partition, keeps each key's last record, and in the
     end drops that too if its value is null.
     """
-    size = byte_size("record_key") + byte_size("record_value")
-    size_if_live = F.when(F.col("record_value").isNotNull(), size)
+    size_if_live = F.when(F.col("record_value").isNotNull(), record_size())
     return (
         with_keys(records)
         .groupBy(*PARTITION, "record_key")
         .agg(
             F.count("*").alias("n"),
-            F.sum(size).alias("size"),
+            F.sum(record_size()).alias("size"),
             F.max_by(size_if_live, "record_offset").alias("kept_size"),
         )
         .groupBy("topic")

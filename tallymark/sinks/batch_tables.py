@@ -80,16 +80,19 @@ class MergeTable:
         self._written: set[_Part] = set()
         self._superseded: deque[tuple[float, _Part]] = deque()
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch's rows into the table, in place of any earlier go at that batch."""
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one batch's rows into the table, in place of any earlier go at that batch.
+
+        Returns the same rows, as read back if they were stored on their own.
+        """
         self._remove_superseded()
         part = self._part(batch_id)
         absorbed = self._parts(before=batch_id, since=part.first)
-        if absorbed:
-            rows = self._merge(self._read(absorbed).unionByName(rows))
-        _write(rows, self.folder / part.name)
+        merged = self._merge(self._read(absorbed).unionByName(rows)) if absorbed else rows
+        _write(merged, self.folder / part.name)
         self._written.add(part)
         self._superseded.extend((time.monotonic(), old) for old in absorbed if old in self._written)
+        return rows if absorbed else self._read([part])
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """Return the table as it is now, or as it was before the given batch.

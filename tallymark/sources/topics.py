@@ -124,13 +124,20 @@ class RecordReplay:
     """Stored records played as a stream: a Parquet file, a growing folder or a topic archive.
 
     `topics` narrows the subscription. `subscribed_at` is the moment that "latest" refers to;
-    without it the subscription predates every record.
+    without it the subscription predates every record. `ends_at` stops the replay short of the
+    records that arrived from then on.
     """
 
     path: str
     topics: Sequence[str] | None = None
     subscribed_at: datetime | None = None
     files_per_batch: int | None = None
+    ends_at: datetime | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Return the records that are there now, all at once."""
+        reader = spark.read.schema(TOPIC_RECORDS)
+        return self._subscribed(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         records = self._subscribed(
@@ -147,7 +154,7 @@ class RecordReplay:
         stored = F.col("ledger_offset")
         usable = stored.isNotNull() & stored.between(F.col("from_offset"), F.col("until_offset"))
         start = F.when(usable, stored).otherwise(F.col("from_offset"))
-        bounds = log_bounds(self._stored(ledger.sparkSession))
+        bounds = log_bounds(self.read(ledger.sparkSession))
         return bounds.join(ledger, PARTITION, "left").select(
             *PARTITION, start.alias("start_offset"), usable.alias("resumed")
         )
@@ -156,13 +163,11 @@ class RecordReplay:
         """A replay knows no offsets but those of its records."""
 
     def _latest_offsets(self, spark: SparkSession) -> DataFrame:
-        earlier = self._stored(spark).where(F.col("arrived_at") < F.lit(self.subscribed_at))
+        earlier = self.read(spark).where(F.col("arrived_at") < F.lit(self.subscribed_at))
         ends = log_bounds(earlier).select(*PARTITION, F.col("until_offset").alias("start_offset"))
         return materialize(ends)
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(TOPIC_RECORDS)
-        return self._subscribed(reader.parquet(self.path, recursiveFileLookup=True))
-
     def _subscribed(self, records: DataFrame) -> DataFrame:
+        if self.ends_at is not None:
+            records = records.where(F.col("arrived_at") < F.lit(self.ends_at))
         return records if self.topics is None else records.where(F.col("topic").isin(*self.topics))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymark.actions import side_by_side
 from tallymark.folders import Folder
 from tallymark.functions.clock import (
     DAY,
@@ -24,34 +25,40 @@ from tallymark.operators.words import add_counts, count_words, most_frequent, va
 from tallymark.schemas import TOPIC_RECORDS
 from tallymark.sinks.batch_tables import BatchLog
 from tallymark.sinks.console import PREVIEW_ROWS, print_previews
-from tallymark.streaming.job import FoldJob, MicroBatchJob
+from tallymark.streaming.job import FoldJob
 
 BATCH_COUNTS = "batch_start timestamp, word string, n bigint"
 
 
-class LineWordCount(MicroBatchJob):
+class CountJob(FoldJob):
+    """A job whose summaries are counts `n`, keyed by all their other columns."""
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return add_counts(summaries)
+
+
+class LineWordCount(CountJob):
     """Counts the words of a line stream per one-second batch and prints each batch's leaders."""
 
     interval_seconds = LINE_BATCH
     columns = ("arrived_at", "line_text")
+    schema = BATCH_COUNTS
 
     def __init__(self, folder: Folder, preview_rows: int = PREVIEW_ROWS):
         super().__init__(folder)
-        self.counts = BatchLog(folder / "counts", BATCH_COUNTS)
         self._preview_rows = preview_rows
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        counts = count_words(rows, split_words("line_text"), batch_start(LINE_BATCH))
-        stored = self.counts.write(counts, batch_id)
+        counts = self.table.add(self.summarise(rows), batch_id)
         if self._preview_rows:
-            leaders = most_frequent(stored, "batch_start", self._preview_rows)
+            leaders = most_frequent(counts, "batch_start", self._preview_rows)
             print_previews(leaders, "rank_no", "word", "n")
 
-    def result(self) -> DataFrame:
-        return add_counts(self.counts.read())
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        return count_words(rows, split_words("line_text"), batch_start(LINE_BATCH))
 
 
-class RecordWordCount(FoldJob):
+class RecordWordCount(CountJob):
     """Counts the words of record values separately for each five-second batch."""
 
     columns = ("arrived_at", "record_value")
@@ -60,9 +67,6 @@ class RecordWordCount(FoldJob):
     def summarise(self, rows: DataFrame) -> DataFrame:
         return count_words(rows, value_words(), batch_start())
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return add_counts(summaries)
-
 
 class RunningWordTotals(FoldJob):
     """Keeps every word's total over the record stream, and when it was first and last seen."""
@@ -87,7 +91,7 @@ class RunningWordTotals(FoldJob):
         )
 
 
-class SlidingWordCount(FoldJob):
+class SlidingWordCount(CountJob):
     """Counts the words of a line stream in overlapping windows.
 
     Words are counted once, per slide; only those counts are copied into the windows.
@@ -112,11 +116,8 @@ class SlidingWordCount(FoldJob):
         per_slide = count_words(rows, split_words("line_text"), slide)
         return self.merge(per_slide.select(window["start"].alias("window_start"), "word", "n"))
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return add_counts(summaries)
-
 
-class EventTimeWordCount(FoldJob):
+class EventTimeWordCount(CountJob):
     """Counts words per minute of the producers' clock and sets untimely records aside.
 
     A record is judged against its own arrival, not against a watermark, so one producer with a
@@ -133,16 +134,16 @@ class EventTimeWordCount(FoldJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         untimely = rows.withColumn("reason", self._reason()).where(F.col("reason").isNotNull())
-        self.set_aside.write(untimely, batch_id)
-        super().process(rows, batch_id)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.set_aside.write(untimely, batch_id),
+            lambda: self.table.add(self.summarise(rows), batch_id),
+        )
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         timely = rows.where(self._reason().isNull())
         return count_words(timely, value_words(), minute_start("created_at"))
 
-    def merge(self, summaries: DataFrame) -> DataFrame:
-        return add_counts(summaries)
-
     def _reason(self) -> Column:
         delay = micros_between("created_at", "arrived_at")
         return (

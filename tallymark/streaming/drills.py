@@ -6,6 +6,7 @@ counts and the ledger if the job is stopped, loses its checkpoint, or fails insi
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -51,10 +52,16 @@ def _surviving_drill_failure() -> Iterator[None]:
 
 
 class RecoveryDrill:
-    """One drill over `records`, interrupted at the moment `cut`, working in a new `folder`."""
+    """One drill over a `recording`, interrupted at the moment `cut`, working in a new `folder`.
 
-    def __init__(self, records: DataFrame, folder: Folder, cut: datetime):
-        self._records = records.select(*LedgerConsumer.columns)
+    A checkpoint remembers whole files. A drill that resumes from one therefore hands the recording
+    to the consumer in files that end at the cut.
+    """
+
+    def __init__(self, recording: RecordReplay, folder: Folder, cut: datetime):
+        self._recording = recording
+        self._records = recording.read(folder.spark).select(*LedgerConsumer.columns)
+        self._cut = cut
         self._folder = folder
         self._before_cut = F.col("arrived_at") < F.lit(cut)
         self._feed = folder / "feed"
@@ -88,8 +95,6 @@ class RecoveryDrill:
 
         Reports how far that leaves the ledger behind where it had been.
         """
-        before = self._deliver("before", self._before_cut)
-        self._deliver("after", ~self._before_cut)
 
         def run(name: str, source: RecordReplay) -> DataFrame:
             consumer = self.consumer(fresh=True)
@@ -100,7 +105,8 @@ class RecoveryDrill:
                 F.zeroifnull("n_records").alias(f"n_{name}"),
             )
 
-        first, second = run("first", self._source), run("second", RecordReplay(before.path))
+        first = run("first", self._recording)
+        second = run("second", replace(self._recording, ends_at=self._cut))
         return first.join(second, PARTITION).select(
             *PARTITION,
             "offset_after_first",
@@ -146,10 +152,9 @@ class RecoveryDrill:
             .select(*PARTITION, "offset_at_failure", "final_offset", "n_records")
         )
 
-    def _deliver(self, name: str, wanted: Column) -> Folder:
+    def _deliver(self, name: str, wanted: Column) -> None:
         """Make some of the records readable, all in the same instant."""
-        pending, delivered = self._folder / f"pending-{name}", self._feed / name
+        pending = self._folder / f"pending-{name}"
         self._records.where(wanted).write.parquet(pending.path)
         self._feed.create()
-        pending.move_to(delivered)
-        return delivered
+        pending.move_to(self._feed / name)

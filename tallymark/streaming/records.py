@@ -1,4 +1,4 @@
-"""Streaming jobs that pass records on: printed, decoded, archived or sampled."""
+"""Streaming jobs that pass records on: printed, decoded, labelled, archived or sampled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,9 @@ from tallymark.actions import side_by_side
 from tallymark.folders import Folder
 from tallymark.functions.clock import LINE_BATCH, batch_start, utc_date, utc_hour
 from tallymark.functions.offsets import offset_span
-from tallymark.functions.text import byte_size
+from tallymark.models.feed_kinds import FeedKindModel
 from tallymark.operators.ranking import top_n
-from tallymark.operators.records import decode, value_text
+from tallymark.operators.records import decode, record_size, value_text
 from tallymark.operators.words import add_counts
 from tallymark.schemas import PARTITION, POSITION, TOPIC_RECORDS
 from tallymark.sinks.batch_tables import BatchLog, MergeTable
@@ -22,7 +22,7 @@ POSITION_SCHEMA = "topic string, partition_id bigint, record_offset bigint"
 DECODED_SCHEMA = f"{POSITION_SCHEMA}, key_text string, value_text string"
 
 
-class RecordPrinter(MicroBatchJob):
+class RecordPrinter(FoldJob):
     """Traces every record and prints the first key-value pairs of each one-second batch.
 
     The trace is a table that executors write; only the previews reach the console.
@@ -30,29 +30,27 @@ class RecordPrinter(MicroBatchJob):
 
     interval_seconds = LINE_BATCH
     columns = (*POSITION, "record_key", "record_value", "arrived_at")
+    schema = f"batch_start timestamp, row_no int, {DECODED_SCHEMA}"
 
     def __init__(self, folder: Folder, preview_rows: int = PREVIEW_ROWS):
         super().__init__(folder)
         self.trace = BatchLog(folder / "trace", POSITION_SCHEMA)
-        self._previews = BatchLog(
-            folder / "previews", f"batch_start timestamp, row_no int, {DECODED_SCHEMA}"
-        )
         self._preview_rows = preview_rows
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        first = self._first_rows(rows.select("*", batch_start(LINE_BATCH)))
         _, previews = side_by_side(
             rows.sparkSession,
             lambda: self.trace.write(rows.select(*POSITION), batch_id),
-            lambda: self._previews.write(decode(first, "batch_start", "row_no"), batch_id),
+            lambda: self.table.add(self.summarise(rows), batch_id),
         )
         print_previews(previews, "row_no", "key_text", "value_text")
 
-    def result(self) -> DataFrame:
-        return self._first_rows(self._previews.read())
+    def summarise(self, rows: DataFrame) -> DataFrame:
+        first = self.merge(rows.select("*", batch_start(LINE_BATCH)))
+        return decode(first, "batch_start", "row_no")
 
-    def _first_rows(self, records: DataFrame) -> DataFrame:
-        return top_n(records, ["batch_start"], POSITION, self._preview_rows, "row_no")
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return top_n(summaries, ["batch_start"], POSITION, self._preview_rows, "row_no")
 
 
 class RecordDecoder(MicroBatchJob):
@@ -75,6 +73,23 @@ class RecordDecoder(MicroBatchJob):
         return self._decoded.read()
 
 
+class RecordLabeller(MicroBatchJob):
+    """Labels each record that has a word with the feed kind that a saved model predicts."""
+
+    columns = (*POSITION, "record_value")
+
+    def __init__(self, folder: Folder, model: FeedKindModel):
+        super().__init__(folder)
+        self._labels = BatchLog(folder / "labels", f"{POSITION_SCHEMA}, predicted_kind string")
+        self._model = model
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self._labels.write(self._model.predict(rows, *POSITION), batch_id)
+
+    def result(self) -> DataFrame:
+        return self._labels.read()
+
+
 class TopicArchive(StreamJob):
     """Lands raw records in folders by UTC date and hour, exactly once.
 
@@ -108,7 +123,7 @@ class TopicArchive(StreamJob):
             .agg(
                 n_records,
                 F.count_if(F.col("record_value").isNull()).alias("n_null_values"),
-                F.sum(byte_size("record_key") + byte_size("record_value")).alias("n_bytes"),
+                F.sum(record_size()).alias("n_bytes"),
                 from_offset,
                 until_offset,
             )
@@ -132,8 +147,11 @@ class RecordSample(FoldJob):
         self._seed = seed
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        self._totals.add(rows.groupBy("topic").agg(F.count("*").alias("n")), batch_id)
-        super().process(rows, batch_id)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self._totals.add(rows.groupBy("topic").agg(F.count("*").alias("n")), batch_id),
+            lambda: self.table.add(self.summarise(rows), batch_id),
+        )
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows.withColumn("lot", F.xxhash64(F.lit(self._seed), *POSITION)))

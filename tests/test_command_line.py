@@ -3,12 +3,14 @@
 import pytest
 
 from tallymark.cli import build_parser, main
+from tallymark.models.feed_kinds import FeedKindModel
 from tallymark.plans.catalog import JOBS
 from tallymark.plans.consumer import LEDGER_CONSUMER_SQL
 from tallymark.plans.line_stream import STREAM_TERM_COUNTS_SQL
 from tallymark.sinks.database import DatabaseLedger, embedded_database
 from tallymark.sources.tables import read_table, table_path
 from tallymark.streaming.counts import FolderWatch, TermWatch
+from tallymark.streaming.records import RecordLabeller
 from tests.odd_tables import moment, record, write_rows
 from tests.support import assert_matches_sql, tuples
 
@@ -62,6 +64,30 @@ def test_consume_into_a_database_ledger(spark, tallymark, tmp_path, odd_dir):
     assert_matches_sql(DatabaseLedger(spark, database).read(), LEDGER_CONSUMER_SQL, odd_dir)
 
 
+def test_a_replay_can_end_early_and_its_ledger_be_saved(spark, tallymark, tmp_path):
+    path, ledger = tmp_path / "records.parquet", tmp_path / "ledger"
+    write_rows(path, "topic_records", [record(6, -1), record(7, 0)])
+    tallymark("consume", replay=path, ends_at="2025-03-11", ledger=ledger, checkpoint=tmp_path)
+    tallymark("show-ledger", ledger=ledger, save=tmp_path / "copy")
+    assert tuples(spark.read.parquet(str(tmp_path / "copy"))) == [("t", 0, 7)]
+
+
+def test_show_reads_back_what_a_stream_stored(tallymark, tmp_path, folder):
+    write_rows(tmp_path / "records.parquet", "topic_records", [record(0, 0, b"echo echo")])
+    tallymark("total-words", replay=tmp_path / "records.parquet", output=folder.path)
+    shown = tallymark("show", "total-words", output=folder.path)
+    assert any("|echo|  2|" in line for line in shown)
+
+
+def test_a_saved_model_labels_a_stream_as_it_labelled_the_table(spark, tallymark, folder, odd_dir):
+    model, labels = folder / "model", folder / "labels"
+    expected = JOBS["feed_kind_classifier"](spark, odd_dir, output=model.path).drop("feed_kind")
+    replay = table_path(odd_dir, "topic_records")
+    tallymark("label-records", replay=replay, model=model.path, output=labels.path)
+    labelled = RecordLabeller(labels, FeedKindModel(model)).result()
+    assert set(tuples(labelled)) > set(tuples(expected)) != set()
+
+
 def test_watch_folder_counts_each_file_once_across_restarts(tallymark, tmp_path, folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
