@@ -16,7 +16,7 @@ from tallymark.plans.text import report_letter_lines
 from tallymark.schemas import SEARCH_TERMS, SOCKET_LINES, STORED_OFFSETS
 from tallymark.session import session_builder
 from tallymark.sinks.database import DEFAULT_TABLE, DatabaseLedger, configured_database
-from tallymark.sinks.files import store
+from tallymark.sinks.files import store, store_once
 from tallymark.sinks.ledger import Ledger, ParquetLedger
 from tallymark.sinks.word_index import WordIndex
 from tallymark.sources import text
@@ -116,7 +116,7 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
         stored = spark.read.schema(STORED_OFFSETS).parquet(args.import_offsets)
         ledger.load(stored, output / "quarantine")
     elif isinstance(ledger, DatabaseLedger) and consumer.attempt == 0:
-        store(ledger.unparsable(), consumer.folder / "quarantine")
+        store_once(ledger.unparsable(), consumer.folder / "quarantine")
     consumer.consume(_record_source(args), args.from_ledger, _follows(args))
 
 

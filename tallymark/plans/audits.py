@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.folders import output_folder
+from tallymark.folders import materialize, output_folder
 from tallymark.operators import audits, offsets, words
 from tallymark.operators.joins import lookup
 from tallymark.operators.ledger import typed_ledger
@@ -146,7 +146,7 @@ def unfinished_batch_recount(
 ) -> DataFrame:
     """Recount the words of batches that never finished booking, from their logged ranges."""
     ranges = read_table(spark, data_dir, "consumed_ranges")
-    batches = audits.unfinished_batches(ranges)
+    batches = materialize(audits.unfinished_batches(ranges))
     values = audits.reread_batches(batches, ranges, read_table(spark, data_dir, "topic_records"))
     counts = words.count_words(values, words.value_words(), *audits.BATCH)
     table = RecountTable(output_folder(spark, output, "unfinished_batch_recount"))

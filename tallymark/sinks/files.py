@@ -1,4 +1,4 @@
-"""Plain file outputs of batch jobs. They refuse a path that already holds something."""
+"""Plain file outputs of batch jobs. They never replace what a path already holds."""
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,12 @@ def store(rows: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
 
+def store_once(rows: DataFrame, folder: Folder) -> None:
+    """Write `rows` as a Parquet table, unless an earlier attempt has already done so."""
+    if not folder.names():
+        rows.write.mode("append").parquet(folder.path)
+
+
 def store_lines(lines: DataFrame, folder: Folder) -> None:
     """Write `line_text` to a new folder of text files."""
     lines.select("line_text").write.text(folder.path)

@@ -5,13 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.actions import side_by_side
 from tallymark.folders import Folder
 from tallymark.operators.ledger import typed_ledger, unparsable_rows
 from tallymark.operators.ranking import last_per_key
 from tallymark.schemas import PARTITION
 from tallymark.sinks.batch_tables import MergeTable
-from tallymark.sinks.files import store
+from tallymark.sinks.files import store_once
 
 LEDGER_COLUMNS = [*PARTITION, "ledger_offset"]
 
@@ -39,11 +38,8 @@ class Ledger(ABC):
 
     def load(self, stored: DataFrame, quarantine: Folder) -> None:
         """Take over a ledger kept as `offset_text`, setting aside the rows that don't parse."""
-        side_by_side(
-            stored.sparkSession,
-            lambda: store(unparsable_rows(stored), quarantine),
-            lambda: self.upsert(typed_ledger(stored)),
-        )
+        store_once(unparsable_rows(stored), quarantine)
+        self.upsert(typed_ledger(stored))
 
 
 class ParquetLedger(Ledger):

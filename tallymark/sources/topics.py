@@ -82,9 +82,10 @@ class KafkaTopics:
         Unlike the records, they cover partitions that never had one and offsets that transaction
         markers took.
         """
-        noted = checkpoint.spark.read.text((checkpoint / "offsets" / str(batch_id)).path, True)
+        entry = checkpoint / "offsets" / str(batch_id)
+        noted = entry.spark.read.text(entry.path, wholetext=True)
         last_line = F.substring_index("value", "\n", -1)
-        by_topic = F.from_json(last_line, "map<string, map<string, bigint>>")
+        by_topic = F.from_json(last_line, "map<string, map<string, bigint>>", {"mode": "FAILFAST"})
         return (
             noted.select(F.explode(by_topic).alias("topic", "ends"))
             .select("topic", F.explode("ends").alias("partition_id", "until_offset"))

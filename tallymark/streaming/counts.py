@@ -125,6 +125,7 @@ class EventTimeWordCount(CountJob):
     """
 
     schema = "minute_start timestamp, word string, n bigint"
+    reads_twice = True
 
     def __init__(self, folder: Folder, max_late_seconds: int = 30, max_early_seconds: int = 5):
         super().__init__(folder)

@@ -7,11 +7,12 @@ it can be queried, outlives code changes and needs no watermark that would drop
 """
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymark.folders import Folder, scratch_scope
+from tallymark.folders import Folder, cached, scratch_scope
 from tallymark.functions.clock import RECORD_BATCH
 from tallymark.sinks.batch_tables import MergeTable
 
@@ -27,6 +28,7 @@ class StreamJob(ABC):
     def __init__(self, folder: Folder):
         self.folder = folder
         self.checkpoint = folder / "checkpoint"
+        self.is_live = False
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -38,6 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Start the job: on all input there is now, or with `follow` until it is stopped."""
+        self.is_live = follow
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint.path)
         if follow:
             return writer.trigger(processingTime=f"{self.interval_seconds} seconds").start()
@@ -59,9 +62,14 @@ class MicroBatchJob(StreamJob):
     # Spark does not prune columns across a micro-batch boundary, so a job names those it reads.
     columns: tuple[str, ...] = ("*",)
 
+    # A live job with several outputs caches each micro-batch, so as to fetch it only once. Stored
+    # files are quicker to read again than to cache.
+    reads_twice = False
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(rows: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
+            kept = cached(rows) if self.reads_twice and self.is_live else nullcontext()
+            with scratch_scope(), kept:
                 self.process(rows, batch_id)
 
         return stream.select(*self.columns).writeStream.foreachBatch(handle)

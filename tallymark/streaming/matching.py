@@ -59,6 +59,8 @@ class ResendFilter(MicroBatchJob):
     is withdrawn when the original turns up.
     """
 
+    reads_twice = True
+
     def __init__(self, folder: Folder, within_seconds: int = 60):
         super().__init__(folder)
         self._kept = BatchLog(folder / "kept", TOPIC_RECORDS)

@@ -31,6 +31,7 @@ class RecordPrinter(FoldJob):
     interval_seconds = LINE_BATCH
     columns = (*POSITION, "record_key", "record_value", "arrived_at")
     schema = f"batch_start timestamp, row_no int, {DECODED_SCHEMA}"
+    reads_twice = True
 
     def __init__(self, folder: Folder, preview_rows: int = PREVIEW_ROWS):
         super().__init__(folder)
@@ -139,6 +140,7 @@ class RecordSample(FoldJob):
 
     columns = (*POSITION, "record_value")
     schema = f"{POSITION_SCHEMA}, record_value binary, lot bigint, sample_no int"
+    reads_twice = True
 
     def __init__(self, folder: Folder, size: int = 10, seed: int = 0):
         super().__init__(folder)

@@ -136,7 +136,8 @@ def test_ledger_guard_refuses_lower_offsets(spark, ledger):
 def test_ledger_load_sets_unparsable_rows_aside_unchanged(spark, ledger, folder):
     bad = [("t", 0, " 9"), ("t", 0, " 9"), ("t", 1, None)]
     stored = frame(spark, [("t", 0, "+05"), ("t", 0, "3"), *bad], STORED_OFFSETS)
-    ledger.load(stored, folder / "quarantine")
+    for _ in range(2):
+        ledger.load(stored, folder / "quarantine")
     assert tuples(ledger.read()) == [("t", 0, 5)]
     assert same_rows(spark.read.parquet((folder / "quarantine").path), bad)
 
