@@ -9,7 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.folders import Folder, output_folder
+from tallymark.functions.text import split_words
 from tallymark.models.feed_kinds import FeedKindModel
+from tallymark.operators.words import count_words
 from tallymark.plans.catalog import JOBS
 from tallymark.plans.runs import report_arguments
 from tallymark.plans.text import report_letter_lines
@@ -64,6 +66,11 @@ def _count_lines(spark: SparkSession, args: Namespace) -> None:
     report_letter_lines(spark, args.path)
 
 
+def _count_words(spark: SparkSession, args: Namespace) -> None:
+    """Count the words of a text file or folder; a file of any size is split over many tasks."""
+    _deliver(count_words(text.read_lines(spark, args.path), split_words("line_text")), args)
+
+
 def _concat(spark: SparkSession, args: Namespace) -> None:
     """Fold the remaining arguments into one string and report it."""
     report_arguments(spark, args.arguments)
@@ -109,8 +116,9 @@ def _label_records(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Consume topics: log offset ranges, count words, then book the offsets in a ledger."""
-    output, ledger = _output(spark, args), _open_ledger(spark, args)
-    checkpoints = Folder(spark, args.checkpoint)
+    ledger, checkpoints = _open_ledger(spark, args), Folder(spark, args.checkpoint)
+    # A resumed run must find its earlier tables, so they never go to a new scratch folder.
+    output = Folder(spark, args.output) if args.output else checkpoints / "output"
     consumer = LedgerConsumer(ledger, checkpoints, output, args.fresh, args.preview_rows)
     if args.import_offsets and ledger.is_new():
         stored = spark.read.schema(STORED_OFFSETS).parquet(args.import_offsets)
@@ -197,6 +205,9 @@ def build_parser() -> ArgumentParser:
         return sub
 
     command("count-lines", _count_lines).add_argument("path")
+    sub = command("count-words", _count_words)
+    sub.add_argument("path")
+    _add_result_options(sub)
     command("concat", _concat).add_argument("arguments", nargs="*")
     _add_consumer_options(command("consume", _consume))
 

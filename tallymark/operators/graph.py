@@ -99,11 +99,11 @@ def page_rank(
     lists, has_hubs = _neighbour_lists(edges, neighbours_per_row)
     totals = lists.groupBy("node").agg(F.sum(F.size("neighbours")).alias("degree"))
     scores = totals.withColumn("score", F.lit(1.0))
+    # Without hubs the scores already lie with their lists, which saves a shuffle per iteration.
+    keys = ["node", "list_no"] if has_hubs else ["node"]
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CUT == 0:
             scores = materialize(scores)
-        # Without hubs the scores already lie with their lists, which saves a shuffle.
-        keys = ["node", "list_no"] if has_hubs else ["node"]
         if has_hubs:
             last_list = F.ceil(F.col("degree") / neighbours_per_row) - 1
             scores = scores.withColumn("list_no", F.explode(F.sequence(F.lit(0), last_list)))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymark.folders import materialize
 from tallymark.operators.joins import lookup
 
 _MAP_SIDE_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -74,7 +75,7 @@ def exact_percentiles(
         for name, percent in percents.items()
     ]
     return (
-        lookup(binned, wanted_bins, [*keys, "bin"], "inner")
+        lookup(binned, materialize(wanted_bins), [*keys, "bin"], "inner")
         .withColumn("up_to", counted_up_to([*keys, "percent"], value))
         .where(holds(F.col("rank_in_bin")))
         .groupBy(*keys)

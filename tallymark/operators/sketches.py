@@ -9,7 +9,7 @@ from tallymark.operators.joins import lookup
 from tallymark.operators.ordered import Running, in_slices
 from tallymark.operators.records import with_keys
 from tallymark.operators.traffic import grain
-from tallymark.operators.words import add_counts, nonempty_value_words
+from tallymark.operators.words import nonempty_value_words
 
 # HyperLogLog with 2**14 registers: at most 16 KiB, standard error 0.8%.
 HLL_BITS = 14
@@ -101,7 +101,7 @@ def estimate_frequencies(grid: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def shrink_counters(counts: DataFrame, capacity: int) -> DataFrame:
-    """Merge word counts into a Misra-Gries summary of at most `capacity` words.
+    """Cut counts, one row per word, down to a Misra-Gries summary of at most `capacity` words.
 
     The count of the first word that finds no room is taken off all others. However often summaries
     are merged, a count falls short by no more than `total / (capacity + 1)` (Agarwal et al.,
@@ -109,7 +109,7 @@ def shrink_counters(counts: DataFrame, capacity: int) -> DataFrame:
     """
     is_total = F.col("word").isNull()
     order = [is_total.desc(), F.desc("n"), F.col("word")]
-    leaders = add_counts(counts).orderBy(*order).limit(capacity + 2)
+    leaders = counts.orderBy(*order).limit(capacity + 2)
     all_leaders = Window.orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # These carry Parquet statistics, which lets time filters skip the old parts of a table.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Every stream runs in a session of its own, and would otherwise compile all code anew.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

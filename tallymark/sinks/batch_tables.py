@@ -9,7 +9,7 @@ from collections import deque
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymark.folders import Folder
@@ -21,6 +21,15 @@ def _write(rows: DataFrame, folder: Folder, file_format: str = "parquet") -> Non
     rows.write.options(**_MARK_SUCCESS).save(folder.path, file_format, mode="overwrite")
 
 
+def _load(
+    spark: SparkSession, paths: list[str], schema: StructType | str, file_format: str = "parquet"
+) -> DataFrame:
+    if not paths:
+        # The limit tells the optimiser that there is nothing to run.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.load(paths, file_format, schema, recursiveFileLookup=True)
+
+
 class BatchLog:
     """Rows appended batch by batch: an ordinary table partitioned by `micro_batch`."""
 
@@ -44,8 +53,7 @@ class BatchLog:
         return self.folder / f"micro_batch={batch_id}"
 
     def _read(self, *paths: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(self._schema)
-        return reader.load(list(paths), self._file_format, recursiveFileLookup=True)
+        return _load(self.folder.spark, list(paths), self._schema, self._file_format)
 
 
 class _Part(NamedTuple):
@@ -138,7 +146,7 @@ class MergeTable:
 
     def _read(self, parts: list[_Part]) -> DataFrame:
         paths = [(self.folder / part.name).path for part in parts]
-        return self.folder.spark.read.schema(self._schema).parquet(*paths)
+        return _load(self.folder.spark, paths, self._schema)
 
     def _remove_superseded(self) -> None:
         """Remove parts that this object wrote and merged away long enough ago for any reader."""

@@ -171,12 +171,11 @@ class HeavyWords(FoldJob):
         self.capacity = int(8 / share)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
-        counts = count_words(rows, nonempty_words("line_text"))
-        # Every count is also booked under the null word, which thereby holds the total.
-        return self.merge(counts.withColumn("word", F.explode(F.array("word", F.lit(None)))))
+        words = rows.select(F.explode(nonempty_words("line_text")).alias("word"))
+        return shrink_counters(words.rollup("word").agg(F.count("*").alias("n")), self.capacity)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
-        return shrink_counters(summaries, self.capacity)
+        return shrink_counters(add_counts(summaries), self.capacity)
 
     def result(self) -> DataFrame:
         counters, is_total = self.table.read(), F.col("word").isNull()

@@ -1,5 +1,7 @@
 """The commands, run the way a user runs them."""
 
+from pathlib import Path
+
 import pytest
 
 from tallymark.cli import build_parser, main
@@ -8,7 +10,9 @@ from tallymark.plans.catalog import JOBS
 from tallymark.plans.consumer import LEDGER_CONSUMER_SQL
 from tallymark.plans.line_stream import STREAM_TERM_COUNTS_SQL
 from tallymark.sinks.database import DatabaseLedger, embedded_database
+from tallymark.sinks.ledger import ParquetLedger
 from tallymark.sources.tables import read_table, table_path
+from tallymark.streaming.consumer import LedgerConsumer
 from tallymark.streaming.counts import FolderWatch, TermWatch
 from tallymark.streaming.records import RecordLabeller
 from tests.odd_tables import moment, record, write_rows
@@ -33,6 +37,12 @@ def test_count_lines_reads_a_file_or_a_folder(tallymark, tmp_path):
     assert tallymark("count-lines", tmp_path) == ["Lines with a: 3, Lines with b: 3"]
 
 
+def test_count_words_reads_plain_text(spark, tallymark, tmp_path):
+    (tmp_path / "text.txt").write_bytes(b"a b a \r\n\n b")
+    tallymark("count-words", tmp_path / "text.txt", save=tmp_path / "counts")
+    assert tuples(spark.read.parquet(str(tmp_path / "counts"))) == [("", 2), ("a", 2), ("b", 2)]
+
+
 def test_concat_folds_any_arguments(tallymark):
     assert tallymark("concat", "--help", "", "--", " é") == ["concat arguments = --help-- é"]
     assert tallymark("concat") == ["concat arguments = "]
@@ -72,6 +82,15 @@ def test_a_replay_can_end_early_and_its_ledger_be_saved(spark, tallymark, tmp_pa
     assert tuples(spark.read.parquet(str(tmp_path / "copy"))) == [("t", 0, 7)]
 
 
+def test_consume_without_an_output_folder_keeps_its_tables_across_restarts(tallymark, folder):
+    feed, ledger = Path(folder.path, "feed"), folder / "ledger"
+    for offset in range(2):
+        write_rows(feed / f"{offset}.parquet", "topic_records", [record(offset, 0, b"a b")])
+        tallymark("consume", replay=feed, ledger=ledger.path, checkpoint=folder.path)
+    consumer = LedgerConsumer(ParquetLedger(ledger), folder, folder / "output")
+    assert tuples(consumer.totals()) == [("t", 0, 2, 4)]
+
+
 def test_show_reads_back_what_a_stream_stored(tallymark, tmp_path, folder):
     write_rows(tmp_path / "records.parquet", "topic_records", [record(0, 0, b"echo echo")])
     tallymark("total-words", replay=tmp_path / "records.parquet", output=folder.path)
