@@ -118,12 +118,13 @@ class DatabaseLedger(Ledger):
             f"s.{topic} = {ledger}.{topic} AND LENGTH(s.{topic}) = LENGTH({ledger}.{topic}) "
             f"AND s.{partition} = {ledger}.{partition}"
         )
+        columns = f"{topic}, {partition}, {offset}"
+        staged_once = f"SELECT DISTINCT {columns}, LENGTH({topic}) AS topic_length FROM {staging}"
         return [
             f"UPDATE {ledger} "
             f"SET {offset} = (SELECT MAX(s.{offset}) FROM {staging} s WHERE {same_key}) "
             f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-            f"INSERT INTO {ledger} ({topic}, {partition}, {offset}) "
-            f"SELECT DISTINCT s.{topic}, s.{partition}, s.{offset} FROM {staging} s "
+            f"INSERT INTO {ledger} ({columns}) SELECT {columns} FROM ({staged_once}) s "
             f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} WHERE {same_key})",
         ]
 

@@ -127,6 +127,12 @@ def test_ledger_updates_inserts_and_lets_the_last_write_win(spark, ledger):
     assert not ledger.is_new()
 
 
+def test_ledger_keeps_topics_apart_that_differ_only_in_trailing_spaces(spark, ledger):
+    twins = [(topic, 0, 5) for topic in ("t", "t ", "t  ", "", " ")]
+    ledger.upsert(frame(spark, twins, OFFSETS))
+    assert same_rows(ledger.read(), twins)
+
+
 def test_ledger_guard_refuses_lower_offsets(spark, ledger):
     ledger.upsert(frame(spark, [("t", 0, 9), ("t", 1, 7)], OFFSETS))
     ledger.advance(frame(spark, [("t", 0, 4), ("t", 1, 8), ("t", 2, 3)], OFFSETS))
