@@ -32,19 +32,20 @@ def cluster_topics(records: DataFrame, k: int) -> DataFrame:
 
 
 def _topic_vectors(records: DataFrame) -> DataFrame:
-    """Describe each topic by a unit vector of its shared-word counts, of a fixed length.
+    """Describe each topic by a unit vector of its shared-word counts, in `DIMENSIONS` numbers.
 
     Words are hashed to a dimension and a sign, which preserves distances closely whatever the size
     of the vocabulary. `profile` is equal for topics whose counts are proportional.
     """
     shared = with_topic_spread(words_by_topic(records)).where(F.col("n_topics") > 1)
     n, word_hash = F.col("n"), F.xxhash64("word")
-    exact_n = n.cast("decimal(18, 0)")
+    # Sixteen bits, so that the checksum of even 10**14 words cannot overflow.
+    short_hash = F.shiftright(F.hash("word"), 16)
     cells = shared.groupBy("topic", F.pmod(word_hash, DIMENSIONS).cast("int").alias("at")).agg(
         F.sum(F.when(word_hash < 0, -n).otherwise(n)).alias("value"),
         F.sum(n).alias("n_words"),
-        F.sum(exact_n * exact_n).alias("squares"),
-        F.sum(exact_n * F.hash("word")).alias("checksum"),
+        F.sum(n.cast("double") * n).alias("squares"),
+        F.sum(n * short_hash).alias("checksum"),
     )
     topics = cells.groupBy("topic").agg(
         F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells"),

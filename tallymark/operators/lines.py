@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import byte_size, nonempty_words, split_lines
 
+# The line printed for the two counts.
 LETTER_REPORT = "Lines with a: %d, Lines with b: %d"
 
 

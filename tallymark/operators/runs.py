@@ -11,6 +11,7 @@ from tallymark.operators.joins import splittable_join
 from tallymark.operators.ordered import as_of
 from tallymark.schemas import PARTITION
 
+# What is printed before the folded arguments.
 ARGUMENTS_REPORT = "concat arguments = "
 
 

@@ -14,6 +14,8 @@ from tallymark.sinks.ledger import LEDGER_COLUMNS, Ledger
 
 URL_SETTING = "spark.tallymark.ledger.url"
 PROPERTY_PREFIX = "spark.tallymark.ledger.property."
+
+# The name under which existing consumers keep their ledger.
 DEFAULT_TABLE = "kafka_offsets"
 
 _TOPIC_TYPE = "VARCHAR(512)"
