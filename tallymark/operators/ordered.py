@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from tallymark.operators.skew import hot_key_condition, shuffle_tasks
 
 SLICE_OFFSET_BITS = 14
 _SLICE = "_slice"
-_WHOLE_KEY = -1
 _SLICES_PER_CORE = 4
 
 
@@ -54,43 +54,64 @@ def last_before(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows laid out to be scanned along `order`, separately for each of `keys`."""
+    """Rows laid out to be scanned along `order`, separately for each of the non-null `keys`.
+
+    A key's rows are either all in `whole`, or all in `sliced` with the number of their slice.
+    """
 
-    arranged: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_whole_keys: bool = False
+    whole: DataFrame | None = None
+    sliced: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self.arranged.drop(_SLICE)
+        parts = (part.drop(_SLICE) for part in (self.whole, self.sliced) if part is not None)
+        return reduce(DataFrame.unionByName, parts)
 
     def scan(self, **running: Running) -> OrderedRows:
         """Add one column per running value. Further scans need no new shuffle."""
-        sliced = _SLICE in self.arranged.columns
-        group = [*self.keys, _SLICE] if sliced else self.keys
-        within = _earlier_rows(group, self.order)
-        rows = self.arranged.withColumns(
-            {name: fold.aggregate(fold.value).over(within) for name, fold in running.items()}
+        return replace(
+            self,
+            whole=None if self.whole is None else self._scan_whole(running),
+            sliced=None if self.sliced is None else self._scan_sliced(running),
+        )
+
+    def _scan_whole(self, running: dict[str, Running]) -> DataFrame:
+        rows = self._scan_within(self.whole, self.keys, running)
+        return rows.withColumns(
+            {name: fold.combine(F.col(name), F.lit(None)) for name, fold in running.items()}
         )
-        if sliced:
-            # The rows are already partitioned and sorted by slice, so a merge join moves none.
-            rows = rows.join(self._earlier_slices(running).hint("merge"), group, "left")
+
+    def _scan_sliced(self, running: dict[str, Running]) -> DataFrame:
+        group = [*self.keys, _SLICE]
         combined = {
-            name: fold.combine(F.col(name), F.col("_earlier")[name] if sliced else F.lit(None))
+            name: fold.combine(F.col(name), F.col("_earlier")[name])
             for name, fold in running.items()
         }
-        return replace(self, arranged=rows.withColumns(combined).drop("_earlier"))
+        # The rows are already partitioned and sorted by slice, so a merge join moves none.
+        return (
+            self._scan_within(self.sliced, group, running)
+            .join(self._earlier_slices(running).hint("merge"), group, "left")
+            .withColumns(combined)
+            .drop("_earlier")
+        )
+
+    def _scan_within(
+        self, rows: DataFrame, group: Sequence[str], running: dict[str, Running]
+    ) -> DataFrame:
+        within = _earlier_rows(group, self.order)
+        return rows.withColumns(
+            {name: fold.aggregate(fold.value).over(within) for name, fold in running.items()}
+        )
 
     def _earlier_slices(self, running: dict[str, Running]) -> DataFrame:
         across = _earlier_rows(self.keys, [_SLICE])
         earlier = (
             fold.aggregate(F.col(name)).over(across).alias(name) for name, fold in running.items()
         )
-        is_split = F.col(_SLICE) != _WHOLE_KEY if self.has_whole_keys else F.lit(True)
         return (
-            self.arranged.where(is_split)
-            .groupBy(*self.keys, _SLICE)
+            self.sliced.groupBy(*self.keys, _SLICE)
             .agg(*(self._summary(fold).alias(name) for name, fold in running.items()))
             .select(*self.keys, _SLICE, F.struct(*earlier).alias("_earlier"))
         )
@@ -114,7 +135,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     """
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
-        return OrderedRows(rows.repartition(*keys).distinct(), keys, order)
+        return OrderedRows(keys, order, whole=rows.repartition(*keys).distinct())
 
     spark = rows.sparkSession
     n_slices = max(shuffle_tasks(spark), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
@@ -125,9 +146,12 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
         .repartitionByRange(n_slices, *keys, *order, *tie_break)
         .withColumn(_SLICE, F.spark_partition_id())
     )
-    sliced = rows.where(~is_hot).withColumn(_SLICE, F.lit(_WHOLE_KEY)).unionByName(hot)
-    arranged = _by_slice(sliced, keys, F.col(_SLICE)).distinct()
-    return OrderedRows(arranged, keys, order, has_whole_keys=True)
+    return OrderedRows(
+        keys,
+        order,
+        whole=rows.where(~is_hot).repartition(*keys).distinct(),
+        sliced=hot.repartition(n_slices, *keys, _SLICE),
+    )
 
 
 def in_slices(
@@ -137,7 +161,11 @@ def in_slices(
 
     Nothing is measured or stored, so use it where the slices themselves bound a task's rows.
     """
-    return OrderedRows(_by_slice(rows, keys, slices), keys, order)
+    # Spark would add these filters under the summaries only, and then not share the shuffle.
+    for key in (*map(F.col, keys), slices):
+        rows = rows.where(key.isNotNull())
+    sliced = rows.repartition(*keys, slices).withColumn(_SLICE, slices)
+    return OrderedRows(keys, order, sliced=sliced)
 
 
 def offset_slices(offset: str) -> Column:
@@ -145,13 +173,6 @@ def offset_slices(offset: str) -> Column:
     return F.shiftright(offset, SLICE_OFFSET_BITS)
 
 
-def _by_slice(rows: DataFrame, keys: Sequence[str], slices: Column) -> DataFrame:
-    # Spark would add these filters under the summaries only, and then not share the shuffle.
-    for key in (*map(F.col, keys), slices):
-        rows = rows.where(key.isNotNull())
-    return rows.repartition(*keys, slices).withColumn(_SLICE, slices)
-
-
 def as_of(
     probes: DataFrame,
     events: DataFrame,
