@@ -98,7 +98,11 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     weights = [shard.weight for shard in tree.shards]
     n_largest = int(sum(weights) / max(weights))
     bucket = hash_bucket(rows.sparkSession, draw, rows.count() // n_largest, n_largest)
-    hashable = [rows[n] for n, (_, kind) in enumerate(rows.dtypes) if "map<" not in kind]
+    hashable = [
+        f"`{name.replace('`', '``')}`"
+        for name, kind in rows.dtypes
+        if "map<" not in kind and "variant" not in kind
+    ]
     placed = rows.select(
         F.struct("*").alias("row"),
         tree.locate(F.col(key)).alias("place"),
