@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -23,7 +24,10 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**20
 _LONGEST_REMEMBERED_WORD = 32
-_BYTES_PER_CALL = 2**14
+_MEMORY = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.uint32())})
+_BYTES_PER_CALL = 2**12
+_PLAIN_WORD = r"\A \pL+\z"
+_BYTE_LEVEL_SPACE = "Ġ"
 
 # The parts of a tokenizer file under which no token reaches over the edges that `_word_starts` finds.
 _LOCAL_NORMALIZERS = [
@@ -64,7 +68,7 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never cut or padded.
 
     Where the tokenizer is known to treat words separately, texts are cut into words and the library
-    sees only those that are not among the last million met.
+    sees only those that are not among the million remembered.
     """
 
     def __init__(self, definition: str):
@@ -74,8 +78,16 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_words = _treats_words_separately(json.loads(definition))
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._memory = _MEMORY.empty_table()
+
+        # A word has one token that shows its end or, where ends are not marked, its leading space.
+        self._suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self._is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_edge[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(_BYTE_LEVEL_SPACE)
+            for token in vocabulary
+        ]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and the offsets of the texts in it."""
@@ -88,6 +100,7 @@ class Encoder:
             len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
         ).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
 
     def encode_one(self, text: str) -> np.ndarray:
@@ -99,20 +112,32 @@ class Encoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """Return the ids of distinct words, encoding and remembering the new ones."""
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        place = np.full(len(words), -1)
-        place[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new_words = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new_words))
-        known = pa.concat_arrays([self._words, new_words])
-        known_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
-
-        keep = pc.binary_length(known).to_numpy() <= _LONGEST_REMEMBERED_WORD
-        if len(known) > _REMEMBERED_WORDS:
+        wanted = pc.index_in(self._memory["word"], value_set=words)
+        known = wanted.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(False)
+        plain, other = new[is_plain], new[~is_plain]
+        new_ids = [*self._encode_plain(words.take(plain)), self._encode_each(words.take(other))]
+        ids = pa.concat_arrays([*self._memory["ids"].filter(wanted.is_valid()).chunks, *new_ids])
+
+        if len(self._memory) > _REMEMBERED_WORDS:
             # Frequent words were met early, so it is the latecomers that make room.
-            keep[_REMEMBERED_WORDS * 7 // 8 :] = False
-        self._words, self._word_ids = known.filter(keep), known_ids.filter(keep)
-        return known_ids.take(place)
+            self._memory = self._memory[: _REMEMBERED_WORDS * 7 // 8]
+        met = pa.table([words.take(np.append(plain, other)), pa.concat_arrays(new_ids)], schema=_MEMORY)
+        short = pc.less_equal(pc.binary_length(met["word"]), _LONGEST_REMEMBERED_WORD)
+        self._memory = pa.concat_tables([self._memory, met.filter(short)])
+        return ids.take(np.argsort(np.concatenate([known, plain, other])))
+
+    def _encode_plain(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Encode words of a space and letters as running text, at half the cost of one by one."""
+        for start, stop in spans(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
+            ids = self.encode_one(unpacked(words[start:stop], np.uint8)[0].tobytes().decode())
+            edges = np.flatnonzero(self._is_edge[ids])
+            if len(edges) == stop - start:
+                offsets = np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids))
+                yield pa.LargeListArray.from_arrays(offsets, ids)
+            else:
+                yield self._encode_each(words[start:stop])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         values, lengths = [np.empty(0, ID_TYPE)], []
