@@ -1,20 +1,41 @@
-"""Grouping topics whose messages use similar words."""
+"""Grouping topics whose messages use similar words: k-means on exact sparse vectors.
 
-from functools import partial
+Vectors and centres are tables with a row per word, so the vocabulary may be of any size. The topics
+are first split among a few dozen far-apart seeds, as in Bahmani et al., "Scalable K-Means++"
+(2012). Those cells are grouped from the inner products of their centres alone, and Lloyd's
+iterations over all topics then refine the result.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.actions import side_by_side
-from tallymark.folders import cached, materialize
+from tallymark.folders import materialize
+from tallymark.models.kernel_means import best_grouping
 from tallymark.operators.joins import splittable_join
 from tallymark.operators.words import with_topic_spread, words_by_topic
 
-DIMENSIONS = 2_048
-SEEDS = (1, 2, 3, 4)
-_VECTORS_PER_TASK = 2_048
+SEEDING_PASSES = 2
+SEEDS_PER_CLUSTER = 4
+# Iterations end when one lowers the cost by less than this share.
+TOLERANCE = 0.01
+_LEAST_DISTANCE = 1e-12
+
+
+@dataclass(frozen=True)
+class _Clustering:
+    """`members` has each `profile` with its `cluster`, and `sums` each cluster's summed vector."""
+
+    members: DataFrame
+    sums: DataFrame
+    sizes: list[int]
+    squared_sums: list[float]
+
+    @property
+    def cost(self) -> float:
+        return sum(self.sizes) - np.divide(self.squared_sums, self.sizes).sum()
 
 
 def cluster_topics(records: DataFrame, k: int) -> DataFrame:
@@ -23,80 +44,120 @@ def cluster_topics(records: DataFrame, k: int) -> DataFrame:
     Topics with the same word proportions always share a cluster, and there are fewer clusters only
     if there are fewer than `k` different proportions.
     """
-    topics = materialize(_topic_vectors(records))
-    profiles = topics.groupBy("profile").agg(
-        F.count("*").alias("n_topics"), F.min_by("vector", "topic").alias("vector")
+    topics, vectors = _topic_vectors(records)
+    if topics.isEmpty():
+        return topics.select("topic", "n_words", F.lit(0).alias("cluster_no"))
+
+    cells = _summed(vectors, _nearest_seeds(vectors, topics, SEEDS_PER_CLUSTER * k))
+    grouping = best_grouping(_centre_products(cells), np.array(cells.sizes), k)
+    clustering = _summed(vectors, cells.members.withColumn("cluster", _at(grouping, "cluster")))
+    while True:
+        refined = _summed(vectors, _nearest(vectors, clustering))
+        if len(refined.sizes) < len(clustering.sizes):
+            break
+        clustering, gain = refined, clustering.cost - refined.cost
+        if gain <= TOLERANCE * clustering.cost + _LEAST_DISTANCE:
+            break
+    assigned = splittable_join(topics, clustering.members["profile", "cluster"], ["profile"])
+    return assigned.select("topic", "n_words", F.col("cluster").alias("cluster_no"))
+
+
+def _topic_vectors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the topics, and a unit vector for each `profile`: a hash of the word proportions."""
+    counts = with_topic_spread(words_by_topic(records)).where("n_topics > 1").drop("n_topics")
+    n = F.col("n")
+    totals = counts.groupBy("topic").agg(
+        F.sum(n).alias("n_words"), F.sqrt(F.sum(n.cast("double") * n)).alias("norm")
     )
-    assigned = _fill_up(_k_means(profiles, k), k)
-    return splittable_join(topics, assigned, ["profile"]).select("topic", "n_words", "cluster_no")
-
-
-def _topic_vectors(records: DataFrame) -> DataFrame:
-    """Describe each topic by a unit vector of its shared-word counts, in `DIMENSIONS` numbers.
-
-    Words are hashed to a dimension and a sign, which preserves distances closely whatever the size
-    of the vocabulary. `profile` is equal for topics whose counts are proportional.
-    """
-    shared = with_topic_spread(words_by_topic(records)).where(F.col("n_topics") > 1)
-    n, word_hash = F.col("n"), F.xxhash64("word")
-    # Sixteen bits, so that the checksum of even 10**14 words cannot overflow.
-    short_hash = F.shiftright(F.hash("word"), 16)
-    cells = shared.groupBy("topic", F.pmod(word_hash, DIMENSIONS).cast("int").alias("at")).agg(
-        F.sum(F.when(word_hash < 0, -n).otherwise(n)).alias("value"),
-        F.sum(n).alias("n_words"),
-        F.sum(n.cast("double") * n).alias("squares"),
-        F.sum(n * short_hash).alias("checksum"),
+    topics = materialize(
+        splittable_join(counts, totals, ["topic"])
+        .groupBy(*totals.columns)
+        .agg(F.bit_xor(F.xxhash64("word", n / F.col("n_words"))).alias("profile"))
     )
-    topics = cells.groupBy("topic").agg(
-        F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells"),
-        *(F.sum(name).alias(name) for name in ("n_words", "squares", "checksum")),
+    examples = (
+        topics.groupBy("profile")
+        .agg(F.min(F.struct("topic", "norm")).alias("first"), F.count("*").alias("n_topics"))
+        .select("profile", "first.*", "n_topics")
     )
-
-    def zeros(count):
-        return F.array_repeat(F.lit(0.0), count)
-
-    def padded(cell, number):
-        previous = F.coalesce(F.get("cells", number - 1)["at"], F.lit(-1))
-        return F.array_append(zeros(cell["at"] - previous - 1), cell["value"] / F.sqrt("squares"))
-
-    tail = zeros(DIMENSIONS - 1 - F.element_at("cells", -1)["at"])
-    proportions = F.transform("cells", lambda cell: cell["value"] / F.col("n_words"))
-    return topics.select(
-        "topic",
-        "n_words",
-        F.xxhash64(proportions, F.col("checksum") / F.col("n_words")).alias("profile"),
-        F.concat(F.flatten(F.transform("cells", padded)), tail).alias("vector"),
+    vectors = splittable_join(counts, examples, ["topic"]).select(
+        "profile", "n_topics", "word", (n / F.col("norm")).alias("weight")
+    )
+    return topics, materialize(vectors)
+
+
+def _nearest_seeds(vectors: DataFrame, topics: DataFrame, seeds_per_pass: int) -> DataFrame:
+    """Draw seeds, each pass by squared distance from the earlier ones, and assign all profiles."""
+    members = topics.groupBy("profile").agg(F.count("*").alias("n_topics"), F.lit(1).alias("gap"))
+    seeds: list[int] = []
+    for number in range(SEEDING_PASSES):
+        uniform = (F.shiftrightunsigned(F.xxhash64("profile", F.lit(number)), 12) + 0.5) / 2.0**52
+        draw = F.ln(uniform) / (F.col("n_topics") * F.greatest("gap", F.lit(_LEAST_DISTANCE)))
+        unused = members.where(~F.col("profile").isin(seeds)).orderBy(draw.desc(), "profile")
+        if not (drawn := unused.take(seeds_per_pass)):
+            break
+        seeds += [row.profile for row in drawn]
+
+        place = F.array_position(F.lit(seeds).cast("array<long>"), F.col("profile")) - 1
+        sums = vectors.where(F.col("profile").isin(seeds)).select(
+            place.cast("int").alias("cluster"), "word", F.col("weight").alias("total")
+        )
+        singletons = _Clustering(members, sums, [1] * len(seeds), [1.0] * len(seeds))
+        members = _nearest(vectors, singletons)
+        # However close two seeds are, each keeps its own cell.
+        own = F.when(place >= 0, place.cast("int")).otherwise(F.col("cluster"))
+        members = members.withColumn("cluster", own)
+    return members
+
+
+def _summed(vectors: DataFrame, members: DataFrame) -> _Clustering:
+    sums = materialize(
+        splittable_join(vectors, members["profile", "cluster"], ["profile"])
+        .groupBy("cluster", "word")
+        .agg(F.sum(F.col("weight") * F.col("n_topics")).alias("total"))
+    )
+    clusters = sorted(
+        members.selectExpr("cluster", "n_topics", "0D AS square")
+        .union(sums.selectExpr("cluster", "0", "total * total"))
+        .groupBy("cluster")
+        .sum("n_topics", "square")
+        .collect()
+    )
+    return _Clustering(members, sums, [row[1] for row in clusters], [row[2] for row in clusters])
+
+
+def _nearest(vectors: DataFrame, clustering: _Clustering) -> DataFrame:
+    """Give each profile its nearest `cluster`, and the squared distance to it as `gap`."""
+
+    def candidate(size: Column, cluster: Column) -> Column:
+        product = F.zeroifnull(F.try_element_at("products", cluster))
+        gap = 1 - 2 * product / size + _at(clustering.squared_sums, cluster) / size / size
+        # Rounded, so that the order in which Spark adds cannot break a tie.
+        return F.struct(F.round(gap, 12).alias("gap"), cluster.alias("cluster"))
+
+    products = F.collect_list(F.when(F.col("cluster").isNotNull(), F.struct("cluster", "product")))
+    return materialize(
+        splittable_join(vectors, clustering.sums, ["word"], "left")
+        .groupBy("profile", "n_topics", "cluster")
+        .agg(F.sum(F.col("weight") * F.col("total")).alias("product"))
+        .groupBy("profile", "n_topics")
+        .agg(F.map_from_entries(products).alias("products"))
+        .withColumn("best", F.array_min(F.transform(F.lit(clustering.sizes), candidate)))
+        .select("profile", "n_topics", "best.*")
     )
 
 
-def _k_means(profiles: DataFrame, k: int) -> DataFrame:
-    """Run k-means from several seeds and return the cheapest assignment of the profiles."""
-    n_profiles = profiles.count()
-    if k == 1 or n_profiles <= k:
-        return profiles.select("profile", F.lit(0).alias("found"))
-
-    # Seeding draws per partition, so the layout must follow from the data alone to be repeatable.
-    laid_out = profiles.repartition(n_profiles // _VECTORS_PER_TASK + 1, "profile")
-    laid_out = laid_out.sortWithinPartitions("profile")
-    points = laid_out.withColumn("features", array_to_vector(F.col("vector")))
-    starts = [KMeans(k=k, seed=seed, weightCol="n_topics", predictionCol="found") for seed in SEEDS]
-    with cached(laid_out):
-        fits = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
-        best = min(fits, key=lambda model: round(model.summary.trainingCost, 9))
-        return materialize(best.transform(points).select("profile", "found"))
-
-
-def _fill_up(assigned: DataFrame, k: int) -> DataFrame:
-    """Number the clusters from 0, giving single profiles their own until there are `k`."""
-    keepers = dict(assigned.groupBy("found").agg(F.min("profile")).collect())
-    spare = assigned.where(~F.col("profile").isin(*keepers.values())).orderBy("profile")
-    loners = [row.profile for row in spare.take(k - len(keepers))]
+def _centre_products(cells: _Clustering) -> np.ndarray:
+    """Return the inner products of the centres. A word joins at most one row of each cell."""
+    pairs = (
+        cells.sums.join(cells.sums.toDF("other", "word", "other_total"), "word")
+        .groupBy("cluster", "other")
+        .agg(F.sum(F.col("total") * F.col("other_total")))
+    )
+    products = np.zeros((len(cells.sizes),) * 2)
+    for cell, other, product in pairs.collect():
+        products[cell, other] = product
+    return (products / np.outer(cells.sizes, cells.sizes)).round(12)
 
-    def place_in(values: list[int], column: str):
-        return F.array_position(F.lit(values).cast("array<bigint>"), F.col(column).cast("long")) - 1
 
-    loner_no = place_in(loners, "profile")
-    number = F.when(loner_no >= 0, len(keepers) + loner_no).otherwise(
-        place_in(sorted(keepers), "found")
-    )
-    return assigned.select("profile", number.cast("int").alias("cluster_no"))
+def _at(values: list, place: Column | str) -> Column:
+    return F.get(F.lit(values), place)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.folders import Folder, materialize
 from tallymark.operators.joins import lookup
 from tallymark.operators.words import count_words, nonempty_value_words
 
-MAX_KINDS = 500
+_KIND = ["feed_kind", "prior", "cost"]
 
 # Log-probabilities are kept as integers in this unit. Their sums then don't depend on the order of
 # addition, so equal values always get equal predictions.
@@ -26,8 +24,9 @@ def with_feed_kind(records: DataFrame, catalog: DataFrame) -> DataFrame:
 class FeedKindModel:
     """Multinomial naive Bayes with add-one smoothing, saved as two tables in a folder.
 
-    The weights are a table with a row per word and a column per kind, and are applied by a join,
-    so the vocabulary may be of any size. Words not seen in training are ignored.
+    A kind scores its `prior`, less its `cost` for every known word, plus a `gain` for each word
+    that it was seen with. Only those gains are stored, a row each, and they are applied by a join,
+    so there may be any number of words and of kinds. Words not seen in training are ignored.
     """
 
     def __init__(self, folder: Folder):
@@ -43,59 +42,65 @@ class FeedKindModel:
         examples = labelled.where(F.col("feed_kind").isNotNull() & has_words)
         counts = materialize(count_words(examples, words, "feed_kind"))
 
-        is_word = F.col("word").isNotNull()
-        kinds = (
-            counts.groupBy("feed_kind")
-            .agg(
-                F.sum(F.when(~is_word, F.col("n"))).alias("n_records"),
-                F.sum(F.when(is_word, F.col("n"))).alias("n_words"),
-            )
-            .orderBy("feed_kind")
-            .take(MAX_KINDS + 1)
-        )
-        if len(kinds) > MAX_KINDS:
-            raise ValueError(f"feed_kind has more than {MAX_KINDS} values, so it is no label")
-
+        n, is_word = F.col("n"), F.col("word").isNotNull()
         vocabulary = counts.agg(F.count_distinct("word")).scalar()
-        per_word = (
-            counts.where(is_word)
-            .groupBy("word")
-            .agg(F.map_from_entries(F.collect_list(F.struct("feed_kind", "n"))).alias("n"))
+        kinds = counts.groupBy("feed_kind").agg(
+            F.sum(F.when(~is_word, n)).alias("n_records"),
+            F.sum(F.when(is_word, n)).alias("n_words"),
         )
-        likelihoods = (
-            (F.zeroifnull(F.col("n")[kind.feed_kind]) + 1) / (kind.n_words + vocabulary)
-            for kind in kinds
-        )
-        weights = (
-            (F.log(likelihood) * _UNIT).cast("long").alias(f"weight_{number}")
-            for number, likelihood in enumerate(likelihoods)
-        )
-        per_word.select("word", *weights).write.parquet(self._weights_path)
-
-        priors = [
-            (kind.feed_kind, f"weight_{number}", int(math.log(kind.n_records) * _UNIT))
-            for number, kind in enumerate(kinds)
-        ]
-        entries = F.array(*(F.struct(*map(F.lit, prior)) for prior in priors))
-        typed = entries.cast("array<struct<feed_kind: string, weight: string, prior: bigint>>")
-        one_row = self._spark.range(1, numPartitions=1)
-        one_row.select(F.inline(typed)).write.parquet(self._kinds_path)
+        kinds.select(
+            "feed_kind",
+            _log(F.col("n_records")).alias("prior"),
+            _log(F.col("n_words") + vocabulary).alias("cost"),
+        ).write.parquet(self._kinds_path)
+
+        # One row of each word is marked, so that a sum over the kinds counts known words once.
+        place = F.row_number().over(Window.partitionBy("word").orderBy("feed_kind"))
+        counts.where(is_word).select(
+            "word", "feed_kind", _log(n + 1).alias("gain"), (place == 1).alias("counts")
+        ).write.parquet(self._weights_path)
         return self
 
     def predict(self, records: DataFrame, *identity: str) -> DataFrame:
         """Return the `identity` columns and `predicted_kind` of every record that has a word."""
-        kinds = self._spark.read.parquet(self._kinds_path).collect()
-        weights = self._spark.read.parquet(self._weights_path)
-        scores = [
-            F.struct(
-                (kind.prior + F.zeroifnull(F.sum(kind.weight))).alias("score"),
-                F.lit(kind.feed_kind).alias("kind"),
-            )
-            for kind in kinds
-        ]
-        best = F.array_max(F.array(*scores))["kind"] if kinds else F.lit(None).cast("string")
+        kinds = self._spark.read.parquet(self._kinds_path)
+        weights = lookup(self._spark.read.parquet(self._weights_path), kinds, ["feed_kind"])
         words = records.select(*identity, F.explode(nonempty_value_words()).alias("word"))
-        return lookup(words, weights, ["word"]).groupBy(*identity).agg(best.alias("predicted_kind"))
+        evidence = (
+            lookup(words, weights, ["word"])
+            .groupBy(*identity, *_KIND)
+            .agg(F.sum("gain").alias("gain"), F.count_if("counts").alias("n_known"))
+            .groupBy(*identity)
+            .agg(
+                F.collect_list(F.struct(*_KIND, "gain")).alias("candidates"),
+                F.sum("n_known").alias("n_known"),
+            )
+        )
+
+        def scored(kind: Column) -> Column:
+            score = kind["prior"] + kind["gain"] - kind["cost"] * F.col("n_known")
+            return F.struct(score.alias("score"), kind["feed_kind"].alias("kind"))
+
+        evidence = evidence.withColumn("fallbacks", _fallbacks(kinds))
+        best = F.array_max(F.transform(F.concat("candidates", "fallbacks"), scored))["kind"]
+        return evidence.select(*identity, best.alias("predicted_kind"))
+
+
+def _log(value: Column) -> Column:
+    return (F.log(value) * _UNIT).cast("long")
+
+
+def _fallbacks(kinds: DataFrame) -> Column:
+    """List the kinds that can win without any gain: no other is both as likely and as cheap.
+
+    Their record counts all differ, so there are fewer than the square root of twice all records.
+    """
+    best_of_size = F.min(F.struct("cost", "feed_kind")).alias("best")
+    per_size = kinds.groupBy("prior").agg(best_of_size).select("prior", "best.*")
+    cheapest = F.min("cost").over(Window.orderBy(F.desc("prior")))
+    undominated = per_size.withColumn("cheapest", cheapest).where("cost = cheapest")
+    no_gain = F.lit(0).cast("long").alias("gain")
+    return undominated.agg(F.collect_list(F.struct(*_KIND, no_gain))).scalar()
 
 
 def majority_kinds(predictions: DataFrame) -> DataFrame:

@@ -14,12 +14,20 @@ HISTORY_MINUTES = 10
 # a topic quickly into an outage and out of it again.
 WEIGHTS = (1.0, 0.9, 0.8, 0.7, 0.6, 0.5)
 
+# A forecast strays from the last count by at most this share of the step that led to that count.
+LEEWAY = 0.1
+
 
 def forecast_volume(records: DataFrame, cut: datetime) -> DataFrame:
     """Forecast every minute from `cut` on, for the topics seen before it, beside the true count.
 
     A forecast blends the minute before with the median of the ten before. The blend's weight is
-    the one with the least absolute error on the minutes that end by `cut`.
+    the one with the least absolute error on the minutes that end by `cut`, which is the last count
+    alone if every blend loses to it.
+
+    A median trails a change of level, so the blend is held to `LEEWAY`, and to none in the first
+    minute. Each step is an error of repeating the last count; so on any traffic, the forecast's
+    summed error exceeds that method's by at most the same share.
     """
     first_forecast = tick(F.lit(cut), MINUTE)
     counts = materialize(
@@ -29,11 +37,12 @@ def forecast_volume(records: DataFrame, cut: datetime) -> DataFrame:
     )
     series = _with_history(_every_minute(counts, first_forecast))
     weight = _best_weight(series.where(F.col("minute") < first_forecast))
+    predicted = F.coalesce(F.when(F.col("minute") > first_forecast, _blend(weight)), "previous")
     return series.where(F.col("minute") >= first_forecast).select(
         "topic",
         tick_start(F.col("minute"), MINUTE).alias("minute_start"),
         "n_records",
-        _blend(weight).alias("predicted"),
+        predicted.alias("predicted"),
     )
 
 
@@ -59,13 +68,16 @@ def _with_history(series: DataFrame) -> DataFrame:
     history = F.collect_list("n_records").over(in_order.rowsBetween(-HISTORY_MINUTES, -1))
     ranked, size = F.sort_array("history"), F.size("history")
     median = (F.get(ranked, F.shiftright(size - 1, 1)) + F.get(ranked, F.shiftright(size, 1))) / 2
+    previous = F.get("history", size - 1)
+    step = F.zeroifnull(F.abs(previous - F.get("history", size - 2)))
     return series.withColumn("history", history).withColumns(
-        {"previous": F.get("history", size - 1), "usual": median}
+        {"previous": previous, "usual": median, "leeway": LEEWAY * step}
     )
 
 
 def _blend(weight: float) -> Column:
-    return weight * F.col("previous") + (1 - weight) * F.col("usual")
+    pull = (1 - weight) * (F.col("usual") - F.col("previous"))
+    return F.col("previous") + F.greatest(F.least(pull, "leeway"), -F.col("leeway"))
 
 
 def _best_weight(training: DataFrame) -> float:

@@ -78,6 +78,36 @@ def test_saved_model_labels_later_records_and_an_untrained_one_abstains(spark, f
     assert tuples(untrained.predict(later, "id")) == [(1, None), (2, None)]
 
 
+def test_classifier_learns_hundreds_of_kinds(spark, folder):
+    examples = [(f"kind {n}", f"shared w{n}".encode()) for n in range(501)]
+    labelled = frame(spark, examples, "feed_kind string, record_value binary")
+    asked = labelled.withColumnRenamed("feed_kind", "truth")
+    predictions = FeedKindModel(folder).fit(labelled).predict(asked, "truth")
+    assert same_rows(predictions, [(kind, kind) for kind, _ in examples])
+
+
+def test_a_likely_kind_can_win_without_sharing_a_word(spark, folder):
+    examples = [("common", b"a")] * 9 + [("rare", b"x" + b" filler" * 50)]
+    labelled = frame(spark, examples, "feed_kind string, record_value binary")
+    model = FeedKindModel(folder).fit(labelled)
+    asked = frame(spark, [(1, b"x")], "id int, record_value binary")
+    assert tuples(model.predict(asked, "id")) == [(1, "common")]
+
+
+def test_forecast_follows_a_step_in_the_level(spark):
+    rng = random.Random(0)
+    counts = {
+        (f"t{topic}", minute): rng.randint(5, 15) if minute < 0 else 30 + rng.randint(-1, 1)
+        for topic in range(12)
+        for minute in range(-10, 10)
+    }
+    rows = [record(0, 60 * m, topic=topic) for (topic, m), n in counts.items() for _ in range(n)]
+    result = dicts(forecast_volume(frame(spark, rows, TOPIC_RECORDS), moment()))
+    repeating = sum(abs(n - counts[topic, m - 1]) for (topic, m), n in counts.items() if m >= 0)
+    assert len(result) == 120
+    assert sum(abs(row["predicted"] - row["n_records"]) for row in result) <= 1.1 * repeating
+
+
 def test_forecast_is_no_worse_than_repeating_the_last_minute(spark, data_dir):
     counts = Counter(
         (row["topic"], (row["arrived_at"] - moment()) // timedelta(minutes=1))
@@ -133,6 +163,39 @@ def test_clusters_are_full_and_cost_little_more_than_any_possible(spark, sample_
         assert tuples(models.topic_clusters(spark, sample_dir)) == result
 
 
+def cheapest_cost(vectors: np.ndarray, k: int) -> float:
+    """Try every way of dealing the vectors into `k` clusters."""
+    labellings = [[0]]
+    for _ in vectors[1:]:
+        labellings = [[*known, n] for known in labellings for n in range(min(max(known) + 2, k))]
+    return min(cluster_cost(vectors, np.array(own)) for own in labellings if max(own) == k - 1)
+
+
+def clustered(spark, values: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    rows = [record(0, value=value.encode(), topic=f"t{n:03}") for n, value in enumerate(values)]
+    labels = [row[-1] for row in tuples(cluster_topics(frame(spark, rows, TOPIC_RECORDS), 6))]
+    words = sorted({word for value in values for word in value.split()})
+    matrix = np.array([[value.split().count(word) for word in words] for value in values])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), np.array(labels)
+
+
+def test_no_two_words_are_ever_taken_for_one(spark):
+    values = ["w306", "w311", "c", "d", "e"] * 2 + ["f", "f " * 9 + "e"]
+    assert cluster_cost(*clustered(spark, values)) == pytest.approx(0.006, abs=0.001)
+
+
+def test_clusters_of_few_topics_are_the_cheapest_possible(huge_spark):
+    rng = random.Random(1)
+    values = [" ".join(rng.choices("abcde", k=8)) for _ in range(9)]
+    vectors, labels = clustered(huge_spark, values)
+    assert cluster_cost(vectors, labels) == pytest.approx(cheapest_cost(vectors, 6))
+
+
+def test_small_far_clusters_are_found_beside_a_crowd(spark):
+    crowd = ["a " * (200 + n) + "b" for n in range(150)]
+    assert cluster_cost(*clustered(spark, crowd + [*"vwxyz"] * 2)) < 0.001
+
+
 def test_topics_of_equal_proportions_share_a_cluster_when_there_are_few(spark):
     values = {"p": b"a a b", "q": b"a a b " * 7, "r": b"a b own", "s": b"b", "alone": b"other"}
     rows = [record(0, value=value, topic=topic) for topic, value in values.items()]
