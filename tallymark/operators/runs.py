@@ -45,9 +45,11 @@ def start_positions(runs: DataFrame, partitions: DataFrame, marks: DataFrame) ->
 
 def restart_costs(runs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Measure each restart: the offsets it read again, those it jumped over, and its downtime."""
-    extents = ranges.groupBy("run_id", *PARTITION).agg(
-        F.min_by("from_offset", "batch_at").alias("began"),
-        F.max_by("until_offset", "batch_at").alias("ended"),
+    extents = materialize(
+        ranges.groupBy("run_id", *PARTITION).agg(
+            F.min_by("from_offset", "batch_at").alias("began"),
+            F.max_by("until_offset", "batch_at").alias("ended"),
+        )
     )
     as_predecessor = F.col("run_id").alias("restart_of")
     restarts = runs.where(F.col("restart_of").isNotNull()).select(

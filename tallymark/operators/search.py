@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.functions.text import byte_size, nonempty_words, split_lines
-from tallymark.operators.joins import lookup
+from tallymark.functions.text import byte_size, fingerprint, nonempty_words, split_lines
+from tallymark.operators.joins import fits_broadcast, splittable_join
 from tallymark.operators.lines import file_lines
 from tallymark.operators.skew import spread
 
@@ -38,9 +38,17 @@ class TermMatcher:
         anchored = self._terms.distinct().withColumn("anchor", F.left("term", F.lit(ANCHOR_LENGTH)))
         lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0] or [0]
         fragments = F.array_distinct(F.concat(*(_fragments(line, length) for length in lengths)))
-        candidates = lines.withColumn("anchor", F.explode(fragments))
-        joined = lookup(candidates, anchored, ["anchor"], "inner")
-        return joined.where(line.contains(F.col("term"))).drop("anchor")
+        if fits_broadcast(anchored):
+            candidates = lines.withColumn("anchor", F.explode(fragments))
+            joined = candidates.join(F.broadcast(anchored), "anchor")
+            return joined.where(line.contains(F.col("term"))).drop("anchor")
+
+        # Here the fragments are shuffled, so they carry a digest in place of their line.
+        lines = lines.withColumn("_line", fingerprint(line))
+        probes = lines.select("_line", F.explode(fragments).alias("anchor")).distinct()
+        likely = splittable_join(probes, anchored, ["anchor"]).drop("anchor")
+        joined = splittable_join(lines, likely, ["_line"])
+        return joined.where(line.contains(F.col("term"))).drop("_line")
 
 
 def _fragments(text: Column, length: int) -> Column:

@@ -84,14 +84,13 @@ def partition_balance(records: DataFrame, partitions: DataFrame) -> DataFrame:
 
 def busiest_keys(records: DataFrame, n: int) -> DataFrame:
     """Name each topic's `n` most frequent keys, with their share of all its records."""
+    loads = materialize(records.groupBy(*PARTITION, key_text()).agg(F.count("*").alias("n")))
     per_key = (
-        with_keys(records)
-        .groupBy("topic", key_text())
-        .agg(
-            F.count("*").alias("n_records"), F.count_distinct("partition_id").alias("n_partitions")
-        )
+        loads.where(F.col("key_text").isNotNull())
+        .groupBy("topic", "key_text")
+        .agg(F.sum("n").alias("n_records"), F.count("*").alias("n_partitions"))
     )
-    totals = records.groupBy("topic").agg(F.count("*").alias("total"))
+    totals = loads.groupBy("topic").agg(F.sum("n").alias("total"))
     return (
         top_n(per_key, ["topic"], [F.desc("n_records"), "key_text"], n)
         .join(totals, "topic")
