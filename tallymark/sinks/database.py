@@ -1,8 +1,8 @@
 """An offset ledger in a relational database, reached over JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,15 @@ DEFAULT_TABLE = "kafka_offsets"
 _TOPIC_TYPE = "VARCHAR(512)"
 _NUMBER_TYPES = {"bigint": "BIGINT", "string": "VARCHAR(20)"}
 
+# What must be equal besides for two texts to be the same. SQL ignores trailing spaces, and some
+# databases by default ignore case and accents as well.
+_EXACT_TEXT_BY_DEFAULT = "LENGTH({})"
+_EXACT_TEXT = {
+    "MySQL": "CAST(CONVERT({} USING utf8mb4) AS BINARY)",
+    "MariaDB": "CAST(CONVERT({} USING utf8mb4) AS BINARY)",
+    "Microsoft SQL Server": "CAST(CAST({} AS NVARCHAR(512)) AS VARBINARY(1024))",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -53,23 +62,57 @@ def embedded_database(spark: SparkSession) -> Database:
     return Database(f"jdbc:derby:memory:ledger_{uuid.uuid4().hex};create=true")
 
 
+def upsert_statements(
+    product: str, ledger: str, columns: Sequence[str], staging: str, upsert_id: str
+) -> list[str]:
+    """Spell out how one upsert's staged rows change the ledger, in SQL that needs no `MERGE`.
+
+    `columns` are the quoted names that both tables use, and `product` names the kind of database.
+    """
+    topic, partition, offset = columns
+    exact = _EXACT_TEXT.get(product, _EXACT_TEXT_BY_DEFAULT).format
+    own = f"s.upsert_id = '{upsert_id}'"
+    same_key = (
+        f"s.{topic} = {ledger}.{topic} AND {exact(f's.{topic}')} = {exact(f'{ledger}.{topic}')} "
+        f"AND s.{partition} = {ledger}.{partition}"
+    )
+    staged, listed = f"FROM {staging} s WHERE {own} AND {same_key}", ", ".join(columns)
+    # A retried task may have staged its rows twice, hence MAX and DISTINCT.
+    staged_once = (
+        f"SELECT DISTINCT {listed}, {exact(topic)} AS exact_topic FROM {staging} s "
+        f"WHERE {own} AND {offset} IS NOT NULL"
+    )
+    return [
+        f"DELETE FROM {ledger} WHERE EXISTS (SELECT 1 {staged} AND s.{offset} IS NULL)",
+        f"UPDATE {ledger} SET {offset} = (SELECT MAX(s.{offset}) {staged}) "
+        f"WHERE EXISTS (SELECT 1 {staged})",
+        f"INSERT INTO {ledger} ({listed}) SELECT {listed} FROM ({staged_once}) s "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} WHERE {same_key})",
+        f"DELETE FROM {staging} WHERE upsert_id = '{upsert_id}'",
+    ]
+
+
 class DatabaseLedger(Ledger):
     """A ledger table of three columns: topic, partition and offset, in that order.
 
     The table is created if it is missing. An existing one may name its columns freely and may keep
-    its numbers as text. Executors write the new offsets to a staging table; one transaction then
-    updates the known keys and inserts the others, in SQL that needs no `MERGE` statement.
+    its numbers as text. Executors write new offsets to the lasting table `<table>_staging`, under
+    an id for the upsert, so that writers can share it. One transaction then applies and removes
+    them.
     """
 
     def __init__(self, spark: SparkSession, database: Database, table: str = DEFAULT_TABLE):
         self._spark = spark
         self._database = database
         self._table = table
+        self._staging = f"{table}_staging"
+        self._has_staging = False
         with self._transaction() as connection:
             self._quote_mark = connection.getMetaData().getIdentifierQuoteString()
-            if not _table_exists(connection, table):
-                types = {"topic": _TOPIC_TYPE, "partition": "BIGINT", "offset": "BIGINT"}
-                _execute(connection, *self._create_statements(table, types))
+            self._product = connection.getMetaData().getDatabaseProductName()
+            types = {"topic": _TOPIC_TYPE, "partition": "BIGINT", "offset": "BIGINT"}
+            columns = {self._quote(name): f"{kind} NOT NULL" for name, kind in types.items()}
+            _create_if_missing(connection, table, columns)
         self._types = {
             name: "string" if kind == "string" else "bigint"
             for name, kind in self._reader().load().dtypes
@@ -79,68 +122,60 @@ class DatabaseLedger(Ledger):
         return materialize(typed_ledger(self._rows()))
 
     def is_new(self) -> bool:
-        return self._rows().isEmpty()
+        return self._reader().load().isEmpty()
 
     def unparsable(self) -> DataFrame:
         """Return the rows of a text ledger that `read` leaves out."""
         return unparsable_rows(self._rows())
 
     def upsert(self, offsets: DataFrame) -> None:
-        staging = f"{self._table}_{uuid.uuid4().hex[:12]}"
-        topic, *numbers = self._types
-        types = {topic: _TOPIC_TYPE} | {name: _NUMBER_TYPES[self._types[name]] for name in numbers}
+        self._prepare_staging()
+        upsert_id = uuid.uuid4().hex
         columns = zip(LEDGER_COLUMNS, self._types.items(), strict=True)
         staged = offsets.select(
-            *(F.col(ours).cast(kind).alias(theirs) for ours, (theirs, kind) in columns)
+            F.lit(upsert_id).alias("upsert_id"),
+            *(F.col(ours).cast(kind).alias(theirs) for ours, (theirs, kind) in columns),
+        )
+        quoted = [self._quote(name) for name in self._types]
+        *changes, unstage = upsert_statements(
+            self._product, self._table, quoted, self._staging, upsert_id
         )
-        with self._transaction() as connection:
-            _execute(connection, *self._create_statements(staging, types))
         try:
-            staged.write.format("jdbc").options(**self._options(staging)).mode("append").save()
+            staged.write.save(format="jdbc", mode="append", **self._options(self._staging))
             with self._transaction() as connection:
-                _execute(connection, *self._upsert_statements(staging))
-        finally:
+                _execute(connection, *changes, unstage)
+        except Exception:
             with self._transaction() as connection:
-                _execute(connection, f"DROP TABLE {staging}")
-
-    def _create_statements(self, table: str, types: Mapping[str, str]) -> list[str]:
-        topic, partition, _ = map(self._quote, types)
-        columns = ", ".join(f"{self._quote(name)} {kind} NOT NULL" for name, kind in types.items())
-        return [
-            f"CREATE TABLE {table} ({columns})",
-            f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({topic}, {partition})",
-        ]
-
-    def _upsert_statements(self, staging: str) -> list[str]:
-        ledger = self._table
-        topic, partition, offset = map(self._quote, self._types)
-        # SQL ignores trailing spaces when it compares text, hence the lengths. A retried task may
-        # have staged its rows twice, hence MAX and DISTINCT.
-        same_key = (
-            f"s.{topic} = {ledger}.{topic} AND LENGTH(s.{topic}) = LENGTH({ledger}.{topic}) "
-            f"AND s.{partition} = {ledger}.{partition}"
-        )
-        columns = f"{topic}, {partition}, {offset}"
-        staged_once = f"SELECT DISTINCT {columns}, LENGTH({topic}) AS topic_length FROM {staging}"
-        return [
-            f"UPDATE {ledger} "
-            f"SET {offset} = (SELECT MAX(s.{offset}) FROM {staging} s WHERE {same_key}) "
-            f"WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})",
-            f"INSERT INTO {ledger} ({columns}) SELECT {columns} FROM ({staged_once}) s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {ledger} WHERE {same_key})",
-        ]
+                _execute(connection, unstage)
+            raise
+
+    def _prepare_staging(self) -> None:
+        if self._has_staging:
+            return
+        topic, *numbers = self._types
+        columns = {"upsert_id": "VARCHAR(32)", self._quote(topic): _TOPIC_TYPE}
+        columns |= {self._quote(name): _NUMBER_TYPES[self._types[name]] for name in numbers}
+        with self._transaction() as connection:
+            _create_if_missing(connection, self._staging, columns)
+        self._has_staging = True
 
     def _rows(self) -> DataFrame:
         reader, (_, partition, _) = self._reader(), self._types
         if self._types[partition] == "bigint":
-            reader = reader.options(
-                partitionColumn=partition, lowerBound=0, upperBound=self._database.max_connections
-            )
+            low, high = self._extent(self._quote(partition))
+            reader = reader.options(partitionColumn=partition, lowerBound=low, upperBound=high)
         rows = reader.load().toDF("topic", "partition_id", "offset_text")
         return rows.select(
             "topic", F.col("partition_id").cast("long"), F.col("offset_text").cast("string")
         )
 
+    def _extent(self, column: str) -> tuple[int, int]:
+        """Return a numeric column's lowest and highest value; zeros if the table is empty."""
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            row = statement.executeQuery(f"SELECT MIN({column}), MAX({column}) FROM {self._table}")
+            row.next()
+            return row.getLong(1), row.getLong(2)
+
     def _reader(self):
         return self._spark.read.format("jdbc").options(**self._options(self._table))
 
@@ -185,10 +220,19 @@ def _table_exists(connection, table: str) -> bool:
     return catalog.getTables(connection.getCatalog(), schema or None, pattern, None).next()
 
 
+def _create_if_missing(connection, table: str, columns: Mapping[str, str]) -> None:
+    """Create a table, with an index on all columns but the last."""
+    if not _table_exists(connection, table):
+        declared = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+        key = ", ".join(list(columns)[:-1])
+        _execute(
+            connection,
+            f"CREATE TABLE {table} ({declared})",
+            f"CREATE INDEX {table.rpartition('.')[2]}_key ON {table} ({key})",
+        )
+
+
 def _execute(connection, *statements: str) -> None:
-    statement = connection.createStatement()
-    try:
+    with closing(connection.createStatement()) as statement:
         for sql in statements:
             statement.executeUpdate(sql)
-    finally:
-        statement.close()

@@ -24,7 +24,10 @@ class Ledger(ABC):
 
     @abstractmethod
     def upsert(self, offsets: DataFrame) -> None:
-        """Set the given partitions, one row each, to their offsets: all of them or none."""
+        """Set the given partitions, one row each, to their offsets: all of them or none.
+
+        A null offset deletes the partition's row.
+        """
 
     @abstractmethod
     def is_new(self) -> bool:
@@ -59,7 +62,6 @@ class ParquetLedger(Ledger):
         return self._table.next_batch_id() == 0
 
     def upsert(self, offsets: DataFrame) -> None:
-        """Set partitions to their offsets; a null offset deletes the partition's row."""
         revision = self._table.next_batch_id()
         stamp = F.lit(revision).cast("long").alias("revision")
         self._table.add(offsets.select(*LEDGER_COLUMNS, stamp), revision)
