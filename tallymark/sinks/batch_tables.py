@@ -4,9 +4,10 @@ Spark runs a micro-batch again after a failure. Both tables therefore give each
 its own, which a second go at the same batch replaces.
 """
 
+import re
 import time
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,9 +75,12 @@ class MergeTable:
     parts; `merge` must give the same result however its input was portioned. Every eighth batch
     also merges the seven before it, every sixty-fourth the sixty-three before it and so on, which
     keeps the parts few while a row is rewritten only a handful of times. One writer at a time.
+
+    Parts that were merged away stay on disk for a while, so the table must be read through this
+    class: a plain Parquet reader would count their rows twice.
     """
 
-    MERGE_SPANS = (4_096, 512, 64, 8, 1)
+    MERGE_SPANS = tuple(8**level for level in range(13, -1, -1))
     READER_GRACE_SECONDS = 3_600
 
     def __init__(
@@ -86,20 +90,21 @@ class MergeTable:
         self._schema = schema
         self._merge = merge
         self._written: set[_Part] = set()
-        self._superseded: deque[tuple[float, _Part]] = deque()
+        self._superseded: deque[tuple[float, int, _Part]] = deque()
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Merge one batch's rows into the table, in place of any earlier go at that batch.
 
         Returns the same rows, as read back if they were stored on their own.
         """
-        self._remove_superseded()
+        self._remove_superseded(batch_id)
         part = self._part(batch_id)
         absorbed = self._parts(before=batch_id, since=part.first)
         merged = self._merge(self._read(absorbed).unionByName(rows)) if absorbed else rows
         _write(merged, self.folder / part.name)
         self._written.add(part)
-        self._superseded.extend((time.monotonic(), old) for old in absorbed if old in self._written)
+        now = time.monotonic()
+        self._superseded.extend((now, batch_id, old) for old in absorbed if old in self._written)
         return rows if absorbed else self._read([part])
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
@@ -120,6 +125,18 @@ class MergeTable:
         newest = self._newest(None)
         return newest.last + 1 if newest else 0
 
+    def leftovers(self) -> list[str]:
+        """List the merged-away parts that no redo can need, such as an earlier process left."""
+        settled = self._parts(before=max(self.next_batch_id() - 1, 0))
+        return [
+            (self.folder / part.name).path
+            for part in self._listed()
+            if any(kept.first <= part.first and part.last < kept.last for kept in settled)
+        ]
+
+    def _listed(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-"))) for name in self.folder.names()]
+
     def _part(self, batch_id: int) -> _Part:
         span = next(span for span in self.MERGE_SPANS if (batch_id + 1) % span == 0)
         return _Part(batch_id + 1 - span, batch_id)
@@ -136,8 +153,7 @@ class MergeTable:
         """Find the last finished part before a batch; the folder is listed only after a gap."""
         if before and self._is_finished(expected := self._part(before - 1)):
             return expected
-        listed = (_Part(*map(int, name.split("-"))) for name in self.folder.names())
-        earlier = (part for part in listed if before is None or part.last < before)
+        earlier = (part for part in self._listed() if before is None or part.last < before)
         newest_first = sorted(earlier, key=lambda part: part.last, reverse=True)
         return next(filter(self._is_finished, newest_first), None)
 
@@ -148,10 +164,34 @@ class MergeTable:
         paths = [(self.folder / part.name).path for part in parts]
         return _load(self.folder.spark, paths, self._schema)
 
-    def _remove_superseded(self) -> None:
-        """Remove parts that this object wrote and merged away long enough ago for any reader."""
+    def _remove_superseded(self, batch_id: int) -> None:
+        """Remove parts that this object wrote and merged away long enough ago for any reader.
+
+        A batch that is redone merges its parts again, so they stay until a later batch has begun.
+        """
         deadline = time.monotonic() - self.READER_GRACE_SECONDS
-        while self._superseded and self._superseded[0][0] < deadline:
-            _, part = self._superseded.popleft()
+        while self._superseded:
+            merged_at, merged_by, part = self._superseded[0]
+            if merged_at >= deadline or merged_by >= batch_id:
+                return
+            self._superseded.popleft()
             self._written.discard(part)
             (self.folder / part.name).remove()
+
+
+class AppendTable(MergeTable):
+    """A table that only grows. Unlike a `BatchLog` it keeps few files, so it is cheap to reread."""
+
+    def __init__(self, folder: Folder, schema: StructType | str):
+        super().__init__(folder, schema, lambda rows: rows)
+
+
+def leftover_parts(folder: Folder) -> Iterator[str]:
+    """Find the `leftovers` of all merge tables under a folder, without removing them."""
+    names = folder.names()
+    if names and all(re.fullmatch(r"\d{12}-\d{12}", name) for name in names):
+        yield from AppendTable(folder, StructType()).leftovers()
+        return
+    for name in names:
+        if "=" not in name and not (folder / name).is_file():
+            yield from leftover_parts(folder / name)

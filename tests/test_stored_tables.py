@@ -5,13 +5,14 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallymark import folders
 from tallymark.actions import side_by_side
 from tallymark.operators.words import add_counts
 from tallymark.schemas import STORED_OFFSETS
 from tallymark.sinks import database
-from tallymark.sinks.batch_tables import BatchLog, MergeTable
+from tallymark.sinks.batch_tables import BatchLog, MergeTable, leftover_parts
 from tallymark.sinks.files import store
 from tallymark.sinks.ledger import ParquetLedger
 from tallymark.sinks.recounts import RecountTable
@@ -60,6 +61,15 @@ def test_merge_table_clears_away_only_parts_it_wrote_itself(spark, folder):
     assert tuples(table.read()) == [("a", 4)]
 
 
+def test_parts_that_an_earlier_process_left_are_listed_once_no_redo_needs_them(spark, folder):
+    def add(batch_id: int) -> list[int]:
+        table = MergeTable(folder / "table", COUNTS, add_counts)
+        table.add(frame(spark, [("a", 1)], COUNTS), batch_id)
+        return [int(path[-12:]) for path in leftover_parts(folder)]
+
+    assert [add(batch_id) for batch_id in range(9)] == [[]] * 8 + [list(range(7))]
+
+
 def test_recount_replaces_its_batches_even_with_nothing(spark, folder):
     table = RecountTable(folder)
 
@@ -182,6 +192,31 @@ def test_database_upsert_is_all_or_nothing(spark):
     assert tuples(ledger.read()) == [("t", 0, 1)]
 
 
+def test_database_upserts_run_no_ddl_and_leave_nothing_staged(spark, monkeypatch):
+    embedded = database.embedded_database(spark)
+    ledger, transactions, execute = database.DatabaseLedger(spark, embedded), [], database._execute
+    ledger.upsert(frame(spark, [("t", 0, 1)], OFFSETS))
+
+    def noting(connection, *statements):
+        transactions.append([sql.split()[0] for sql in statements])
+        execute(connection, *statements)
+
+    monkeypatch.setattr(database, "_execute", noting)
+    ledger.upsert(frame(spark, [("t", n, n or None) for n in range(400)], OFFSETS))
+    assert transactions == [["DELETE", "UPDATE", "INSERT", "DELETE"]]
+    assert spark.read.jdbc(embedded.url, f"{database.DEFAULT_TABLE}_staging").isEmpty()
+    per_task = ledger._rows().groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in per_task) == 399
+    assert max(row["count"] for row in per_task) < 110
+
+
+def test_topics_compare_as_bytes_where_the_database_ignores_case():
+    *changes, _ = database.upsert_statements("MySQL", "led", ["`t`", "`p`", "`o`"], "stg", "id")
+    as_bytes = "CAST(CONVERT({} USING utf8mb4) AS BINARY)".format
+    assert all(f"{as_bytes('s.`t`')} = {as_bytes('led.`t`')}" in sql for sql in changes)
+    assert f"SELECT DISTINCT `t`, `p`, `o`, {as_bytes('`t`')} " in changes[-1]
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     # The address and password are made up for the test.
     values = {
