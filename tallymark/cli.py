@@ -4,6 +4,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,16 @@ from tallymark.plans.runs import report_arguments
 from tallymark.plans.text import report_letter_lines
 from tallymark.schemas import SEARCH_TERMS, SOCKET_LINES, STORED_OFFSETS
 from tallymark.session import session_builder
+from tallymark.sinks.batch_tables import leftover_parts
 from tallymark.sinks.database import DEFAULT_TABLE, DatabaseLedger, configured_database
 from tallymark.sinks.files import store, store_once
 from tallymark.sinks.ledger import Ledger, ParquetLedger
 from tallymark.sinks.word_index import WordIndex
 from tallymark.sources import text
-from tallymark.sources.tables import stream_parquet, table_path
+from tallymark.sources.tables import read_table, stream_parquet, table_path
 from tallymark.sources.topics import KafkaTopics, RecordReplay, RecordSource
 from tallymark.streaming import counts, keyed, matching, ranges, records
-from tallymark.streaming.consumer import LedgerConsumer
+from tallymark.streaming.consumer import DEFAULT_GROUP, LedgerConsumer
 from tallymark.streaming.job import StreamJob
 
 LINE_JOBS = {
@@ -95,12 +97,11 @@ def _watch_folder(spark: SparkSession, args: Namespace) -> None:
 def _watch_terms(spark: SparkSession, args: Namespace) -> None:
     """Count the lines of a line stream that contain each search term, per second."""
     terms = spark.read.schema(SEARCH_TERMS).parquet(args.terms)
-    counts.TermWatch(_output(spark, args), terms).run(_lines(spark, args), _follows(args))
+    _run_on_lines(counts.TermWatch(_output(spark, args), terms), args)
 
 
 def _stream_lines(spark: SparkSession, args: Namespace) -> None:
-    job: StreamJob = args.job(_output(spark, args), **_settings(args.job, args))
-    job.run(_lines(spark, args), _follows(args))
+    _run_on_lines(args.job(_output(spark, args), **_settings(args.job, args)), args)
 
 
 def _stream_records(spark: SparkSession, args: Namespace) -> None:
@@ -119,13 +120,39 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     ledger, checkpoints = _open_ledger(spark, args), Folder(spark, args.checkpoint)
     # A resumed run must find its earlier tables, so they never go to a new scratch folder.
     output = Folder(spark, args.output) if args.output else checkpoints / "output"
-    consumer = LedgerConsumer(ledger, checkpoints, output, args.fresh, args.preview_rows)
+    consumer = LedgerConsumer(
+        ledger,
+        checkpoints,
+        output,
+        fresh=args.fresh,
+        preview_rows=args.preview_rows,
+        guard=args.guard,
+        journal=args.journal,
+        run_id=args.run_id,
+        group=args.group or DEFAULT_GROUP,
+    )
     if args.import_offsets and ledger.is_new():
         stored = spark.read.schema(STORED_OFFSETS).parquet(args.import_offsets)
         ledger.load(stored, output / "quarantine")
     elif isinstance(ledger, DatabaseLedger) and consumer.attempt == 0:
         store_once(ledger.unparsable(), consumer.folder / "quarantine")
-    consumer.consume(_record_source(args), args.from_ledger, _follows(args))
+    source = _record_source(args)
+    if args.broker_tables and isinstance(source, KafkaTopics):
+        source = replace(
+            source,
+            partitions=read_table(spark, args.broker_tables, "topic_partitions"),
+            marks=read_table(spark, args.broker_tables, "broker_marks"),
+        )
+    if args.archive:
+        consumer.backfill(RecordReplay(args.archive, args.topics), source, _follows(args))
+    else:
+        consumer.consume(source, args.from_ledger, _follows(args))
+
+
+def _list_leftovers(spark: SparkSession, args: Namespace) -> None:
+    """List the merged-away table parts under a folder that stopped jobs left behind."""
+    for path in leftover_parts(Folder(spark, args.path)):
+        print(path)
 
 
 def _show_ledger(spark: SparkSession, args: Namespace) -> None:
@@ -141,7 +168,10 @@ def _show_result(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made jobs over a folder of Parquet tables."""
-    _deliver(args.job(spark, args.data, **_settings(args.job, args)), args)
+    settings = _settings(args.job, args)
+    if getattr(args, "ledger", None):
+        settings["ledger"] = _open_ledger(spark, args)
+    _deliver(args.job(spark, args.data, **settings), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -161,10 +191,12 @@ def _follows(args: Namespace) -> bool:
     return args.replay is None if args.follow is None else args.follow
 
 
-def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+def _run_on_lines(job: StreamJob, args: Namespace) -> None:
+    spark, follow = job.folder.spark, _follows(args)
     if args.replay:
-        return stream_parquet(spark, args.replay, SOCKET_LINES, args.files_per_batch)
-    return text.socket_lines(spark, args.host, args.port)
+        job.run(stream_parquet(spark, args.replay, SOCKET_LINES, args.files_per_batch), follow)
+    else:
+        job.run(text.socket_lines(spark, args.host, args.port), follow, has_backlog=False)
 
 
 def _record_source(args: Namespace) -> RecordSource:
@@ -241,6 +273,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--index", required=True)
     _add_result_options(sub)
 
+    command("list-leftovers", _list_leftovers).add_argument("path")
+
     sub = command("show-ledger", _show_ledger)
     _add_ledger_options(sub)
     _add_result_options(sub)
@@ -255,6 +289,8 @@ def build_parser() -> ArgumentParser:
     for name, job in JOBS.items():
         sub = command(name, _run, job, jobs)
         sub.add_argument("--data", required=True, help="folder of Parquet tables")
+        if "ledger" in inspect.signature(job).parameters:
+            _add_ledger_options(sub, required=False)
         _add_result_options(sub)
     return parser
 
@@ -295,8 +331,8 @@ def _add_record_source(parser: ArgumentParser) -> None:
     parser.add_argument("--ends-at", type=_instant, help="the moment at which a replay stops")
 
 
-def _add_ledger_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--ledger", required=True, help="a folder, or a jdbc: URL")
+def _add_ledger_options(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--ledger", required=required, help="a folder, or a jdbc: URL")
     parser.add_argument("--ledger-table", default=DEFAULT_TABLE)
 
 
@@ -309,9 +345,22 @@ def _add_consumer_options(parser: ArgumentParser) -> None:
         "--preview-rows", type=int, default=0, help="print each batch's ranges and this many words"
     )
     parser.add_argument("--fresh", action="store_true", help="ignore any earlier checkpoint")
+    start = parser.add_mutually_exclusive_group()
+    start.add_argument(
+        "--from-ledger",
+        action="store_true",
+        help="begin at the ledger's offsets; needs --fresh after a run that began otherwise",
+    )
+    start.add_argument("--archive", help="stored records to read before the source takes over")
+    parser.add_argument(
+        "--broker-tables",
+        help="folder with topic_partitions and broker_marks, to check start offsets against",
+    )
+    parser.add_argument("--guard", action="store_true", help="never move a ledger offset back")
     parser.add_argument(
-        "--from-ledger", action="store_true", help="begin a new run at the ledger's offsets"
+        "--journal", action=BooleanOptionalAction, default=True, help="note every ledger write"
     )
+    parser.add_argument("--run-id", type=int, help="id in the journal; default: the run's number")
 
 
 def _instant(value: str) -> datetime:

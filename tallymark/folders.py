@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -46,10 +46,16 @@ class Folder:
         system, path = self._locate()
         system.mkdirs(path)
 
-    def move_to(self, target: Folder) -> None:
+    def read_text(self) -> str:
+        """Return the content of a small file."""
         system, path = self._locate()
-        if not system.rename(path, target._locate()[1]):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        system, path = self._locate()
+        with closing(system.create(path)) as stream:
+            stream.write(text.encode())
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that this process wrote itself."""

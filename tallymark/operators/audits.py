@@ -12,7 +12,7 @@ from tallymark.functions.clock import micros_between
 from tallymark.functions.offsets import HIGHEST_OFFSET, LOWEST_OFFSET
 from tallymark.functions.text import byte_size
 from tallymark.operators import intervals
-from tallymark.operators.joins import lookup
+from tallymark.operators.joins import lookup, splittable_join
 from tallymark.operators.ordered import (
     highest_before,
     in_order,
@@ -22,6 +22,7 @@ from tallymark.operators.ordered import (
     total_before,
 )
 from tallymark.operators.ranking import exact_percentiles
+from tallymark.operators.words import value_words
 from tallymark.schemas import PARTITION, POSITION
 
 BATCH = ["run_id", "batch_at"]
@@ -111,6 +112,34 @@ def count_deliveries(records: DataFrame, ranges: DataFrame, runs: DataFrame) ->
     )
 
 
+def word_corrections(records: DataFrame, ranges: DataFrame, runs: DataFrame) -> DataFrame:
+    """List the words that a group's ranges counted more or less often than its spans hold them.
+
+    A span reaches from a group's lowest start in a partition to its highest end. It is cut into
+    segments of equal delivery count, so a record is read once per group however often it was
+    replayed.
+    """
+    logged = _group_ranges(ranges, runs)
+    spans = logged.groupBy(*GROUP_PARTITION).agg(
+        F.min("from_offset").alias("lowest"), F.max("until_offset").alias("highest")
+    )
+    segments = splittable_join(_delivery_segments(logged), spans, GROUP_PARTITION).select(
+        *GROUP_PARTITION,
+        F.greatest("from_offset", "lowest").alias("from_offset"),
+        F.least("until_offset", "highest").alias("until_offset"),
+        "deliveries",
+    )
+    values = records.select(*POSITION, "record_value")
+    return (
+        intervals.points_in_ranges(values, segments, PARTITION, "record_offset", *BOUNDS)
+        .select("group_name", "deliveries", F.explode(value_words()).alias("word"))
+        .groupBy("group_name", "word")
+        .agg(F.sum("deliveries").alias("n_counted"), F.count("*").alias("n_due"))
+        .withColumn("correction", F.col("n_due") - F.col("n_counted"))
+        .where(F.col("correction") != 0)
+    )
+
+
 def _delivery_segments(ranges: DataFrame) -> DataFrame:
     """Cut all offsets into segments over which the number of a group's ranges stays the same."""
     start, stop = map(F.col, BOUNDS)

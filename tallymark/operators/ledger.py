@@ -106,6 +106,34 @@ def list_changes(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
     )
 
 
+def journal_entries(
+    ranges: DataFrame, opening: DataFrame, stored_at: Column, guarded: bool
+) -> DataFrame:
+    """Describe the write of each chained range of a run that found the ledger as `opening`."""
+    until, found = F.col("until_offset"), F.col("ledger_offset")
+    previous = F.when(~F.col("opens"), F.col("from_offset"))
+    last = F.greatest(previous, found) if guarded else F.coalesce(previous, found)
+    applied = last.isNull() | (until > last) if guarded else F.lit(True)
+    line = F.format_string(UPDATE_LOG_LINE, *PARTITION, last, until)
+    described = {
+        "stored_at": F.when(applied, stored_at),
+        "last_offset": last,
+        "log_line": F.when(applied & last.isNotNull(), line),
+    }
+    return (
+        lookup(ranges, opening, PARTITION)
+        .withColumns(described)
+        .withColumnRenamed("batch_start", "batch_at")
+        .drop("opens", "ledger_offset")
+    )
+
+
+def journal_opening(journal: DataFrame) -> DataFrame:
+    """Return the ledger as the first write of each partition in a journal found it."""
+    found = F.min_by("last_offset", F.struct(*WRITE_ORDER)).alias("ledger_offset")
+    return journal.where(F.col("stored_at").isNotNull()).groupBy(*PARTITION).agg(found).dropna()
+
+
 def guard_outcomes(ledger: DataFrame, ranges: DataFrame) -> DataFrame:
     """Count each partition's writes that a rise-only guard applies, and those it refuses."""
     last, until = F.col("last_offset"), F.col("until_offset")
@@ -150,22 +178,29 @@ def valid_at(history: DataFrame, moment: Column) -> DataFrame:
     return history.where((F.col("valid_from") <= moment) & still_valid)
 
 
-def plan_rollback(opening: DataFrame, ranges: DataFrame, moment: Column) -> DataFrame:
-    """Set each written partition's latest offset beside the one it had at `moment`, if any."""
+def plan_rollback(
+    ledger: DataFrame, opening: DataFrame, ranges: DataFrame, moment: Column
+) -> DataFrame:
+    """List the partitions written after `moment`, with their offset now and as it was then.
+
+    `opening` is the ledger before all of `ranges`.
+    """
     is_later, order = F.col("stored_at") > moment, F.struct(*WRITE_ORDER)
-    per_partition = (
+    undone = (
         writes(ranges)
         .distinct()
         .groupBy(*PARTITION)
         .agg(
-            F.max_by("until_offset", order).alias("previous_offset"),
             F.max_by("until_offset", F.when(~is_later, order)).alias("written_by_then"),
             F.count_if(is_later).alias("n_undone"),
         )
+        .where(F.col("n_undone") > 0)
     )
     restored = F.coalesce("written_by_then", "ledger_offset").alias("ledger_offset")
-    return per_partition.join(opening, PARTITION, "left").select(
-        *PARTITION, "previous_offset", restored, "n_undone"
+    return (
+        undone.join(ledger.withColumnRenamed("ledger_offset", "previous_offset"), PARTITION, "left")
+        .join(opening, PARTITION, "left")
+        .select(*PARTITION, "previous_offset", restored, "n_undone")
     )
 
 

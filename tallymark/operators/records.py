@@ -126,15 +126,16 @@ def first_relays(lines: DataFrame, records: DataFrame, within_seconds: int) -> D
     """Give every line the first record with the same `content` that arrived soon after it.
 
     This is an as-of join, so a text that fills both streams costs no more than any other. The
-    record's position and `delay_us` are null for a line without a match or without content.
+    record's position and `delay_us` are null for a line without a match or without content. A line
+    is left out unless it or its match `is_new`.
     """
     matchable = lines.where(F.col("content").isNotNull())
     wanted = lookup(records, matchable.select("content").distinct(), ["content"], "left_semi")
     arrivals = wanted.groupBy("content", F.col("arrived_at").alias("relayed_at")).agg(
-        F.min(F.struct(*POSITION)).alias("position")
+        F.min(F.struct(*POSITION, "is_new")).alias("position")
     )
     nearest = as_of(
-        matchable.select("content", "line_id", "arrived_at"),
+        matchable.select("content", "line_id", "arrived_at", "is_new"),
         materialize(arrivals),
         ["content"],
         "arrived_at",
@@ -143,10 +144,12 @@ def first_relays(lines: DataFrame, records: DataFrame, within_seconds: int) -> D
     )
     delay = micros_between("arrived_at", "relayed_at")
     in_time = delay <= within_seconds * MICROS
-    matched = nearest.select(
+    changed = F.col("is_new") | (in_time & F.col("position.is_new"))
+    # Stored first: Spark 4.1 loses a column when it pushes this filter into the as-of join.
+    matched = materialize(nearest).where(changed).select(
         "line_id",
         *(F.when(in_time, F.col("position")[name]).alias(name) for name in POSITION),
         F.when(in_time, delay).alias("delay_us"),
     )
-    blank = lines.where(F.col("content").isNull()).select("line_id")
+    blank = lines.where(F.col("is_new") & F.col("content").isNull()).select("line_id")
     return matched.unionByName(blank, allowMissingColumns=True)

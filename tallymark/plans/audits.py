@@ -1,4 +1,7 @@
-"""Jobs that audit offsets: holes in the log, and what consumers read against what was there."""
+"""Jobs that audit offsets: holes in the log, and what consumers read against what was there.
+
+With `journal`, a job audits the output folder of a consumer in place of `consumed_ranges`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +9,9 @@ from tallymark.folders import materialize, output_folder
 from tallymark.operators import audits, offsets, words
 from tallymark.operators.joins import lookup
 from tallymark.operators.ledger import typed_ledger
+from tallymark.plans.inputs import RangeHistory
 from tallymark.plans.sql_terms import GROUP_RANGES, RANGES, RECORD_WORDS, RECORDS, STORED, WRITES
+from tallymark.sinks.files import store
 from tallymark.sinks.recounts import RecountTable
 from tallymark.sources.tables import read_table
 
@@ -52,11 +57,12 @@ SELECT topic, partition_id, (bytes_before // 16384)::BIGINT AS chunk_no,
 FROM backlog GROUP BY ALL"""
 
 
-def range_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_continuity_audit(
+    spark: SparkSession, data_dir: str, journal: str | None = None
+) -> DataFrame:
     """Report the gaps, overlaps and inverted ranges in each consumer group's range log."""
-    return audits.continuity_findings(
-        read_table(spark, data_dir, "consumed_ranges"), read_table(spark, data_dir, "job_runs")
-    )
+    log = RangeHistory(spark, data_dir, journal)
+    return audits.continuity_findings(log.ranges(), log.runs())
 
 
 RANGE_CONTINUITY_AUDIT_SQL = f"""
@@ -75,11 +81,10 @@ SELECT run_id, batch_at, topic, partition_id, group_name,
 FROM chained WHERE finding IS NOT NULL"""
 
 
-def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_coverage(spark: SparkSession, data_dir: str, journal: str | None = None) -> DataFrame:
     """Merge each consumer group's ranges into the unbroken stretches of offsets it has read."""
-    return audits.covered_stretches(
-        read_table(spark, data_dir, "consumed_ranges"), read_table(spark, data_dir, "job_runs")
-    )
+    log = RangeHistory(spark, data_dir, journal)
+    return audits.covered_stretches(log.ranges(), log.runs())
 
 
 OFFSET_COVERAGE_SQL = f"""
@@ -99,11 +104,12 @@ SELECT group_name, topic, partition_id, min(from_offset) AS from_offset,
 FROM numbered GROUP BY group_name, topic, partition_id, stretch_no"""
 
 
-def range_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_record_counts(
+    spark: SparkSession, data_dir: str, journal: str | None = None
+) -> DataFrame:
     """Reconcile every logged range with the records that really lie in it."""
-    return audits.reconcile_ranges(
-        read_table(spark, data_dir, "consumed_ranges"), read_table(spark, data_dir, "topic_records")
-    )
+    log = RangeHistory(spark, data_dir, journal)
+    return audits.reconcile_ranges(log.ranges(), read_table(spark, data_dir, "topic_records"))
 
 
 RANGE_RECORD_COUNTS_SQL = f"""
@@ -114,13 +120,11 @@ SELECT run_id, batch_at, c.topic, c.partition_id,
 FROM ranges c LEFT JOIN topic_records r ON {_COVERS} GROUP BY ALL"""
 
 
-def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_audit(spark: SparkSession, data_dir: str, journal: str | None = None) -> DataFrame:
     """Count the records each consumer group read once, read again, skipped or has yet to reach."""
-    return audits.count_deliveries(
-        read_table(spark, data_dir, "topic_records"),
-        read_table(spark, data_dir, "consumed_ranges"),
-        read_table(spark, data_dir, "job_runs"),
-    )
+    log = RangeHistory(spark, data_dir, journal)
+    records = read_table(spark, data_dir, "topic_records")
+    return audits.count_deliveries(records, log.ranges(), log.runs())
 
 
 DELIVERY_AUDIT_SQL = f"""
@@ -161,11 +165,12 @@ SELECT run_id, batch_at, word, count(*) AS n
 FROM unfinished c JOIN record_words r ON {_COVERS} GROUP BY ALL"""
 
 
-def record_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_commit_delay(
+    spark: SparkSession, data_dir: str, journal: str | None = None
+) -> DataFrame:
     """Measure per topic how long records wait from arrival until the ledger first books them."""
-    return audits.booking_delays(
-        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "consumed_ranges")
-    )
+    log = RangeHistory(spark, data_dir, journal)
+    return audits.booking_delays(read_table(spark, data_dir, "topic_records"), log.ranges())
 
 
 RECORD_COMMIT_DELAY_SQL = f"""
@@ -183,11 +188,12 @@ SELECT topic, n_records, n_booked, ascending[(n_booked * 50 + 99) // 100] AS p50
 FROM ranked"""
 
 
-def ledger_writer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_writer_conflicts(
+    spark: SparkSession, data_dir: str, journal: str | None = None
+) -> DataFrame:
     """Find runs that wrote one topic's ledger rows at the same time, so writes may be lost."""
-    return audits.overlapping_writers(
-        read_table(spark, data_dir, "consumed_ranges"), read_table(spark, data_dir, "job_runs")
-    )
+    log = RangeHistory(spark, data_dir, journal)
+    return audits.overlapping_writers(log.ranges(), log.runs())
 
 
 LEDGER_WRITER_CONFLICTS_SQL = f"""
@@ -199,3 +205,27 @@ SELECT a.topic, a.run_id AS run_a, b.run_id AS run_b, greatest(a.began, b.began)
     least(a.ended, b.ended) AS overlap_end, a.group_name = b.group_name AS same_group
 FROM periods a JOIN periods b
     ON a.topic = b.topic AND a.run_id < b.run_id AND a.began <= b.ended AND b.began <= a.ended"""
+
+
+def replay_count_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None, journal: str | None = None
+) -> DataFrame:
+    """Store the corrections to each group's word totals that make every record count once."""
+    log = RangeHistory(spark, data_dir, journal)
+    records = read_table(spark, data_dir, "topic_records")
+    corrections = audits.word_corrections(records, log.ranges(), log.runs())
+    return store(corrections, output_folder(spark, output, "replay_count_repair"))
+
+
+REPLAY_COUNT_REPAIR_SQL = f"""
+WITH {GROUP_RANGES}, {RECORD_WORDS},
+ranges_and_spans AS (
+    SELECT group_name, topic, partition_id, from_offset, until_offset, false AS is_span
+    FROM group_ranges
+    UNION ALL
+    SELECT group_name, topic, partition_id, min(from_offset), max(until_offset), true
+    FROM group_ranges GROUP BY ALL)
+SELECT group_name, word, count(*) FILTER (NOT is_span) AS n_counted,
+    count(*) FILTER (is_span) AS n_due, n_due - n_counted AS correction
+FROM ranges_and_spans c JOIN record_words r ON {_COVERS}
+GROUP BY group_name, word HAVING n_counted <> n_due"""

@@ -9,12 +9,16 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 from typing import Literal, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.folders import Folder, materialize
+from tallymark.functions.clock import RECORD_BATCH, floor_time
+from tallymark.operators.ledger import newest_marks
 from tallymark.operators.offsets import log_bounds, starting_from
 from tallymark.schemas import PARTITION, TOPIC_RECORDS
 from tallymark.sources.tables import stream_parquet
@@ -27,6 +31,11 @@ _CREATE_TIME = 0
 _LOG_APPEND_TIME = 1
 _EARLIEST = -2
 
+_REPORTED_RANGE = pa.struct(
+    {"topic": pa.string()}
+    | dict.fromkeys(["partition_id", "from_offset", "until_offset"], pa.int64())
+)
+
 
 class RecordSource(Protocol):
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
@@ -35,8 +44,12 @@ class RecordSource(Protocol):
     def resume_points(self, ledger: DataFrame) -> DataFrame:
         """Return each partition's `start_offset`, and whether it is `resumed` from the ledger."""
 
-    def end_offsets(self, checkpoint: Folder, batch_id: int) -> DataFrame | None:
-        """Return a micro-batch's `until_offset` per partition, or None if only records show it."""
+    def reported_ranges(self, checkpoint: Folder, batch_id: int) -> DataFrame | None:
+        """Return how far each partition reaches at a micro-batch, or None if only records show it.
+
+        `from_offset` is where the subscription began, and `until_offset` where the micro-batch
+        ends.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,6 +58,9 @@ class KafkaTopics:
 
     Offsets are never committed to the brokers. `options` go to the connector unchanged, for
     example `maxOffsetsPerTrigger`, or `minPartitions` to split a hot partition over several tasks.
+
+    To start from a ledger, the subscription needs the known `partitions` and the brokers' `marks`,
+    polled since the ledger was last written.
     """
 
     brokers: str
@@ -52,6 +68,8 @@ class KafkaTopics:
     group: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
+    partitions: DataFrame | None = None
+    marks: DataFrame | None = None
 
     def stream(self, spark: SparkSession, start: Start = "earliest") -> DataFrame:
         reader = spark.readStream.format(self.connector).options(**self.reader_options(start))
@@ -68,29 +86,40 @@ class KafkaTopics:
         return {**options, **self.options}
 
     def resume_points(self, ledger: DataFrame) -> DataFrame:
-        """Start at the ledger's offsets. Kafka requires one for every subscribed partition."""
-        usable = F.col("ledger_offset") >= 0
+        """Start at the ledger's offset where the brokers hold it, else at the earliest.
+
+        The connector refuses a start that omits a partition or lies outside its log. Without
+        `partitions` and `marks` nothing shows that beforehand, and the ledger is taken as it is.
+        """
+        stored = F.col("ledger_offset")
+        usable = F.coalesce(stored >= 0, F.lit(False))
+        if known := [t.select(*PARTITION) for t in (self.partitions, self.marks) if t is not None]:
+            ledger = reduce(DataFrame.union, known).distinct().join(ledger, PARTITION, "left")
+        if self.marks is not None:
+            bounds = newest_marks(self.marks, "earliest_offset", "latest_offset")
+            ledger = ledger.join(bounds, PARTITION, "left")
+            held = stored.between(F.col("earliest_offset"), F.col("latest_offset"))
+            usable &= F.coalesce(held, F.lit(True))
         return ledger.where(F.col("topic").isin(*self.topics)).select(
             *PARTITION,
-            F.when(usable, F.col("ledger_offset")).otherwise(_EARLIEST).alias("start_offset"),
+            F.when(usable, stored).otherwise(_EARLIEST).alias("start_offset"),
             usable.alias("resumed"),
         )
 
-    def end_offsets(self, checkpoint: Folder, batch_id: int) -> DataFrame:
-        """Read the brokers' end offsets that Spark noted in the checkpoint before the micro-batch.
+    def reported_ranges(self, checkpoint: Folder, batch_id: int) -> DataFrame:
+        """Read the brokers' offsets, which Spark noted in the checkpoint before the micro-batch.
 
         Unlike the records, they cover partitions that never had one and offsets that transaction
-        markers took.
+        markers took. The connector holds these same numbers in memory.
         """
-        entry = checkpoint / "offsets" / str(batch_id)
-        noted = entry.spark.read.text(entry.path, wholetext=True)
-        last_line = F.substring_index("value", "\n", -1)
-        by_topic = F.from_json(last_line, "map<string, map<string, bigint>>", {"mode": "FAILFAST"})
-        return (
-            noted.select(F.explode(by_topic).alias("topic", "ends"))
-            .select("topic", F.explode("ends").alias("partition_id", "until_offset"))
-            .withColumn("partition_id", F.col("partition_id").cast("long"))
-        )
+        *_, metadata, ends = (checkpoint / "offsets" / str(batch_id)).read_text().splitlines()
+        initial = checkpoint / "sources" / "0" / "0"
+        starts = _by_partition(initial.read_text().splitlines()[-1]) if initial.exists() else {}
+        rows = [(*key, starts.get(key, end), end) for key, end in _by_partition(ends).items()]
+        table = pa.Table.from_struct_array(pa.array(rows, _REPORTED_RANGE))
+        time = F.timestamp_millis(F.lit(json.loads(metadata)["batchTimestampMs"]))
+        ranges = checkpoint.spark.createDataFrame(table)
+        return ranges.withColumn("batch_start", floor_time(time, RECORD_BATCH))
 
 
 def _starting_offsets(starts: DataFrame) -> str:
@@ -98,7 +127,12 @@ def _starting_offsets(starts: DataFrame) -> str:
     by_topic: dict[str, dict[str, int]] = defaultdict(dict)
     for topic, partition_id, offset in starts.select(*PARTITION, "start_offset").collect():
         by_topic[topic][str(partition_id)] = offset
-    return json.dumps(by_topic, sort_keys=True)
+    return json.dumps(by_topic, sort_keys=True) if by_topic else "earliest"
+
+
+def _by_partition(offsets_json: str) -> dict[tuple[str, int], int]:
+    by_topic = json.loads(offsets_json)
+    return {(topic, int(n)): offset for topic in by_topic for n, offset in by_topic[topic].items()}
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
@@ -126,7 +160,8 @@ class RecordReplay:
 
     `topics` narrows the subscription. `subscribed_at` is the moment that "latest" refers to;
     without it the subscription predates every record. `ends_at` stops the replay short of the
-    records that arrived from then on.
+    records that arrived from then on. `retained` hides what lies below each partition's
+    `start_offset`, as a broker's retention would.
     """
 
     path: str
@@ -134,6 +169,7 @@ class RecordReplay:
     subscribed_at: datetime | None = None
     files_per_batch: int | None = None
     ends_at: datetime | None = None
+    retained: DataFrame | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the records that are there now, all at once."""
@@ -160,7 +196,7 @@ class RecordReplay:
             *PARTITION, start.alias("start_offset"), usable.alias("resumed")
         )
 
-    def end_offsets(self, checkpoint: Folder, batch_id: int) -> None:
+    def reported_ranges(self, checkpoint: Folder, batch_id: int) -> None:
         """A replay knows no offsets but those of its records."""
 
     def _latest_offsets(self, spark: SparkSession) -> DataFrame:
@@ -171,4 +207,6 @@ class RecordReplay:
     def _subscribed(self, records: DataFrame) -> DataFrame:
         if self.ends_at is not None:
             records = records.where(F.col("arrived_at") < F.lit(self.ends_at))
+        if self.retained is not None:
+            records = starting_from(records, self.retained)
         return records if self.topics is None else records.where(F.col("topic").isin(*self.topics))

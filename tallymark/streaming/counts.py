@@ -24,8 +24,8 @@ from tallymark.operators.sketches import shrink_counters
 from tallymark.operators.words import add_counts, count_words, most_frequent, value_words
 from tallymark.schemas import TOPIC_RECORDS
 from tallymark.sinks.batch_tables import BatchLog
-from tallymark.sinks.console import PREVIEW_ROWS, print_previews
-from tallymark.streaming.job import FoldJob
+from tallymark.sinks.console import PREVIEW_ROWS
+from tallymark.streaming.job import FoldJob, PreviewJob
 
 BATCH_COUNTS = "batch_start timestamp, word string, n bigint"
 
@@ -37,7 +37,7 @@ class CountJob(FoldJob):
         return add_counts(summaries)
 
 
-class LineWordCount(CountJob):
+class LineWordCount(CountJob, PreviewJob):
     """Counts the words of a line stream per one-second batch and prints each batch's leaders."""
 
     interval_seconds = LINE_BATCH
@@ -45,14 +45,10 @@ class LineWordCount(CountJob):
     schema = BATCH_COUNTS
 
     def __init__(self, folder: Folder, preview_rows: int = PREVIEW_ROWS):
-        super().__init__(folder)
-        self._preview_rows = preview_rows
+        super().__init__(folder, preview_rows)
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        counts = self.table.add(self.summarise(rows), batch_id)
-        if self._preview_rows:
-            leaders = most_frequent(counts, "batch_start", self._preview_rows)
-            print_previews(leaders, "rank_no", "word", "n")
+    def previews(self, summaries: DataFrame) -> DataFrame:
+        return most_frequent(summaries, "batch_start", self.preview_rows)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         return count_words(rows, split_words("line_text"), batch_start(LINE_BATCH))

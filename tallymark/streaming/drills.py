@@ -27,7 +27,6 @@ class DrillFailure(RuntimeError):
 
 
 class _FailsWhileCounting(LedgerConsumer):
-    interval_seconds = 0
     armed = False
 
     def count_words(self, rows: DataFrame, batch_id: int) -> None:
@@ -55,7 +54,7 @@ class RecoveryDrill:
     """One drill over a `recording`, interrupted at the moment `cut`, working in a new `folder`.
 
     A checkpoint remembers whole files. A drill that resumes from one therefore hands the recording
-    to the consumer in files that end at the cut.
+    to the consumer in portions that end at the cut, which it writes in one pass.
     """
 
     def __init__(self, recording: RecordReplay, folder: Folder, cut: datetime):
@@ -65,7 +64,6 @@ class RecoveryDrill:
         self._folder = folder
         self._before_cut = F.col("arrived_at") < F.lit(cut)
         self._feed = folder / "feed"
-        self._source = RecordReplay(self._feed.path)
         self.ledger = ParquetLedger(folder / "ledger")
 
     def consumer(
@@ -76,9 +74,9 @@ class RecoveryDrill:
 
     def checkpoint_restart(self) -> DataFrame:
         """Stop at the cut and resume from the checkpoint; report what each attempt processed."""
-        for name, wanted in (("before", self._before_cut), ("after", ~self._before_cut)):
-            self._deliver(name, wanted)
-            self.consumer().consume(self._source)
+        self._write_portions(F.when(self._before_cut, 0).otherwise(1))
+        for portion in range(2):
+            self.consumer().consume(self._feed_through(portion))
         return (
             self.consumer()
             .receipts.read()
@@ -125,36 +123,30 @@ class RecoveryDrill:
         later = self._records.where(~self._before_cut)
         next_step = later.agg(F.min(tick("arrived_at", RECORD_BATCH))).first()[0]
         in_next_batch = F.col("arrived_at") < tick_start(F.lit(next_step) + 1, RECORD_BATCH)
+        self._write_portions(F.when(self._before_cut, 0).when(in_next_batch, 1).otherwise(2))
 
-        self._deliver("before", self._before_cut)
         first = self.consumer(_FailsWhileCounting)
-        query = first.start(first.subscribe(self._source), follow=True)
-        try:
-            query.processAllAvailable()
+        at_failure = first.consume(self._feed_through(0))
+        if next_step is not None:
             first.armed = True
-            self._deliver("next", ~self._before_cut & in_next_batch)
-            if next_step is not None:
-                with _surviving_drill_failure():
-                    query.awaitTermination()
-        finally:
-            query.stop()
-        at_failure = self.ledger.read().withColumnRenamed("ledger_offset", "offset_at_failure")
-
-        with _surviving_drill_failure():
-            self.consumer(_FailsAfterBooking).consume(self._source)
-
-        self._deliver("rest", ~self._before_cut & ~in_next_batch)
+            with _surviving_drill_failure():
+                first.consume(self._feed_through(1))
+            at_failure = self.ledger.read()
+            with _surviving_drill_failure():
+                self.consumer(_FailsAfterBooking).consume(self._feed_through(1))
+
         last = self.consumer()
-        final = last.consume(self._source).withColumnRenamed("ledger_offset", "final_offset")
+        final = last.consume(self._feed_through(2)).toDF(*PARTITION, "final_offset")
         return (
-            final.join(at_failure, PARTITION, "left")
+            final.join(at_failure.toDF(*PARTITION, "offset_at_failure"), PARTITION, "left")
             .join(last.totals(), PARTITION, "left")
             .select(*PARTITION, "offset_at_failure", "final_offset", "n_records")
         )
 
-    def _deliver(self, name: str, wanted: Column) -> None:
-        """Make some of the records readable, all in the same instant."""
-        pending = self._folder / f"pending-{name}"
-        self._records.where(wanted).write.parquet(pending.path)
-        self._feed.create()
-        pending.move_to(self._feed / name)
+    def _write_portions(self, portion: Column) -> None:
+        portions = self._records.withColumn("portion", portion)
+        portions.write.partitionBy("portion").parquet(self._feed.path)
+
+    def _feed_through(self, portion: int) -> RecordReplay:
+        """Return the feed as it is when the portions up to the given one have arrived."""
+        return RecordReplay((self._feed / f"portion=[0-{portion}]").path)

@@ -3,11 +3,18 @@
 Two kinds of batch occur. A *batch* is a period on the `arrived_at` clock, and is what results are
 keyed by. A *micro-batch* is whatever Spark delivers at once: part of a batch when live, thousands
 of batches when catching up. Jobs keep their state in Parquet tables beside their checkpoint, where
-it can be queried, outlives code changes and needs no watermark that would drop late rows.
+it outlives code changes and needs no watermark that would drop late rows.
+
+A backlog comes in any order, so no conclusion can be drawn from part of it. Jobs therefore work in
+two steps. They *process* every micro-batch, at a cost that depends on that micro-batch alone. They
+*settle*, which is to print, alert or compare across micro-batches, only when they have caught up:
+at the end of a backlog, and after every micro-batch once they are live.
 """
 
+import time
 from abc import ABC, abstractmethod
 from contextlib import nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +22,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallymark.folders import Folder, cached, scratch_scope
 from tallymark.functions.clock import RECORD_BATCH
 from tallymark.sinks.batch_tables import MergeTable
+from tallymark.sinks.console import PreviewPrinter
+
+# A live stream counts as quiet after this many intervals without a micro-batch.
+_QUIET_INTERVALS = 3
 
 
 class StreamJob(ABC):
@@ -29,6 +40,8 @@ class StreamJob(ABC):
         self.folder = folder
         self.checkpoint = folder / "checkpoint"
         self.is_live = False
+        self._turn = Lock()
+        self._active_at: float | None = None
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -38,22 +51,43 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read back what the job has produced so far."""
 
+    def settle(self, quiet: bool) -> None:
+        """Draw the conclusions from all input so far; if it is `quiet`, no more is on its way."""
+
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Start the job: on all input there is now, or with `follow` until it is stopped."""
+        """Start on the backlog, leaving it unsettled; or with `follow`, live until stopped."""
         self.is_live = follow
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint.path)
         if follow:
             return writer.trigger(processingTime=f"{self.interval_seconds} seconds").start()
         return writer.trigger(availableNow=True).start()
 
-    def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
-        """Run the job to its end and return its result. A failed micro-batch raises its error."""
-        query = self.start(stream, follow)
+    def run(self, stream: DataFrame, follow: bool = False, has_backlog: bool = True) -> DataFrame:
+        """Work off the backlog, go on live with `follow`, and return the job's result.
+
+        A source that cannot be opened twice, such as a socket, has no backlog. A failed micro-batch
+        raises its error.
+        """
+        if has_backlog or not follow:
+            self._wait_for(self.start(stream))
+            with scratch_scope():
+                self.settle(quiet=not follow)
+        if follow:
+            self._active_at = time.monotonic()
+            self._wait_for(self.start(stream, follow=True))
+        return self.result()
+
+    def _wait_for(self, query: StreamingQuery) -> None:
+        pause = max(self.interval_seconds, 1)
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(pause):
+                with self._turn, scratch_scope():
+                    since = self._active_at
+                    if since is not None and time.monotonic() - since > _QUIET_INTERVALS * pause:
+                        self._active_at = None
+                        self.settle(quiet=True)
         finally:
             query.stop()
-        return self.result()
 
 
 class MicroBatchJob(StreamJob):
@@ -69,8 +103,12 @@ class MicroBatchJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def handle(rows: DataFrame, batch_id: int) -> None:
             kept = cached(rows) if self.reads_twice and self.is_live else nullcontext()
-            with scratch_scope(), kept:
+            with self._turn, scratch_scope(), kept:
+                self._active_at = None
                 self.process(rows, batch_id)
+                if self.is_live:
+                    self.settle(quiet=False)
+                    self._active_at = time.monotonic()
 
         return stream.select(*self.columns).writeStream.foreachBatch(handle)
 
@@ -104,3 +142,24 @@ class FoldJob(MicroBatchJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class PreviewJob(FoldJob):
+    """A job that prints a few rows of each batch: once, and only when the batch is complete.
+
+    A batch is complete when a later one has begun, or when the stream has ended or gone quiet.
+    """
+
+    def __init__(self, folder: Folder, preview_rows: int):
+        super().__init__(folder)
+        self.preview_rows = preview_rows
+
+    @abstractmethod
+    def previews(self, summaries: DataFrame) -> DataFrame:
+        """Cut summaries to `batch_start`, `rank_no` and the columns to print."""
+
+    def settle(self, quiet: bool) -> None:
+        if self.preview_rows:
+            printer = PreviewPrinter(self.folder / "printed.json", self.interval_seconds)
+            summaries = self.table.read(where=printer.is_ahead() if self.is_live else None)
+            printer.print_new(self.previews(summaries), quiet, close_gaps=self.is_live)

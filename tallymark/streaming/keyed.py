@@ -12,10 +12,11 @@ from tallymark.operators.ranking import last_per_key
 from tallymark.operators.records import decode, key_text, with_keys
 from tallymark.operators.sessions import merge_sessions, sessions, silences
 from tallymark.schemas import PARTITION, POSITION
-from tallymark.sinks.batch_tables import BatchLog
+from tallymark.sinks.batch_tables import AppendTable
 from tallymark.streaming.job import FoldJob
 
 _KEY = ["topic", "key_text"]
+_SILENCE = [*PARTITION, "silent_from"]
 
 
 class LatestValues(FoldJob):
@@ -70,8 +71,9 @@ class KeySessions(FoldJob):
 class SilenceAlerts(FoldJob):
     """Watches for partitions that had traffic and then stay silent for too long.
 
-    The clock is the newest arrival on any partition. A silence is added to `alerts` by the first
-    micro-batch that shows it, whether or not the partition has resumed by then.
+    The clock is the newest arrival on any partition. Whenever the job has caught up, each new
+    silence is added to `alerts`, whether or not the partition has resumed by then. If a late record
+    shows that there was no silence after all, a row that is `retracted` follows.
     """
 
     columns = (*PARTITION, "arrived_at")
@@ -79,46 +81,51 @@ class SilenceAlerts(FoldJob):
 
     def __init__(self, folder: Folder, limit_seconds: int = 60):
         super().__init__(folder)
-        self.alerts = BatchLog(
+        self.alerts = AppendTable(
             folder / "alerts",
             "topic string, partition_id bigint, silent_from timestamp, resumed_at timestamp, "
-            "silence_us bigint",
+            "silence_us bigint, retracted boolean, micro_batch bigint",
         )
         self._limit_seconds = limit_seconds
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        super().process(rows, batch_id)
-        self.alerts.write(self._new_silences(batch_id) if batch_id else self.result(), batch_id)
-
     def summarise(self, rows: DataFrame) -> DataFrame:
         return sessions(rows, PARTITION, self._limit_seconds)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         return merge_sessions(summaries, PARTITION, self._limit_seconds)
 
+    def settle(self, quiet: bool) -> None:
+        first, last = self.alerts.next_batch_id(), self.table.next_batch_id() - 1
+        if first > last:
+            return
+        since = self._earliest_affected(last) if first == last > 0 else None
+        recent = self.table.read(where=None if since is None else F.col("session_end") >= since)
+        current, standing = silences(recent, PARTITION, self._limit_seconds), self.standing(since)
+        raised = current.join(standing, _SILENCE, "left_anti").withColumn("retracted", F.lit(False))
+        voided = standing.join(current, _SILENCE, "left_anti").withColumn("retracted", F.lit(True))
+        changes = raised.unionByName(voided).withColumn("micro_batch", F.lit(last).cast("long"))
+        self.alerts.add(changes, last)
+
     def result(self) -> DataFrame:
         return silences(self.table.read(), PARTITION, self._limit_seconds)
 
-    def _new_silences(self, batch_id: int) -> DataFrame:
-        recent = self._recent_sessions(batch_id)
-        known, current = (
-            silences(self.table.read(before, recent), PARTITION, self._limit_seconds)
-            for before in (batch_id, batch_id + 1)
-        )
-        return current.join(known, [*PARTITION, "silent_from"], "left_anti")
+    def standing(self, since: Column | None = None) -> DataFrame:
+        """Return the alerts that are not retracted, as they were raised."""
+        alerts = self.alerts.read(where=None if since is None else F.col("silent_from") >= since)
+        newest = last_per_key(alerts, _SILENCE, ["micro_batch"])
+        return newest.where("NOT retracted").drop("retracted", "micro_batch")
 
-    def _recent_sessions(self, batch_id: int) -> Column:
-        """Select the sessions that a new silence can follow, so that old ones are never reread.
+    def _earliest_affected(self, batch_id: int) -> Column | None:
+        """Return from when on one micro-batch can begin or void a silence, to reread nothing older.
 
-        They end in this micro-batch, or at most the limit before the clock's previous reading.
+        That is the limit before its first record, or before the clock's previous reading.
         """
-        end = F.unix_micros("session_end")
-        clock = self.table.read_newest(batch_id).agg(F.max(end)).first()[0]
-        earliest = self.table.read_newest(batch_id + 1).agg(F.min(end)).first()[0]
+        before, own = (self.table.read_newest(number) for number in (batch_id, batch_id + 1))
+        clock = before.agg(F.max(F.unix_micros("session_end"))).first()[0]
+        earliest = own.agg(F.min(F.unix_micros("session_start"))).first()[0]
         if None in (clock, earliest):
-            return F.lit(True)
-        since = min(clock - self._limit_seconds * MICROS, earliest)
-        return F.col("session_end") >= F.timestamp_micros(F.lit(since))
+            return None
+        return F.timestamp_micros(F.lit(min(clock, earliest) - self._limit_seconds * MICROS))
 
 
 class GroupLedger(FoldJob):

@@ -1,62 +1,93 @@
 """Streaming jobs that compare rows with others that arrived shortly before or after them."""
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymark.folders import Folder
+from tallymark.folders import Folder, materialize
 from tallymark.functions.clock import MICROS
 from tallymark.functions.text import fingerprint, utf8_text
+from tallymark.operators.joins import lookup
 from tallymark.operators.records import find_resends, first_relays
 from tallymark.schemas import POSITION, TOPIC_RECORDS
-from tallymark.sinks.batch_tables import BatchLog, MergeTable
+from tallymark.sinks.batch_tables import AppendTable, BatchLog, MergeTable
 from tallymark.streaming.job import MicroBatchJob
 from tallymark.streaming.records import POSITION_SCHEMA
 
 
 class ArrivalMemory:
-    """Remembers narrow rows by micro-batch, and recalls those that arrived near a new batch's.
+    """Remembers narrow rows with a `digest`, and recalls those that new rows must be compared with.
 
-    A small index holds each micro-batch's first and last arrival, so only the few batches close in
-    time are read again, however long the stream has run.
+    Nothing expires, since a replay may bring a row of any age. Parquet's statistics let a recall
+    skip the files that lie outside its reach in time.
     """
 
-    def __init__(self, folder: Folder, schema: str, reach_seconds: int):
-        self._rows = BatchLog(folder / "rows", schema)
-        self._index = MergeTable(
-            folder / "index", "batch_id bigint, first_us bigint, last_us bigint", lambda rows: rows
-        )
+    def __init__(self, folder: Folder, schema: str, digest: str, reach_seconds: int):
+        self._table = AppendTable(folder, f"{schema}, arrived_us bigint, micro_batch bigint")
+        self._digest = digest
         self._reach = reach_seconds * MICROS
 
-    def recall(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Remember `rows`; return them with the earlier rows in reach, told apart by `is_new`."""
-        arrival = F.unix_micros("arrived_at")
-        new = self._rows.write(rows, batch_id).withColumn("is_new", F.lit(True))
-        span = new.agg(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.min(arrival).alias("first_us"),
-            F.max(arrival).alias("last_us"),
-        )
-        self._index.add(span, batch_id)
+    def remember(self, rows: DataFrame, batch_id: int) -> None:
+        stamps = {
+            "arrived_us": F.unix_micros("arrived_at"),
+            "micro_batch": F.lit(batch_id).cast("long"),
+        }
+        self._table.add(rows.withColumns(stamps).drop("arrived_at"), batch_id)
+
+    def last_batch_id(self) -> int:
+        return self._table.next_batch_id() - 1
+
+    def since(self, batch_id: int) -> DataFrame:
+        """Return the rows of a micro-batch and of all later ones."""
+        return self._read(F.col("micro_batch") >= batch_id, is_new=True)
+
+    def recall(self, batch_id: int) -> DataFrame:
+        """Return the rows `since` a micro-batch, and earlier ones in reach with their digests."""
+        new = self.since(batch_id)
         if batch_id == 0:
             return new
-
-        _, first, last = span.first()
+        arrival = F.unix_micros("arrived_at")
+        first, last = new.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return new
-        since, until = first - self._reach, last + self._reach
-        near = self._index.read(before=batch_id).where(
-            (F.col("last_us") >= since) & (F.col("first_us") <= until)
-        )
-        earlier = self._rows.read_batches([row.batch_id for row in near.collect()])
-        return new.union(earlier.where(arrival.between(since, until)).select("*", F.lit(False)))
+        in_reach = F.col("arrived_us").between(first - self._reach, last + self._reach)
+        earlier = self._read((F.col("micro_batch") < batch_id) & in_reach, is_new=False)
+        digests = new.select(self._digest).distinct()
+        return new.unionByName(materialize(lookup(earlier, digests, [self._digest], "left_semi")))
+
+    def _read(self, where: Column, is_new: bool) -> DataFrame:
+        restored = {"arrived_at": F.timestamp_micros("arrived_us"), "is_new": F.lit(is_new)}
+        return self._table.read(where=where).withColumns(restored).drop("arrived_us", "micro_batch")
 
 
-class ResendFilter(MicroBatchJob):
+class MatchingJob(MicroBatchJob):
+    """A job that only remembers the rows of a backlog, and compares them once at its end."""
+
+    memory: ArrivalMemory
+    findings: MergeTable
+
+    @abstractmethod
+    def compare(self, rows: DataFrame) -> DataFrame:
+        """Return the findings among recalled rows."""
+
+    def settle(self, quiet: bool) -> None:
+        if (unsettled := self.unsettled_findings()) is not None:
+            self.findings.add(unsettled, self.memory.last_batch_id())
+
+    def unsettled_findings(self) -> DataFrame | None:
+        first = self.findings.next_batch_id()
+        if first > self.memory.last_batch_id():
+            return None
+        return self.compare(self.memory.recall(first))
+
+
+class ResendFilter(MatchingJob):
     """Keeps a message's first copy and drops those a producer sent again at a later offset.
 
     Messages are compared by a digest of partition, creation time, key and value; a record without
-    a creation time is never a resend. Should a replay deliver a copy before its original, the copy
-    is withdrawn when the original turns up.
+    a creation time is never a resend. A copy that was stored before its original was known, as
+    happens in a backlog, is left out when the records are read.
     """
 
     reads_twice = True
@@ -64,12 +95,9 @@ class ResendFilter(MicroBatchJob):
     def __init__(self, folder: Folder, within_seconds: int = 60):
         super().__init__(folder)
         self._kept = BatchLog(folder / "kept", TOPIC_RECORDS)
-        self._resends = BatchLog(folder / "resends", POSITION_SCHEMA)
-        self._withdrawn = BatchLog(folder / "withdrawn", POSITION_SCHEMA)
-        self._memory = ArrivalMemory(
-            folder / "seen",
-            f"{POSITION_SCHEMA}, arrived_at timestamp, message binary",
-            within_seconds,
+        self.findings = AppendTable(folder / "resends", POSITION_SCHEMA)
+        self.memory = ArrivalMemory(
+            folder / "seen", f"{POSITION_SCHEMA}, message binary", "message", within_seconds
         )
         self._within_seconds = within_seconds
 
@@ -80,26 +108,30 @@ class ResendFilter(MicroBatchJob):
             F.unix_micros("created_at").cast("string"),
             F.col("record_key"),
             F.col("record_value"),
-        )
+        ).alias("message")
         dated = rows.where(F.col("created_at").isNotNull())
-        sightings = self._memory.recall(
-            dated.select(*POSITION, "arrived_at", message.alias("message")), batch_id
-        )
-        resends = self._resends.write(find_resends(sightings, self._within_seconds), batch_id)
-        self._kept.write(rows.join(resends, POSITION, "left_anti"), batch_id)
-        if batch_id > 0:
-            earlier = sightings.where("not is_new")
-            self._withdrawn.write(resends.join(earlier, POSITION, "left_semi"), batch_id)
+        self.memory.remember(dated.select(*POSITION, "arrived_at", message), batch_id)
+        if self.is_live or batch_id == 0:
+            self.settle(quiet=False)
+            resends = self.findings.read_newest()
+        else:
+            resends = materialize(self.compare(self.memory.since(batch_id)))
+        self._kept.write(lookup(rows, resends, POSITION, "left_anti"), batch_id)
+
+    def compare(self, rows: DataFrame) -> DataFrame:
+        return find_resends(rows, self._within_seconds)
 
     def records(self) -> DataFrame:
         """Return the kept records whole."""
-        return self._kept.read().join(self._withdrawn.read(), POSITION, "left_anti")
+        resends, unsettled = self.findings.read(), self.unsettled_findings()
+        resends = resends if unsettled is None else resends.union(materialize(unsettled))
+        return lookup(self._kept.read(), resends, POSITION, "left_anti")
 
     def result(self) -> DataFrame:
         return self.records().select(*POSITION, "arrived_at")
 
 
-class RelayMatch(MicroBatchJob):
+class RelayMatch(MatchingJob):
     """Finds for each socket line the first topic record that repeated it shortly afterwards.
 
     A stream-stream join would pair every line with every equal record. Here each line finds only
@@ -110,13 +142,12 @@ class RelayMatch(MicroBatchJob):
 
     def __init__(self, folder: Folder, within_seconds: int = 10):
         super().__init__(folder)
-        self._memory = ArrivalMemory(
-            folder / "seen",
-            f"line_id bigint, {POSITION_SCHEMA}, arrived_at timestamp, content binary",
-            within_seconds,
+        line_or_record = f"line_id bigint, {POSITION_SCHEMA}"
+        self.memory = ArrivalMemory(
+            folder / "seen", f"{line_or_record}, content binary", "content", within_seconds
         )
-        self._matches = MergeTable(
-            folder / "matches", f"line_id bigint, {POSITION_SCHEMA}, delay_us bigint", self._best
+        self.findings = MergeTable(
+            folder / "matches", f"{line_or_record}, delay_us bigint", self._best
         )
         self._within_seconds = within_seconds
 
@@ -132,12 +163,15 @@ class RelayMatch(MicroBatchJob):
         )
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        near, is_line = self._memory.recall(rows, batch_id), F.col("line_id").isNotNull()
-        relays = first_relays(near.where(is_line), near.where(~is_line), self._within_seconds)
-        self._matches.add(relays, batch_id)
+        self.memory.remember(rows, batch_id)
+
+    def compare(self, rows: DataFrame) -> DataFrame:
+        is_line = F.col("line_id").isNotNull()
+        return first_relays(rows.where(is_line), rows.where(~is_line), self._within_seconds)
 
     def result(self) -> DataFrame:
-        return self._matches.read()
+        matches, unsettled = self.findings.read(), self.unsettled_findings()
+        return matches if unsettled is None else self._best(matches.unionByName(unsettled))
 
     def _best(self, matches: DataFrame) -> DataFrame:
         match = F.when(F.col("delay_us").isNotNull(), F.struct(*self._MATCH))

@@ -15,14 +15,14 @@ from tallymark.operators.words import add_counts
 from tallymark.schemas import PARTITION, POSITION, TOPIC_RECORDS
 from tallymark.sinks.batch_tables import BatchLog, MergeTable
 from tallymark.sinks.callbacks import Sink
-from tallymark.sinks.console import PREVIEW_ROWS, print_previews
-from tallymark.streaming.job import FoldJob, MicroBatchJob, StreamJob
+from tallymark.sinks.console import PREVIEW_ROWS
+from tallymark.streaming.job import FoldJob, MicroBatchJob, PreviewJob, StreamJob
 
 POSITION_SCHEMA = "topic string, partition_id bigint, record_offset bigint"
 DECODED_SCHEMA = f"{POSITION_SCHEMA}, key_text string, value_text string"
 
 
-class RecordPrinter(FoldJob):
+class RecordPrinter(PreviewJob):
     """Traces every record and prints the first key-value pairs of each one-second batch.
 
     The trace is a table that executors write; only the previews reach the console.
@@ -34,24 +34,25 @@ class RecordPrinter(FoldJob):
     reads_twice = True
 
     def __init__(self, folder: Folder, preview_rows: int = PREVIEW_ROWS):
-        super().__init__(folder)
+        super().__init__(folder, preview_rows)
         self.trace = BatchLog(folder / "trace", POSITION_SCHEMA)
-        self._preview_rows = preview_rows
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        _, previews = side_by_side(
+        side_by_side(
             rows.sparkSession,
             lambda: self.trace.write(rows.select(*POSITION), batch_id),
             lambda: self.table.add(self.summarise(rows), batch_id),
         )
-        print_previews(previews, "row_no", "key_text", "value_text")
+
+    def previews(self, summaries: DataFrame) -> DataFrame:
+        return summaries.selectExpr("batch_start", "row_no AS rank_no", "key_text", "value_text")
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         first = self.merge(rows.select("*", batch_start(LINE_BATCH)))
         return decode(first, "batch_start", "row_no")
 
     def merge(self, summaries: DataFrame) -> DataFrame:
-        return top_n(summaries, ["batch_start"], POSITION, self._preview_rows, "row_no")
+        return top_n(summaries, ["batch_start"], POSITION, self.preview_rows, "row_no")
 
 
 class RecordDecoder(MicroBatchJob):

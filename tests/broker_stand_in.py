@@ -1,6 +1,7 @@
 """A stream source with the Kafka connector's options, rows and offsets, and no broker behind it.
 
-It serves one topic. The option `log` holds its made-up messages as JSON: values by partition.
+It serves one topic. The option `log` holds its made-up messages as JSON: values by partition. A
+null stands for a message that retention has removed, or for a transaction marker.
 """
 
 import json
@@ -28,9 +29,20 @@ class _Reader(DataSourceStreamReader):
         self.log = json.loads(options["log"])
 
     def initialOffset(self):
+        """Like the connector, refuse a start that omits a partition or lies outside its log."""
+        earliest = {
+            number: next((at for at, value in enumerate(values) if value is not None), len(values))
+            for number, values in self.log.items()
+        }
         if self.start == "earliest":
-            return {self.topic: dict.fromkeys(self.log, 0)}
-        return json.loads(self.start)
+            return {self.topic: earliest}
+        asked = json.loads(self.start).get(self.topic, {})
+        if set(asked) != set(self.log):
+            raise ValueError("startingOffsets must name all partitions and no others")
+        starts = {number: earliest[number] if at == -2 else at for number, at in asked.items()}
+        if not all(earliest[n] <= at <= len(self.log[n]) for n, at in starts.items()):
+            raise ValueError("a start offset is out of range")
+        return {self.topic: starts}
 
     def latestOffset(self):
         return {self.topic: {number: len(values) for number, values in self.log.items()}}
@@ -44,5 +56,5 @@ class _Reader(DataSourceStreamReader):
     def read(self, partition):
         number, start, stop = partition.value
         for offset in range(start, stop):
-            value = self.log[number][offset].encode()
-            yield None, value, self.topic, int(number), offset, datetime.now(UTC), 0
+            if (value := self.log[number][offset]) is not None:
+                yield None, value.encode(), self.topic, int(number), offset, datetime.now(UTC), 0

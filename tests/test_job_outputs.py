@@ -12,8 +12,8 @@ from tallymark.operators.records import flag_unfit
 from tallymark.plans import ledger, records, text
 from tallymark.schemas import POSITION, SOCKET_LINES, TOPIC_RECORDS
 from tallymark.sinks.callbacks import each_partition, each_row
-from tallymark.sinks.database import embedded_database
-from tallymark.sinks.ledger import ParquetLedger
+from tallymark.sinks.database import DatabaseLedger, embedded_database
+from tallymark.sinks.ledger import LEDGER_COLUMNS, ParquetLedger
 from tallymark.sinks.word_index import WordIndex
 from tallymark.sources.tables import read_table, stream_table
 from tallymark.sources.topics import RecordReplay
@@ -26,8 +26,12 @@ from tests.support import assert_matches_sql, dicts, frame, physical_plan, table
 
 
 def feed(job, *micro_batches, schema=TOPIC_RECORDS) -> None:
+    """Hand a job micro-batches as a live stream would that then goes quiet."""
+    job.is_live = True
     for batch_id, rows in enumerate(micro_batches):
         job.process(frame(job.folder.spark, rows, schema).select(*job.columns), batch_id)
+        job.settle(quiet=False)
+    job.settle(quiet=True)
 
 
 def test_line_counter_prints_ten_words_of_every_batch(folder, capsys):
@@ -137,8 +141,8 @@ def test_silence_is_raised_once_and_before_the_partition_resumes(folder):
         [record(1, 90)],
     )
     assert job.alerts.read().count() == 1
-    raised = job.alerts.read_batches([1]).select("partition_id", "resumed_at", "silence_us")
-    assert tuples(raised) == [(0, None, 61_000_000)]
+    raised = job.alerts.read().select("micro_batch", "partition_id", "resumed_at", "silence_us")
+    assert tuples(raised) == [(1, 0, None, 61_000_000)]
     assert [row["resumed_at"] for row in dicts(job.result())] == [moment(90)]
 
 
@@ -150,6 +154,28 @@ def test_a_late_record_raises_the_old_silence_that_follows_it(folder):
     assert sorted(raised) == [moment(0), moment(200), moment(510)]
 
 
+def test_a_record_that_fills_a_silence_retracts_its_alert(folder):
+    job = SilenceAlerts(folder)
+    feed(job, [record(0, 0), record(3, 300)], [record(4, 310)], [record(1, 50)])
+    changes = [(row["silent_from"], row["retracted"]) for row in dicts(job.alerts.read())]
+    assert sorted(changes) == [(moment(0), False), (moment(0), True), (moment(50), False)]
+    assert tuples(job.standing()) == tuples(job.result())
+
+
+def test_a_live_batch_that_comes_in_two_portions_is_printed_once_and_whole(folder, capsys):
+    texts = [(0, "a a b"), (0.5, "b b b a"), (1, "c"), (0.9, "late")]
+    lines = [[(n, 0, moment(seconds), text)] for n, (seconds, text) in enumerate(texts)]
+    feed(LineWordCount(folder), *lines, schema=SOCKET_LINES)
+    LineWordCount(folder).settle(quiet=True)
+    assert capsys.readouterr().out.splitlines() == [
+        "--- batch 2025-03-11 00:00:00 UTC ---",
+        "('b', 4)",
+        "('a', 3)",
+        "--- batch 2025-03-11 00:00:01 UTC ---",
+        "('c', 1)",
+    ]
+
+
 def test_history_restores_the_ledger_of_a_past_moment(spark, odd_dir):
     restored = valid_at(ledger.ledger_history(spark, odd_dir), F.lit(moment(20)))
     written = read_table(spark, odd_dir, "consumed_ranges").where(F.col("stored_at") <= moment(20))
@@ -157,7 +183,8 @@ def test_history_restores_the_ledger_of_a_past_moment(spark, odd_dir):
     assert tuples(restored.select(*expected.columns)) == tuples(expected) != []
 
 
-def test_rollback_leaves_the_ledger_as_it_stood(spark, folder, tmp_path):
+@pytest.mark.parametrize("in_database", [False, True])
+def test_rollback_moves_exactly_what_it_reports(spark, folder, tmp_path, in_database):
     def write(partition, offset, seconds):
         return 1, moment(seconds), "t", partition, 0, offset, moment(seconds)
 
@@ -166,9 +193,15 @@ def test_rollback_leaves_the_ledger_as_it_stood(spark, folder, tmp_path):
         "consumed_ranges": [write(0, 5, 0), write(0, 9, 1), write(1, 7, 1), write(2, 7, 1)],
     }
     tables["consumed_ranges"].append(write(3, 8, -1))
-    ledger.ledger_rollback(spark, write_tables(tmp_path / "data", tables), output=folder.path)
-    stored = ParquetLedger(folder / "ledger").read()
-    assert tuples(stored) == [("t", 0, 5), ("t", 1, 2), ("t", 3, 8), ("t", 4, 3)]
+    stored = ParquetLedger(folder)
+    if in_database:
+        stored = DatabaseLedger(spark, embedded_database(spark))
+    offsets = [("t", 0, 11), ("t", 1, 7), ("t", 2, 7), ("t", 3, 50), ("t", 4, 3)]
+    stored.upsert(frame(spark, offsets, "topic string, partition_id long, ledger_offset long"))
+
+    report = ledger.ledger_rollback(spark, write_tables(tmp_path / "data", tables), ledger=stored)
+    assert tuples(report) == [("t", 0, 11, 5, 1), ("t", 1, 7, 2, 1), ("t", 2, 7, None, 1)]
+    assert tuples(stored.read()) == [("t", 0, 5), ("t", 1, 2), ("t", 3, 50), ("t", 4, 3)]
 
 
 def test_matching_lines_are_written_as_text(spark, folder, odd_dir):
@@ -197,8 +230,15 @@ def test_ledger_jobs_store_what_they_report_and_can_be_repeated(spark, folder, o
 
 def test_database_upsert_can_be_repeated(spark, odd_dir):
     database = embedded_database(spark)
-    first, second = (
-        ledger.ledger_database_upsert(spark, odd_dir, database).drop("previous_offset", "action")
-        for _ in range(2)
-    )
+    first, second = (ledger.ledger_database_upsert(spark, odd_dir, database) for _ in range(2))
     assert tuples(second) == tuples(first)
+
+
+@pytest.mark.parametrize(
+    "name", ["ledger_monotonic", "ledger_reset_to_time", "ledger_partition_sync"]
+)
+def test_ledger_jobs_work_on_a_database(spark, odd_dir, name):
+    stored = DatabaseLedger(spark, embedded_database(spark))
+    report = getattr(ledger, name)(spark, odd_dir, ledger=stored)
+    assert_matches_sql(report, getattr(ledger, f"{name.upper()}_SQL"), odd_dir)
+    assert tuples(stored.read()) == tuples(report.select(*LEDGER_COLUMNS).dropna())

@@ -34,6 +34,21 @@ def test_kafka_starts_at_the_ledgers_offsets_for_its_own_topics(spark):
     assert json.loads(options["startingOffsets"]) == {"a": {"0": 2**40, "1": -2}}
 
 
+def test_kafka_starts_at_the_earliest_offsets_from_an_empty_ledger(spark):
+    source = KafkaTopics("broker.invalid:9092", ["a"])
+    ledger = frame(spark, [], "topic string, partition_id long, ledger_offset long")
+    assert source.reader_options(source.resume_points(ledger))["startingOffsets"] == "earliest"
+
+
+def test_kafka_ranges_are_read_from_the_connectors_checkpoint(folder):
+    (folder / "sources/0/0").write_text('\0v1\n{"a":{"0":3}}')
+    metadata = json.dumps({"batchTimestampMs": int(moment(7).timestamp() * 1_000)})
+    (folder / "offsets/4").write_text(f'v1\n{metadata}\n{{"a":{{"0":9,"1":2}}}}')
+    ranges = dicts(KafkaTopics("broker.invalid:9092", ["a"]).reported_ranges(folder, 4))
+    expected = [("a", 0, 3, 9, moment(5)), ("a", 1, 2, 2, moment(5))]
+    assert [tuple(row.values()) for row in ranges] == expected
+
+
 def test_kafka_messages_become_topic_records(spark):
     messages = [(None, b"\xff", "t", 3, kind, moment(), kind) for kind in (0, 1)]
     records = require_schema(from_kafka(frame(spark, messages, KAFKA_SCHEMA)), TOPIC_RECORDS)
