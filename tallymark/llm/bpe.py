@@ -27,7 +27,6 @@ AGREEING_IDS = 16
 _FIRST_WINDOW = 128
 _BYTES_PER_STEP = 2**22
 _LEAVES = "doc_id long, digest string, copies long, leaf_no long, text string"
-_JOINED = "doc_id long, copies long, ids binary"
 
 
 class Encoded(NamedTuple):
@@ -38,21 +37,43 @@ class Encoded(NamedTuple):
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str, leaf_characters: int = LEAF_CHARACTERS
+    documents: DataFrame,
+    tokenizer_path: str,
+    leaf_characters: int = LEAF_CHARACTERS,
+    decode: bool = False,
 ) -> DataFrame:
     """Return per row `doc_id`, `n_tokens` and `ids`, as little-endian unsigned 32-bit integers.
 
     The ids are those that the `tokenizers` library gives the whole text without special tokens,
-    truncation or padding. A text that is a single leaf is encoded where it is read. A null text is
-    empty and has no ids. Every row gives one row, also if its id is null or repeated; other columns
-    are ignored.
+    truncation or padding. A text that is a single leaf is encoded where it is read. With `decode`,
+    the same tasks also add what `decode_documents` would, which spares a worker process per core.
+
+    A null text is empty and has no ids. Every row gives one row, also if its id is null or repeated;
+    other columns are ignored.
     """
     if leaf_characters < 1:
         raise ValueError("a leaf needs one character or more")
     spark = documents.sparkSession
     tokenizer, texts = SharedTokenizer(spark, tokenizer_path), identified_texts(documents)
+    results = "ids binary, decoded string" if decode else "ids binary"
+
+    def with_results(rows: pa.RecordBatch | pa.Table, ids: pa.Array) -> pa.RecordBatch | pa.Table:
+        rows = rows.append_column("ids", ids)
+        return rows.append_column("decoded", _decode(tokenizer, ids)) if decode else rows
+
+    def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids in _encode(tokenizer, batches):
+            yield with_results(rows.drop_columns("text"), ids)
+
+    def encode_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids in _encode(tokenizer, batches):
+            yield rows.append_column("ids", ids)
+
+    def join_leaves(leaves: pa.Table) -> pa.Table:
+        return with_results(leaves.select(["doc_id", "copies"])[:1], _joined(tokenizer, leaves))
+
     is_long = F.length("text") > leaf_characters
-    short = _with_ids(texts.where(~is_long), ["doc_id"], tokenizer)
+    short = texts.where(~is_long).mapInArrow(encode_whole, f"doc_id long, {results}")
     joined = (
         texts.where(is_long)
         .groupBy("doc_id", "text")
@@ -60,14 +81,14 @@ def encode_documents(
         .select("doc_id", F.sha2("text", 256).alias("digest"), "copies", "text")
         .mapInArrow(partial(_split, leaf_characters), _LEAVES)
         .repartition(shuffle_tasks(spark), "doc_id", "digest", "leaf_no")
-        .transform(lambda leaves: _with_ids(leaves, leaves.columns, tokenizer))
+        .mapInArrow(encode_leaves, f"{_LEAVES}, ids binary")
         .groupBy("doc_id", "digest")
-        .applyInArrow(lambda leaves: _join_leaves(tokenizer, leaves), _JOINED)
+        .applyInArrow(join_leaves, f"doc_id long, copies long, {results}")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("doc_id", "ids")
+        .select(*short.columns)
     )
     n_tokens = F.expr(f"octet_length(ids) div {ID_TYPE.itemsize}")
-    return short.union(joined).select("doc_id", n_tokens.alias("n_tokens"), "ids")
+    return short.union(joined).select("doc_id", n_tokens.alias("n_tokens"), *short.columns[1:])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -124,15 +145,11 @@ def _common_start(a: np.ndarray, b: np.ndarray) -> int:
     return int(differences[0]) if len(differences) else shorter
 
 
-def _with_ids(texts: DataFrame, keep: list[str], tokenizer: SharedTokenizer) -> DataFrame:
-    """Encode `text` once; as a column function, Spark would repeat it for each use of the ids."""
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in portions(batches, "text", _BYTES_PER_STEP):
-            ids = packed(*tokenizer.encoder().encode(rows["text"]))
-            yield rows.select(keep).append_column("ids", ids)
-
-    return texts.mapInArrow(encode, f"{texts.select(keep).schema.toDDL()}, ids binary")
+def _encode(
+    tokenizer: SharedTokenizer, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    for rows in portions(batches, "text", _BYTES_PER_STEP):
+        yield rows, packed(*tokenizer.encoder().encode(rows["text"]))
 
 
 def _decode(tokenizer: SharedTokenizer, cells: pa.Array) -> pa.Array:
@@ -153,9 +170,7 @@ def _split(leaf_characters: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield owners.append_column("leaf_no", leaf_nos).append_column("text", texts)
 
 
-def _join_leaves(tokenizer: SharedTokenizer, leaves: pa.Table) -> pa.Table:
+def _joined(tokenizer: SharedTokenizer, leaves: pa.Table) -> pa.Array:
     rows = leaves.sort_by("leaf_no").to_pylist()
     encoded = [Encoded(row["text"], np.frombuffer(row["ids"], ID_TYPE)) for row in rows]
-    ids = concatenate(encoded, tokenizer.encoder().encode_one).ids
-    joined = leaves.select(["doc_id", "copies"])[:1]
-    return joined.append_column("ids", pa.array([ids.tobytes()]))
+    return pa.array([concatenate(encoded, tokenizer.encoder().encode_one).ids.tobytes()])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.folders import output_folder
-from tallymark.llm.bpe import decode_documents, encode_documents
+from tallymark.llm.bpe import encode_documents
 from tallymark.llm.embedding_dedup import ProjectionDedup
 from tallymark.llm.jaccard import JaccardJoin
 from tallymark.llm.licenses import scan_licenses
@@ -52,7 +52,7 @@ def standard_mix(documents: DataFrame) -> Mix:
 def encoded_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode documents; returns the `ids` and a digest each of them and of their text."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return decode_documents(encode_documents(documents, path), path).select(
+    return encode_documents(documents, path, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
