@@ -28,8 +28,7 @@ from tallymark.llm.tiles import (
     FINDINGS,
     Findings,
     Tiles,
-    assign_blocks,
-    compare_tiles,
+    compare_around_cores,
     components_of,
     summed_findings,
 )
@@ -140,14 +139,8 @@ class ProjectionDedup:
             .withColumn("in_core", F.coalesce(in_core, F.lit(False)))
             .drop("centre")
         )
-        core = members.where("in_core").select("group", "id", "copies")
-        totals = core.groupBy("group").agg(F.min("id").alias("root"), F.sum("copies").alias("n"))
-        within_core = splittable_join(core, totals, ["group"]).select(
-            "id", "root", (F.col("n") - F.col("copies")).alias("n_links")
-        )
-        blocks = assign_blocks(members, F.lit(1), self.block_vectors, F.col("in_core"))
-        with_others = compare_tiles(blocks, partial(_compare_tiles, self.threshold))
-        return summed_findings(materialize(within_core.union(with_others)))
+        compare = partial(_compare_tiles, self.threshold)
+        return summed_findings(compare_around_cores(members, F.lit(1), self.block_vectors, compare))
 
 
 def _centres(members: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@
 3. Only the texts of neighbourhoods are fetched. Their pairs are pruned in the same way, and those
    that are left are verified on their whole shingle sets.
 
-No pair is ever a row, so a group of near copies costs comparisons but hardly any shuffle.
+No pair is ever a row. In a crowd of near copies, both steps skip the pairs within its core, so only
+the members that stray far from its consensus cost a comparison with each of the others.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +22,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallymark.folders import materialize
-from tallymark.llm.batches import offsets_of, portions, unpacked
+from tallymark.llm.batches import offsets_of, portions, ranges, spans, unpacked
 from tallymark.llm.minhash import N_HASHES, BayesianPruner, MinHasher, band_width, shingles
 from tallymark.llm.tables import identified_texts
 from tallymark.llm.tiles import (
     Findings,
     Tiles,
     assign_blocks,
-    compare_tiles,
+    compare_groups,
     components_of,
     summed_findings,
 )
@@ -35,8 +37,12 @@ from tallymark.operators.joins import lookup, splittable_join
 
 _SKETCHES = "id long, text_hash long, fingerprint binary, size long, signature binary"
 _TEXT_BYTES_PER_STEP = 2**22
+_SHINGLES_PER_STEP = 2**20
+# A shingle that more than this share of a task's rows have is kept as one bit of each row.
+_COMMON_SHARE = 1 / 16
+_ROUNDING_MARGIN = 1e-6
 # However short its text, a row takes this much of a block, which also bounds the block's rows.
-_LEAST_LOAD = 1_000
+_LEAST_LOAD = 500
 
 
 @dataclass(frozen=True)
@@ -113,19 +119,20 @@ class JaccardJoin:
         buckets = sets.select("id", F.explode(F.array(*bands)).alias("group"))
         # Signatures are attached only now, when the many buckets of a single row are gone.
         blocks = assign_blocks(buckets, F.lit(1), self.block_signatures)
-        screen = partial(_screen, BayesianPruner(self.threshold, self.tolerance))
-        return components_of(compare_tiles(blocks.join(sets["id", "signature"], "id"), screen))
+        signed = blocks.join(sets["id", "copies", "signature"], "id")
+        screening = _Screening(BayesianPruner(self.threshold, self.tolerance))
+        return components_of(compare_groups(signed, F.lit(1), self.block_signatures, screening))
 
     def _verified_links(
         self, texts: DataFrame, sets: DataFrame, neighbourhoods: DataFrame
     ) -> DataFrame:
         members = neighbourhoods.join(sets["id", "text_hash", "size", "copies"], "id")
         load = F.least(F.greatest("size", F.lit(_LEAST_LOAD)), F.lit(self.block_shingles))
-        blocks = materialize(assign_blocks(members, load, self.block_shingles).drop("size"))
+        blocks = materialize(assign_blocks(members, load, self.block_shingles))
         with_texts = lookup(texts, blocks, ["id", "text_hash"], "inner").distinct()
         pruner = BayesianPruner(self.threshold, self.tolerance)
-        verify = partial(_verify, self.n_words, self.threshold, MinHasher(self.seed), pruner)
-        return summed_findings(compare_tiles(with_texts, verify))
+        verification = _Verification(self.n_words, self.threshold, MinHasher(self.seed), pruner)
+        return summed_findings(compare_groups(with_texts, load, self.block_shingles, verification))
 
 
 def _sign(
@@ -144,45 +151,106 @@ def _sign(
         )
 
 
-def _screen(pruner: BayesianPruner, tiles: Tiles, findings: Findings) -> None:
-    """Connect the rows that may be similar. Pairs that are connected already need no look."""
-    signatures, _ = unpacked(tiles.rows["signature"].combine_chunks(), np.uint8)
-    signatures = signatures.reshape(-1, N_HASHES)
-    for left, right in tiles.pairs():
-        apart = findings.apart(left, right)
-        findings.connect(*pruner.survivors(signatures, left[apart], right[apart]))
-
-
-def _verify(
-    n_words: int,
-    threshold: float,
-    hasher: MinHasher,
-    pruner: BayesianPruner,
-    tiles: Tiles,
-    findings: Findings,
-) -> None:
-    sets = [shingles(text, n_words) for text in tiles.rows["text"].to_pylist()]
-    signatures = np.stack([hasher.sign(hashes) for hashes in sets])
-    sizes, copies = np.array([len(hashes) for hashes in sets]), tiles.column("copies")
-    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(codes, offsets_of(sizes)[1:-1])
-    for pairs in tiles.pairs():
-        left, right = pruner.survivors(signatures, *pairs)
-        shared = _overlaps(sets, sizes, len(distinct), left, right)
-        similar = shared / (sizes[left] + sizes[right] - shared) >= threshold
-        findings.link(left[similar], right[similar], copies)
-
-
-def _overlaps(
-    sets: list[np.ndarray], sizes: np.ndarray, n_codes: int, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """Count the shingles that each pair shares, marking a left row's once for all its partners."""
-    marked, shared = np.zeros(n_codes, bool), np.empty(len(left), np.int64)
-    for row, start, n in zip(*np.unique(left, return_index=True, return_counts=True), strict=True):
-        partners = right[start : start + n]
-        marked[sets[row]] = True
-        hits = marked.take(np.concatenate([sets[partner] for partner in partners.tolist()]))
-        starts = offsets_of(sizes[partners])[:-1]
-        shared[start : start + n] = np.add.reduceat(hits, starts, dtype=np.int64)
-        marked[sets[row]] = False
-    return shared
+@dataclass(frozen=True)
+class _Screening:
+    """Connects the rows of a bucket that may be similar, by their signatures alone."""
+
+    pruner: BayesianPruner
+    column = "signature"
+
+    def compare(self, tiles: Tiles, findings: Findings) -> None:
+        signatures = _signature_matrix(tiles.rows["signature"].combine_chunks())
+        for left, right in tiles.pairs():
+            apart = findings.apart(left, right)
+            findings.connect(*self.pruner.survivors(signatures, left[apart], right[apart]))
+
+    def centre_of(self, values: pa.Array) -> bytes:
+        return bytes(np.bincount(place).argmax() for place in _signature_matrix(values).T)
+
+    def in_core(self, values: pa.Array, centres: pa.Array) -> np.ndarray:
+        """Rows that may be similar to the centre are connected through it."""
+        both = np.vstack([_signature_matrix(values), _signature_matrix(centres)])
+        rows = np.arange(len(values))
+        return np.isin(rows, self.pruner.survivors(both, rows, rows + len(rows))[0])
+
+
+def _signature_matrix(cells: pa.Array) -> np.ndarray:
+    return unpacked(cells, np.uint8)[0].reshape(-1, N_HASHES)
+
+
+@dataclass(frozen=True)
+class _Verification:
+    """Links the rows of a neighbourhood that survive pruning and whose texts reach the threshold."""
+
+    n_words: int
+    threshold: float
+    hasher: MinHasher
+    pruner: BayesianPruner
+    column = "text"
+
+    def compare(self, tiles: Tiles, findings: Findings) -> None:
+        sets = list(self._sets(tiles.rows["text"]))
+        signatures = np.stack([self.hasher.sign(hashes) for hashes in sets])
+        sizes, overlaps = np.array([len(hashes) for hashes in sets]), _Overlaps(sets)
+        for pairs in tiles.pairs():
+            left, right = self.pruner.survivors(signatures, *pairs)
+            shared = overlaps.count(left, right)
+            similar = shared / (sizes[left] + sizes[right] - shared) >= self.threshold
+            findings.link(left[similar], right[similar], tiles.column("copies"))
+
+    def centre_of(self, values: pa.Array) -> bytes:
+        hashes, n_texts = np.unique(np.concatenate(list(self._sets(values))), return_counts=True)
+        return hashes[2 * n_texts > len(values)].tobytes()
+
+    def in_core(self, values: pa.Array, centres: pa.Array) -> np.ndarray:
+        """Tell which sets are sure to reach the threshold t with one another.
+
+        Two sets that together lack m shingles of a centre of c, and add a, have a similarity of at
+        least (c - m) / (c + a). That reaches t if each keeps its own m + t·a within (1 - t)·c / 2.
+        """
+        close = []
+        for hashes, cell in zip(self._sets(values), centres, strict=True):
+            centre = np.frombuffer(cell.as_py(), np.uint64)
+            shared = len(np.intersect1d(hashes, centre, assume_unique=True))
+            deviation = len(centre) - shared + self.threshold * (len(hashes) - shared)
+            close.append(deviation + _ROUNDING_MARGIN <= (1 - self.threshold) * len(centre) / 2)
+        return np.array(close, bool)
+
+    def _sets(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+        return (shingles(text.as_py(), self.n_words) for text in texts)
+
+
+class _Overlaps:
+    """Counts exactly the shingles that pairs of sets share.
+
+    Common shingles are bits, 64 to a comparison; rare ones are lists; those of one set alone are
+    dropped. Among near copies that leaves a few words and very short lists.
+    """
+
+    def __init__(self, sets: list[np.ndarray]):
+        owners = np.repeat(np.arange(len(sets)), [len(hashes) for hashes in sets])
+        _, codes, n_sets = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = n_sets > max(1, _COMMON_SHARE * len(sets))
+        bits = np.zeros((len(sets), -(-common.sum() // 64) * 64), bool)
+        bits[owners[common[codes]], (np.cumsum(common) - 1)[codes[common[codes]]]] = True
+        self._words = np.packbits(bits.ravel()).view(np.uint64).reshape(len(sets), -1)
+
+        rare = ((n_sets > 1) & ~common)[codes]
+        self._codes, self._lengths = codes[rare], np.bincount(owners[rare], minlength=len(sets))
+        self._starts, self._marked = offsets_of(self._lengths), np.zeros(len(n_sets), bool)
+
+    def count(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Count for pairs in the order of `left`, whose list is marked once for all its partners."""
+        shared = np.zeros(len(left), np.int64)
+        for start, stop in spans(np.full(len(left), self._words.shape[1]), _SHINGLES_PER_STEP):
+            both = self._words.take(left[start:stop], 0) & self._words.take(right[start:stop], 0)
+            shared[start:stop] = np.bitwise_count(both).sum(axis=1)
+        for start, stop in pairwise([*np.flatnonzero(np.diff(left, prepend=-1)), len(left)]):
+            own = self._codes[self._starts[left[start]] : self._starts[left[start] + 1]]
+            if len(own):
+                lengths = self._lengths[right[start:stop]]
+                self._marked[own] = True
+                hits = self._marked[self._codes[ranges(self._starts[right[start:stop]], lengths)]]
+                shared[start:stop] += np.diff(offsets_of(hits)[offsets_of(lengths)])
+                self._marked[own] = False
+        return shared

@@ -3,9 +3,13 @@
 A group is dealt into blocks, and a *tile* is a block against itself or against another block. Most
 groups are a single tile; a huge one becomes many, spread over the cluster. Pairs exist only as
 array indices inside a task: what leaves it is a count and at most one link for each row.
+
+Tiles grow with the square of a group. So a crowd of near copies has a *core*: the rows that lie so
+close to its centre that any two of them must be linked. Those are counted, not compared.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -127,10 +131,9 @@ def compare_tiles(blocks: DataFrame, compare: Callable[[Tiles, Findings], None])
             compare(Tiles(rows), findings)
             yield findings.report()
 
-    partner = F.explode(F.sequence(F.lit(0), F.col("n_partner_blocks") - 1))
     return materialize(
         blocks.where("n_partner_blocks > 0")
-        .withColumn("partner", partner)
+        .withColumn("partner", F.explode(_partner_blocks()))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
         .drop("partner", "n_partner_blocks")
@@ -141,6 +144,68 @@ def compare_tiles(blocks: DataFrame, compare: Callable[[Tiles, Findings], None])
     )
 
 
+def compare_around_cores(
+    members: DataFrame, load: Column, block_load: int, compare: Callable[[Tiles, Findings], None]
+) -> DataFrame:
+    """Return the `FINDINGS` of stored `members` that have `copies` and know if they are `in_core`."""
+    core = members.where("in_core").select("group", "id", "copies")
+    totals = core.groupBy("group").agg(F.min("id").alias("root"), F.sum("copies").alias("n"))
+    within_core = splittable_join(core, totals, ["group"]).select(
+        "id", "root", (F.col("n") - F.col("copies")).alias("n_links")
+    )
+    blocks = assign_blocks(members, load, block_load, F.col("in_core"))
+    return materialize(within_core).union(compare_tiles(blocks, compare))
+
+
+class Comparison(Protocol):
+    """How rows are compared by one `column`: with one another, and with a crowd's centre."""
+
+    column: str
+
+    def compare(self, tiles: Tiles, findings: Findings) -> None: ...
+
+    def centre_of(self, values: pa.Array) -> bytes: ...
+
+    def in_core(self, values: pa.Array, centres: pa.Array) -> np.ndarray: ...
+
+
+def compare_groups(
+    blocks: DataFrame, load: Column, block_load: int, comparison: Comparison
+) -> DataFrame:
+    """Return the `FINDINGS` of rows that have their blocks, sparing large groups their cores.
+
+    The centre of such a group is that of its first block, a random part of it. It decides only
+    which pairs need no look.
+    """
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        centre = comparison.centre_of(block[comparison.column].combine_chunks())
+        return block.select(["group", "n_partner_blocks"])[:1].append_column("centre", [[centre]])
+
+    @F.arrow_udf("boolean")
+    def in_core(values: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array(comparison.in_core(values, centres))
+
+    blocks, is_crowd = materialize(blocks), F.col("n_partner_blocks") > 1
+    findings, crowds = compare_tiles(blocks.where(~is_crowd), comparison.compare), blocks[is_crowd]
+    if crowds.isEmpty():
+        return findings
+    first_blocks = crowds.groupBy("group").agg(F.min("block").alias("block"))
+    centres = (
+        crowds.join(first_blocks, ["group", "block"], "semi")
+        .groupBy("group")
+        .applyInArrow(centre_of, "group long, n_partner_blocks int, centre binary")
+        .select("group", "centre", F.explode(_partner_blocks()).alias("block"))
+    )
+    members = materialize(
+        crowds.repartition(shuffle_tasks(blocks.sparkSession), "group", "block")
+        .join(centres, ["group", "block"])
+        .withColumn("in_core", in_core(comparison.column, "centre"))
+        .drop("centre", "block", "n_partner_blocks")
+    )
+    return findings.union(compare_around_cores(members, load, block_load, comparison.compare))
+
+
 def components_of(findings: DataFrame) -> DataFrame:
     """Merge the forests of all tasks: returns each connected `id` with its `group`, the lowest id."""
     edges = findings.select(F.col("id").alias("node"), F.col("root").alias("neighbour"))
@@ -154,6 +219,10 @@ def summed_findings(findings: DataFrame) -> DataFrame:
     return totals.join(components_of(findings), "id")
 
 
+def _partner_blocks() -> Column:
+    return F.sequence(F.lit(0), F.col("n_partner_blocks") - 1)
+
+
 def _tile_bounds(rows: pa.Table) -> np.ndarray:
     keys = [rows[name].to_numpy() for name in _TILE_KEY]
     changes = np.flatnonzero(np.any([key[1:] != key[:-1] for key in keys], axis=0)) + 1

@@ -4,9 +4,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallymark.llm import jobs
+from tallymark.llm import jobs, tiles
 from tallymark.llm.jaccard import JaccardJoin
 from tallymark.llm.minhash import BayesianPruner, MinHasher, posterior, shingles
+from tallymark.llm.tiles import compare_tiles
 from tests.llm.corpora import brute_force_groups, documents, edited, prose
 from tests.support import same_rows, table_rows
 
@@ -55,6 +56,21 @@ def test_crowds_chains_and_odd_rows_in_many_tiles(huge_spark):
     assert same_rows(join.classes(given), brute_force(dict(rows)))
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    rng, compared = random.Random(2), []
+    base = prose(rng, 300)
+    rows = [(n, edited(rng, base, 2)) for n in range(3_000)]
+
+    def counting(blocks, compare):
+        compared.append(blocks.agg({"n_partner_blocks": "sum"}).first()[0] or 0)
+        return compare_tiles(blocks, compare)
+
+    monkeypatch.setattr(tiles, "compare_tiles", counting)
+    result = JaccardJoin(block_signatures=100).classes(documents(spark, rows))
+    assert same_rows(result, [(n, 0, 2_999, n == 0) for n, _ in rows])
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin().classes(documents(spark, [])).collect() == []
 
