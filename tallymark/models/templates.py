@@ -2,7 +2,8 @@
 
 Fixed wording shows as two words that keep occurring together at the same place in a message. The
 first such pair of a message is its anchor. Messages with the same anchor form a family, and the
-family's template keeps each word on which most of them agree.
+family's template keeps each word on which most of them agree, counting places from the start or, for
+wording after a field of varying length, from the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -109,31 +110,48 @@ def _anchors(pairs: DataFrame, min_support: int, min_cohesion: float) -> DataFra
 
 
 def _consensus(members: DataFrame, min_support: int, agreement: float) -> DataFrame:
-    """Spell out the template of each large enough family. It holds one word per place at most."""
+    """Spell out the template of each large enough family. It holds two words per place at most."""
     anchored, words = members.where(F.col("family").isNotNull()), nonempty_words("masked")
     families = (
         anchored.groupBy("family")
         .agg(F.sum("n").alias("size"), F.max(F.size(words)).alias("longest"))
         .where(F.col("size") >= min_support)
     )
+    # Places from the end are negative, the last word's being -1.
+    places = F.explode(F.array("from_start", F.col("from_start") - F.col("length"))).alias("at")
     votes = (
-        anchored.select("family", "n", F.posexplode(words).alias("at", "word"))
+        anchored.select("family", "n", words.alias("words"))
+        .withColumn("length", F.size("words"))
+        .select("family", "n", "length", F.posexplode("words").alias("from_start", "word"))
+        .select("*", places)
         .groupBy("family", "at", "word")
-        .agg(F.sum("n").alias("votes"))
+        .agg(F.sum("n").alias("votes"), F.min("from_start").alias("earliest"))
     )
+    entry, from_end = F.struct("at", "word", "earliest"), F.col("at") < 0
+    head_end = F.coalesce(F.array_max(F.col("head.at")) + 1, F.lit(0))
     return (
         splittable_join(votes, families, ["family"])
         .where(F.col("votes") >= agreement * F.col("size"))
         .groupBy("family", "longest")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("fixed"))
-        .select("family", _spell_out(F.col("fixed"), F.col("longest")).alias("template"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(~from_end, entry))).alias("head"),
+            F.sort_array(F.collect_list(F.when(from_end, entry))).alias("tail"),
+        )
+        .withColumn("head_end", head_end)
+        .withColumn("tail", F.filter("tail", lambda fixed: fixed["earliest"] >= F.col("head_end")))
+        .select("family", _spell_out().alias("template"))
     )
 
 
-def _spell_out(fixed: Column, longest: Column) -> Column:
-    def with_gap(entry: Column, number: Column) -> Column:
-        expected_at = F.zeroifnull(F.get(fixed, number - 1)["at"] + 1)
+def _spell_out() -> Column:
+    def after_gap(entry: Column, number: Column) -> Column:
+        expected_at = F.zeroifnull(F.get("head", number - 1)["at"] + 1)
         return F.concat_ws(" ", F.when(entry["at"] > expected_at, ANY_WORDS), entry["word"])
 
-    open_end = F.when(F.element_at(fixed, -1)["at"] < longest - 1, ANY_WORDS)
-    return F.concat_ws(" ", F.transform(fixed, with_gap), open_end)
+    def before_gap(entry: Column, number: Column) -> Column:
+        next_at = F.zeroifnull(F.get("tail", number + 1)["at"])
+        return F.concat_ws(" ", entry["word"], F.when(entry["at"] + 1 < next_at, ANY_WORDS))
+
+    n_placed = F.col("head_end") - F.zeroifnull(F.get("tail", 0)["at"])
+    middle = F.when(n_placed < F.col("longest"), ANY_WORDS)
+    return F.concat_ws(" ", F.transform("head", after_gap), middle, F.transform("tail", before_gap))

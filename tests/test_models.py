@@ -220,6 +220,10 @@ def test_templates_recover_the_shapes_that_made_the_messages(spark):
         "disk full on <*>": lambda: (
             f"disk  full on {' '.join(name() for _ in range(rng.randint(1, 4)))}"
         ),
+        "copy of <*> failed with <*> today": lambda: (
+            f"copy of {' '.join(name() for _ in range(rng.randint(1, 4)))} "
+            f"failed with {name()} today"
+        ),
         "<*> took <n>ms": lambda: f"{name()} took {rng.randrange(999)}ms",
         "heartbeat": lambda: "heartbeat",
         "<*>": lambda: f"{name()} {name()}",
