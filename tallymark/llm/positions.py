@@ -14,7 +14,7 @@ from tallymark.operators.joins import lookup
 from tallymark.operators.skew import shuffle_tasks
 
 ROWS_PER_BUCKET = 100_000
-_BUCKETS_PER_TASK = 4
+_BUCKETS_PER_TASK = 32
 # `monotonically_increasing_id` keeps a row's place within its task in the lower 33 bits.
 _ROW_BITS = 33
 
