@@ -4,6 +4,7 @@ The order is cut into buckets. Each is summed on its own, and only a row per buc
 place to learn where the bucket starts. All of it is DataFrame operations.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,10 +26,28 @@ def hash_bucket(spark: SparkSession, hashed: Column, n_rows: int, n_groups: int
     `n_rows` is the size of the largest group and `n_groups` the number of such groups; there are
     enough buckets to keep each small and every task busy. Their number never affects a result.
     """
-    wanted = max(n_rows // ROWS_PER_BUCKET, _BUCKETS_PER_TASK * shuffle_tasks(spark) // n_groups, 1)
+    to_even_out = _BUCKETS_PER_TASK * shuffle_tasks(spark) // n_groups
+    wanted = max(n_rows // ROWS_PER_BUCKET, to_even_out, 1)
     return F.shiftright(hashed, 64 - wanted.bit_length())
 
 
+def repartition_by_key_range(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows to tasks by rising ranges of a 64-bit key, nulls first.
+
+    `repartitionByRange` would read every column once more to find the ranges; this reads the key.
+    """
+    n_tasks = shuffle_tasks(rows.sparkSession)
+    shares = [number / n_tasks for number in range(1, n_tasks)]
+    quantiles = rows.agg(F.percentile_approx(key, shares, max(10_000, 20 * n_tasks))).first()[0]
+    bounds = F.from_json(F.lit(json.dumps(quantiles or [])), "array<long>")
+
+    def bisect(n_below: Column, step: Column) -> Column:
+        return n_below + F.when(F.get(bounds, n_below + step - 1) < F.col(key), step).otherwise(0)
+
+    steps = F.lit([2**power for power in reversed(range(n_tasks.bit_length()))])
+    return rows.repartitionById(n_tasks, F.aggregate(steps, F.lit(0), bisect))
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:

@@ -13,11 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.llm.batches import packed, portions
-from tallymark.llm.positions import with_total_before
+from tallymark.llm.positions import repartition_by_key_range, with_total_before
 from tallymark.llm.tables import identified_texts
 from tallymark.llm.tokenizer import ID_TYPE, SharedTokenizer
 from tallymark.llm.wavelet import BitPlane, WaveletMatrix
@@ -49,7 +49,7 @@ class TokenStore:
         end_id: int = 0,
         shard_text_bytes: int = SHARD_TEXT_BYTES,
     ) -> TokenStore:
-        """Encode every text, end it with `end_id`, and store all in a new folder by rising `doc_id`.
+        """Encode all texts, each ended by `end_id`, into a new folder by rising `doc_id`.
 
         A shard takes whole documents until it has `shard_text_bytes` of text. A null text is empty,
         so it is just the end id. Every row is stored: those without an id first, those with the
@@ -58,9 +58,10 @@ class TokenStore:
         store = cls(documents.sparkSession, path.rstrip("/"))
         tokenizer = SharedTokenizer(store.spark, tokenizer_path)
         shards = (
-            identified_texts(documents)
-            .repartitionByRange("doc_id")
+            documents.select(F.col("doc_id").cast("long"), "text")
+            .transform(repartition_by_key_range, "doc_id")
             .sortWithinPartitions("doc_id", "text")
+            .transform(identified_texts)
             .withColumn("task", F.spark_partition_id())
             .mapInArrow(partial(_build, tokenizer, end_id, shard_text_bytes), SHARDS)
         )
@@ -86,8 +87,10 @@ class TokenStore:
             F.lit(wanted).cast("array<long>"),
             lambda at: (F.col("shard_start") <= at) & (at < F.col("shard_end")),
         )
+        # One shard per position at most. Parquet's statistics then skip the files of all others.
+        shards = [row.shard for row in self._manifest().where(holds_any).collect()]
         ask = partial(_tokens_at, np.array(wanted, np.int64))
-        return self._ask(ask, "position long, doc_id long, token_id long", holds_any)
+        return self._ask(ask, "position long, doc_id long, token_id long", shards)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """Return `token_id` and `n` for those of the tokens that occur."""
@@ -95,19 +98,24 @@ class TokenStore:
         return per_shard.groupBy("token_id").agg(F.sum("n").alias("n")).where("n > 0")
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """Return each `position` of a token, with its `doc_id` and its `offset` in that document."""
+        """Return each `position` of a token, with its `doc_id` and its `offset` in there."""
         return self._ask(partial(_occurrences, token_id), "position long, doc_id long, offset long")
 
     def _shards(self) -> DataFrame:
         return self.spark.read.schema(SHARDS).parquet(f"{self.path}/shards")
 
+    def _manifest(self) -> DataFrame:
+        return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
+
     def _ask(
-        self, question: Callable[[_Shard], Iterator[dict]], schema: str, only: Column | None = None
+        self,
+        question: Callable[[_Shard], Iterator[dict]],
+        schema: str,
+        only: list[int] | None = None,
     ) -> DataFrame:
-        manifest = self.spark.read.schema(MANIFEST).parquet(f"{self.path}/manifest")
-        manifest = manifest if only is None else manifest.where(only)
-        shards = lookup(self._shards(), manifest, ["shard"], "inner")
-        return shards.mapInArrow(partial(_answers, question), schema)
+        shards = self._shards() if only is None else self._shards().where(F.col("shard").isin(only))
+        placed = lookup(shards, self._manifest(), ["shard"], "inner")
+        return placed.mapInArrow(partial(_answers, question), schema)
 
 
 class _Shard:

@@ -7,15 +7,15 @@ import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallymark.llm.batches import offsets_of, spans, unpacked
+from tallymark.llm.batches import offsets_of, packed, spans, unpacked
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_FILE_BYTES = 64 * 2**20
@@ -24,12 +24,26 @@ ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**20
 _LONGEST_REMEMBERED_WORD = 32
-_MEMORY = pa.schema({"word": pa.large_string(), "ids": pa.large_list(pa.uint32())})
+_MEMORY = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _BYTES_PER_CALL = 2**12
 _PLAIN_WORD = r"\A \pL+\z"
 _BYTE_LEVEL_SPACE = "Ġ"
 
-# The parts of a tokenizer file under which no token reaches over the edges that `_word_starts` finds.
+# Punctuation that begins a new word after a letter, and the kinds of byte that words are told by.
+_STOPS = '.,;:!?"()#$%&*'
+_OTHER, _SPACE, _LINE_FEED, _VISIBLE, _STOP, _LETTER = range(6)
+_KINDS = {
+    **dict.fromkeys(range(ord("!"), ord("~") + 1), _VISIBLE),
+    # No white space begins with one of these bytes in UTF-8.
+    **dict.fromkeys([*range(0xC3, 0xE1), *range(0xE4, 0xF5)], _VISIBLE),
+    **dict.fromkeys(_STOPS.encode(), _STOP),
+    **dict.fromkeys(ascii_letters.encode(), _LETTER),
+    ord(" "): _SPACE,
+    ord("\n"): _LINE_FEED,
+}
+_KIND_OF_BYTE = bytes(_KINDS.get(byte, _OTHER) for byte in range(256))
+
+# The parts of a tokenizer file under which no token reaches over the cuts of `_word_starts`.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -55,7 +69,7 @@ class SharedTokenizer:
     def __init__(self, spark: SparkSession, path: str):
         if Path(path).stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is too large for a tokenizer file")
-        self._shared: Broadcast = spark.sparkContext.broadcast({"json": Path(path).read_text("utf-8")})
+        self._shared = spark.sparkContext.broadcast({"json": Path(path).read_text("utf-8")})
 
     def encoder(self) -> Encoder:
         state = self._shared.value
@@ -79,6 +93,9 @@ class Encoder:
         self.tokenizer.no_padding()
         self._by_words = _treats_words_separately(json.loads(definition))
         self._memory = _MEMORY.empty_table()
+        if self._by_words and hasattr(self.tokenizer.model, "_resize_cache"):
+            # The library's own cache would only ever miss, at a third of the time it takes.
+            self.tokenizer.model._resize_cache(0)
 
         # A word has one token that shows its end or, where ends are not marked, its leading space.
         self._suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -92,16 +109,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and the offsets of the texts in it."""
         if not self._by_words:
-            ids = self._encode_each(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
+            return unpacked(self._encode_each(texts), ID_TYPE)
         data, offsets = unpacked(texts, np.uint8)
         starts = _word_starts(data, offsets)
-        words = pa.LargeStringArray.from_buffers(
-            len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
-        ).dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices)
-        pa.default_memory_pool().release_unused()
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        words = packed(data, starts).view(pa.string()).dictionary_encode()
+        ids, word_offsets = unpacked(self._recall(words.dictionary).take(words.indices), ID_TYPE)
+        return ids, word_offsets[np.searchsorted(starts, offsets)]
 
     def encode_one(self, text: str) -> np.ndarray:
         [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -123,7 +136,8 @@ class Encoder:
         if len(self._memory) > _REMEMBERED_WORDS:
             # Frequent words were met early, so it is the latecomers that make room.
             self._memory = self._memory[: _REMEMBERED_WORDS * 7 // 8]
-        met = pa.table([words.take(np.append(plain, other)), pa.concat_arrays(new_ids)], schema=_MEMORY)
+        new_words = words.take(np.append(plain, other))
+        met = pa.table([new_words, pa.concat_arrays(new_ids)], schema=_MEMORY)
         short = pc.less_equal(pc.binary_length(met["word"]), _LONGEST_REMEMBERED_WORD)
         self._memory = pa.concat_tables([self._memory, met.filter(short)])
         return ids.take(np.argsort(np.concatenate([known, plain, other])))
@@ -135,7 +149,7 @@ class Encoder:
             edges = np.flatnonzero(self._is_edge[ids])
             if len(edges) == stop - start:
                 offsets = np.append(0, edges + 1) if self._suffix else np.append(edges, len(ids))
-                yield pa.LargeListArray.from_arrays(offsets, ids)
+                yield packed(ids, offsets)
             else:
                 yield self._encode_each(words[start:stop])
 
@@ -146,19 +160,24 @@ class Encoder:
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             values.append(np.fromiter(chain.from_iterable(ids), ID_TYPE))
             lengths.extend(map(len, ids))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(values))
+        return packed(np.concatenate(values), offsets_of(lengths))
 
 
 def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Return the offsets of texts, of spaces next to visible ASCII, and of stops after a letter."""
-    visible = (data > ord(" ")) & (data < 0x7F)
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    space, stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = space[1:] & visible[:-1] | stop[1:] & letter[:-1]
-    followed_by_visible = np.append(visible[1:], False)
-    followed_by_visible[text_offsets[text_offsets > 0] - 1] = False
-    starts[:-1] |= space & followed_by_visible
+    """Return where texts may be cut, judging by three bytes at a time.
+
+    That is before a space that has a visible neighbour, on both sides of a line feed that has two,
+    and between a letter and a stop.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
+    before, after = np.roll(kinds, 1), np.roll(kinds, -1)
+    before[text_offsets[text_offsets < len(data)]] = _OTHER
+    after[text_offsets[text_offsets > 0] - 1] = _OTHER
+    lone_line_feed = (kinds == _LINE_FEED) & (np.minimum(before, after) >= _VISIBLE)
+    starts = np.append(lone_line_feed, False)
+    starts[1:] |= lone_line_feed
+    starts[:-1] |= (kinds == _SPACE) & (np.maximum(before, after) >= _VISIBLE)
+    starts[:-1] |= (kinds == _STOP) & (before == _LETTER)
     starts[text_offsets] = True
     return np.flatnonzero(starts)
 
@@ -171,7 +190,7 @@ def _treats_words_separately(definition: dict) -> bool:
         token
         for token in definition["added_tokens"]
         if token["lstrip"] or token["rstrip"] or token["single_word"]
-        or any(character.isspace() or character in ".," for character in token["content"])
+        or any(character.isspace() or character in _STOPS for character in token["content"])
     ]
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizers)

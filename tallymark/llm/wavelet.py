@@ -1,19 +1,20 @@
 """The wavelet matrix: a sequence of integers as bit-planes that answer access, rank and select.
 
-After Claude, Navarro and Ordóñez, "The wavelet matrix" (2015). The first plane holds the highest bit
-of every value. Before each further plane the values are stably sorted by the bit just stored, zeros
-first, so counting ones in a plane tells where a position moves to in the next.
+After Claude, Navarro and Ordóñez, "The wavelet matrix" (2015). The first plane holds the highest
+bit of every value. Before each further plane the values are stably sorted by the bit just stored,
+zeros first, so counting ones in a plane tells where a position moves to in the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 # A count of ones is stored for every 512 bits, which adds a sixteenth to a plane.
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+_STRETCH = 2**15
 _WORD, _COUNT = np.dtype("<u8"), np.dtype("<u4")
 
 
@@ -41,9 +42,19 @@ class BitPlane:
     def to_bytes(self) -> bytes:
         return self.words.tobytes() + self.ones_before.tobytes()
 
-    def bits(self) -> np.ndarray:
+    def moves(self) -> Iterator[tuple[int, slice, np.ndarray, slice]]:
+        """Describe the sort that follows this plane, in stretches that fit a processor's cache.
+
+        Yields a bit, a stretch, the places in it that have the bit, and where they all go.
+        """
         bits = np.unpackbits(self.words.view(np.uint8), count=self.length, bitorder="little")
-        return bits.view(bool)
+        filled = [0, self.n_zeros]
+        for start in range(0, self.length, _STRETCH):
+            stretch = slice(start, start + _STRETCH)
+            for bit in (0, 1):
+                [places] = (bits[stretch] == bit).nonzero()
+                yield bit, stretch, places, slice(filled[bit], filled[bit] + len(places))
+                filled[bit] += len(places)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         return (self.words[positions // 64] >> (positions % 64).astype(_WORD)) & 1 == 1
@@ -95,7 +106,10 @@ class WaveletMatrix:
         for shift in reversed(range(highest.bit_length())):
             bits = values & (1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            below = np.empty_like(values)
+            for _, stretch, places, target in planes[-1].moves():
+                values[stretch].take(places, out=below[target], mode="clip")
+            values = below
         return cls(planes)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -128,10 +142,9 @@ class WaveletMatrix:
         """Return the whole sequence, by undoing the sorts from the last plane up."""
         values = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, below = plane.bits(), values
-            values = np.empty_like(below)
-            values[np.flatnonzero(~bits)] = below[: plane.n_zeros]
-            values[np.flatnonzero(bits)] = below[plane.n_zeros :] | (1 << shift)
+            below, values = values, np.empty_like(values)
+            for bit, stretch, places, target in plane.moves():
+                values[stretch][places] = below[target] | (bit << shift)
         return values
 
     def _descend(self, value: int, positions: np.ndarray) -> np.ndarray:

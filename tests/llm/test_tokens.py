@@ -23,7 +23,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
 from tests.support import same_rows, table_rows
 
 FRAGMENTS = [
-    *" \n\t\u00a0\u3000.,'aAsé1!界\u0301\u0323\u1100\u1161Σ\x1f",
+    *" \n\t\u00a0\u3000.,'aAsé1!$(İ\r界\u0301\u0323\u1100\u1161Σ\x1f",
     *("  ", "'ll", "the", "<|endoftext|>", "<|"),
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
