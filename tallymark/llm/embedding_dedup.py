@@ -1,13 +1,15 @@
 """Near duplicates among embeddings, found by sorted projection passes.
 
-After Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). A pass gives each
-vector a string of bits, one for its side of each of 63 random hyperplanes, and sorts all vectors by
-that string. Similar vectors share a long prefix and land close together, so each is compared only
-with a window of those after it. The verified pairs of all passes are united into components.
-
-A crowd of near copies is wider than any window, so links are then counted exactly within each
-component. Members within half the threshold's angle of its centre are all linked with one another
-and are just counted; only the others are compared, in tiles.
+After Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). A pass gives
+each vector a string of bits, one for its side of each of 63 random hyperplanes, and sorts all
+vectors by that string. Similar vectors share a long prefix and land close together, so each is
+compared only with a window of those after it. The pairs that pass, in all passes, are united into
+components. Every pass moves all vectors, so passes use copies of one byte per component and allow
+for the error.
+
+Links are then verified in double precision and counted within each component, because a crowd of
+near copies is wider than any window. Members within half the threshold's angle of its centre are
+all linked with one another and are just counted; only the others are compared, in tiles.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.folders import materialize
-from tallymark.llm.batches import as_matrix
+from tallymark.llm.batches import as_matrix, offsets_of, packed, unpacked
 from tallymark.llm.positions import with_position
 from tallymark.llm.tables import is_finite_vector
 from tallymark.llm.tiles import (
@@ -38,6 +40,7 @@ KEY_BITS = 63
 # Vectors are shuffled once per pass, so passes run a few at a time.
 _PASSES_AT_ONCE = 8
 _WINDOWS_PER_STRETCH = 8
+_CODE_LEVELS = 127
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -77,7 +80,8 @@ class ProjectionDedup:
         without an id are left out; rows with the same id are one, with the lowest usable vector.
         Other columns are ignored, and no rows give no rows.
         """
-        vector = F.col("embedding").cast("array<double>")
+        is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+        vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
         usable = is_finite_vector(vector) & F.exists(vector, lambda x: x != 0)
         fingerprint = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
         rows = materialize(
@@ -106,18 +110,19 @@ class ProjectionDedup:
         )
 
     def _connect(self, vectors: DataFrame) -> DataFrame:
-        n_vectors = vectors.count()
+        codes = materialize(vectors.mapInArrow(_shrink, "id long, code binary, error double"))
+        n_vectors = codes.count()
         passes = range(self.n_passes(n_vectors))
         findings = [
-            self._run_passes(vectors, n_vectors, passes[first : first + _PASSES_AT_ONCE])
+            self._run_passes(codes, n_vectors, passes[first : first + _PASSES_AT_ONCE])
             for first in passes[::_PASSES_AT_ONCE]
         ]
         return components_of(reduce(DataFrame.union, findings))
 
-    def _run_passes(self, vectors: DataFrame, n_vectors: int, passes: Sequence[int]) -> DataFrame:
+    def _run_passes(self, codes: DataFrame, n_vectors: int, passes: Sequence[int]) -> DataFrame:
         """Sort the keys alone, then send the vectors to stretches of equal length that overlap."""
         hash_all = partial(_sort_keys, self.seed, passes)
-        keys = materialize(vectors.mapInArrow(hash_all, "pass long, key long, id long"))
+        keys = materialize(codes.mapInArrow(hash_all, "pass long, key long, id long"))
         placed = with_position(keys, ["pass", "key", "id"], "position").select(
             "pass", "id", (F.col("position") % max(n_vectors, 1)).alias("position")
         )
@@ -125,7 +130,7 @@ class ProjectionDedup:
         stretches = f"greatest(position - {self.window}, 0) div {length}, position div {length}"
         window, threshold = self.window, self.threshold
         return materialize(
-            placed.join(vectors, "id")
+            placed.join(codes, "id")
             .withColumn("stretch", F.explode(F.expr(f"sequence({stretches})")))
             .groupBy("pass", "stretch")
             .applyInArrow(lambda rows: _compare_windows(rows, window, threshold), FINDINGS)
@@ -133,7 +138,8 @@ class ProjectionDedup:
 
     def _count_links(self, members: DataFrame) -> DataFrame:
         half_angle_cosine = sqrt((1 + self.threshold) / 2) + _ROUNDING_MARGIN
-        in_core = _cosine(F.col("vector"), F.col("centre")).between(half_angle_cosine, 2)
+        cosine = _cosine(F.col("vector").cast("array<double>"), F.col("centre"))
+        in_core = cosine.between(half_angle_cosine, 1 + _ROUNDING_MARGIN)
         members = materialize(
             splittable_join(members, _centres(members), ["group"])
             .withColumn("in_core", F.coalesce(in_core, F.lit(False)))
@@ -164,22 +170,42 @@ def _cosine(a: Column, b: Column) -> Column:
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Stack vectors, each scaled by a power of two, so that no square overflows or vanishes."""
-    matrix = as_matrix(vectors)
+    matrix = as_matrix(vectors).astype(np.float64)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
 
 
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _shrink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce vectors to bytes; `error` is the most by which that changes a vector's cosines."""
+    for rows in batches:
+        matrix = _scaled(rows["vector"])
+        codes = np.rint(matrix * (_CODE_LEVELS / np.abs(matrix).max(axis=1, keepdims=True)))
+        cells = packed(codes.astype(np.int8).ravel(), offsets_of([codes.shape[1]] * len(codes)))
+        error = np.linalg.norm(_units(matrix) - _units(codes), axis=1)
+        yield pa.record_batch({"id": rows["id"], "code": cells, "error": error})
+
+
+def _code_matrix(cells: pa.Array) -> np.ndarray:
+    values, offsets = unpacked(cells, np.int8)
+    return as_matrix(pa.LargeListArray.from_arrays(offsets, values)).astype(np.float64)
+
+
 def _sort_keys(
     seed: int, passes: Sequence[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bit_values = 1 << np.arange(KEY_BITS)
     for rows in batches:
-        matrix = _scaled(rows["vector"])
+        matrix = _code_matrix(rows["code"])
         for number in passes:
             # Drawn row by row, so vectors of any length meet the same hyperplanes.
             planes = np.random.default_rng([seed, number]).normal(size=(matrix.shape[1], KEY_BITS))
             keys = (matrix @ planes > 0) @ bit_values
-            yield pa.record_batch({"pass": np.full(len(rows), number), "key": keys, "id": rows["id"]})
+            numbers = np.full(len(rows), number)
+            yield pa.record_batch({"pass": numbers, "key": keys, "id": rows["id"]})
 
 
 def _similar_pairs(
@@ -194,8 +220,9 @@ def _similar_pairs(
 
 def _compare_windows(stretch: pa.Table, window: int, threshold: float) -> pa.Table:
     stretch = stretch.sort_by("position")
-    matrix, findings = _scaled(stretch["vector"]), Findings(stretch["id"].to_numpy())
-    norms = np.linalg.norm(matrix, axis=1)
+    matrix = _code_matrix(stretch["code"].combine_chunks())
+    norms, findings = np.linalg.norm(matrix, axis=1), Findings(stretch["id"].to_numpy())
+    threshold -= 2 * stretch["error"].to_numpy().max() + _ROUNDING_MARGIN
     step = max(window // 4, 64)
     for start in range(0, min(len(matrix), window * _WINDOWS_PER_STRETCH), step):
         these, those = slice(start, start + step), slice(start, start + step + window)

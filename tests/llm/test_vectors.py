@@ -71,13 +71,24 @@ def test_dedup_equals_brute_force_with_crowds_wider_than_the_window(huge_spark):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     ids = rng.permutation(len(matrix)).tolist()
     links = [(ids[a], ids[b]) for a, b in np.argwhere(np.triu(units @ units.T >= 0.9, 1))]
-    expected = [(n, links, low, n == low) for n, (low, links) in brute_force_groups(ids, links).items()]
+    groups = brute_force_groups(ids, links)
+    expected = [(n, n_links, lowest, n == lowest) for n, (lowest, n_links) in groups.items()]
 
     dedup = ProjectionDedup(window=48, recall=0.9999, block_vectors=30)
     given = embeddings(huge_spark, list(zip(ids, matrix.tolist(), strict=True)))
     assert same_rows(dedup.components(given), expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    # In single precision, the cosines of these two with the first vector cannot be told apart.
+    edge = np.float32((1 / 0.81 - 1) ** 0.5)
+    inside, outside = np.nextafter(edge, 0).item(), np.nextafter(edge, 1).item()
+    vectors = [[1.0, 0.0], [1.0, inside], [1.0, -outside]]
+    given = frame(spark, list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    expected = [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+    assert tuples(ProjectionDedup().components(given)) == expected
+
+
 def test_dedup_of_odd_vectors(spark):
     alone = [*UNUSABLE, *UNUSABLE, [], [0.0, 0.0], [0.0, -0.0], [-1.0, 0.0]]
     alike = [[1.0], [1.0], [3.0, 0.0, 0.1], [1e-200, -0.0], [1e200, 1e199]]
