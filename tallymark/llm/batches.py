@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def over_batches(function: Callable[[pa.Array], pa.Array], column: Column | str, kind: str) -> Column:
+def over_batches(
+    function: Callable[[pa.Array], pa.Array], column: Column | str, kind: str
+) -> Column:
     """Apply a function of Arrow arrays to a column; `kind` is the type that it returns."""
 
     def apply(values: pa.Array) -> pa.Array:

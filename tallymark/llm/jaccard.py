@@ -50,8 +50,8 @@ class JaccardJoin:
     """Links documents whose sets of `n_words`-word shingles reach a Jaccard `threshold`.
 
     Every link is verified, so none is false. A pair right at the threshold is missed with a
-    probability of the order of `tolerance`, and a more similar pair far more rarely. The block sizes
-    bound a task's memory and never affect the result.
+    probability of the order of `tolerance`, and a more similar pair far more rarely. The block
+    sizes bound a task's memory and never affect the result.
     """
 
     n_words: int = 5
@@ -180,7 +180,7 @@ def _signature_matrix(cells: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Verification:
-    """Links the rows of a neighbourhood that survive pruning and whose texts reach the threshold."""
+    """Links the rows of a neighbourhood that survive pruning and reach the threshold."""
 
     n_words: int
     threshold: float
@@ -240,7 +240,7 @@ class _Overlaps:
         self._starts, self._marked = offsets_of(self._lengths), np.zeros(len(n_sets), bool)
 
     def count(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Count for pairs in the order of `left`, whose list is marked once for all its partners."""
+        """Count for pairs in the order of `left`, marking its list once for all partners."""
         shared = np.zeros(len(left), np.int64)
         for start, stop in spans(np.full(len(left), self._words.shape[1]), _SHINGLES_PER_STEP):
             both = self._words.take(left[start:stop], 0) & self._words.take(right[start:stop], 0)

@@ -50,7 +50,7 @@ def standard_mix(documents: DataFrame) -> Mix:
 
 
 def encoded_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode documents; returns the `ids` and a digest each of them and of their text."""
+    """Encode and decode documents; returns the `ids`, and digests of them and of their text."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     return encode_documents(documents, path, decode=True).select(
         "doc_id",

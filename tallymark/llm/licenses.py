@@ -1,7 +1,7 @@
 """Finding licences in documents by the Dice coefficient over word bigrams.
 
-A passage with a bigrams, s of them shared with a template of b, has Dice 2s / (a + b). Since s is at
-most the smaller of a and b, reaching t needs a between b·t/(2-t) and b·(2-t)/t, and s at least
+A passage with a bigrams, s of them shared with a template of b, has Dice 2s / (a + b). Since s is
+at most the smaller of a and b, reaching t needs a between b·t/(2-t) and b·(2-t)/t, and s at least
 b·t/(2-t). These size bounds leave most documents with no template to try, and a passage with few.
 """
 
@@ -56,9 +56,9 @@ def scan_licenses(
 
     Any run of lines or sentences may match, anywhere in a text of any length. `matches` lists those
     that reach the threshold, in order, with their half-open character spans; of overlapping ones,
-    the one with the most evidence stays. Ties go to the earlier passage, then to the lower licence id.
-    A null or empty text, like any without a match, has a null `license`, a `dice` of 0 and empty
-    lists. Every row gives one row, and other columns are ignored. Nothing is shuffled.
+    the one with the most evidence stays. Ties go to the earlier passage, then to the lower licence
+    id. A null or empty text, like any without a match, has a null `license`, a `dice` of 0 and
+    empty lists. Every row gives one row, and other columns are ignored. Nothing is shuffled.
     """
     matcher = LicenseMatcher(standard_templates() if templates is None else templates, threshold)
     arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))

@@ -80,14 +80,15 @@ def mix_sources(
     """Plan a mix of `budget_share` times all words of `documents`, by the weight of their `source`.
 
     `weights` maps sources to weights, 0 for those it omits; or it is a sequence that repeats along
-    the sources by code point, null last. No target exceeds `max_epochs` times its source's size: the
-    excess is shared out again by weight. Blocks have `block_words` words, or fewer if the mix would
-    otherwise have under `min_blocks`; only the last block of an exhausted source may be short.
+    the sources by code point, null last. No target exceeds `max_epochs` times its source's size:
+    the excess is shared out again by weight. Blocks have `block_words` words, or fewer if the mix
+    would otherwise have under `min_blocks`; only the last block of an exhausted source may be
+    short.
 
     A null text has no words, a null source is a source, and one without words gets nothing. Equal
     quotients go to the source that comes first. Rows without an id are left out, and rows with the
-    same id count once, as the longest of them. Other columns are ignored; no rows give an empty mix.
-    The table of sources, one row each, is the only one that passes through a single task.
+    same id count once, as the longest of them. Other columns are ignored; no rows give an empty
+    mix. The table of sources, one row each, is the only one that passes through a single task.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or budget_share < 0 or max_epochs < 1:

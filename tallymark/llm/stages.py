@@ -15,7 +15,7 @@ from tallymark.operators.joins import lookup
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what the classifier, fitted to the folder's labels, rejects; null and empty texts too."""
+    """Drop null and empty texts, and those that a classifier of the folder's labels rejects."""
     return trained_classifier(spark, data_dir).keep_good(docs)
 
 

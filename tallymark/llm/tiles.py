@@ -45,8 +45,11 @@ def assign_blocks(
 
     sizes = (
         members.groupBy("group")
-        .agg(F.count("*").alias("n"), n_blocks(~in_core).alias("n_outer"),
-             n_blocks(in_core).alias("n_core"))
+        .agg(
+            F.count("*").alias("n"),
+            n_blocks(~in_core).alias("n_outer"),
+            n_blocks(in_core).alias("n_core"),
+        )
         .where("n > 1")
     )
     n_outer, n_core, dealt = F.col("n_outer"), F.col("n_core"), F.xxhash64("id")
@@ -59,7 +62,7 @@ def assign_blocks(
 
 
 class Tiles:
-    """Some whole tiles, one after the other. Row i is to meet the rows from `first[i]` to `end[i]`."""
+    """Some whole tiles in a row. Row i is to meet the rows from `first[i]` to `end[i]`."""
 
     def __init__(self, rows: pa.Table):
         self.rows = rows
@@ -82,7 +85,7 @@ class Tiles:
             yield np.repeat(np.arange(start, stop), counts), ranges(self.first[start:stop], counts)
 
     def sides(self) -> Iterator[tuple[slice, slice]]:
-        """Yield the rows of each tile's two blocks; they are the same for a block against itself."""
+        """Yield the rows of each tile's two blocks, which may be one and the same."""
         for start, middle, stop in zip(self.bounds, self.middles, self.bounds[1:], strict=False):
             yield slice(start, middle if middle > start else stop), slice(middle, stop)
 
@@ -147,7 +150,7 @@ def compare_tiles(blocks: DataFrame, compare: Callable[[Tiles, Findings], None])
 def compare_around_cores(
     members: DataFrame, load: Column, block_load: int, compare: Callable[[Tiles, Findings], None]
 ) -> DataFrame:
-    """Return the `FINDINGS` of stored `members` that have `copies` and know if they are `in_core`."""
+    """Return the `FINDINGS` of stored `members` with the columns `copies` and `in_core`."""
     core = members.where("in_core").select("group", "id", "copies")
     totals = core.groupBy("group").agg(F.min("id").alias("root"), F.sum("copies").alias("n"))
     within_core = splittable_join(core, totals, ["group"]).select(
@@ -187,7 +190,8 @@ def compare_groups(
         return pa.array(comparison.in_core(values, centres))
 
     blocks, is_crowd = materialize(blocks), F.col("n_partner_blocks") > 1
-    findings, crowds = compare_tiles(blocks.where(~is_crowd), comparison.compare), blocks[is_crowd]
+    findings = compare_tiles(blocks.where(~is_crowd), comparison.compare)
+    crowds = blocks.where(is_crowd)
     if crowds.isEmpty():
         return findings
     first_blocks = crowds.groupBy("group").agg(F.min("block").alias("block"))
@@ -207,7 +211,7 @@ def compare_groups(
 
 
 def components_of(findings: DataFrame) -> DataFrame:
-    """Merge the forests of all tasks: returns each connected `id` with its `group`, the lowest id."""
+    """Merge all tasks' forests: returns each connected `id` with its `group`, the lowest id."""
     edges = findings.select(F.col("id").alias("node"), F.col("root").alias("neighbour"))
     members = connected_components(edges.distinct()).toDF("id", "group")
     return members.union(members.select("group", "group").distinct())

@@ -42,8 +42,8 @@ def search_top_k(
 ) -> DataFrame:
     """Return each query's `k` best vectors as `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    `vectors` has `vec_id` and `queries` has `query_id`; both have `vector`, an array of integers.
-    A task searches about `task_vectors` vectors for about `task_queries` queries, and passes on only
+    `vectors` has `vec_id` and `queries` has `query_id`; both have `vector`, an array of integers. A
+    task searches about `task_vectors` vectors for about `task_queries` queries, and passes on only
     `k` rows for each. Nothing is broadcast.
 
     Ties go to the lower `vec_id`, and there are fewer than `k` rows if there are fewer candidates.

@@ -40,10 +40,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     """Judge each page: returns `page_id`, `host`, `path`, `rule`, `verdict` and `blocked_alias`.
 
     A `rule` is a host and a path. It fits that host and its subdomains if the page's path starts
-    with its own; the longest fitting rule gives its `verdict`, and among equally long ones an allow.
-    A page that no rule fits is blocked if one of its aliases is, and `blocked_alias` names the first
-    of those. Otherwise it is allowed. An allow protects only the addresses it fits, so a page cannot
-    clear itself by naming an allowed one.
+    with its own; the longest fitting rule gives its `verdict`, and among equally long ones an
+    allow. A page that no rule fits is blocked if one of its aliases is, and `blocked_alias` names
+    the first of those. Otherwise it is allowed. An allow protects only the addresses it fits, so a
+    page cannot clear itself by naming an allowed one.
 
     `links` has rows of `url` and `target`; by default they are the `alias_links` of the pages. A
     target need not be a page. Addresses are compared without scheme and fragment.
@@ -62,9 +62,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = No
     judged = lookup(matcher.apply(urls), _blocked_aliases(edges, matcher), ["node"])
     inherited = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(inherited.isNotNull(), BLOCK), F.lit(ALLOW))
-    return judged.select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict"), inherited.alias("blocked_alias")
-    )
+    decided = judged.withColumns({"verdict": verdict, "blocked_alias": inherited})
+    return decided.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
 
 
 def alias_links(pages: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Build documents from (doc_id, text) or (doc_id, text, source), with clashing extra columns."""
+    """Build documents from an id, a text and perhaps a source, with clashing extra columns."""
     full = [(*row, "web")[:3] for row in rows]
     return with_clashing_columns(frame(spark, full, DOCUMENTS).repartition(3))
 

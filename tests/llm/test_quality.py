@@ -74,7 +74,7 @@ def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, classifier):
 
 def test_odd_and_long_texts_get_a_score_of_their_whole_text(spark, classifier):
     rng = random.Random(4)
-    spoiled = "\n".join([prose(rng, 40)] * 1 + [junk(rng, 40) for _ in range(3_000)])
+    spoiled = "\n".join([prose(rng, 40), *(junk(rng, 40) for _ in range(3_000))])
     given = documents(spark, [(None, text) for text in [*AWKWARD_TEXTS, spoiled] * 2])
     scores = {(row.text, round(row.score, 9)) for row in classifier.score(given).collect()}
     assert len(scores) == len(AWKWARD_TEXTS) + 1

@@ -38,7 +38,8 @@ def test_odd_urls(spark):
         *(None, "", "example.org/es/", "://", "http://org/", "http://a.org", "http://a.org?/es/"),
         *("HTTP://A.Example.ORG/es/1", "http://example.org/ES/", "http://badexample.org/es/"),
         *("http://example.org:80/es/", "http://ÉK\u212a.com/de/#x", "x://u@a.com/fr/?b://c.org/"),
-        *("http://example.org/en/12\n", "http://a.org./", "http://.com/de/", "a?b=http://c.com/de/"),
+        *("http://example.org/en/12\n", "http://a.org./", "http://.com/de/"),
+        "a?b=http://c.com/de/",
         "http://" + "a." * 20_000 + "com/de/" + "b" * 100_000,
     ]
     rows = [(n or None, url, None) for n, url in enumerate(urls)] * 2
@@ -78,7 +79,8 @@ def test_blocks_reach_all_aliases_that_are_not_explicitly_allowed(huge_spark):
     result = filter_urls(pages(huge_spark, rows), rules_table(huge_spark, rules))
     inherited = [(n, None, "block", "www.bad.net/never-crawled") for n in (*range(41), 42)]
     free = [(n, None, "allow", None) for n in range(43, 47)]
-    assert same_rows(result.drop("host", "path"), [*inherited, (41, "good.net/", "allow", None), *free])
+    allowed = (41, "good.net/", "allow", None)
+    assert same_rows(result.drop("host", "path"), [*inherited, allowed, *free])
 
 
 def test_redirects_from_a_crawl_log(spark):
