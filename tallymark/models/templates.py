@@ -2,8 +2,8 @@
 
 Fixed wording shows as two words that keep occurring together at the same place in a message. The
 first such pair of a message is its anchor. Messages with the same anchor form a family, and the
-family's template keeps each word on which most of them agree, counting places from the start or, for
-wording after a field of varying length, from the end.
+family's template keeps each word on which most of them agree, counting places from the start or,
+for wording after a field of varying length, from the end.
 """
 
 from pyspark.sql import Column, DataFrame
