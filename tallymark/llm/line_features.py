@@ -5,7 +5,8 @@ The features come from the text alone and name no word, so they carry over betwe
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import eq
 
 import numpy as np
 
@@ -26,6 +27,7 @@ FEATURES = (
     "log_uses_per_word",
     "share_repeated_words",
     "squared_share_repeated_words",
+    "share_doubled_words",
     "repeats_earlier_line",
 )
 
@@ -37,10 +39,10 @@ class LineFeatures:
         self._kinds = np.full(sys.maxunicode + 1, -1, np.int8)
 
     def describe(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut texts at line feeds: returns the lines' features and lengths, and each text's count."""
+        """Cut texts at line feeds: returns line features, line lengths and lines per text."""
         lines_by_text = [text.split("\n") for text in texts]
         measures = [row for lines in lines_by_text for row in _measure(lines)]
-        lengths, n_words, n_distinct, repeats = np.array(measures, np.int64).T
+        lengths, n_words, n_distinct, n_doubled, repeats = np.array(measures, np.int64).T
 
         kinds = self._classify("\n".join(texts) + "\n")
         starts = offsets_of(lengths + 1)[:-1]
@@ -61,6 +63,7 @@ class LineFeatures:
             np.log1p(n_words) - np.log1p(n_distinct),
             repeated,
             repeated**2,
+            n_doubled / np.maximum(n_words, 1),
             repeats,
         ]
         n_lines = np.array([len(lines) for lines in lines_by_text])
@@ -76,11 +79,12 @@ class LineFeatures:
         return self._kinds.take(points)
 
 
-def _measure(lines: list[str]):
+def _measure(lines: list[str]) -> Iterator[tuple[int, ...]]:
     seen = set()
     for line in lines:
         words = line.split()
-        yield len(line), len(words), len(set(words)), bool(words) and line in seen
+        n_doubled = sum(map(eq, words, words[1:]))
+        yield len(line), len(words), len(set(words)), n_doubled, bool(words) and line in seen
         seen.add(line)
 
 

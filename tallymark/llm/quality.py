@@ -39,10 +39,11 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from a seeded sample of at most `max_documents` documents and `max_lines` lines.
 
-        `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values are ignored, and
-        of conflicting labels the worse counts. Every line takes its document's label. The sampled
-        documents are laid end to end and cut into chains anew, so that the model also sees good
-        lines give way to bad ones. Without any labelled document, every line scores 0.5.
+        `labels` has `doc_id` and `quality`, 1 for good and 0 for bad. Other values are ignored. Of
+        rows with the same id, the worse label and the lowest text count. Every line takes its
+        document's label. The sampled documents are laid end to end and cut into chains anew, so
+        that the model also sees good lines give way to bad ones. Without any labelled document,
+        every line scores 0.5.
         """
         texts = identified_texts(documents)
         draw = F.xxhash64(F.lit(seed), "doc_id")
@@ -54,10 +55,11 @@ class QualityClassifier:
             .orderBy(draw, "doc_id")
             .limit(max_documents)
         )
-        so_far = Window.orderBy(draw, "doc_id", "features")
-        lines_so_far = F.sum("n_lines").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+        lines_so_far = F.sum("n_lines").over(Window.orderBy(draw, "doc_id"))
         described = (
             texts.join(F.broadcast(sample), "doc_id")
+            .groupBy("doc_id", "quality")
+            .agg(F.min("text").alias("text"))
             .mapInArrow(_describe, "doc_id long, quality long, n_lines long, features binary")
             .where(F.col("n_lines") <= max_lines)
             .withColumn("lines_so_far", lines_so_far)
