@@ -5,6 +5,8 @@ cluster encode the leaves. The halves are then joined again level by level; at e
 across it is encoded anew, and doubled until it agrees exactly with both halves.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -48,8 +50,8 @@ def encode_documents(
     truncation or padding. A text that is a single leaf is encoded where it is read. With `decode`,
     the same tasks also add what `decode_documents` would, which spares a worker process per core.
 
-    A null text is empty and has no ids. Every row gives one row, also if its id is null or repeated;
-    other columns are ignored.
+    A null text is empty and has no ids. Every row gives one row, also if its id is null or
+    repeated; other columns are ignored.
     """
     if leaf_characters < 1:
         raise ValueError("a leaf needs one character or more")
@@ -149,7 +151,17 @@ def _encode(
     tokenizer: SharedTokenizer, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     for rows in portions(batches, "text", _BYTES_PER_STEP):
-        yield rows, packed(*tokenizer.encoder().encode(rows["text"]))
+        _release_memory()
+        ids = packed(*tokenizer.encoder().encode(rows["text"]))
+        _release_memory()
+        yield rows, ids
+
+
+def _release_memory() -> None:
+    """Hand freed memory back; the allocators would keep twice what a worker needs."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _decode(tokenizer: SharedTokenizer, cells: pa.Array) -> pa.Array:
