@@ -15,6 +15,7 @@ from tallymark.operators.joins import lookup
 from tallymark.operators.skew import shuffle_tasks
 
 ROWS_PER_BUCKET = 100_000
+_FEWEST_ROWS = 64
 _BUCKETS_PER_TASK = 32
 # `monotonically_increasing_id` keeps a row's place within its task in the lower 33 bits.
 _ROW_BITS = 33
@@ -26,7 +27,7 @@ def hash_bucket(spark: SparkSession, hashed: Column, n_rows: int, n_groups: int
     `n_rows` is the size of the largest group and `n_groups` the number of such groups; there are
     enough buckets to keep each small and every task busy. Their number never affects a result.
     """
-    to_even_out = _BUCKETS_PER_TASK * shuffle_tasks(spark) // n_groups
+    to_even_out = min(_BUCKETS_PER_TASK * shuffle_tasks(spark) // n_groups, n_rows // _FEWEST_ROWS)
     wanted = max(n_rows // ROWS_PER_BUCKET, to_even_out, 1)
     return F.shiftright(hashed, 64 - wanted.bit_length())
 
