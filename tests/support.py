@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tallymark.operators.joins import BROADCAST_LIMIT_SETTING
 from tallymark.operators.skew import HOT_KEY_SETTING
 from tallymark.plans.catalog import JOBS
-from tallymark.schemas import TABLES
+from tallymark.schemas import TABLES, TOPIC_RECORDS
 from tallymark.session import session_builder
 from tallymark.sources.tables import table_path
 
@@ -76,6 +76,15 @@ def arrow_table(rows: list[tuple], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
 
 
+def feed(job, *micro_batches, schema=TOPIC_RECORDS) -> None:
+    """Hand a job micro-batches as a live stream would that then goes quiet."""
+    job.is_live = True
+    for batch_id, rows in enumerate(micro_batches):
+        job.process(frame(job.folder.spark, rows, schema).select(*job.columns), batch_id)
+        job.settle(quiet=False)
+    job.settle(quiet=True)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

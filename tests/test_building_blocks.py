@@ -229,8 +229,10 @@ def test_page_rank_is_unchanged_when_a_hub_is_split(spark, rng):
     assert {row.node: row.score for row in ranked.collect()} == pytest.approx(scores)
 
 
+@pytest.mark.parametrize("session", ["spark", "huge_spark"])
 @pytest.mark.parametrize("max_inline_terms", [0, 500])
-def test_short_and_long_term_lists_match_alike(spark, odd_dir, max_inline_terms):
+def test_short_and_long_term_lists_match_alike(request, session, odd_dir, max_inline_terms):
+    spark = request.getfixturevalue(session)
     matcher = TermMatcher(read_table(spark, odd_dir, "search_terms"), max_inline_terms)
     found = matcher.matches(read_table(spark, odd_dir, "socket_lines"))
     terms = {row["term"] for row in table_rows(odd_dir, "search_terms")} - {None}

@@ -91,6 +91,20 @@ def test_consume_without_an_output_folder_keeps_its_tables_across_restarts(tally
     assert tuples(consumer.totals()) == [("t", 0, 2, 4)]
 
 
+def test_a_guarded_backfill_can_be_rolled_back_from_its_journal(tallymark, folder):
+    archive, live = (Path(folder.path, f"{name}.parquet") for name in ("archive", "live"))
+    write_rows(archive, "topic_records", [record(0), record(1)])
+    write_rows(live, "topic_records", [record(1), record(2, 5)])
+    ledger = {"ledger": (folder / "ledger").path}
+    tallymark("consume", "--guard", archive=archive, replay=live, checkpoint=folder.path, **ledger)
+    assert tuples(ParquetLedger(folder / "ledger").read()) == [("t", 0, 3)]
+    assert tallymark("list-leftovers", folder.path) == []
+
+    journal = (folder / "output").path
+    tallymark("run", "ledger_rollback", data=folder.path, journal=journal, **ledger)
+    assert tuples(ParquetLedger(folder / "ledger").read()) == []
+
+
 def test_show_reads_back_what_a_stream_stored(tallymark, tmp_path, folder):
     write_rows(tmp_path / "records.parquet", "topic_records", [record(0, 0, b"echo echo")])
     tallymark("total-words", replay=tmp_path / "records.parquet", output=folder.path)

@@ -22,16 +22,7 @@ from tallymark.streaming.keyed import LatestValues, SilenceAlerts
 from tallymark.streaming.matching import ResendFilter
 from tallymark.streaming.records import RecordDecoder, RecordPrinter, TopicArchive
 from tests.odd_tables import moment, record, write_tables
-from tests.support import assert_matches_sql, dicts, frame, physical_plan, table_rows, tuples
-
-
-def feed(job, *micro_batches, schema=TOPIC_RECORDS) -> None:
-    """Hand a job micro-batches as a live stream would that then goes quiet."""
-    job.is_live = True
-    for batch_id, rows in enumerate(micro_batches):
-        job.process(frame(job.folder.spark, rows, schema).select(*job.columns), batch_id)
-        job.settle(quiet=False)
-    job.settle(quiet=True)
+from tests.support import assert_matches_sql, dicts, feed, frame, physical_plan, table_rows, tuples
 
 
 def test_line_counter_prints_ten_words_of_every_batch(folder, capsys):
