@@ -3,6 +3,9 @@
 Each shard is one Zstandard-compressed Parquet file of a single row, so Spark's own commit protocol
 and file systems apply. The same file serves as training data and as an index: it gives the token at
 a position, a token's count and its occurrences without being unpacked.
+
+The matrix holds each token's rank by frequency in its shard's `alphabet`. That takes only as many
+planes as the shard needs, and leaves the upper ones almost empty, so they compress well.
 """
 
 from __future__ import annotations
@@ -24,7 +27,8 @@ from tallymark.llm.wavelet import BitPlane, WaveletMatrix
 from tallymark.operators.joins import lookup
 
 SHARDS = (
-    "shard long, n_tokens long, doc_ids array<long>, doc_starts array<long>, planes array<binary>"
+    "shard long, n_tokens long, doc_ids array<long>, doc_starts array<long>, "
+    "alphabet array<long>, planes array<binary>"
 )
 MANIFEST = "shard long, shard_start long, shard_end long"
 SHARD_TEXT_BYTES = 2**23
@@ -125,10 +129,15 @@ class _Shard:
         n_tokens = row["n_tokens"][0].as_py()
         planes = [BitPlane.from_bytes(n_tokens, plane.as_py()) for plane in row["planes"][0]]
         self.tokens = WaveletMatrix(planes)
+        self.alphabet = row["alphabet"][0].values.to_numpy()
         self.start = row["shard_start"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
         self.doc_starts = row["doc_starts"][0].values.to_numpy()
 
+    def code_of(self, token_id: int) -> int:
+        """Return what stands for a token in the matrix; -1, which never occurs, if nothing does."""
+        return int(np.flatnonzero(self.alphabet == token_id).max(initial=-1))
+
     def documents_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.doc_starts, positions, side="right") - 1
 
@@ -138,7 +147,8 @@ def _build(
 ) -> Iterator[pa.RecordBatch]:
     for place, rows in enumerate(portions(batches, "text", text_bytes)):
         ids, offsets = tokenizer.encoder().encode(rows["text"])
-        matrix = WaveletMatrix.of(np.insert(ids, offsets[1:], end_id))
+        alphabet, code_of = _by_frequency(ids, end_id)
+        matrix = WaveletMatrix.of(np.insert(code_of[ids], offsets[1:], code_of[end_id]))
         doc_starts = offsets[:-1] + np.arange(len(rows))
         yield pa.record_batch(
             {
@@ -146,11 +156,22 @@ def _build(
                 "n_tokens": [matrix.length],
                 "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
                 "doc_starts": pa.ListArray.from_arrays([0, len(rows)], doc_starts),
+                "alphabet": pa.ListArray.from_arrays([0, len(alphabet)], alphabet),
                 "planes": [[plane.to_bytes() for plane in matrix.planes]],
             }
         )
 
 
+def _by_frequency(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the tokens of a shard, the most frequent first, and each token's place among them."""
+    counts = np.bincount(ids, minlength=end_id + 1)
+    counts[end_id] += 1
+    alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
+    code_of[alphabet] = np.arange(len(alphabet))
+    return alphabet, code_of
+
+
 def _answers(
     question: Callable[[_Shard], Iterator[dict]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -165,7 +186,7 @@ def _documents(shard: _Shard) -> Iterator[dict]:
         "doc_id": shard.doc_ids,
         "start": shard.start + shard.doc_starts,
         "n_tokens": np.diff(offsets),
-        "ids": packed(shard.tokens.values().astype(ID_TYPE), offsets),
+        "ids": packed(shard.alphabet.astype(ID_TYPE)[shard.tokens.values()], offsets),
     }
 
 
@@ -174,19 +195,20 @@ def _tokens_at(positions: np.ndarray, shard: _Shard) -> Iterator[dict]:
     yield {
         "position": own,
         "doc_id": shard.doc_ids.take(shard.documents_at(own - shard.start)),
-        "token_id": shard.tokens.access(own - shard.start),
+        "token_id": shard.alphabet[shard.tokens.access(own - shard.start)],
     }
 
 
 def _counts(token_ids: list[int], shard: _Shard) -> Iterator[dict]:
-    counts = [shard.tokens.count(token_id) for token_id in token_ids]
+    counts = [shard.tokens.count(shard.code_of(token_id)) for token_id in token_ids]
     yield {"token_id": np.array(token_ids, np.int64), "n": np.array(counts, np.int64)}
 
 
 def _occurrences(token_id: int, shard: _Shard) -> Iterator[dict]:
-    ranks = np.arange(shard.tokens.count(token_id))
+    code = shard.code_of(token_id)
+    ranks = np.arange(shard.tokens.count(code))
     for first in range(0, len(ranks), _OCCURRENCES_PER_STEP):
-        positions = shard.tokens.select(token_id, ranks[first : first + _OCCURRENCES_PER_STEP])
+        positions = shard.tokens.select(code, ranks[first : first + _OCCURRENCES_PER_STEP])
         documents = shard.documents_at(positions)
         yield {
             "position": shard.start + positions,

@@ -26,6 +26,7 @@ _REMEMBERED_WORDS = 2**20
 _LONGEST_REMEMBERED_WORD = 32
 _MEMORY = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _BYTES_PER_CALL = 2**12
+_BYTES_PER_STRETCH = 2**16
 _PLAIN_WORD = r"\A \pL+\z"
 _BYTE_LEVEL_SPACE = "Ġ"
 
@@ -114,7 +115,7 @@ class Encoder:
         starts = _word_starts(data, offsets)
         words = packed(data, starts).view(pa.string()).dictionary_encode()
         ids, word_offsets = unpacked(self._recall(words.dictionary).take(words.indices), ID_TYPE)
-        return ids, word_offsets[np.searchsorted(starts, offsets)]
+        return ids, word_offsets[np.searchsorted(starts, offsets.astype(starts.dtype))]
 
     def encode_one(self, text: str) -> np.ndarray:
         [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -169,17 +170,22 @@ def _word_starts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     That is before a space that has a visible neighbour, on both sides of a line feed that has two,
     and between a letter and a stop.
     """
-    kinds = np.frombuffer(data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
-    before, after = np.roll(kinds, 1), np.roll(kinds, -1)
-    before[text_offsets[text_offsets < len(data)]] = _OTHER
-    after[text_offsets[text_offsets > 0] - 1] = _OTHER
-    lone_line_feed = (kinds == _LINE_FEED) & (np.minimum(before, after) >= _VISIBLE)
-    starts = np.append(lone_line_feed, False)
-    starts[1:] |= lone_line_feed
-    starts[:-1] |= (kinds == _SPACE) & (np.maximum(before, after) >= _VISIBLE)
-    starts[:-1] |= (kinds == _STOP) & (before == _LETTER)
-    starts[text_offsets] = True
-    return np.flatnonzero(starts)
+    # A stretch of texts at a time stays in a processor's cache.
+    found = []
+    for first, last in spans(np.diff(text_offsets), _BYTES_PER_STRETCH):
+        edges = text_offsets[first : last + 1] - text_offsets[first]
+        stretch = b"\0%b\0" % data[text_offsets[first] : text_offsets[last]].data
+        padded = np.frombuffer(stretch.translate(_KIND_OF_BYTE), np.uint8)
+        before, kinds, after = padded[:-2].copy(), padded[1:-1], padded[2:].copy()
+        before[edges[edges < len(kinds)]] = after[edges[edges > 0] - 1] = _OTHER
+
+        starts = (kinds == _LINE_FEED) & (np.minimum(before, after) >= _VISIBLE)
+        starts[1:] |= starts[:-1].copy()
+        starts |= (kinds == _SPACE) & (np.maximum(before, after) >= _VISIBLE)
+        starts |= (kinds == _STOP) & (before == _LETTER)
+        starts[edges[edges < len(kinds)]] = True
+        found.append((np.flatnonzero(starts) + text_offsets[first]).astype(np.int32))
+    return np.concatenate([*found, [len(data)]], dtype=np.int32)
 
 
 def _treats_words_separately(definition: dict) -> bool:

@@ -42,13 +42,15 @@ class BitPlane:
     def to_bytes(self) -> bytes:
         return self.words.tobytes() + self.ones_before.tobytes()
 
+    def bits(self) -> np.ndarray:
+        return np.unpackbits(self.words.view(np.uint8), count=self.length, bitorder="little")
+
     def moves(self) -> Iterator[tuple[int, slice, np.ndarray, slice]]:
         """Describe the sort that follows this plane, in stretches that fit a processor's cache.
 
         Yields a bit, a stretch, the places in it that have the bit, and where they all go.
         """
-        bits = np.unpackbits(self.words.view(np.uint8), count=self.length, bitorder="little")
-        filled = [0, self.n_zeros]
+        bits, filled = self.bits(), [0, self.n_zeros]
         for start in range(0, self.length, _STRETCH):
             stretch = slice(start, start + _STRETCH)
             for bit in (0, 1):
@@ -103,14 +105,13 @@ class WaveletMatrix:
     def of(cls, values: np.ndarray) -> WaveletMatrix:
         highest = int(values.max(initial=1))
         values, planes = values.astype(np.min_scalar_type(highest)), []
-        for shift in reversed(range(highest.bit_length())):
-            bits = values & (1 << shift) != 0
-            planes.append(BitPlane.of(bits))
+        for shift in reversed(range(1, highest.bit_length())):
+            planes.append(BitPlane.of(values & (1 << shift) != 0))
             below = np.empty_like(values)
             for _, stretch, places, target in planes[-1].moves():
-                values[stretch].take(places, out=below[target], mode="clip")
+                values[stretch].take(places, out=below[target], mode="wrap")
             values = below
-        return cls(planes)
+        return cls([*planes, BitPlane.of(values & 1 != 0)])
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """Return the values at some positions."""
@@ -140,8 +141,8 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """Return the whole sequence, by undoing the sorts from the last plane up."""
-        values = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
-        for shift, plane in enumerate(reversed(self.planes)):
+        values = self.planes[-1].bits().astype(np.min_scalar_type(2 ** len(self.planes) - 1))
+        for shift, plane in enumerate(reversed(self.planes[:-1]), 1):
             below, values = values, np.empty_like(values)
             for bit, stretch, places, target in plane.moves():
                 values[stretch][places] = below[target] | (bit << shift)
