@@ -7,6 +7,10 @@ compared only with a window of those after it. The pairs that pass, in all passe
 components. Every pass moves all vectors, so passes use copies of one byte per component and allow
 for the error.
 
+The passes are counted so that a linked pair shares a *range*, a prefix of a set length, in one of
+them. Where vectors crowd in one direction, a range holds more than a window spans. All pairs of
+such a range are compared in tiles, except within its largest component, which is joined already.
+
 Links are then verified in double precision and counted within each component, because a crowd of
 near copies is wider than any window. Members within half the threshold's angle of its centre are
 all linked with one another and are just counted; only the others are compared, in tiles.
@@ -15,7 +19,7 @@ all linked with one another and are just counted; only the others are compared,
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import acos, ceil, log, log2, pi, sqrt
+from math import acos, ceil, log1p, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +34,9 @@ from tallymark.llm.tiles import (
     FINDINGS,
     Findings,
     Tiles,
+    assign_blocks,
     compare_around_cores,
+    compare_tiles,
     components_of,
     summed_findings,
 )
@@ -40,6 +46,9 @@ KEY_BITS = 63
 # Vectors are shuffled once per pass, so passes run a few at a time.
 _PASSES_AT_ONCE = 8
 _WINDOWS_PER_STRETCH = 8
+# Sorting and moving a vector in a pass is weighed like meeting this many others in tiles.
+_PASS_COST = 4_096
+_SAMPLE_VECTORS = 1_024
 _CODE_LEVELS = 127
 _ROUNDING_MARGIN = 1e-9
 
@@ -49,8 +58,9 @@ class ProjectionDedup:
     """Links vectors whose cosine reaches `threshold`.
 
     Every link is verified in double precision, so none is false. There are as many passes as it
-    takes to find a lone pair right at the threshold with probability `recall`; a closer pair is
-    found far more surely. `block_vectors` bounds a task's memory and never affects the result.
+    takes to find a lone pair right at the threshold with probability `recall`, however the other
+    vectors lie; a closer pair is found far more surely. `block_vectors` bounds a task's memory and
+    never affects the result.
     """
 
     threshold: float = 0.9
@@ -63,11 +73,10 @@ class ProjectionDedup:
         if not 0 < self.threshold <= 1 or not 0 < self.recall < 1 or self.window < 1:
             raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and a window of 1 or more")
 
-    def n_passes(self, n_vectors: int) -> int:
-        """A window spans the vectors that share log2(n / window) bits; a pair must share those."""
-        shared_bits = log2(max(n_vectors / self.window, 1))
+    def n_passes(self, shared_bits: int) -> int:
+        """Count the passes until a pair at the threshold has shared a prefix of so many bits."""
         meeting = (1 - acos(self.threshold) / pi) ** shared_bits
-        return 1 if meeting >= self.recall else ceil(log(1 - self.recall) / log(1 - meeting))
+        return 1 if meeting >= self.recall else ceil(log1p(-self.recall) / log1p(-meeting))
 
     def components(self, embeddings: DataFrame) -> DataFrame:
         """Return per `vec_id` its `n_links`, its `component_id` and whether it is `kept`.
@@ -112,17 +121,65 @@ class ProjectionDedup:
     def _connect(self, vectors: DataFrame) -> DataFrame:
         codes = materialize(vectors.mapInArrow(_shrink, "id long, code binary, error double"))
         n_vectors = codes.count()
-        passes = range(self.n_passes(n_vectors))
-        findings = [
-            self._run_passes(codes, n_vectors, passes[first : first + _PASSES_AT_ONCE])
-            for first in passes[::_PASSES_AT_ONCE]
-        ]
-        return components_of(reduce(DataFrame.union, findings))
-
-    def _run_passes(self, codes: DataFrame, n_vectors: int, passes: Sequence[int]) -> DataFrame:
+        shared_bits = self._shared_bits(codes, n_vectors)
+        passes, findings, crowded = range(self.n_passes(shared_bits)), [], []
+        for first in passes[::_PASSES_AT_ONCE]:
+            hash_all = partial(_sort_keys, self.seed, passes[first : first + _PASSES_AT_ONCE])
+            keys = materialize(codes.mapInArrow(hash_all, "pass long, key long, id long"))
+            findings.append(self._run_passes(codes, n_vectors, keys))
+            crowded.append(self._crowded_ranges(keys, shared_bits))
+        joined = components_of(reduce(DataFrame.union, findings))
+        crowded = [ranges for ranges in crowded if not ranges.isEmpty()]
+        if not crowded:
+            return joined
+        joined = materialize(joined.toDF("id", "root"))
+        further = [self._compare_ranges(ranges, codes, joined)["id", "root"] for ranges in crowded]
+        return components_of(reduce(DataFrame.union, further, joined))
+
+    def _shared_bits(self, codes: DataFrame, n_vectors: int) -> int:
+        """Choose the length of a range's prefix: a longer one means more passes but fewer tiles.
+
+        Evenly spread vectors fill a window at log2(n / window) bits, and a sample shows whether
+        these need more. It decides only the cost, since `recall` holds at any length.
+        """
+        if n_vectors <= self.window:
+            return 0
+        sample = codes.orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_VECTORS).toArrow()
+        units = _units(_code_matrix(sample["code"].combine_chunks()))
+        cosines = (units @ units.T)[np.triu_indices(len(units), 1)]
+        same_bit = 1 - np.arccos(cosines[cosines < self.threshold].clip(-1, 1)) / pi
+
+        def cost(bits: int) -> float:
+            unlinked_in_range = n_vectors * (same_bit**bits).sum() / len(cosines)
+            return self.n_passes(bits) * (_PASS_COST + unlinked_in_range)
+
+        return min(range(ceil(log2(n_vectors / self.window)), KEY_BITS + 1), key=cost)
+
+    def _crowded_ranges(self, keys: DataFrame, shared_bits: int) -> DataFrame:
+        """Return as a `group` the `id`s of each range whose ends are more than a window apart."""
+        prefix = F.shiftright("key", KEY_BITS - shared_bits)
+        ranges = keys.select(F.xxhash64("pass", prefix).alias("group"), "id")
+        crowded = ranges.groupBy("group").count().where(F.col("count") > self.window + 1)
+        return materialize(splittable_join(ranges, crowded.select("group"), ["group"]))
+
+    def _compare_ranges(self, ranges: DataFrame, codes: DataFrame, joined: DataFrame) -> DataFrame:
+        """Compare each range in tiles. Its core is its largest set of rows `joined` by one root."""
+        members = materialize(
+            ranges.join(joined, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        )
+        cores = (
+            members.groupBy("group", "root")
+            .count()
+            .groupBy("group")
+            .agg(F.max(F.struct("count", "root"))["root"].alias("core"))
+        )
+        members = splittable_join(members, materialize(cores), ["group"])
+        in_core = F.col("root") == F.col("core")
+        blocks = assign_blocks(members, F.lit(1), self.block_vectors, in_core).drop("root", "core")
+        return compare_tiles(blocks.join(codes, "id"), partial(_connect_tiles, self.threshold))
+
+    def _run_passes(self, codes: DataFrame, n_vectors: int, keys: DataFrame) -> DataFrame:
         """Sort the keys alone, then send the vectors to stretches of equal length that overlap."""
-        hash_all = partial(_sort_keys, self.seed, passes)
-        keys = materialize(codes.mapInArrow(hash_all, "pass long, key long, id long"))
         placed = with_position(keys, ["pass", "key", "id"], "position").select(
             "pass", "id", (F.col("position") % max(n_vectors, 1)).alias("position")
         )
@@ -232,6 +289,15 @@ def _compare_windows(stretch: pa.Table, window: int, threshold: float) -> pa.Tab
     return pa.Table.from_batches([findings.report()])
 
 
+def _connect_tiles(threshold: float, tiles: Tiles, findings: Findings) -> None:
+    units, errors = _units(_code_matrix(tiles.rows["code"].combine_chunks())), tiles.column("error")
+    for these, those in tiles.sides():
+        cosines = units[these] @ units[those].T
+        cosines += errors[those]
+        left, right = np.nonzero(cosines >= threshold - errors[these, None] - _ROUNDING_MARGIN)
+        findings.connect(left + these.start, right + those.start)
+
+
 def _compare_tiles(threshold: float, tiles: Tiles, findings: Findings) -> None:
     matrix, copies = _scaled(tiles.rows["vector"]), tiles.column("copies")
     norms = np.linalg.norm(matrix, axis=1)

@@ -79,6 +79,26 @@ def test_dedup_equals_brute_force_with_crowds_wider_than_the_window(huge_spark):
     assert same_rows(dedup.components(given), expected)
 
 
+@pytest.mark.parametrize("n_near_copies", [0, 300])
+def test_dedup_finds_the_links_amid_unlinked_vectors_of_one_direction(huge_spark, n_near_copies):
+    rng = np.random.default_rng(4)
+    # Cosines within the topic are about 0.82, and 0.905 between the two vectors of a plane.
+    planes = np.linalg.qr(rng.normal(size=(1_000, 255, 2))).Q * 0.18**0.5
+    offsets = np.vstack([planes @ [1, 0], planes @ [0.472, (1 - 0.472**2) ** 0.5]])
+    rotation = np.linalg.qr(rng.normal(size=(256, 256))).Q
+    topic = np.column_stack([np.full(len(offsets), 0.82**0.5), offsets]) @ rotation
+    near_copies = topic[0] + rng.normal(size=(n_near_copies, 256)) * 0.002
+    matrix = np.vstack([topic, near_copies, rng.normal(size=(200, 256))])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    links = np.argwhere(np.triu(units @ units.T >= 0.9, 1)).tolist()
+    groups = brute_force_groups(range(len(matrix)), links)
+    expected = [(n, n_links, lowest, n == lowest) for n, (lowest, n_links) in groups.items()]
+
+    dedup = ProjectionDedup(window=32, recall=0.9999, block_vectors=200)
+    given = embeddings(huge_spark, list(enumerate(matrix.tolist())))
+    assert len(links) >= 1_000 and same_rows(dedup.components(given), expected)
+
+
 def test_single_precision_vectors_are_compared_in_double_precision(spark):
     # In single precision, the cosines of these two with the first vector cannot be told apart.
     edge = np.float32((1 / 0.81 - 1) ** 0.5)
