@@ -2,7 +2,8 @@
 
 A passage with a bigrams, s of them shared with a template of b, has Dice 2s / (a + b). Since s is
 at most the smaller of a and b, reaching t needs a between b·t/(2-t) and b·(2-t)/t, and s at least
-b·t/(2-t). These size bounds leave most documents with no template to try, and a passage with few.
+b·t/(2-t). These size bounds leave most documents with no template to try, and a template with few
+words at which to start.
 """
 
 import re
@@ -10,6 +11,7 @@ import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from string import punctuation
 from typing import NamedTuple
@@ -27,8 +29,9 @@ MAX_TEMPLATE_CHARACTERS = 2**24
 _MATCHES = "array<struct<license: string, dice: double, start: long, end: long>>"
 _ROUNDING_MARGIN = 1e-9
 
-# Passages are runs of clauses, which end at a line break or at a sentence's closing mark.
+# A clause ends at a line break or at a sentence's closing mark.
 _CLAUSE = re.compile(r"\S.*?(?:[.!?;:|](?=\s)|$)", re.MULTILINE)
+_WORD = re.compile(r"[^ ]+")
 _TYPOGRAPHY = re.compile(r"[©«®·»\u2010-\u2027\ufeff]")
 _PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 # Words that notices use interchangeably; those that map to nothing carry no meaning there.
@@ -49,12 +52,23 @@ class Match(NamedTuple):
     end: int
 
 
+class _Passage(NamedTuple):
+    """The words `first` to `last` as a match of one template. Better passages sort first."""
+
+    minus_evidence: float
+    first: int
+    license: str
+    dice: float
+    last: int
+    template: int
+
+
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.8
 ) -> DataFrame:
     """Return per row `doc_id`, its best `license` and `dice`, all its `licenses`, and `matches`.
 
-    Any run of lines or sentences may match, anywhere in a text of any length. `matches` lists those
+    Any run of words may match, also in mid-sentence, in a text of any length. `matches` lists those
     that reach the threshold, in order, with their half-open character spans; of overlapping ones,
     the one with the most evidence stays. Ties go to the earlier passage, then to the lower licence
     id. A null or empty text, like any without a match, has a null `license`, a `dice` of 0 and
@@ -81,11 +95,32 @@ def scan_licenses(
 
 def normalized_words(text: str) -> list[bytes]:
     """Fold case, compatibility forms and equivalent words, and drop punctuation."""
-    folded = _TYPOGRAPHY.sub(" ", unicodedata.normalize("NFKC", text).lower())
-    words = folded.encode().translate(_PUNCTUATION).split()
+    words = _folded_words(text)
     return list(filter(None, map(_EQUIVALENT_WORDS.get, words, words)))
 
 
+def _folded_words(text: str) -> list[bytes]:
+    folded = _TYPOGRAPHY.sub(" ", unicodedata.normalize("NFKC", text).lower())
+    return folded.encode().translate(_PUNCTUATION).split()
+
+
+def _located_words(text: str) -> tuple[list[bytes], list[int], list[int]]:
+    """Return the normalized words, their starts and ends; a clause's outer ones reach its edges."""
+    blanked = text.translate({ord(c): " " for c in set(text) if not _folded_words(c)})
+    normalized = {written: normalized_words(written) for written in set(blanked.split(" "))}
+    words, starts, ends = [], [], []
+    for written in _WORD.finditer(blanked):
+        for word in normalized[written.group()]:
+            words.append(word)
+            starts.append(written.start())
+            ends.append(written.end())
+    for clause in _CLAUSE.finditer(text):
+        first, last = bisect_left(starts, clause.start()), bisect_right(ends, clause.end()) - 1
+        if first <= last:
+            starts[first], ends[last] = clause.span()
+    return words, starts, ends
+
+
 class LicenseMatcher:
     """Templates by rising size, with an index from each bigram to those that have it."""
 
@@ -98,6 +133,7 @@ class LicenseMatcher:
         bags = sorted((pair for pair in bags if pair[0]), key=lambda pair: pair[0].total())
         self.threshold = threshold
         self.least_ratio = threshold / (2 - threshold) - _ROUNDING_MARGIN
+        self.bags = [bag for bag, _ in bags]
         self.sizes = [bag.total() for bag, _ in bags]
         self.licenses = [template.license for _, template in bags]
         self.namings = [set(normalized_words(template.naming)) for _, template in bags]
@@ -110,18 +146,23 @@ class LicenseMatcher:
         """Return the matches of a text that no better match overlaps, in order."""
         if not (candidates := self.candidates(normalized_words(text))):
             return []
-        clauses = [(m.span(), normalized_words(m.group())) for m in _CLAUSE.finditer(text)]
-        clauses = [clause for clause in clauses if clause[1]]
-        found = [
-            scored
-            for first in range(len(clauses))
-            for scored in self._passages_from(first, clauses, candidates)
+        words, starts, ends = _located_words(text)
+        present, taken, chosen = set(words), bytearray(len(words)), []
+        queue = [
+            passage
+            for number in candidates
+            if self.namings[number] <= present
+            for first in self._openings(number, words)
+            if (passage := self._best_passage(number, first, words, taken))
         ]
-        taken, chosen = bytearray(len(text)), []
-        for _, match in sorted(found, key=lambda pair: (-pair[0], pair[1].start, pair[1])):
-            if not any(taken[match.start : match.end]):
-                taken[match.start : match.end] = b"\1" * (match.end - match.start)
-                chosen.append(match)
+        heapify(queue)
+        while queue:
+            _, first, name, dice, last, number = heappop(queue)
+            if not any(taken[first : last + 1]):
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                chosen.append(Match(name, dice, starts[first], ends[last]))
+            elif shorter := self._best_passage(number, first, words, taken):
+                heappush(queue, shorter)
         return sorted(chosen, key=lambda match: match.start)
 
     def candidates(self, words: list[bytes]) -> list[int]:
@@ -132,27 +173,40 @@ class LicenseMatcher:
                 shared[number] += min(n, n_in_template)
         return sorted(n for n in shared if shared[n] >= self.least_ratio * self.sizes[n])
 
-    def _passages_from(
-        self, first: int, clauses: list[tuple[tuple[int, int], list[bytes]]], candidates: list[int]
-    ) -> Iterator[tuple[float, Match]]:
-        """Grow a passage clause by clause; yield each match with its shared bigrams times Dice."""
-        (start, _), opening = clauses[first]
-        following = clauses[first + 1][1][:1] if first + 1 < len(clauses) else []
-        if self.index.keys().isdisjoint(pairwise(opening + following)):
-            return
-        sizes = [self.sizes[number] for number in candidates]
-        passage, seen, shared = [], Counter(), Counter()
-        for place in range(first, len(clauses)):
-            (_, end), words = clauses[place]
-            size = len(passage) + len(words) - 1
-            if size * self.least_ratio > sizes[-1]:
-                return
-            for bigram in filter(self.index.__contains__, pairwise(passage[-1:] + words)):
-                seen[bigram] += 1
-                shared.update(t for t, n in self.index[bigram].items() if n >= seen[bigram])
-            passage += words
-            smallest = bisect_left(sizes, size * self.least_ratio)
-            for number in candidates[smallest : bisect_right(sizes, size / self.least_ratio)]:
-                dice = 2 * shared[number] / (size + self.sizes[number])
-                if dice >= self.threshold and self.namings[number].issubset(passage):
-                    yield shared[number] * dice, Match(self.licenses[number], dice, start, end)
+    def _openings(self, number: int, words: list[bytes]) -> Iterator[int]:
+        """Yield the places of a template's bigrams and naming words that enough bigrams follow.
+
+        A passage that starts at any other word scores higher without that word.
+        """
+        bag, naming, size = self.bags[number], self.namings[number], self.sizes[number]
+        hits = [place for place, bigram in enumerate(pairwise(words)) if bigram in bag]
+        for first in {*hits, *(place for place, word in enumerate(words) if word in naming)}:
+            in_reach = bisect_left(hits, first + size / self.least_ratio) - bisect_left(hits, first)
+            if in_reach >= size * self.least_ratio:
+                yield first
+
+    def _best_passage(
+        self, number: int, first: int, words: list[bytes], taken: bytearray
+    ) -> _Passage | None:
+        """Grow a passage over words not `taken`, and return the match with the most evidence.
+
+        Evidence is shared bigrams times Dice squared, so that one stray word which fits a longer
+        template does not outweigh a word-for-word notice.
+        """
+        if taken[first]:
+            return None
+        unused, unnamed = dict(self.bags[number]), self.namings[number] - {words[first]}
+        size, name, shared, best = self.sizes[number], self.licenses[number], 0, None
+        most_unshared = size / self.least_ratio - size
+        for last in range(first + 1, len(words)):
+            if unused.get(bigram := (words[last - 1], words[last])):
+                unused[bigram] -= 1
+                shared += 1
+            if taken[last] or last - first - shared > most_unshared:
+                break
+            unnamed.discard(words[last])
+            dice = 2 * shared / (last - first + size)
+            if dice >= self.threshold and not unnamed:
+                passage = _Passage(-shared * dice**2, first, name, dice, last, number)
+                best = min(best or passage, passage)
+        return best

@@ -2,6 +2,7 @@ import random
 import re
 import textwrap
 from collections import Counter
+from collections.abc import Iterator
 from itertools import pairwise
 
 import pytest
@@ -41,6 +42,41 @@ def test_notices(matcher, text, licenses):
     assert [match.license for match in matcher.find(text)] == licenses
 
 
+# The names and credit lines are made up for the test.
+@pytest.mark.parametrize(
+    ("before", "notice", "after", "name"),
+    [
+        ("Copyright 2020 Acme Inc, ", "all rights reserved.", "", "LicenseRef-All-Rights-Reserved"),
+        ("Photo by Jane Doe, ", "licensed under CC BY-SA 4.0", ", via a blog.", "CC-BY-SA-4.0"),
+        ("Our ﬁne café app（", "released under the\nＭＩＴ licence", "）runs anywhere", "MIT"),
+    ],
+)
+def test_notices_in_mid_sentence(matcher, before, notice, after, name):
+    assert matcher.find(before + notice + after) == [(name, 1, len(before), len(before + notice))]
+
+
+def test_two_notices_in_one_sentence(matcher):
+    text = "Code is licensed under the ISC License and art is licensed under CC0 1.0 for now."
+    assert [match.license for match in matcher.find(text)] == ["ISC", "CC0-1.0"]
+
+
+def test_a_stray_word_of_a_longer_template_does_not_dilute_a_notice(matcher):
+    text = "So it is.\nReleased under the MIT License."
+    assert matcher.find(text) == [("MIT", 1, text.index("Released"), len(text))]
+
+
+def matching_runs(words: list[bytes], bag: Counter, threshold: float) -> Iterator[tuple]:
+    """Try every run of words; the match with the most evidence sorts first and ends in its Dice."""
+    size = bag.total()
+    for first in range(len(words)):
+        seen, shared = Counter(), 0
+        for n, bigram in enumerate(pairwise(words[first:]), 1):
+            seen[bigram] += 1
+            shared += seen[bigram] <= bag[bigram]
+            if (dice := 2 * shared / (n + size)) >= threshold:
+                yield -shared * dice**2, first, dice
+
+
 def test_size_bounds_lose_no_match():
     rng = random.Random(1)
     texts = [prose(rng, n).replace(".", "") for n in (8, 12, 20, 30, 45, 70, 100)]
@@ -49,8 +85,8 @@ def test_size_bounds_lose_no_match():
     for _ in range(400):
         words = edited(rng, rng.choice(texts), rng.randint(0, 3)).split()
         passage = " ".join(words[rng.randrange(len(words) // 2) :] + ["pad"] * rng.randint(0, 25))
-        bag = Counter(pairwise(normalized_words(passage)))
-        best = max(2 * (bag & other).total() / (bag.total() + other.total()) for other in bags)
+        runs = [run for bag in bags for run in matching_runs(normalized_words(passage), bag, 0.7)]
+        best = min(runs)[-1] if runs else 0
         assert [match.dice for match in matcher.find(passage)] == [best] * (best >= 0.7)
         n_found += best >= 0.7
     assert 50 < n_found < 350
