@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.folders import Folder, materialize
-from tallymark.operators.joins import lookup
+from tallymark.models.panels import PANEL, Panels
+from tallymark.operators.joins import lookup, tiered_lookup
 from tallymark.operators.words import count_words, nonempty_value_words
 
 _KIND = ["feed_kind", "prior", "cost"]
+_KINDS_PER_PANEL = 16
 
 # Log-probabilities are kept as integers in this unit. Their sums then don't depend on the order of
 # addition, so equal values always get equal predictions.
@@ -64,26 +66,50 @@ class FeedKindModel:
     def predict(self, records: DataFrame, *identity: str) -> DataFrame:
         """Return the `identity` columns and `predicted_kind` of every record that has a word."""
         kinds = self._spark.read.parquet(self._kinds_path)
-        weights = lookup(self._spark.read.parquet(self._weights_path), kinds, ["feed_kind"])
-        words = records.select(*identity, F.explode(nonempty_value_words()).alias("word"))
-        evidence = (
-            lookup(words, weights, ["word"])
-            .groupBy(*identity, *_KIND)
-            .agg(F.sum("gain").alias("gain"), F.count_if("counts").alias("n_known"))
-            .groupBy(*identity)
-            .agg(
-                F.collect_list(F.struct(*_KIND, "gain")).alias("candidates"),
-                F.sum("n_known").alias("n_known"),
-            )
-        )
+        panels = Panels(kinds.count(), _KINDS_PER_PANEL)
+        evidence = self._evidence(records, identity, kinds, panels)
+        evidence = evidence.withColumn("fallbacks", _fallbacks(kinds))
 
-        def scored(kind: Column) -> Column:
-            score = kind["prior"] + kind["gain"] - kind["cost"] * F.col("n_known")
+        def scored(kind: Column, gain: Column | int) -> Column:
+            score = kind["prior"] + gain - kind["cost"] * F.col("n_known")
             return F.struct(score.alias("score"), kind["feed_kind"].alias("kind"))
 
-        evidence = evidence.withColumn("fallbacks", _fallbacks(kinds))
-        best = F.array_max(F.transform(F.concat("candidates", "fallbacks"), scored))["kind"]
-        return evidence.select(*identity, best.alias("predicted_kind"))
+        # A kind that shares no word with the record has a null gain, and so the lowest score.
+        best = F.greatest(
+            F.array_max(F.transform("fallbacks", lambda kind: scored(kind, 0))),
+            *(scored(F.get("candidates", at), F.col(lane)) for at, lane in enumerate(panels.lanes)),
+        )
+        if panels.n_classes <= panels.width:
+            return evidence.select(*identity, best["kind"].alias("predicted_kind"))
+        return (
+            evidence.withColumn("n_known", F.sum("n_known").over(Window.partitionBy(*identity)))
+            .groupBy(*identity)
+            .agg(F.max(best)["kind"].alias("predicted_kind"))
+        )
+
+    def _evidence(
+        self, records: DataFrame, identity: tuple[str, ...], kinds: DataFrame, panels: Panels
+    ) -> DataFrame:
+        """Sum each record's gains and known words per panel, whose kinds are its `candidates`."""
+        kinds = kinds.withColumn("number", F.row_number().over(Window.orderBy("feed_kind")) - 1)
+        weights = panels.pack(
+            lookup(self._spark.read.parquet(self._weights_path), kinds, ["feed_kind"]),
+            "number",
+            "gain",
+            F.bool_or("counts").alias("counts"),
+            F.sum(F.rint(F.expm1(F.col("gain") / _UNIT))).alias("times_seen"),
+        )
+        words = records.select(*identity, F.explode(nonempty_value_words()).alias("word"))
+        gains = (F.sum(lane).alias(lane) for lane in panels.lanes)
+        sums = (
+            tiered_lookup(words, weights, ["word"], "times_seen")
+            .groupBy(*identity, F.zeroifnull(PANEL).alias(PANEL))
+            .agg(*gains, F.count_if("counts").alias("n_known"))
+        )
+        candidates = kinds.groupBy(panels.panel_of(F.col("number")).alias(PANEL)).agg(
+            F.sort_array(F.collect_list(F.struct(*_KIND))).alias("candidates")
+        )
+        return lookup(sums, candidates, [PANEL])
 
 
 def _log(value: Column) -> Column:
@@ -99,8 +125,7 @@ def _fallbacks(kinds: DataFrame) -> Column:
     per_size = kinds.groupBy("prior").agg(best_of_size).select("prior", "best.*")
     cheapest = F.min("cost").over(Window.orderBy(F.desc("prior")))
     undominated = per_size.withColumn("cheapest", cheapest).where("cost = cheapest")
-    no_gain = F.lit(0).cast("long").alias("gain")
-    return undominated.agg(F.collect_list(F.struct(*_KIND, no_gain))).scalar()
+    return undominated.agg(F.collect_list(F.struct(*_KIND))).scalar()
 
 
 def majority_kinds(predictions: DataFrame) -> DataFrame:

@@ -89,6 +89,23 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(result: DataFrame, step: str, metric: str) -> list[int]:
+    """Run a query and return a metric of each step of its plan whose name ends in `step`."""
+    result.collect()
+    found, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        waiting += [children.apply(at) for at in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif name.endswith(step) and node.metrics().contains(metric):
+            found.append(node.metrics().apply(metric).value())
+    return found
+
+
 def forget_last_commit(job_folder: Path) -> None:
     """Leave a checkpoint as a crash would: the last batch written, but not marked as done."""
     last = max(job_folder.rglob("commits/[0-9]*"), key=lambda path: int(path.name))

@@ -13,11 +13,27 @@ from tallymark.models.clusters import cluster_topics
 from tallymark.models.feed_kinds import FeedKindModel
 from tallymark.models.templates import find_templates
 from tallymark.models.volume import forecast_volume
+from tallymark.operators.joins import BROADCAST_LIMIT_SETTING
 from tallymark.plans import models
 from tallymark.schemas import POSITION, TOPIC_RECORDS
 from tallymark.sources.tables import read_table
 from tests.odd_tables import moment, record
-from tests.support import dicts, frame, record_words, same_rows, settings, table_rows, tuples
+from tests.support import (
+    dicts,
+    frame,
+    plan_metrics,
+    record_words,
+    same_rows,
+    settings,
+    table_rows,
+    tuples,
+)
+
+# The frequent words of a small model can be broadcast, but not all of its words.
+ROOM_FOR_COMMON_WORDS = {
+    BROADCAST_LIMIT_SETTING: "10000",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def naive_bayes(examples: list[tuple[str, list[str]]]):
@@ -94,6 +110,44 @@ def test_a_likely_kind_can_win_without_sharing_a_word(spark, folder):
     assert tuples(model.predict(asked, "id")) == [(1, "common")]
 
 
+def wordy_examples(count: int) -> list[tuple[str, bytes]]:
+    """Return values with thirty words that all kinds use, one telling word and a one-off id."""
+    common = " ".join(f"w{n}" for n in range(30))
+    return [(f"kind{n % 4}", f"{common} sign{n % 4} id{n}".encode()) for n in range(count)]
+
+
+def test_a_model_too_large_to_broadcast_does_not_shuffle_common_words(spark, folder):
+    rows = [(n, *example) for n, example in enumerate(wordy_examples(800))]
+    records = frame(spark, rows, "id int, feed_kind string, record_value binary")
+    model = FeedKindModel(folder).fit(records.where("id < 400"))
+    with settings(spark, ROOM_FOR_COMMON_WORDS):
+        predictions = model.predict(records.where("id >= 400"), "id")
+        assert same_rows(predictions, [row[:2] for row in rows[400:]])
+        assert sum(plan_metrics(predictions, "Exchange", "shuffleRecordsWritten")) < 5 * 400
+
+
+def test_common_and_rare_words_all_count_among_dozens_of_kinds(spark, folder):
+    rng = random.Random(4)
+
+    def words() -> list[str]:
+        return [f"w{int(rng.paretovariate(0.4))}" for _ in range(rng.randint(1, 8))]
+
+    def records(rows: list[tuple], first: str):
+        values = [(key, " ".join(own).encode()) for key, own in rows]
+        return frame(spark, values, f"{first}, record_value binary")
+
+    training = [(f"kind{rng.randrange(40)}", words()) for _ in range(600)]
+    asked = [words() for _ in range(300)]
+    model = FeedKindModel(folder).fit(records(training, "feed_kind string"))
+    with settings(spark, ROOM_FOR_COMMON_WORDS):
+        predictions = tuples(model.predict(records(list(enumerate(asked)), "id int"), "id"))
+    assert len(predictions) == len(asked)
+    scores_of = naive_bayes(training)
+    for number, kind in predictions:
+        scores = scores_of(asked[number])
+        assert scores[kind] == pytest.approx(max(scores.values()), abs=1e-4)
+
+
 def test_forecast_follows_a_step_in_the_level(spark):
     rng = random.Random(0)
     counts = {
