@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.folders import materialize
 from tallymark.operators import graph, intervals
 from tallymark.operators.joins import lookup, measured_bytes
 from tallymark.operators.ordered import (
@@ -185,6 +187,18 @@ class TestIntervals:
         ]
         assert same_rows(intervals.lowest_covering(*self.arguments, "tag"), expected)
 
+    def test_points_repeated_per_level_are_never_held_in_memory(self, monkeypatch):
+        plans = []
+
+        def noted(rows):
+            plans.append(physical_plan(rows))
+            return materialize(rows)
+
+        monkeypatch.setattr(intervals, "materialize", noted)
+        intervals.points_in_ranges(*self.arguments)
+        plans.append(physical_plan(intervals.lowest_covering(*self.arguments, "tag")))
+        assert re.findall(r"(\w+Join) .*_cell_level", "\n".join(plans)) == ["SortMergeJoin"] * 2
+
     def test_totals_per_range(self):
         points, *rest = self.arguments
         inside = Counter(pair[4] for pair in self.pairs)
