@@ -17,7 +17,7 @@ from tallymark.operators.joins import BROADCAST_LIMIT_SETTING
 from tallymark.plans import models
 from tallymark.schemas import POSITION, TOPIC_RECORDS
 from tallymark.sources.tables import read_table
-from tests.odd_tables import moment, record
+from tests.odd_tables import moment, record, write_tables
 from tests.support import (
     dicts,
     frame,
@@ -148,6 +148,19 @@ def test_common_and_rare_words_all_count_among_dozens_of_kinds(spark, folder):
         assert scores[kind] == pytest.approx(max(scores.values()), abs=1e-4)
 
 
+def test_suggestions_shuffle_records_rather_than_their_words(spark, tmp_path):
+    rows = [
+        record(n, -1 if n < 400 else 1, value=value, topic=kind)
+        for n, (kind, value) in enumerate(wordy_examples(800))
+    ]
+    catalog = [(f"kind{n}", "delete", f"kind{n}") for n in range(4)]
+    data_dir = write_tables(tmp_path, {"topic_records": rows, "topic_catalog": catalog})
+    with settings(spark, ROOM_FOR_COMMON_WORDS):
+        result = models.topic_kind_suggestions(spark, data_dir)
+        assert same_rows(result, [(kind, kind, kind, 100, 0) for kind, _, _ in catalog])
+        assert sum(plan_metrics(result, "Exchange", "shuffleRecordsWritten")) < 5 * 400
+
+
 def test_forecast_follows_a_step_in_the_level(spark):
     rng = random.Random(0)
     counts = {
