@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallymark.folders import materialize
 from tallymark.models.kernel_means import best_grouping
-from tallymark.operators.joins import splittable_join
+from tallymark.models.panels import PANEL, Panels
+from tallymark.operators.joins import lookup, splittable_join, tiered_lookup
 from tallymark.operators.words import with_topic_spread, words_by_topic
 
 SEEDING_PASSES = 2
@@ -22,6 +23,7 @@ SEEDS_PER_CLUSTER = 4
 # Iterations end when one lowers the cost by less than this share.
 TOLERANCE = 0.01
 _LEAST_DISTANCE = 1e-12
+_CLUSTERS_PER_PANEL = 48
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,10 @@ class _Clustering:
     def cost(self) -> float:
         return sum(self.sizes) - np.divide(self.squared_sums, self.sizes).sum()
 
+    @property
+    def panels(self) -> Panels:
+        return Panels(len(self.sizes), _CLUSTERS_PER_PANEL)
+
 
 def cluster_topics(records: DataFrame, k: int) -> DataFrame:
     """Assign each topic that shares a word with another to one of `k` non-empty clusters.
@@ -50,7 +56,7 @@ def cluster_topics(records: DataFrame, k: int) -> DataFrame:
 
     cells = _summed(vectors, _nearest_seeds(vectors, topics, SEEDS_PER_CLUSTER * k))
     grouping = best_grouping(_centre_products(cells), np.array(cells.sizes), k)
-    clustering = _summed(vectors, cells.members.withColumn("cluster", _at(grouping, "cluster")))
+    clustering = _regrouped(cells, grouping)
     while True:
         refined = _summed(vectors, _nearest(vectors, clustering))
         if len(refined.sizes) < len(clustering.sizes):
@@ -70,7 +76,7 @@ def _topic_vectors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum(n).alias("n_words"), F.sqrt(F.sum(n.cast("double") * n)).alias("norm")
     )
     topics = materialize(
-        splittable_join(counts, totals, ["topic"])
+        lookup(counts, materialize(totals), ["topic"], "inner")
         .groupBy(*totals.columns)
         .agg(F.bit_xor(F.xxhash64("word", n / F.col("n_words"))).alias("profile"))
     )
@@ -79,10 +85,11 @@ def _topic_vectors(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.min(F.struct("topic", "norm")).alias("first"), F.count("*").alias("n_topics"))
         .select("profile", "first.*", "n_topics")
     )
-    vectors = splittable_join(counts, examples, ["topic"]).select(
+    vectors = lookup(counts, examples, ["topic"], "inner").select(
         "profile", "n_topics", "word", (n / F.col("norm")).alias("weight")
     )
-    return topics, materialize(vectors)
+    # With a vector's words stored together, its inner products are summed before any shuffle.
+    return topics, materialize(vectors.hint("rebalance", "profile").sortWithinPartitions("profile"))
 
 
 def _nearest_seeds(vectors: DataFrame, topics: DataFrame, seeds_per_pass: int) -> DataFrame:
@@ -110,11 +117,18 @@ def _nearest_seeds(vectors: DataFrame, topics: DataFrame, seeds_per_pass: int) -
 
 
 def _summed(vectors: DataFrame, members: DataFrame) -> _Clustering:
-    sums = materialize(
-        splittable_join(vectors, members["profile", "cluster"], ["profile"])
-        .groupBy("cluster", "word")
-        .agg(F.sum(F.col("weight") * F.col("n_topics")).alias("total"))
-    )
+    terms = lookup(vectors, members["profile", "cluster"], ["profile"], "inner")
+    return _added_up(members, terms.withColumn("total", F.col("weight") * F.col("n_topics")))
+
+
+def _regrouped(cells: _Clustering, grouping: list[int]) -> _Clustering:
+    """Merge cells into clusters from their sums alone."""
+    moved = {"cluster": _at(grouping, "cluster")}
+    return _added_up(cells.members.withColumns(moved), cells.sums.withColumns(moved))
+
+
+def _added_up(members: DataFrame, terms: DataFrame) -> _Clustering:
+    sums = materialize(terms.groupBy("cluster", "word").agg(F.sum("total").alias("total")))
     clusters = sorted(
         members.selectExpr("cluster", "n_topics", "0D AS square")
         .union(sums.selectExpr("cluster", "0", "total * total"))
@@ -125,38 +139,49 @@ def _summed(vectors: DataFrame, members: DataFrame) -> _Clustering:
     return _Clustering(members, sums, [row[1] for row in clusters], [row[2] for row in clusters])
 
 
+def _products(vectors: DataFrame, clustering: _Clustering, *identity: str) -> DataFrame:
+    """List each vector's inner `products` with the summed vectors, per panel of clusters.
+
+    A vector may lack the panels in which all its products are zero, but has at least one.
+    """
+    panels = clustering.panels
+    sums = panels.pack(clustering.sums, "cluster", "total", F.sum("total").alias("usage"))
+    products = (F.sum(F.col("weight") * F.zeroifnull(lane)) for lane in panels.lanes)
+    return (
+        tiered_lookup(vectors, sums, ["word"], "usage")
+        .groupBy(*identity, F.zeroifnull(PANEL).alias(PANEL))
+        .agg(F.array(*products).alias("products"))
+    )
+
+
 def _nearest(vectors: DataFrame, clustering: _Clustering) -> DataFrame:
     """Give each profile its nearest `cluster`, and the squared distance to it as `gap`."""
+    panels = clustering.panels
 
     def candidate(size: Column, cluster: Column) -> Column:
-        product = F.zeroifnull(F.try_element_at("products", cluster))
+        panel = F.try_element_at("products", panels.panel_of(cluster))
+        product = F.zeroifnull(F.get(panel, cluster % panels.width))
         gap = 1 - 2 * product / size + _at(clustering.squared_sums, cluster) / size / size
         # Rounded, so that the order in which Spark adds cannot break a tie.
         return F.struct(F.round(gap, 12).alias("gap"), cluster.alias("cluster"))
 
-    products = F.collect_list(F.when(F.col("cluster").isNotNull(), F.struct("cluster", "product")))
     return materialize(
-        splittable_join(vectors, clustering.sums, ["word"], "left")
-        .groupBy("profile", "n_topics", "cluster")
-        .agg(F.sum(F.col("weight") * F.col("total")).alias("product"))
+        _products(vectors, clustering, "profile", "n_topics")
         .groupBy("profile", "n_topics")
-        .agg(F.map_from_entries(products).alias("products"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(PANEL, "products"))).alias("products"))
         .withColumn("best", F.array_min(F.transform(F.lit(clustering.sizes), candidate)))
         .select("profile", "n_topics", "best.*")
     )
 
 
 def _centre_products(cells: _Clustering) -> np.ndarray:
-    """Return the inner products of the centres. A word joins at most one row of each cell."""
-    pairs = (
-        cells.sums.join(cells.sums.toDF("other", "word", "other_total"), "word")
-        .groupBy("cluster", "other")
-        .agg(F.sum(F.col("total") * F.col("other_total")))
-    )
-    products = np.zeros((len(cells.sizes),) * 2)
-    for cell, other, product in pairs.collect():
-        products[cell, other] = product
-    return (products / np.outer(cells.sizes, cells.sizes)).round(12)
+    """Return the inner products of the centres."""
+    n_cells, width = len(cells.sizes), cells.panels.width
+    sums = cells.sums.withColumnRenamed("total", "weight")
+    products = np.zeros((n_cells, n_cells + width))
+    for cell, panel, found in _products(sums, cells, "cluster").collect():
+        products[cell, panel * width : (panel + 1) * width] = found
+    return (products[:, :n_cells] / np.outer(cells.sizes, cells.sizes)).round(12)
 
 
 def _at(values: list, place: Column | str) -> Column:

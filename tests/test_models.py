@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.folders import materialize
 from tallymark.models.clusters import cluster_topics
 from tallymark.models.feed_kinds import FeedKindModel
 from tallymark.models.templates import find_templates
@@ -263,6 +264,28 @@ def test_small_far_clusters_are_found_beside_a_crowd(spark):
     assert cluster_cost(*clustered(spark, crowd + [*"vwxyz"] * 2)) < 0.001
 
 
+def test_a_topics_word_meets_all_centres_in_one_row(spark, monkeypatch):
+    joined = []
+
+    def counted(rows):
+        joined.extend(plan_metrics(rows, "Join", "numOutputRows"))
+        return materialize(rows)
+
+    monkeypatch.setattr("tallymark.models.clusters.materialize", counted)
+    rng = random.Random(2)
+    values = ["".join(f"w{word} " * rng.randint(1, 9) for word in range(20)) for _ in range(60)]
+    assert set(clustered(spark, values)[1]) == set(range(6))
+    assert max(joined) == 60 * 20
+
+
+def test_clusters_are_found_when_the_seeds_fill_several_panels(spark):
+    values = {f"{g}-{n}": f"w{g} " * (20 + n) + f"v{g}" for g in range(8) for n in range(9)}
+    rows = [record(0, value=value.encode(), topic=topic) for topic, value in values.items()]
+    result = tuples(cluster_topics(frame(spark, rows, TOPIC_RECORDS), 8))
+    groups = {(topic[0], cluster_no) for topic, _, cluster_no in result}
+    assert sorted(cluster_no for _, cluster_no in groups) == list(range(8))
+
+
 def test_topics_of_equal_proportions_share_a_cluster_when_there_are_few(spark):
     values = {"p": b"a a b", "q": b"a a b " * 7, "r": b"a b own", "s": b"b", "alone": b"other"}
     rows = [record(0, value=value, topic=topic) for topic, value in values.items()]
