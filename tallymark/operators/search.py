word_index: shuffle whole files, not lines and partial postings

Symptom: Building the word index shuffled 135 MB for 10 MB of input.
Evidence: Three shuffles: 27 MB to spread lines, 62 MB of partial postings by word and file, and 47 MB to lay out the shards. A posting only ever needs the text of one file id.
Fix: Deal whole files by file_id, over a number of tasks that follows the input's splits, and group their words where they land. The stored layout is unchanged.
Effect: at 1 GB of input CPU 431 -> 361 s, shuffle 1.35 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1831 -> 1142 s, shuffle 7.70 -> 3.52 GB, spill 2.97 -> 0.00 GB, read 1.69 -> 1.68 GB, longest task 89 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB; with hot keys, at 1 GB of input CPU 438 -> 379 s, shuffle 1.35 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -117,10 +117,11 @@ def lines_around_matches(files: DataFrame, substring: str, context: int) -> Data
 def word_postings(files: DataFrame) -> DataFrame:
     """List, per word and file, how often the word occurs and on which lines.
 
-    A list never outgrows the file it describes, and a common word is spread over its files.
+    A list never outgrows the file it describes, and a common word is spread over its files. Files
+    are shuffled whole and indexed where they land, since a text is smaller than its postings.
     """
     return (
-        spread(file_lines(files))
+        file_lines(spread(files, "file_id"))
         .select(F.explode(nonempty_words("line_text")).alias("word"), "file_id", "line_no")
         .groupBy("word", "file_id")
         .agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))

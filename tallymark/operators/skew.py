@@ -43,11 +43,17 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hot) if hot else None
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal freshly read rows evenly over all cores, ahead of costly per-row work.
 
     A few files or row groups of uneven size would leave most cores idle. Input with several splits
     per core, as any large table has, is returned as it is.
+
+    With `keys`, input of any size is dealt by them, so that grouping by them later needs no
+    shuffle. Each split then gets two tasks, because a task does both halves of that grouping.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= 2 * cores else rows.repartition(cores)
+    spark, n_splits = rows.sparkSession, rows.rdd.getNumPartitions()
+    cores = spark.sparkContext.defaultParallelism
+    if keys:
+        return rows.repartition(max(2 * n_splits, 2 * cores, shuffle_tasks(spark)), *keys)
+    return rows if n_splits >= 2 * cores else rows.repartition(cores)
