@@ -24,7 +24,16 @@ from tallymark.operators.search import TermMatcher
 from tallymark.operators.skew import hot_key_condition, spread
 from tallymark.sources.tables import read_table
 from tests.odd_tables import moment
-from tests.support import AS_IF_HUGE, frame, physical_plan, same_rows, settings, table_rows, tuples
+from tests.support import (
+    AS_IF_HUGE,
+    frame,
+    physical_plan,
+    plan_metrics,
+    same_rows,
+    settings,
+    table_rows,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -199,6 +208,24 @@ class TestIntervals:
         plans.append(physical_plan(intervals.lowest_covering(*self.arguments, "tag")))
         assert re.findall(r"(\w+Join) .*_cell_level", "\n".join(plans)) == ["SortMergeJoin"] * 2
 
+    def test_a_block_is_not_repeated_for_the_levels_of_other_keys(self, spark, monkeypatch):
+        repeated = []
+
+        def noted(rows):
+            repeated.extend(plan_metrics(rows, "Exchange", "shuffleRecordsWritten"))
+            return materialize(rows)
+
+        points = [("short", 32 * n) for n in range(100)] + [(None, 0), ("short", None)]
+        ranges = [("short", 0, 1), ("long", 1, 2**30), (None, 0, 1), ("short", None, 9)]
+        monkeypatch.setattr(intervals, "materialize", noted)
+        found = intervals.points_in_ranges(
+            frame(spark, points, "key string, at long"),
+            frame(spark, ranges, "key string, start long, stop long"),
+            *self.arguments[2:],
+        )
+        assert same_rows(found, [("short", 0, 0, 1)])
+        assert max(repeated) <= len(points)
+
     def test_totals_per_range(self):
         points, *rest = self.arguments
         inside = Counter(pair[4] for pair in self.pairs)
