replay_count_repair: shuffle small groups' records, not their words

Symptom: replay_count_repair still shuffled 196 MB for 86 MB of input.
Evidence: 130 MB were 4.7 million partial counts by group and word. Most records belong to small groups, whose words hardly repeat within a task, so the counts were larger than the text.
Fix: A group that spans fewer offsets than spark.tallymark.hotKeyRows sends its records to one task and is counted there. Larger groups are counted before the shuffle, as before. The second route takes another pass over the records, so it is used only if small groups span most of them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 907 -> 669 s, shuffle 4.02 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.81 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 640 -> 321 MB; at 6 GB of input CPU 3104 -> 2435 s, shuffle 26.36 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 10.59 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 503 -> 386 MB; with hot keys, at 1 GB of input CPU 778 -> 705 s, shuffle 3.98 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.91 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 608 -> 354 MB.

@@ -4,7 +4,7 @@ A logged range is the half-open run of offsets that one run took from one partit
 Rows logged twice count once everywhere.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.folders import materialize
@@ -22,6 +22,7 @@ from tallymark.operators.ordered import (
     total_before,
 )
 from tallymark.operators.ranking import exact_percentiles
+from tallymark.operators.skew import DEFAULT_HOT_KEY_ROWS, HOT_KEY_SETTING, shuffle_tasks
 from tallymark.operators.words import value_words
 from tallymark.schemas import PARTITION, POSITION
 
@@ -118,21 +119,54 @@ def word_corrections(records: DataFrame, ranges: DataFrame, runs: DataFrame) ->
     A span reaches from a group's lowest start in a partition to its highest end. It is cut into
     segments of equal delivery count, so a record is read once per group however often it was
     replayed.
+
+    A small group's words hardly repeat within a task, so its records are less to shuffle than its
+    counts: they go to one task and are counted there. A large group is counted before the shuffle.
     """
+    spark = records.sparkSession
+    large_from = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    group_offsets = F.sum(_length("lowest", "highest")).over(Window.partitionBy("group_name"))
     logged = _group_ranges(ranges, runs)
-    spans = logged.groupBy(*GROUP_PARTITION).agg(
-        F.min("from_offset").alias("lowest"), F.max("until_offset").alias("highest")
+    spans = (
+        logged.groupBy(*GROUP_PARTITION)
+        .agg(F.min("from_offset").alias("lowest"), F.max("until_offset").alias("highest"))
+        .withColumn("is_small", group_offsets < large_from)
     )
-    segments = splittable_join(_delivery_segments(logged), spans, GROUP_PARTITION).select(
-        *GROUP_PARTITION,
-        F.greatest("from_offset", "lowest").alias("from_offset"),
-        F.least("until_offset", "highest").alias("until_offset"),
-        "deliveries",
+    segments = materialize(
+        splittable_join(_delivery_segments(logged), spans, GROUP_PARTITION).select(
+            *GROUP_PARTITION,
+            F.greatest("from_offset", "lowest").alias("from_offset"),
+            F.least("until_offset", "highest").alias("until_offset"),
+            "deliveries",
+            "is_small",
+        )
     )
-    values = records.select(*POSITION, "record_value")
+    small, large = segments.where("is_small"), segments.where("NOT is_small")
+    # Two routes take two passes over the records, which pays only if most are in small groups.
+    small_offsets = small.agg(F.sum(_length(*BOUNDS))).first()[0] or 0
+    if 2 * small_offsets <= records.count():
+        return _miscounted_words(_segment_values(records, segments))
+
+    # Twice the usual number, because each of these tasks does both halves of the grouping.
+    n_tasks = 2 * max(records.rdd.getNumPartitions(), shuffle_tasks(spark))
+    gathered = _segment_values(records, small).repartition(n_tasks, "group_name")
+    return _miscounted_words(gathered).union(_miscounted_words(_segment_values(records, large)))
+
+
+def _length(start: str, stop: str) -> Column:
+    """Count the offsets from `start` up to `stop`, which may be more than 64 bits can hold."""
+    return F.greatest(F.col(stop).cast("decimal(20)") - F.col(start), F.lit(0))
+
+
+def _segment_values(records: DataFrame, segments: DataFrame) -> DataFrame:
+    values, segments = records.select(*POSITION, "record_value"), segments.drop("is_small")
+    found = intervals.points_in_ranges(values, segments, PARTITION, "record_offset", *BOUNDS)
+    return found.select("group_name", "deliveries", "record_value")
+
+
+def _miscounted_words(values: DataFrame) -> DataFrame:
     return (
-        intervals.points_in_ranges(values, segments, PARTITION, "record_offset", *BOUNDS)
-        .select("group_name", "deliveries", F.explode(value_words()).alias("word"))
+        values.select("group_name", "deliveries", F.explode(value_words()).alias("word"))
         .groupBy("group_name", "word")
         .agg(F.sum("deliveries").alias("n_counted"), F.count("*").alias("n_due"))
         .withColumn("correction", F.col("n_due") - F.col("n_counted"))

@@ -48,6 +48,12 @@ def test_a_large_group_shuffles_each_word_once_per_split(spark):
         assert shuffled_rows(audits.word_corrections(*read_twice(spark, F.lit("a b c")))) == 6
 
 
+def test_small_groups_that_hold_few_of_the_records_get_no_pass_of_their_own(spark):
+    records = read_twice(spark, F.lit("a b c"))[0]
+    _, ranges, runs = tables(spark, [], [logged(1, 0, 0, 20), logged(1, 5, 0, 20)])
+    assert shuffled_rows(audits.word_corrections(records, ranges, runs)) == 3
+
+
 @pytest.mark.parametrize("routing", [{}, {HOT_KEY_SETTING: "3"}, AS_IF_HUGE])
 def test_corrections_with_nulls_copies_and_extreme_offsets(spark, routing):
     records = [record(0, value=b"a b"), record(1, value=b"a"), record(1, value=b"a")]
