@@ -177,12 +177,9 @@ def _miscounted_words(values: DataFrame) -> DataFrame:
 def _delivery_segments(ranges: DataFrame) -> DataFrame:
     """Cut all offsets into segments over which the number of a group's ranges stays the same."""
     start, stop = map(F.col, BOUNDS)
-    edges = F.stack(F.lit(2), start, F.lit(1), stop, F.lit(-1)).alias("until_offset", "change")
     # Where one range ends and the next begins the two edges cancel, which leaves few segments.
     steps = (
-        ranges.where(start < stop)
-        .distinct()
-        .select(*GROUP_PARTITION, edges)
+        _outer_edges(ranges.where(start < stop))
         .groupBy(*GROUP_PARTITION, "until_offset")
         .agg(F.sum("change").alias("change"))
         .where(F.col("change") != 0)
@@ -201,6 +198,29 @@ def _delivery_segments(ranges: DataFrame) -> DataFrame:
     return swept.rows.select(*GROUP_PARTITION, first, stop, "deliveries")
 
 
+def _outer_edges(ranges: DataFrame) -> DataFrame:
+    """List where the distinct ranges begin and end, except where a run simply reads on.
+
+    Sorting a run's ranges brings copies and neighbours together in a single shuffle. They are
+    sorted in slices, so that a busy partition never falls to one task.
+    """
+    start, stop = map(F.col, BOUNDS)
+    in_run = Window.partitionBy("run_id", *GROUP_PARTITION, "slice").orderBy(*BOUNDS, "batch_at")
+    outer = {
+        "opens": F.nullif(start, F.lag(stop).over(in_run)),
+        "closes": F.nullif(stop, F.lead(start).over(in_run)),
+    }
+    edges = F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1))
+    return (
+        ranges.withColumn("slice", offset_slices("from_offset"))
+        .withColumn("is_copy", F.row_number().over(in_run) > F.rank().over(in_run))
+        .where("NOT is_copy")
+        .withColumns(outer)
+        .select(*GROUP_PARTITION, edges.alias("until_offset", "change"))
+        .where(stop.isNotNull())
+    )
+
+
 def unfinished_batches(ranges: DataFrame) -> DataFrame:
     """List the batches in which at least one range never reached the ledger."""
     return ranges.where(F.col("stored_at").isNull()).select(*BATCH).distinct()

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallymark.folders import materialize
 from tallymark.functions.offsets import HIGHEST_OFFSET, LOWEST_OFFSET
 from tallymark.operators import audits
+from tallymark.operators.ordered import SLICE_OFFSET_BITS
 from tallymark.operators.skew import HOT_KEY_SETTING
 from tallymark.schemas import CONSUMED_RANGES, TOPIC_RECORDS
 from tests.odd_tables import moment, record
@@ -67,3 +69,41 @@ def test_corrections_with_nulls_copies_and_extreme_offsets(spark, routing):
     expected += [("wide", "a", 4, 3, -1), ("wide", "b", 2, 1, -1)]
     with settings(spark, routing):
         assert same_rows(audits.word_corrections(*tables(spark, records, ranges, runs)), expected)
+
+
+def test_the_ranges_of_a_run_that_reads_on_are_shuffled_once(spark, monkeypatch):
+    shuffled = []
+
+    def noted(rows):
+        shuffled.append(shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(audits, "materialize", noted)
+    ranges = [logged(1, 5 * n, n, n + 1) for n in range(200)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        audits.count_deliveries(*tables(spark, [], ranges))
+    assert 200 <= sum(shuffled) < 220
+
+
+@pytest.mark.parametrize("routing", [{}, AS_IF_HUGE])
+def test_deliveries_with_nulls_copies_retries_and_ranges_across_slices(spark, routing):
+    edge = 2**SLICE_OFFSET_BITS
+    records = [record(offset) for offset in (0, 1, 1, 2, 3, edge - 1, edge, 3 * edge, None)]
+    records += [record(1, topic=None)]
+    ranges = [logged(1, 0, 0, 1), logged(1, 5, 1, 2), logged(1, None, 2, 3)] * 2
+    ranges += [logged(2, 0, 0, 1), logged(2, 5, 1, 2), logged(2, 10, 1, 2), logged(2, 10, 1, 3)]
+    ranges += [logged(3, 0, 2, edge), logged(3, 5, edge, edge + 1), logged(4, 0, 2, edge)]
+    ranges += [logged(5, 0, 9, 2), logged(5, 5, None, 3), logged(5, 10, 1, None)]
+    ranges += [logged(6, 0, 0, 4), logged(None, 0, 0, 4), logged(1, 0, 0, 4, topic=None)]
+    ranges += [logged(1, 0, 7, 7, topic="idle")]
+    runs = [(1, "copies"), (1, "copies"), (2, "retries"), (3, "far"), (4, "far"), (5, "odd")]
+    runs += [(6, None)]
+    expected = [
+        ("copies", "t", 0, 4, 0, 0, 4, 1),
+        ("copies", "idle", 0, 0, 0, 0, 0, 0),
+        ("retries", "t", 0, 2, 2, 0, 4, 3),
+        ("far", "t", 0, 1, 3, 3, 1, 2),
+        ("odd", "t", 0, 0, 0, 4, 4, 0),
+    ]
+    with settings(spark, routing):
+        assert same_rows(audits.count_deliveries(*tables(spark, records, ranges, runs)), expected)
