@@ -85,6 +85,11 @@ def test_the_ranges_of_a_run_that_reads_on_are_shuffled_once(spark, monkeypatch)
     assert 200 <= sum(shuffled) < 220
 
 
+def test_shuffled_records_are_read_once_to_count_deliveries(spark):
+    deliveries = audits.count_deliveries(*read_twice(spark, F.lit("a")))
+    assert 100 <= sum(plan_metrics(deliveries, "Exchange", "recordsRead")) < 200
+
+
 @pytest.mark.parametrize("routing", [{}, AS_IF_HUGE])
 def test_deliveries_with_nulls_copies_retries_and_ranges_across_slices(spark, routing):
     edge = 2**SLICE_OFFSET_BITS
